@@ -1,0 +1,79 @@
+"""Folder listings, marker files and scratch space on the cluster's shared file system."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Mapping
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tallylake.functions.sql import Sql, named
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, in order; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and fail if it is already there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tallylake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, uniquely named folder inside the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table. This cuts their lineage, and they outlive any executor."""
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, dict[str, int]]:
+    """Stage rows and count, in the same job, how many meet each condition."""
+    counts = Observation()
+    staged = stage(rows.observe(counts, *named(**{name: f"count_if({sql})" for name, sql in conditions.items()})))
+    return staged, counts.get
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    nulls = named(**{name: f"cast(NULL AS {data_type})" for name, data_type in columns.items()})
+    return spark.range(1).select(*nulls).where("false")
