@@ -1,0 +1,43 @@
+"""Finding the ready-made queries by name, and the plain SQL that states what each should return."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from tallylake.queries import analytics, current, ingest, monthly, predictions, quality, streams
+
+SQL_FOLDER = Path(__file__).parent / "sql"
+_USES = "-- uses:"
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in (ingest, current, monthly, analytics, quality, predictions, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
+    """One DuckDB statement over the input tables, from the file ``<name>.sql``.
+
+    The files are written for clarity rather than speed, and share no code with the Spark plans that are tested
+    against them. A line ``-- uses: a, b`` lets a file read those files of the library as tables.
+    """
+    definitions: dict[str, str] = {}
+
+    def define(table: str, source: Path) -> None:
+        text = (source / f"{table}.sql").read_text(encoding="utf-8")
+        for line in text.splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(","):
+                    define(used.strip(), SQL_FOLDER)
+        definitions.setdefault(table, f"{table} AS (\n{text})")
+
+    define(name, folder)
+    return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM {name}"
