@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,11 @@ def derive(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def cast_to(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, in their order and types."""
+    return rows.selectExpr(*(f"cast(`{name}` AS {data_type}) AS `{name}`" for name, data_type in columns.items()))
+
+
 def total(value: Sql, where: Sql | None = None) -> Sql:
     """A sum that skips nulls and is 0, not null, over no rows."""
     condition = f" FILTER (WHERE {where})" if where else ""

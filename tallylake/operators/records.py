@@ -30,6 +30,7 @@ _READERS = {
     "int": lambda text: cast_integer(text, "int"),
     "double": lambda text: f"try_cast({text} AS double)",
     "boolean": normalize_boolean,
+    "array<string>": lambda text: f"from_json({text}, 'array<string>')",
     "timestamp_ntz": cast_integer,
 }
 

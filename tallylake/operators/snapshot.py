@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.periods import Months
+from tallylake.functions.periods import Months, midnight, shift_month
 from tallylake.functions.revenue import IS_CONTINUING, IS_ENDING, IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, quoted
-from tallylake.operators.history import row_order
+from tallylake.operators.history import latest_per_key, row_order
 from tallylake.operators.rates import convert_to_eur
 from tallylake.operators.skew import SALT, with_salt
 from tallylake.operators.spans import each_month, standing_spans
@@ -23,6 +23,7 @@ CUSTOMER_MONTH = (*CUSTOMER_KEY, "month")
 MONTH_END = "add_months(month, 1)"
 IS_SUBSCRIPTION_NEW = "(started_at >= month) IS TRUE"
 IS_REPORTED = "NOT deleted"
+_SHARE_WORTH_A_SHUFFLE = 0.25
 
 # What the flags need to know about a customer's rows in a month. Each can be merged from parts of those rows.
 CUSTOMER_SIGNALS = {
@@ -40,6 +41,30 @@ def customer_signals() -> dict[str, Sql]:
     return {name: f"{merge}({value})" for name, (merge, value) in CUSTOMER_SIGNALS.items()}
 
 
+def rows_that_matter(log: DataFrame, months: Months) -> DataFrame:
+    """The log without most of the versions that stand at the end of none of the months, so that they are not priced.
+
+    Months end by wall time but versions are ordered in UTC, so one narrow scan finds the two instants that separate
+    the log safely. Nothing after the second is known by the last month's end. Everything before the first is known
+    by the first month's end, and of that only each id's newest row can stand.
+    """
+    is_early = f"updated_at < {midnight(shift_month(months.first, 1))}"
+    is_known = f"updated_at < {midnight(months.end)}"
+    settled_before, known_until, early_share = log.selectExpr(
+        f"string(min(updated_at_utc) FILTER (WHERE NOT {is_early}))",
+        f"string(max(updated_at_utc) FILTER (WHERE {is_known}))",
+        f"try_divide(count_if({is_early}), count_if({is_known}))",
+    ).first()
+    if known_until is None:
+        return log.where("false")
+    known = log.where(f"updated_at_utc <= TIMESTAMP_NTZ '{known_until}'")
+    if early_share < _SHARE_WORTH_A_SHUFFLE:
+        return known
+    is_settled = "true" if settled_before is None else f"updated_at_utc < TIMESTAMP_NTZ '{settled_before}'"
+    opening_state = latest_per_key(known.where(is_settled), ENTITY_KEY, row_order(log))
+    return opening_state.unionByName(known.where(f"NOT {is_settled}"))
+
+
 def filter_term_overlap(rows: DataFrame) -> DataFrame:
     """Future subscriptions, and those whose term touches the month. A term that starts as the month ends counts."""
     return rows.where(f"status = 'future' OR (current_term_start <= {MONTH_END} AND current_term_end >= month)")

@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame
 from tallylake.functions.sql import derive
 from tallylake.operators.history import current_children, current_state, newest_or_tombstone
 from tallylake.operators.rates import latest_fx_rates
-from tallylake.plans.running import run_together
-from tallylake.schema import ENTITY_KEY, RAW_TABLES, SUBSCRIPTION_FIELDS, VERSION_FIELDS, VERSION_ORDER, fields
+from tallylake.plans.running import computed_once, run_together
+from tallylake.schema import (
+    ENTITY_KEY,
+    LOAD_FIELDS,
+    RAW_TABLES,
+    SUBSCRIPTION_FIELDS,
+    VERSION_FIELDS,
+    VERSION_ORDER,
+    fields,
+)
 from tallylake.sources.folder import History
 from tallylake.sources.lake import Lake
 from tallylake.sources.upserts import UpsertTable
 
-# Between downloads of one version, a row from the starting table wins, and otherwise the first line that had it.
+# Between downloads of one version, the log's last one wins, and otherwise the first line that had it.
 # The order is total, so the table does not depend on how changes were split into batches or how often they came.
-_MERGE_ORDER = (*VERSION_ORDER, "line_id IS NULL", "~line_id")
+_MERGE_ORDER = (*VERSION_ORDER, "line_id IS NULL", "~line_id", "loaded_at")
 
 
 def latest_rows(history: History, name: str, ready: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -63,7 +71,7 @@ def rebuild_latest_tables(lake: Lake, history: History) -> None:
 
 def merged_subscriptions(lake: Lake) -> UpsertTable:
     """The table that ``merge_subscriptions`` keeps. A deleted id stays in it as a tombstone, to be remembered."""
-    columns = fields("entity string, id string, line_id bigint") | VERSION_FIELDS | SUBSCRIPTION_FIELDS
+    columns = fields("entity string, id string") | VERSION_FIELDS | LOAD_FIELDS | SUBSCRIPTION_FIELDS
     return lake.live_table("merged_subscriptions", columns, ENTITY_KEY)
 
 
@@ -75,9 +83,13 @@ def merge_subscriptions(lake: Lake, changes: DataFrame) -> None:
     table = merged_subscriptions(lake)
     if "line_id" not in changes.columns:
         changes = derive(changes, line_id="cast(NULL AS bigint)")
-    contenders = derive(changes.select(*table.columns), is_stored="false")
-    if table.version():
-        stored = table.read(matching=changes.select(*ENTITY_KEY).distinct())
-        contenders = contenders.unionByName(derive(stored, is_stored="true"))
-    winners = newest_or_tombstone(contenders, [*_MERGE_ORDER, "is_stored"])
-    table.upsert(winners.where("NOT is_stored"), table.version() + 1)
+    incoming = newest_or_tombstone(changes.select(*table.columns), _MERGE_ORDER)
+    version = table.version()
+    if not version:
+        table.upsert(incoming, 1)
+        return
+    with computed_once(incoming):
+        stored = table.read(version, matching=incoming.select(*ENTITY_KEY))
+        contenders = derive(incoming, is_stored="false").unionByName(derive(stored, is_stored="true"))
+        winners = newest_or_tombstone(contenders, [*_MERGE_ORDER, "is_stored"])
+        table.upsert(winners.where("NOT is_stored"), version + 1)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import derive, named, total, union_all
 from tallylake.operators.history import deleted_ids, distinct_rows, purge_deleted_entities
+from tallylake.plans.landing import import_lines, set_cursors
 from tallylake.plans.running import run_together
 from tallylake.schema import ENTITY_KEY, RAW_TABLES
-from tallylake.sources.folder import History
+from tallylake.sources.folder import History, read_history, read_lines, read_table
 from tallylake.sources.lake import Lake
 from tallylake.sources.storage import no_rows, stage
 
@@ -35,6 +36,20 @@ def import_history(lake: Lake, history: History, label: str = "import") -> None:
     run_together(lake.spark, [partial(lake.raw[name].append, rows, label) for name, rows in logs.items()])
 
 
+def import_folder(lake: Lake, folder: str) -> None:
+    """Start a lake from a folder of input tables: its logs become raw tables, and its lines wait in landing."""
+
+    def import_landing() -> None:
+        # One commit each, in this order, so the number of commits tells a restart what is left to do.
+        if lake.landing_ledger.last() < 1:
+            import_lines(lake, read_lines(lake.spark, folder))
+        if lake.landing_ledger.last() < 2:
+            set_cursors(lake, read_table(lake.spark, folder, "download_cursors"))
+
+    logs = version_logs(read_history(lake.spark, folder))
+    run_together(lake.spark, [partial(import_history, lake, logs), import_landing])
+
+
 def compact_raw_logs(lake: Lake, history: History) -> DataFrame:
     """Rewrite the logs without the repeats that overlapping downloads leave; return row counts per table and site."""
 

@@ -15,7 +15,7 @@ from tallylake.operators.kpis import snapshot_kpis
 from tallylake.operators.movement import monthly_movement
 from tallylake.operators.pricing import PRICE_INPUTS, priced_history
 from tallylake.operators.rates import manual_fx_rates, month_end_fx_rates
-from tallylake.operators.snapshot import monthly_snapshot
+from tallylake.operators.snapshot import monthly_snapshot, rows_that_matter
 from tallylake.operators.spans import fill_months
 from tallylake.plans.running import run_together
 from tallylake.schema import VERSION_FIELDS
@@ -45,7 +45,7 @@ def build_snapshots(
         rates = month_end_fx_rates(history["fx_rates"], months)
     else:
         rates = manual_fx_rates(log.sparkSession, manual_rates)
-    priced = priced_history(log, history["addons"], history["coupons"])
+    priced = priced_history(rows_that_matter(log, months), history["addons"], history["coupons"])
     return monthly_snapshot(priced, history["customers"], rates, months)
 
 

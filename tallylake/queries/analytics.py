@@ -11,9 +11,15 @@ from tallylake.operators.history import current_state, last_downloads
 from tallylake.operators.rates import month_end_fx_rates
 from tallylake.operators.snapshot import live_versions
 from tallylake.plans.monthly import build_snapshots
-from tallylake.queries.inputs import REPORT_MONTH, REPORT_RANGE, current_prices_eur, live_rows, priced_versions
+from tallylake.queries.inputs import (
+    REPORT_MONTH,
+    REPORT_RANGE,
+    current_prices_eur,
+    live_rows,
+    open_history,
+    priced_versions,
+)
 from tallylake.reports import accounts, customers, estimates, lifecycle, revenue
-from tallylake.sources.folder import read_history, read_table
 from tallylake.sources.storage import stage
 
 CONSTANT_RATES_MONTH = Months.single(2020, 12)
@@ -21,137 +27,137 @@ CONSTANT_RATES_MONTH = Months.single(2020, 12)
 
 def arr_bridge(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Each month's whole change in ARR: added, lost, upsell, downsell and currency effects."""
-    return revenue.arr_bridge(live_rows(read_history(spark, data_dir), months), months)
+    return revenue.arr_bridge(live_rows(open_history(spark, data_dir), months), months)
 
 
 def constant_currency_arr(
     spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE, rates_of: Months = CONSTANT_RATES_MONTH
 ) -> DataFrame:
     """ARR without exchange-rate noise: every month also valued at the closing rates of one fixed month."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return revenue.constant_currency_arr(live_rows(history, months), month_end_fx_rates(history["fx_rates"], rates_of))
 
 
 def arr_rollup(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """A month's ARR by site, billing country and plan, with subtotals and a grand total."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return revenue.arr_rollup(live_rows(history, month), history["customers"], history["billing_address"], month)
 
 
 def daily_mrr(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Live subscriptions and MRR at the end of every day, per site and currency."""
     days = Days(months.first, months.end - timedelta(days=1))
-    return revenue.daily_mrr(priced_versions(read_history(spark, data_dir)), days)
+    return revenue.daily_mrr(priced_versions(open_history(spark, data_dir)), days)
 
 
 def discount_cost_by_coupon(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """What each coupon costs in ARR per month, and how often it is still applied after its end date."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return revenue.discount_cost_by_coupon(live_rows(history, months), history["coupons"])
 
 
 def addon_revenue(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """The attach rate and ARR of each addon among a month's live subscriptions."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return revenue.addon_revenue(live_rows(history, month), history["addons"])
 
 
 def renewal_schedule(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """The ARR that comes up for renewal or is set to end, by month of term end."""
-    return revenue.renewal_schedule(live_rows(read_history(spark, data_dir), month))
+    return revenue.renewal_schedule(live_rows(open_history(spark, data_dir), month))
 
 
 def churning_customers(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """The customers behind a month's churn figure."""
-    return customers.churning_customers(build_snapshots(read_history(spark, data_dir), month))
+    return customers.churning_customers(build_snapshots(open_history(spark, data_dir), month))
 
 
 def new_business_detail(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """The subscriptions behind a month's new-customer and cross-sell figures, beside what those customers had."""
-    return customers.new_business_detail(stage(build_snapshots(read_history(spark, data_dir), month)))
+    return customers.new_business_detail(stage(build_snapshots(open_history(spark, data_dir), month)))
 
 
 def first_subscriptions_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription or subscriptions through which each customer first arrived."""
-    return customers.first_subscriptions_per_customer(current_state(read_table(spark, data_dir, "subscription_log")))
+    return customers.first_subscriptions_per_customer(current_state(open_history(spark, data_dir)["subscriptions"]))
 
 
 def top_customers(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """The ten largest customers of each month and site, with their share of ARR."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return customers.top_customers(live_rows(history, months), history["customers"], months)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Customer retention and ARR by the month in which customers were first seen paying."""
-    return customers.cohort_retention(live_rows(read_history(spark, data_dir), months), months)
+    return customers.cohort_retention(live_rows(open_history(spark, data_dir), months), months)
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Twelve-month net and gross revenue retention per site."""
-    return customers.net_revenue_retention(live_rows(read_history(spark, data_dir), months), months)
+    return customers.net_revenue_retention(live_rows(open_history(spark, data_dir), months), months)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lifecycle flows per site: conversions, pauses, cancellations, reactivations and deletions."""
-    return lifecycle.status_transitions(read_table(spark, data_dir, "subscription_log"))
+    return lifecycle.status_transitions(open_history(spark, data_dir)["subscriptions"])
 
 
 def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often subscriptions move from one plan to another, and the MRR before and after."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return lifecycle.plan_changes(history["subscriptions"], history["addons"], history["coupons"])
 
 
 def subscription_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per period in which a subscription's state did not change."""
-    return lifecycle.subscription_validity(read_table(spark, data_dir, "subscription_log"))
+    return lifecycle.subscription_validity(open_history(spark, data_dir)["subscriptions"])
 
 
 def customer_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscription version with its customer as that stood at the same moment."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return lifecycle.customer_at_version(history["subscriptions"], history["customers"])
 
 
 def sort_versions(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """Export the history known at a month's end as files in one total order: by company, newest change first."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return stage(lifecycle.sort_versions(history["subscriptions"], history["customers"], month.end))
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Per plan, the share of subscriptions still running after each number of days, as of the end of the range."""
-    return lifecycle.subscription_survival(current_state(read_table(spark, data_dir, "subscription_log")), months.end)
+    return lifecycle.subscription_survival(current_state(open_history(spark, data_dir)["subscriptions"]), months.end)
 
 
 def customer_hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current customer with the top account of its parent chain."""
-    return accounts.customer_hierarchy_roots(current_state(read_table(spark, data_dir, "customer_log")))
+    return accounts.customer_hierarchy_roots(current_state(open_history(spark, data_dir)["customers"]))
 
 
 def hierarchy_arr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ARR rolled up the account hierarchy."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     return accounts.hierarchy_arr_rollup(current_state(history["customers"]), current_prices_eur(history))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of one business across sites, found through shared VAT numbers and holding ids."""
-    return accounts.linked_customer_groups(current_state(read_table(spark, data_dir, "customer_log")))
+    return accounts.linked_customer_groups(current_state(open_history(spark, data_dir)["customers"]))
 
 
 def approx_paying_customers(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """Estimated paying customers per site, for each month and for the twelve months up to it."""
-    versions = last_downloads(read_table(spark, data_dir, "subscription_log"))
+    versions = last_downloads(open_history(spark, data_dir)["subscriptions"])
     return estimates.approx_paying_customers(live_versions(versions, months), months)
 
 
 def approx_arr_quantiles(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """The estimated median and upper percentiles of subscription size per month and site."""
-    return estimates.approx_arr_quantiles(live_rows(read_history(spark, data_dir), months))
+    return estimates.approx_arr_quantiles(live_rows(open_history(spark, data_dir), months))
 
 
 def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that cause the most change traffic, such as resellers and runaway integrations."""
-    return estimates.approx_busiest_customers(read_table(spark, data_dir, "subscription_log"))
+    return estimates.approx_busiest_customers(open_history(spark, data_dir)["subscriptions"])

@@ -13,14 +13,14 @@ from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans import maintenance
 from tallylake.plans.latest import merge_subscriptions, merged_subscriptions, overwrite_latest, rebuild_latest_tables
 from tallylake.plans.running import run_together
-from tallylake.queries.inputs import current_prices_eur
+from tallylake.queries.inputs import current_prices_eur, open_history
 from tallylake.schema import ENTITY_KEY, RAW_TABLES, SUBSCRIPTION_LAYOUT, VERSION_ORDER
 from tallylake.sources.folder import LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
 
 
 def _latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return overwrite_latest(Lake.temporary(spark), read_history(spark, data_dir), name)
+    return overwrite_latest(Lake.temporary(spark), open_history(spark, data_dir), name)
 
 
 def latest_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def latest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_subscriptions_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current subscriptions priced in EUR cents at the newest rates, for dashboards between monthly closes."""
-    return current_prices_eur(read_history(spark, data_dir)).select(
+    return current_prices_eur(open_history(spark, data_dir)).select(
         "entity", "id", "customer_id", "status", "plan_id", "currency_code",
         "total_mrr", "total_mrr_discount", "rate", "arr_eur", "arr_discount_eur",
     )

@@ -8,17 +8,17 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.json_values import cast_integer, epoch_to_local_time
+from tallylake.functions.json_values import cast_integer, epoch_to_local_time, parse_json
 from tallylake.functions.sql import derive, union_all
 from tallylake.operators import nested, records
 from tallylake.operators.pages import ALL, YESTERDAY, Since, unwrap_api_pages
 from tallylake.plans import daily, landing, rates
-from tallylake.plans.maintenance import import_history, version_logs
+from tallylake.plans.maintenance import import_folder
 from tallylake.plans.normalize import Lookups, normalize_lines
 from tallylake.plans.running import computed_once, run_together
 from tallylake.queries.inputs import read_lookups
 from tallylake.schema import ADDRESS_FIELDS, LAYOUTS, RAW_TABLES, VERSION_FIELDS, VERSION_ORDER, fields
-from tallylake.sources.folder import LINE_TABLES, read_history, read_lines, read_table
+from tallylake.sources.folder import LINE_TABLES, read_table
 from tallylake.sources.lake import Lake
 from tallylake.sources.storage import stage
 
@@ -157,18 +157,17 @@ def flatten_shipping_and_dues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items of all saved invoices as a child table, with their invoice's id and its times in UTC."""
-    pages = read_table(spark, data_dir, "api_pages").where("endpoint = 'invoices'")
-    invoices = derive(unwrap_api_pages(pages), date=cast_integer("variant_get(record, '$.date', 'string')"))
+    invoices = unwrap_api_pages(read_table(spark, data_dir, "api_pages").where("endpoint = 'invoices'"))
     items = nested.extract_nested(
-        invoices,
-        nested="variant_get(record, '$.line_items')",
+        derive(invoices, invoice=parse_json("line", "struct<date string, line_items variant>")),
+        nested="invoice.line_items",
         columns=fields("entity_type string, entity_id string, quantity bigint, amount bigint"),
         parent_keys={
             "page_id": "page_id",
             "entity": "entity",
             "invoice_id": "id",
             "updated_at": epoch_to_local_time("updated_at"),
-            "invoice_date": epoch_to_local_time("date"),
+            "invoice_date": epoch_to_local_time(cast_integer("invoice.date")),
         },
     )
     return _append_extra_table(Lake.temporary(spark), "invoice_line_items", items.drop("position"))
@@ -184,9 +183,7 @@ def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the logs, lines and cursors, do one daily run, and list each current subscription and customer."""
     lake = Lake.temporary(spark)
-    import_history(lake, version_logs(read_history(spark, data_dir)))
-    landing.import_lines(lake, read_lines(spark, data_dir))
-    landing.set_cursors(lake, read_table(spark, data_dir, "download_cursors"))
+    import_folder(lake, data_dir)
     pages, payloads = read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "fx_payloads")
     daily.daily_refresh(lake, pages, payloads, read_lookups(spark, data_dir))
     return union_all(

@@ -10,26 +10,34 @@ from tallylake.functions.periods import Months
 from tallylake.operators.history import current_state
 from tallylake.operators.pricing import price_versions, priced_history
 from tallylake.operators.rates import convert_to_eur, current_fx_rates, month_end_fx_rates
-from tallylake.operators.snapshot import live_versions
+from tallylake.operators.snapshot import live_versions, rows_that_matter
 from tallylake.plans.normalize import Lookups
-from tallylake.sources.folder import History, read_table
+from tallylake.sources.folder import History, read_history, read_table
+from tallylake.sources.lake import Lake
 
 REPORT_MONTH = Months.single(2021, 6)
 REPORT_RANGE = Months(date(2020, 1, 1), date(2021, 9, 1))
 
 
+def open_history(spark: SparkSession, data_dir: str) -> History:
+    """The logs and rates under ``data_dir``, which is either the root of a lake or a folder of input tables."""
+    return Lake(spark, data_dir).history if Lake.exists(spark, data_dir) else read_history(spark, data_dir)
+
+
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups(read_table(spark, data_dir, "billing_sites"), read_table(spark, data_dir, "coupon_catalog"))
 
 
-def priced_versions(history: History) -> DataFrame:
-    return priced_history(history["subscriptions"], history["addons"], history["coupons"])
+def priced_versions(history: History, months: Months | None = None) -> DataFrame:
+    """The priced history, or just as much of it as the snapshots of the given months need."""
+    log = history["subscriptions"] if months is None else rows_that_matter(history["subscriptions"], months)
+    return priced_history(log, history["addons"], history["coupons"])
 
 
 def live_rows(history: History, months: Months) -> DataFrame:
     """The live snapshot rows of the months, in EUR cents. Columns and joins that go unused are optimised away."""
     rates = month_end_fx_rates(history["fx_rates"], months)
-    return convert_to_eur(live_versions(priced_versions(history), months), rates)
+    return convert_to_eur(live_versions(priced_versions(history, months), months), rates)
 
 
 def current_prices(history: History) -> DataFrame:

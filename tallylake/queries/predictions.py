@@ -6,30 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.models import anomalies, churn, forecasts, segments
-from tallylake.queries.inputs import REPORT_MONTH, REPORT_RANGE, live_rows
-from tallylake.sources.folder import read_history, read_table
+from tallylake.queries.inputs import REPORT_MONTH, REPORT_RANGE, live_rows, open_history
 
 
 def status_forecast(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """The mix of subscription states twelve months ahead, from the observed month-to-month transition rates."""
-    return forecasts.status_forecast(read_table(spark, data_dir, "subscription_log"), months)
+    return forecasts.status_forecast(open_history(spark, data_dir)["subscriptions"], months)
 
 
 def arr_trend_forecast(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """An ARR trend for each site and plan, and its forecast for the next three months."""
-    return forecasts.arr_trend_forecast(live_rows(read_history(spark, data_dir), months), months)
+    return forecasts.arr_trend_forecast(live_rows(open_history(spark, data_dir), months), months)
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """Each live subscription's chance, at a month's end, of being cancelled within three months, and whether it was."""
-    return churn.backtest(read_table(spark, data_dir, "subscription_log"), month.end)
+    return churn.backtest(open_history(spark, data_dir)["subscriptions"], month.end)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """A month's paying customers in five segments by revenue, number of subscriptions and tenure."""
-    return segments.customer_segments(live_rows(read_history(spark, data_dir), month), month.end)
+    return segments.customer_segments(live_rows(open_history(spark, data_dir), month), month.end)
 
 
 def revenue_anomaly_scores(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """A month's price, addon and discount changes, ranked by how unusual they are, to be checked before the close."""
-    return anomalies.revenue_anomaly_scores(read_history(spark, data_dir), month)
+    return anomalies.revenue_anomaly_scores(open_history(spark, data_dir), month)

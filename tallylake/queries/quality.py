@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.operators.rates import month_end_fx_rates
-from tallylake.queries.inputs import REPORT_RANGE, current_prices
+from tallylake.queries.inputs import REPORT_RANGE, current_prices, open_history
 from tallylake.reports import audits, restatement
-from tallylake.sources.folder import read_history, read_lines, read_table
+from tallylake.sources.folder import LOG_TABLES, read_lines, read_table
 
 
 def audit_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,22 +23,22 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_lake_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the dangling and unpriceable rows that half-finished loads and odd source data leave in the logs."""
-    return audits.audit_lake_integrity(read_history(spark, data_dir), read_table(spark, data_dir, "coupon_catalog"))
+    return audits.audit_lake_integrity(open_history(spark, data_dir), read_table(spark, data_dir, "coupon_catalog"))
 
 
 def reconcile_source_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live subscriptions whose computed MRR disagrees with the billing source's own figure."""
-    return audits.reconcile_source_mrr(current_prices(read_history(spark, data_dir)))
+    return audits.reconcile_source_mrr(current_prices(open_history(spark, data_dir)))
 
 
 def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often versions arrive, to choose a safe day for closing a month."""
-    logs = {name: read_table(spark, data_dir, name) for name in ("subscription_log", "customer_log")}
-    return audits.load_lag_profile(logs)
+    history = open_history(spark, data_dir)
+    return audits.load_lag_profile({LOG_TABLES[name]: history[name] for name in ("subscriptions", "customers")})
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
     """How late rows have changed each month's figures since it was closed."""
-    history = read_history(spark, data_dir)
+    history = open_history(spark, data_dir)
     rates = month_end_fx_rates(history["fx_rates"], months)
     return restatement.late_data_restatement(history["subscriptions"], history["addons"], rates, months)

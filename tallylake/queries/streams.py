@@ -58,8 +58,7 @@ def stream_live_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     log = replay_table(spark, data_dir, "subscription_log")
     current.stream_live_arr(lake, log, read_history(spark, data_dir)).awaitTermination()
-    totals = current.live_arr_table(lake).read()
-    return derive(totals, arr_eur="double(arr_eur)", arr_discount_eur="double(arr_discount_eur)")
+    return current.read_live_arr(lake)
 
 
 def stream_churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

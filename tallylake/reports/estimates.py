@@ -55,10 +55,11 @@ def approx_busiest_customers(log: DataFrame, min_share: float = 0.005) -> DataFr
     parts = customers.groupBy("merge_group").agg(
         *named(sketch=f"approx_top_k_accumulate(customer, {_TRACKED_CUSTOMERS})", rows="count(*)")
     )
-    merged = parts.select(*named(sketch=f"approx_top_k_combine(sketch, {_TRACKED_CUSTOMERS})", total_rows="sum(rows)"))
-    frequent = merged.where("total_rows > 0").selectExpr(
-        "total_rows", f"inline(approx_top_k_estimate(sketch, {ceil(2 / min_share)}))"
+    # Grouping by a constant gives no row for an empty log, where an ungrouped merge of no sketches would fail.
+    merged = parts.groupBy(*named(whole_log="true")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {_TRACKED_CUSTOMERS})", total_rows="sum(rows)")
     )
+    frequent = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {ceil(2 / min_share)}))")
     return derive(frequent.where(f"count >= {min_share} * total_rows"), key="from_json(item, 'array<string>')").select(
         *named(entity="key[0]", customer_id="key[1]", estimated_rows="count"), "total_rows"
     )

@@ -25,8 +25,7 @@ CUSTOMER_KEY = ("customer_id", "entity")
 VERSION_ORDER = ("updated_at_utc", "version_seq")
 VERSION_KEY = (*VERSION_ORDER, *ENTITY_KEY)
 
-# The key under which an API page of each endpoint holds its records.
-RECORD_KEYS = {"subscriptions": "subscription", "customers": "customer", "invoices": "invoice"}
+LANDED_ENDPOINTS = ("subscriptions", "customers", "invoices")
 
 VERSION_FIELDS = fields("updated_at timestamp_ntz, updated_at_utc timestamp_ntz, version_seq bigint")
 LOAD_FIELDS = fields("loaded_at timestamp_ntz, line_id bigint")
@@ -74,6 +73,12 @@ BALANCE_FIELDS = fields("""
     currency_code string, balance_currency_code string, object string, promotional_credits bigint,
     refundable_credits bigint, excess_payments bigint, unbilled_charges bigint
 """)
+CATALOG_FIELDS = fields("""
+    entity string, id string, name string, invoice_name string, discount_type string, discount_percentage double,
+    discount_amount bigint, currency_code string, duration_type string, status string, apply_on string,
+    apply_discount_on string, plan_constraint string, addon_constraint string, plan_ids array<string>,
+    addon_ids array<string>, created_at bigint, updated_at bigint, valid_till bigint, archived_at bigint
+""")
 RATE_FIELDS = fields("payload_id bigint, currency_code string, date date, base string, rate double")
 CURSOR_FIELDS = fields("entity string, endpoint string, last_updated bigint")
 

@@ -1,8 +1,9 @@
-"""The Spark settings that the jobs are designed for. Results do not depend on them; behaviour at scale does."""
+"""The Spark settings that suit these jobs on a large cluster. The jobs also run in a session without them."""
 
 from __future__ import annotations
 
-from pyspark import SparkConf, SparkContext
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -19,10 +20,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "tallylake", **settings: str) -> SparkSession:
-    """A session with the recommended settings. Those of ``spark-submit`` and the given ones take precedence."""
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
-    conf = SparkConf().setAppName(name).setAll(list(settings.items()))
-    for key, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings, and the given ones on top."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("tallylake").config(map=chosen).getOrCreate()

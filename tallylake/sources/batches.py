@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.sql import derive, named
+from tallylake.functions.sql import cast_to, derive
 from tallylake.operators.skew import KeyFilter, broadcast_if_small
 from tallylake.schema import ddl
 from tallylake.sources.storage import create_marker, list_names, no_rows
@@ -68,8 +68,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Write the declared columns in their declared types, so that all batches agree."""
-        typed = {name: f"cast(`{name}` AS {kind})" for name, kind in self.columns.items()}
-        writer = rows.select(*named(**typed)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = cast_to(rows, self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self.partition_by).format(self.file_format).save(f"{self.path}/batch={batch}")
 
     def present(self, batches: Iterable[Batch] | None = None) -> list[str]:
@@ -82,8 +81,10 @@ class BatchTable:
         folders = [f"{self.path}/batch={batch}" for batch in self.present(batches)]
         if not folders:
             return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path).format(self.file_format)
-        rows = reader.load(folders).select(*self.columns)
+        # Where no batch has rows there are no partition folders either, and a text file can only stand in for strings.
+        stored = dict.fromkeys(self.columns, "string") if self.file_format == "text" else self.columns
+        reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path).format(self.file_format)
+        rows = cast_to(reader.load(folders), self.columns)
         return restore_entity(rows) if "entity" in self.partition_by else rows
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.functions.sql import derive, union_all
 from tallylake.operators.rates import unpivot_fx_rates
@@ -13,6 +14,7 @@ from tallylake.schema import (
     ADDON_FIELDS,
     ADDON_IDENTITY,
     ADDRESS_FIELDS,
+    CATALOG_FIELDS,
     COUPON_FIELDS,
     COUPON_IDENTITY,
     CURSOR_FIELDS,
@@ -23,6 +25,7 @@ from tallylake.schema import (
     ddl,
     fields,
 )
+from tallylake.sources.storage import files_and_bytes
 
 # The input table that holds each raw log, and each endpoint's landed lines.
 LOG_TABLES = {
@@ -34,6 +37,11 @@ LOG_TABLES = {
 }
 LINE_TABLES = {"subscriptions": "subscription_lines", "customers": "customer_lines"}
 
+# The tables of JSON text, and how to deal them out. Neighbouring pages stay together, as they land in one folder.
+_JSON_TABLES = {"api_pages": "page_id >> 4", "subscription_lines": "line_id", "customer_lines": "line_id"}
+_MIN_JSON_BYTES_PER_TASK = 128 << 10
+_SPLIT_BYTES = 128 << 20
+
 _PARENT_LOG = fields("entity string, id string") | VERSION_FIELDS | fields("loaded_at timestamp_ntz")
 _LINES = fields("line_id bigint, entity string, file_name string, landed_at timestamp_ntz, line string")
 
@@ -57,12 +65,7 @@ INPUT_TABLES = {
         request_offset string, body string
     """),
     "fx_payloads": fields("payload_id bigint, fetched_at timestamp_ntz, body string"),
-    "coupon_catalog": fields("""
-        id string, entity string, name string, invoice_name string, discount_type string, discount_percentage double,
-        discount_amount bigint, currency_code string, duration_type string, status string, apply_on string,
-        apply_discount_on string, plan_constraint string, addon_constraint string, plan_ids array<string>,
-        addon_ids array<string>, created_at bigint, updated_at bigint, valid_till bigint, archived_at bigint
-    """),
+    "coupon_catalog": CATALOG_FIELDS,
     "billing_sites": fields("entity string, timezone string"),
     "download_cursors": CURSOR_FIELDS,
 }
@@ -92,7 +95,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(folder, name))
+    """An input table with its declared schema.
+
+    JSON compresses well and is slow to parse, so a few modest files of it would keep only a few cores busy. Such a
+    table is dealt out over all cores. One with enough files, or large enough to be split anyway, is left as it lies.
+    """
+    path = table_path(folder, name)
+    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
+    if name in _JSON_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        files, size = files_and_bytes(spark, path)
+        tasks = min(cores, size // _MIN_JSON_BYTES_PER_TASK)
+        if files < tasks and size < cores * _SPLIT_BYTES:
+            return rows.repartition(tasks, F.expr(_JSON_TABLES[name]))
+    return rows
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

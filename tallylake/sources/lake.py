@@ -24,7 +24,7 @@ from tallylake.sources.batches import BatchTable, Ledger, RawLog
 from tallylake.sources.catalog import publish_table
 from tallylake.sources.folder import INPUT_TABLES, History, LazyHistory
 from tallylake.sources.months import MonthlyTable
-from tallylake.sources.storage import qualified, scratch_folder
+from tallylake.sources.storage import list_names, qualified, scratch_folder
 from tallylake.sources.upserts import UpsertTable
 
 _LANDING_FOLDERS = fields("endpoint string, entity string, load_date date")
@@ -78,6 +78,10 @@ class Lake:
         """An empty lake in the cluster's scratch space, with a database of its own, that lasts for this application."""
         return cls(spark, scratch_folder(spark, "lake"), f"billing_{uuid4().hex[:12]}")
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return "raw" in list_names(spark, root)
+
     def ledger(self, job: str) -> Ledger:
         return Ledger(self.spark, f"{self.root}/state/ledgers/{job}")
 

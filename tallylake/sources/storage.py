@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total size of the files at or under a path."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, location = _locate(spark, path)
@@ -75,5 +82,5 @@ def stage_counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, dict[
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    nulls = named(**{name: f"cast(NULL AS {data_type})" for name, data_type in columns.items()})
-    return spark.range(1).select(*nulls).where("false")
+    nulls = (f"cast(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+    return spark.range(1).selectExpr(*nulls).where("false")

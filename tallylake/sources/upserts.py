@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.sql import Sql, named
+from tallylake.functions.sql import Sql, cast_to, derive
 from tallylake.operators.history import latest_per_key
 from tallylake.operators.skew import KeyFilter
 from tallylake.sources.batches import BatchTable, Ledger
@@ -38,8 +38,7 @@ class UpsertTable:
             return
         if version != current + 1:
             raise ValueError(f"version {version} cannot follow version {current}")
-        typed = {name: f"cast(`{name}` AS {kind})" for name, kind in self.columns.items()}
-        changes = rows.select(*named(**typed, _removed=f"({remove_where}) IS TRUE", _version=str(version)))
+        changes = cast_to(derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version)), self._files.columns)
         if current > 0 and current % VERSIONS_PER_FULL_COPY == 0:
             changes = self._resolve(self._since_full_copy(current).unionByName(changes))
         self._files.write(changes, version)

@@ -73,6 +73,11 @@ def live_arr_table(lake: Lake) -> UpsertTable:
     return lake.live_table("arr", fields("entity string, plan_id string") | _ARR_MEASURES, ["plan_id", "entity"])
 
 
+def read_live_arr(lake: Lake) -> DataFrame:
+    """The running totals, in EUR cents."""
+    return derive(live_arr_table(lake).read(), arr_eur="double(arr_eur)", arr_discount_eur="double(arr_discount_eur)")
+
+
 def stream_live_arr(lake: Lake, log: DataFrame, lookups: History, every: str | None = None) -> StreamingQuery:
     """Keep the count and ARR of live subscriptions per site and plan in ``live_arr_table``.
 

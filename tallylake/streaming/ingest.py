@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.history import latest_per_key
-from tallylake.plans.landing import page_lines
-from tallylake.plans.normalize import Lookups, append_to_raw
+from tallylake.operators.pages import landable_records, unwrap_api_pages
+from tallylake.plans.normalize import Lookups, append_all_endpoints
 from tallylake.plans.running import computed_once, run_together
 from tallylake.schema import fields
 from tallylake.sources.batches import SeenKeys
@@ -28,8 +26,8 @@ def stream_land_pages(lake: Lake, pages: DataFrame, every: str | None = None) ->
 
     def land(arrived: DataFrame, _: int) -> None:
         batch = lake.landing_ledger.next_batch("stream")
-        with computed_once(page_lines(arrived)) as (entries, _):
-            fresh = landed.unseen(entries.where("id != '' AND updated_at IS NOT NULL"))
+        with computed_once(unwrap_api_pages(arrived)) as (entries, _):
+            fresh = landed.unseen(landable_records(entries).where("id != '' AND updated_at IS NOT NULL"))
             run_together(
                 lake.spark,
                 [
@@ -46,12 +44,11 @@ def stream_land_pages(lake: Lake, pages: DataFrame, every: str | None = None) ->
 def stream_landing_to_raw(lake: Lake, lines: DataFrame, lookups: Lookups, every: str | None = None) -> StreamingQuery:
     """Normalise a stream of landed lines into the nine raw tables, each line exactly once.
 
-    Rows have an ``endpoint``, ``entity``, ``line_id``, ``landed_at`` and ``line``.
+    Rows have an ``endpoint``, ``entity``, ``landed_at`` and ``line``, as from ``read_landing_files``, and may bring
+    their own ``line_id``.
     """
 
     def normalize(arrived: DataFrame, number: int) -> None:
-        by_endpoint = {endpoint: arrived.where(f"endpoint = '{endpoint}'") for endpoint in lake.layouts}
-        append = partial(append_to_raw, lookups=lookups, batch=f"stream-{number}")
-        run_together(lake.spark, [partial(append, lake, endpoint, rows) for endpoint, rows in by_endpoint.items()])
+        append_all_endpoints(lake, arrived, lookups, f"stream-{number}")
 
     return start(lines, lake.checkpoint("landing_to_raw"), normalize, every)

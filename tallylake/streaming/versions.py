@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.functions.sql import derive, named, total
 from tallylake.operators.pricing import PRICE_FIELDS, priced_history
 from tallylake.operators.skew import KeyFilter
+from tallylake.plans.running import computed_once
 from tallylake.schema import VERSION_KEY, VERSION_ORDER, fields
 from tallylake.sources.batches import SeenKeys
 from tallylake.sources.lake import Lake
@@ -93,7 +94,8 @@ def stream_daily_changes(lake: Lake, log: DataFrame, every: str | None = None) -
             return
         dated = derive(arrived, day="cast(updated_at_utc AS date)")
         marked = dated.selectExpr("day", "entity", "id AS subscription_id", marks).where("counts_as IS NOT NULL")
-        fresh = seen.remember(seen.unseen(marked.distinct()), number)
+        with computed_once(marked.distinct()) as (distinct_marks, _):
+            fresh = seen.remember(seen.unseen(distinct_marks), number)
         added = fresh.groupBy(*table.key).agg(*named(**{name: f"count_if(counts_as = '{name}')" for name in _COUNTS}))
         both = added.unionByName(table.read(number - 1, matching=added.select(*table.key)))
         table.upsert(both.groupBy(*table.key).agg(*named(**{name: total(name) for name in _COUNTS})), number)
