@@ -85,6 +85,12 @@ def learn_frequencies(changes: DataFrame) -> DataFrame:
     )
 
 
+def _surprise(move: str) -> Sql:
+    """A size of move that was never seen counts as half an example. Standing still is no surprise."""
+    seen = f"coalesce(counts[concat('{move}:', {move})], 0)"
+    return f"if({move} = 0, 0D, ln((coalesce(examples, 0) + 1) / ({seen} + 0.5D)))"
+
+
 def revenue_anomaly_scores(history: History, month: Months) -> DataFrame:
     """Every price change of the month, most unusual first, judged only by the changes before that month.
 
@@ -93,10 +99,7 @@ def revenue_anomaly_scores(history: History, month: Months) -> DataFrame:
     changes = stage(price_changes(history, month))
     frequencies = learn_frequencies(filter_known_before(changes, month.first))
     judged = lookup(changes.where(f"updated_at >= {midnight(month.first)}"), frequencies, ["plan_switched"])
-    surprises = {
-        move: f"ln((coalesce(examples, 0) + 1) / (coalesce(counts[concat('{move}:', {move})], 0) + 0.5D))"
-        for move in MOVES
-    }
+    surprises = {move: _surprise(move) for move in MOVES}
     reasons = " ".join(f"WHEN {move} THEN '{move}'" for move in MOVES)
     scored = derive(judged, **surprises).select(
         "entity",

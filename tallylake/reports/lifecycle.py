@@ -57,20 +57,16 @@ def subscription_validity(log: DataFrame) -> DataFrame:
     states = last_downloads(log).select(*ENTITY_KEY, *VERSION_ORDER, *named(state=f"struct({quoted(TRACKED_COLUMNS)})"))
     steps = derive(timelines.with_previous(states, "before", "state"), opens="before IS DISTINCT FROM state")
     numbered = timelines.with_earlier_count(steps.drop("before"), "earlier_periods", "opens")
-    # A version that opens a period also closes the one before it, so it speaks for both.
-    facts = numbered.selectExpr(
-        *ENTITY_KEY,
-        """stack(2,
-            earlier_periods, if(opens, 0, 1), NULL, if(opens, updated_at_utc, NULL), NULL,
-            if(opens, earlier_periods + 1, 0), 1, updated_at_utc, NULL, state
-        ) AS (period_no, versions, valid_from_utc, valid_to_utc, state)""",
-    )
-    periods = facts.where("period_no > 0").groupBy(*ENTITY_KEY, "period_no").agg(
+    # A version that opens a period is also filed under the one before it, which it ends.
+    own_period = "earlier_periods + int(opens)"
+    filed = derive(numbered, period_no=f"explode(sequence(greatest(earlier_periods, 1), {own_period}))")
+    belongs = f"period_no = {own_period}"
+    periods = filed.groupBy(*ENTITY_KEY, "period_no").agg(
         *named(
-            valid_from_utc="max(valid_from_utc)",
-            valid_to_utc="max(valid_to_utc)",
-            versions="sum(versions)",
-            state="first(state, true)",
+            valid_from_utc="min(updated_at_utc)",
+            valid_to_utc=f"max(updated_at_utc) FILTER (WHERE NOT {belongs})",
+            versions=f"count_if({belongs})",
+            state=f"first(state) FILTER (WHERE {belongs})",
         )
     )
     return periods.selectExpr(

@@ -14,6 +14,7 @@ from tallylake.operators.snapshot import MONTH_END, filter_not_deleted
 from tallylake.operators.spans import standing_spans
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
 
+_BRIDGE_STEPS = ("opening", "added", "lost", "upsell", "downsell", "fx_effect", "currency_switch", "closing")
 _DAYS_PER_BLOCK = 32
 
 
@@ -21,31 +22,34 @@ def arr_bridge(live: DataFrame, months: Months) -> DataFrame:
     """Per month after the first and site, the steps that lead from opening to closing ARR.
 
     opening + added - lost + upsell - downsell + fx_effect + currency_switch = closing. Rows without a rate are left
-    out. Each row is filed under its own month and the next, so months are paired without a second pass or a join.
+    out. A subscription has at most one row per month, so a window over its rows finds the neighbouring months.
     """
-    state = "struct(currency_code, rate, total_arr, arr_eur)"
-    sides = f"stack(2, month, {state}, NULL, {MONTH_END}, NULL, {state}) AS (month, now, before)"
-    pairs = (
-        live.where("arr_eur IS NOT NULL")
-        .selectExpr(*ENTITY_KEY, sides)
-        .where(f"month > DATE '{months.first}' AND month <= DATE '{months.last}'")
-        .groupBy(*ENTITY_KEY, "month")
-        .agg(*named(now="first(now, true)", before="first(before, true)"))
+    own_rows = "OVER (PARTITION BY id, entity ORDER BY month)"
+    rows = derive(
+        live.where("arr_eur IS NOT NULL"),
+        was_there=f"(add_months(lag(month) {own_rows}, 1) = month) IS TRUE",
+        stays=f"(lead(month) {own_rows} = {MONTH_END}) IS TRUE",
+        before=f"lag(struct(currency_code, rate, total_arr, arr_eur)) {own_rows}",
     )
-    same_currency = "now.currency_code = before.currency_code"
-    resized = "((now.total_arr - before.total_arr) * now.rate)"
-    return pairs.groupBy("month", "entity").agg(
+    same_currency = "was_there AND currency_code = before.currency_code"
+    resized = "((total_arr - before.total_arr) * rate)"
+    per_month = rows.groupBy("month", "entity").agg(
         *named(
-            opening=total("before.arr_eur"),
-            added=total("now.arr_eur", "before IS NULL"),
-            lost=total("before.arr_eur", "now IS NULL"),
+            added=total("arr_eur", "NOT was_there"),
             upsell=total(resized, f"{same_currency} AND {resized} > 0"),
             downsell=total(f"-{resized}", f"{same_currency} AND {resized} < 0"),
-            fx_effect=total("(now.rate - before.rate) * before.total_arr", same_currency),
-            currency_switch=total("now.arr_eur - before.arr_eur", f"NOT {same_currency}"),
-            closing=total("now.arr_eur"),
+            fx_effect=total("(rate - before.rate) * before.total_arr", same_currency),
+            currency_switch=total("arr_eur - before.arr_eur", "was_there AND currency_code != before.currency_code"),
+            closing=total("arr_eur"),
+            leaving=total("arr_eur", "NOT stays"),
         )
     )
+    # A month's totals also open the next month, which may have no rows of its own.
+    filed = derive(derive(per_month, ahead="explode(array(0, 1))"), month="add_months(month, ahead)")
+    steps = {name: total(name, "ahead = 0") for name in _BRIDGE_STEPS}
+    steps.update(opening=total("closing", "ahead = 1"), lost=total("leaving", "ahead = 1"))
+    in_range = filed.where(f"month > DATE '{months.first}' AND month <= DATE '{months.last}'")
+    return in_range.groupBy("month", "entity").agg(*named(**steps))
 
 
 def constant_currency_arr(live: DataFrame, constant_rates: DataFrame) -> DataFrame:
