@@ -11,15 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.plans.daily import daily_refresh
-from tallylake.plans.maintenance import compact_raw_logs, import_folder, purge_raw_logs
+from tallylake.plans.maintenance import compact_raw_logs, purge_raw_logs
+from tallylake.plans.migration import import_folder, import_loose_parquet
 from tallylake.plans.monthly import close_months
 from tallylake.queries.catalog import all_queries
 from tallylake.queries.inputs import read_lookups
 from tallylake.session import build_session
-from tallylake.sources.folder import read_table
+from tallylake.sources.folder import read_history, read_table
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing_files import read_landing_files
+from tallylake.streaming import current, ingest, versions
+from tallylake.streaming.running import follow_table
 
 _SHOWN_ROWS = 50
+# Each stream, the input tables that it follows, and how it gets its fixed lookups.
+_STREAMS = {
+    "land_pages": (ingest.stream_land_pages, ["api_pages"], None),
+    "landing_to_raw": (ingest.stream_landing_to_raw, [], read_lookups),
+    "latest_state": (current.stream_latest_state, ["subscription_log"], None),
+    "live_arr": (current.stream_live_arr, ["subscription_log"], read_history),
+    "churn_watchlist": (current.stream_churn_watchlist, ["subscription_log"], None),
+    "priced_history": (versions.stream_priced_history, ["subscription_log", "addon_log", "coupon_log"], None),
+    "daily_changes": (versions.stream_daily_changes, ["subscription_log"], None),
+}
 
 
 def month(text: str) -> date:
@@ -44,8 +58,11 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a lake from existing logs, landed lines and cursors."""
-    import_folder(_lake(spark, args), args.data)
+    """Start a lake from existing logs, landed lines and cursors, or from loosely typed raw tables."""
+    if args.loose_parquet:
+        import_loose_parquet(_lake(spark, args), args.loose_parquet, read_table(spark, args.data, "billing_sites"))
+    else:
+        import_folder(_lake(spark, args), args.data)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +90,19 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return purge_raw_logs(lake, lake.history)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of the lake current from files as they arrive."""
+    job, followed, lookups = _STREAMS[args.name]
+    if bool(followed) == bool(args.landing):
+        raise SystemExit("--landing is needed by landing_to_raw, and by no other stream")
+    inputs = [follow_table(spark, args.data, table) for table in followed]
+    if args.landing:
+        inputs.append(read_landing_files(spark, args.landing, streaming=True))
+    if lookups:
+        inputs.append(lookups(spark, args.data))
+    job(_lake(spark, args), *inputs, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made query, and show its first rows or write all of them."""
     query = all_queries()[args.name]
@@ -107,16 +137,20 @@ def _parser() -> argparse.ArgumentParser:
     imports, refresh, close = add("import", _import), add("refresh", _refresh), add("close", _close)
     add("compact", _compact)
     add("purge", _purge)
-    query = add("query", _query, on_lake=False)
+    stream, query = add("stream", _stream), add("query", _query, on_lake=False)
 
-    for command in (imports, refresh):
+    for command in (imports, refresh, stream):
         command.add_argument("--data", required=True, help="a folder of input tables")
     for command in (close, query):
         command.add_argument("--month", type=month, required=command is close, metavar="YYYY-MM")
         command.add_argument("--through", type=month, metavar="YYYY-MM", help="the last month of a range")
+    imports.add_argument("--loose-parquet", metavar="FOLDER", help="raw tables as <table>/entity=<site>/*.parquet")
     settings(refresh, "--since", "ENDPOINT=START", "reload from an epoch, 'all' or 'yesterday' instead of the cursor")
     settings(close, "--rate", "CODE=EUR", "a manual rate; any of these replace all stored rates")
     close.add_argument("--carry", action="append", default=[], metavar="COLUMN", help="a further subscription column")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--landing", metavar="FOLDER", help="JSON Lines files as <endpoint>/entity=<site>/*")
+    stream.add_argument("--every", help="keep running at this interval, as in '1 hour'; else stop when up to date")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="a folder of input tables or, for reports, a lake's root")
     query.add_argument("--out", help="a new folder to write the result to, as Parquet")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.functions.periods import Months
 from tallylake.functions.revenue import LIFECYCLE_STATE
 from tallylake.functions.sql import Sql, derive, named, total
 from tallylake.operators.history import row_order
-from tallylake.operators.skew import broadcast_if_small
+from tallylake.operators.skew import fits_broadcast
 from tallylake.operators.spans import standing_spans
 from tallylake.schema import ENTITY_KEY
 from tallylake.sources.storage import stage
@@ -36,10 +37,11 @@ def transition_rates(log: DataFrame, months: Months) -> DataFrame:
 def status_forecast(log: DataFrame, months: Months, steps: int = 12) -> DataFrame:
     """The expected number of subscriptions per site and state for each of the next months, as a Markov chain."""
     rates = stage(transition_rates(log, months))
-    moves = broadcast_if_small(rates.select("entity", "state", "next_state", "share"))
+    moves = rates.select("entity", "state", "next_state", "share")
     paths = rates.where("state = next_state").selectExpr("entity", "state", "array(double(present)) AS path")
-    # While the rates fit a broadcast, this one partitioning serves every step.
-    paths = paths.repartition("entity")
+    if fits_broadcast(moves):
+        # Then this one partitioning serves every step, and none of them shuffles.
+        moves, paths = F.broadcast(moves), paths.repartition("entity")
     extended = "array_append(first(path) FILTER (WHERE state = next_state), sum(element_at(path, -1) * share))"
     for _ in range(steps):
         flows = paths.join(moves, ["entity", "state"]).groupBy("entity", "next_state")

@@ -48,7 +48,8 @@ class Ancestry:
 
 
 def _also_at_ancestor(rows: DataFrame, jump: DataFrame) -> DataFrame:
-    return derive(rows.join(jump, "node", "left"), node="explode(array_compact(array(node, ancestor)))").drop("ancestor")
+    linked = rows.join(jump, "node", "left")
+    return derive(linked, node="explode(array_compact(array(node, ancestor)))").drop("ancestor")
 
 
 def trace_ancestry(links: DataFrame, min_reach: int = 0) -> Ancestry:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallylake.functions.revenue import mrr, percentage_of, plan_value
 from tallylake.functions.sql import Sql, derive, named
 from tallylake.operators.history import last_downloads
+from tallylake.operators.skew import salted_join
 from tallylake.schema import ADDON_IDENTITY, LOAD_FIELDS, VERSION_KEY, fields
 
 PRICE_INPUTS = ("plan_amount", "billing_period", "billing_period_unit")
@@ -98,3 +99,17 @@ def price_versions(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -
 def priced_history(subscriptions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
     """Every subscription version once, deleted ones included, with its own columns and its prices."""
     return price_versions(last_downloads(subscriptions).drop(*LOAD_FIELDS), addons, coupons)
+
+
+def join_version_coupons(subscriptions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
+    """One row per version and active coupon, priced as if that coupon were the one that counts.
+
+    ``is_applied`` marks the one that does, so the other rows show what reported discounts leave out.
+    """
+    key = list(VERSION_KEY)
+    offers = filter_active_coupons(coupons).groupBy(*key, "coupon_id")
+    terms = offers.agg(*named(**{name: sql for name, sql in _COUPON_TERMS.items() if name != "coupon_id"}))
+    applied = terms.groupBy(*key).agg(*named(applied_id="min(coupon_id)"))
+    versions = last_downloads(subscriptions).join(applied, key).join(sum_addons_per_version(addons), key, "left")
+    priced = apply_prices(salted_join(terms, versions, key, "inner", spread_by=["coupon_id"]))
+    return derive(priced, is_applied="coupon_id = applied_id").drop("applied_id")

@@ -67,7 +67,7 @@ def lookup(
 
 
 class KeyFilter:
-    """Picks the rows that match a batch of keys out of a much larger stored table, while it is being scanned.
+    """Picks the rows that match a batch of distinct keys out of a much larger stored table, while it is being scanned.
 
     Keys that fit are broadcast, so the table is not shuffled. If the first key column is a time or a number, its
     range is pushed into the scan too, which skips the files of unrelated periods.
@@ -76,10 +76,16 @@ class KeyFilter:
     def __init__(self, keys: DataFrame) -> None:
         first, data_type = keys.dtypes[0]
         size, low, high = keys.selectExpr(_total_bytes(keys), f"string(min({first}))", f"string(max({first}))").first()
-        self._keys = F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+        self.is_broadcast = size <= MAX_BROADCAST_BYTES
+        self._keys = F.broadcast(keys) if self.is_broadcast else keys
         self._in_range = F.lit(True)
         if data_type != "string":
             self._in_range = F.col(first).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
+    def exactly(self, rows: DataFrame) -> DataFrame:
+        """The matching rows of a table that has only a few rows per key."""
         return rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")
+
+    def at_least(self, rows: DataFrame) -> DataFrame:
+        """The matching rows and perhaps others, found without a shuffle. For a raw log that is reduced next."""
+        return self.exactly(rows) if self.is_broadcast else rows.where(self._in_range)

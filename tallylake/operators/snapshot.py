@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.periods import Months, midnight, shift_month
+from tallylake.functions.periods import Months, midnight, month_of, shift_month
 from tallylake.functions.revenue import IS_CONTINUING, IS_ENDING, IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, quoted
 from tallylake.operators.history import latest_per_key, row_order
@@ -33,7 +33,7 @@ CUSTOMER_SIGNALS = {
 }
 CUSTOMER_FLAGS = {
     "customer_churn": "customer_id IS NOT NULL AND any_ending AND NOT any_continuing",
-    "customer_new": f"customer_id IS NOT NULL AND (first_started_at >= month AND first_started_at < {MONTH_END}) IS TRUE",
+    "customer_new": f"customer_id IS NOT NULL AND {month_of('first_started_at')} <=> month",
 }
 
 
@@ -93,7 +93,8 @@ def join_customer_asof(rows: DataFrame, customers: DataFrame, months: Months) ->
     spans = standing_spans(customers, ENTITY_KEY, row_order(customers), months).selectExpr(
         "id AS _id", "entity AS _entity", "first_period", "last_period", "company", "deleted AS customer_deleted"
     )
-    stands = f"customer_id = _id AND entity = _entity AND {months.index_of('month')} BETWEEN first_period AND last_period"
+    period = months.index_of("month")
+    stands = f"customer_id = _id AND entity = _entity AND {period} BETWEEN first_period AND last_period"
     return rows.join(spans, F.expr(stands), "left").select(*rows.columns, "company", "customer_deleted")
 
 
@@ -104,17 +105,17 @@ def flag_customers(rows: DataFrame, customers: DataFrame, months: Months) -> Dat
     slices of one customer are merged, and the result returns to the rows slice by slice. The salt hashes whole rows,
     which makes both passes need the same columns and share the shuffles that produce them.
     """
-    sliced = derive(with_salt(rows, rows.columns), _slice=f"struct({quoted(CUSTOMER_MONTH)}, {SALT})").drop(SALT)
-    slices = sliced.groupBy(*(f"_slice.{column}" for column in (*CUSTOMER_MONTH, SALT))).agg(*named(**customer_signals()))
-    whole = f"OVER (PARTITION BY {quoted(CUSTOMER_MONTH)})"
-    merged = derive(
-        slices.repartition(*CUSTOMER_KEY),
-        **{name: f"{merge}({name}) {whole}" for name, (merge, _) in CUSTOMER_SIGNALS.items()},
-    )
-    facts = join_customer_asof(merged, customers, months).select(
-        "company", "customer_deleted", *named(_slice=f"struct({quoted(CUSTOMER_MONTH)}, {SALT})", **CUSTOMER_FLAGS)
-    )
-    return sliced.join(facts, "_slice", "left").drop("_slice")
+    slice_key = [*CUSTOMER_MONTH, SALT]
+    salted = with_salt(rows, rows.columns)
+    slices = salted.groupBy(*slice_key).agg(*named(**customer_signals()))
+    whole_customer = f"OVER (PARTITION BY {quoted(CUSTOMER_MONTH)})"
+    merges = {name: f"{merge}({name}) {whole_customer}" for name, (merge, _) in CUSTOMER_SIGNALS.items()}
+    merged = join_customer_asof(derive(slices.repartition(*CUSTOMER_KEY), **merges), customers, months)
+
+    # Structs are equal even where their fields are null, so rows without a customer find their slice too.
+    as_struct = f"struct({quoted(slice_key)})"
+    facts = merged.select("company", "customer_deleted", *named(_slice=as_struct, **CUSTOMER_FLAGS))
+    return derive(salted, _slice=as_struct).join(facts, "_slice", "left").drop("_slice", SALT)
 
 
 def monthly_snapshot(priced: DataFrame, customers: DataFrame, rates: DataFrame, months: Months) -> DataFrame:

@@ -65,8 +65,7 @@ def rebuild_latest_tables(lake: Lake, history: History) -> None:
     stored = run_together(lake.spark, [partial(overwrite_latest, lake, history, name) for name in others])
     ready = dict(zip(others, stored))
     run_together(lake.spark, [partial(overwrite_latest, lake, history, name, ready) for name in children])
-    for name in history:
-        lake.publish(f"latest_{name}", lake.latest_path(name))
+    run_together(lake.spark, [partial(lake.publish, f"latest_{name}", lake.latest_path(name)) for name in history])
 
 
 def merged_subscriptions(lake: Lake) -> UpsertTable:

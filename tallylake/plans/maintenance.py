@@ -1,4 +1,4 @@
-"""Housekeeping of the raw logs: taking them over, compacting them and purging deleted entities.
+"""Housekeeping of the raw logs: compacting them, and purging deleted entities.
 
 Run these between loads. A rewrite becomes a new generation of the table; the files of the old one are left for the
 storage's retention rules to expire.
@@ -12,54 +12,28 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import derive, named, total, union_all
 from tallylake.operators.history import deleted_ids, distinct_rows, purge_deleted_entities
-from tallylake.plans.landing import import_lines, set_cursors
 from tallylake.plans.running import run_together
 from tallylake.schema import ENTITY_KEY, RAW_TABLES
-from tallylake.sources.folder import History, read_history, read_lines, read_table
+from tallylake.sources.folder import History
 from tallylake.sources.lake import Lake
-from tallylake.sources.storage import no_rows, stage
+from tallylake.sources.storage import stage
 
 
-def version_logs(history: History) -> dict[str, DataFrame]:
+def _version_logs(history: History) -> dict[str, DataFrame]:
     """The history's tables without the exchange rates, opened now so that they keep reading the same files."""
     return {name: history[name] for name in history if name in RAW_TABLES}
 
 
-def _in_lake_layout(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """A log that was kept elsewhere may lack some of the lake's columns; they become null."""
-    return no_rows(lake.spark, lake.raw[name].columns).unionByName(rows, allowMissingColumns=True)
-
-
-def import_history(lake: Lake, history: History, label: str = "import") -> None:
-    """Take over logs that were kept elsewhere. Importing again under the same label replaces that import."""
-    logs = {name: _in_lake_layout(lake, name, history[name]) for name in history}
-    run_together(lake.spark, [partial(lake.raw[name].append, rows, label) for name, rows in logs.items()])
-
-
-def import_folder(lake: Lake, folder: str) -> None:
-    """Start a lake from a folder of input tables: its logs become raw tables, and its lines wait in landing."""
-
-    def import_landing() -> None:
-        # One commit each, in this order, so the number of commits tells a restart what is left to do.
-        if lake.landing_ledger.last() < 1:
-            import_lines(lake, read_lines(lake.spark, folder))
-        if lake.landing_ledger.last() < 2:
-            set_cursors(lake, read_table(lake.spark, folder, "download_cursors"))
-
-    logs = version_logs(read_history(lake.spark, folder))
-    run_together(lake.spark, [partial(import_history, lake, logs), import_landing])
-
-
 def compact_raw_logs(lake: Lake, history: History) -> DataFrame:
     """Rewrite the logs without the repeats that overlapping downloads leave; return row counts per table and site."""
 
     def compact(name: str, log: DataFrame) -> DataFrame:
-        lake.raw[name].rewrite(_in_lake_layout(lake, name, distinct_rows(log)))
+        lake.raw[name].rewrite(distinct_rows(log))
         before = log.selectExpr("entity", "true AS is_before")
         after = lake.raw[name].read().selectExpr("entity", "false AS is_before")
         return derive(before.unionByName(after), table_name=f"'{name}'")
 
-    rows = run_together(lake.spark, [partial(compact, name, log) for name, log in version_logs(history).items()])
+    rows = run_together(lake.spark, [partial(compact, name, log) for name, log in _version_logs(history).items()])
     counts = named(rows_before="count_if(is_before)", rows_after="count_if(NOT is_before)")
     return union_all(rows).groupBy("table_name", "entity").agg(*counts)
 
@@ -69,14 +43,15 @@ def purge_raw_logs(lake: Lake, history: History) -> DataFrame:
 
     Returns how many rows were kept and how many rows and ids were removed, per table and site.
     """
-    logs = version_logs(history)
+    logs = _version_logs(history)
     parents = [name for name in logs if RAW_TABLES[name].parent is None]
-    deleted = dict(zip(parents, run_together(lake.spark, [partial(stage, deleted_ids(logs[name])) for name in parents])))
+    staged = run_together(lake.spark, [partial(stage, deleted_ids(logs[name])) for name in parents])
+    deleted = dict(zip(parents, staged))
 
     def purge(name: str, log: DataFrame) -> DataFrame:
         table = RAW_TABLES[name]
         ids = deleted[table.parent or name]
-        lake.raw[name].rewrite(_in_lake_layout(lake, name, purge_deleted_entities(log, ids, table.id_column)))
+        lake.raw[name].rewrite(purge_deleted_entities(log, ids, table.id_column))
         per_id = log.groupBy(*named(id=table.id_column), "entity").agg(*named(removed="count(*)"))
         removed = per_id.join(ids, list(ENTITY_KEY), "left_semi").selectExpr("entity", "0 AS kept", "removed")
         kept = lake.raw[name].read().selectExpr("entity", "1 AS kept", "NULL AS removed")

@@ -66,7 +66,7 @@ def stored_kpis(lake: Lake, months: Months) -> DataFrame:
 
 
 def stored_movement(lake: Lake, months: Months) -> DataFrame:
-    """The report rows of the given months, from their stored snapshots and, if there is one, that of the month before."""
+    """The report rows of the given months, from their stored snapshots and that of the month before, if any."""
     missing = sorted(set(months) - set(lake.snapshots.stored(months)))
     if missing:
         raise FileNotFoundError(f"no snapshot is stored for {', '.join(f'{month:%Y-%m}' for month in missing)}")

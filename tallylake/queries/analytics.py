@@ -20,7 +20,7 @@ from tallylake.queries.inputs import (
     priced_versions,
 )
 from tallylake.reports import accounts, customers, estimates, lifecycle, revenue
-from tallylake.sources.storage import stage
+from tallylake.sources.storage import scratch_folder, stage
 
 CONSTANT_RATES_MONTH = Months.single(2020, 12)
 
@@ -120,10 +120,14 @@ def customer_at_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.customer_at_version(history["subscriptions"], history["customers"])
 
 
-def sort_versions(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
+def sort_versions(
+    spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH, out_dir: str | None = None
+) -> DataFrame:
     """Export the history known at a month's end as files in one total order: by company, newest change first."""
-    history = open_history(spark, data_dir)
-    return stage(lifecycle.sort_versions(history["subscriptions"], history["customers"], month.end))
+    history, out_dir = open_history(spark, data_dir), out_dir or f"{scratch_folder(spark, 'export')}/versions"
+    ordered = lifecycle.sort_versions(history["subscriptions"], history["customers"], month.end)
+    ordered.write.parquet(out_dir)
+    return spark.read.schema(ordered.schema).parquet(out_dir)
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:

@@ -12,10 +12,11 @@ from tallylake.operators.nested import project_subscriptions
 from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans import maintenance
 from tallylake.plans.latest import merge_subscriptions, merged_subscriptions, overwrite_latest, rebuild_latest_tables
+from tallylake.plans.normalize import normalize_lines
 from tallylake.plans.running import run_together
-from tallylake.queries.inputs import current_prices_eur, open_history
+from tallylake.queries.inputs import current_prices_eur, open_history, read_lookups
 from tallylake.schema import ENTITY_KEY, RAW_TABLES, SUBSCRIPTION_LAYOUT, VERSION_ORDER
-from tallylake.sources.folder import LOG_TABLES, read_history, read_table
+from tallylake.sources.folder import LINE_TABLES, LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
 
 
@@ -48,6 +49,33 @@ def latest_billing_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest(spark, data_dir, "billing_address")
 
 
+def _latest_of_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """For the child tables that the folder has no log of: normalise its landed lines, and take their current state."""
+    lake, endpoint = Lake.temporary(spark), RAW_TABLES[name].parent
+    normalize_lines(lake, endpoint, read_table(spark, data_dir, LINE_TABLES[endpoint]), read_lookups(spark, data_dir))
+    return overwrite_latest(lake, lake.history, name)
+
+
+def latest_contract_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract term of each landed subscription's current version."""
+    return _latest_of_lines(spark, data_dir, "contract_term")
+
+
+def latest_one_off_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending and charged fees of each landed subscription's current version."""
+    return _latest_of_lines(spark, data_dir, "one_off_fees")
+
+
+def latest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts of each landed customer's current version."""
+    return _latest_of_lines(spark, data_dir, "contacts")
+
+
+def latest_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currency balances of each landed customer's current version."""
+    return _latest_of_lines(spark, data_dir, "balances")
+
+
 def latest_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange-rate quotes of the newest date."""
     return _latest(spark, data_dir, "fx_rates")

@@ -13,7 +13,7 @@ from tallylake.functions.sql import derive, union_all
 from tallylake.operators import nested, records
 from tallylake.operators.pages import ALL, YESTERDAY, Since, unwrap_api_pages
 from tallylake.plans import daily, landing, rates
-from tallylake.plans.maintenance import import_folder
+from tallylake.plans.migration import import_folder
 from tallylake.plans.normalize import Lookups, normalize_lines
 from tallylake.plans.running import computed_once, run_together
 from tallylake.queries.inputs import read_lookups

@@ -4,9 +4,11 @@ WITH rated AS (
 ), pairs AS (
     SELECT month, entity, now.arr_eur AS arr_now, earlier.arr_eur AS arr_then,
         now.currency_code = earlier.currency_code AS same_currency,
-        (now.total_arr - earlier.total_arr) * now.rate AS resized, (now.rate - earlier.rate) * earlier.total_arr AS moved
+        (now.total_arr - earlier.total_arr) * now.rate AS resized,
+        (now.rate - earlier.rate) * earlier.total_arr AS moved
     FROM rated now
-    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM rated) earlier USING (month, entity, id)
+    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM rated) earlier
+        USING (month, entity, id)
 )
 SELECT month, entity, coalesce(sum(arr_then), 0) AS opening,
     coalesce(sum(arr_now) FILTER (arr_then IS NULL), 0) AS added,

@@ -10,7 +10,8 @@ WITH points AS (
     SELECT *, regr_intercept(y, x) OVER series AS intercept, regr_slope(y, x) OVER series AS slope
     FROM points WINDOW series AS (PARTITION BY entity, plan_id)
 ), lines AS (
-    SELECT entity, plan_id, intercept, slope, sqrt(avg(pow(y - intercept - slope * x, 2))) AS rmse FROM fitted GROUP BY ALL
+    SELECT entity, plan_id, intercept, slope, sqrt(avg(pow(y - intercept - slope * x, 2))) AS rmse
+    FROM fitted GROUP BY ALL
 )
 SELECT entity, plan_id, (DATE '2020-01-01' + to_months(x))::DATE AS month, intercept, slope, rmse,
     greatest(intercept + slope * x, 0) AS forecast_arr_eur

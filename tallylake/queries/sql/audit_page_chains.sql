@@ -16,7 +16,10 @@ WITH RECURSIVE judged AS (
 )
 SELECT entity, endpoint, run_id, pages, unusable, coalesce(reached, 0) AS pages_reached,
     coalesce(entries, 0)::BIGINT AS entries_reached, coalesce(ended, false) AS complete
-FROM (SELECT entity, endpoint, run_id, count(*) AS pages, count(*) FILTER (NOT usable) AS unusable FROM judged GROUP BY ALL)
+FROM (
+    SELECT entity, endpoint, run_id, count(*) AS pages, count(*) FILTER (NOT usable) AS unusable
+    FROM judged GROUP BY ALL
+)
 LEFT JOIN (
     SELECT entity, endpoint, run_id, count(*) AS reached, sum(entries) AS entries, bool_or(next_offset IS NULL) AS ended
     FROM walk GROUP BY ALL

@@ -1,29 +1,9 @@
--- uses: subscription_versions, addon_lines
-WITH gross AS (
-    SELECT version.*, coalesce(addons, 0)::BIGINT AS total_addon_value,
-        coalesce(plan_amount + total_addon_value, 0) AS total_plan_value,
-        nullif(billing_period::BIGINT, 0) * if(billing_period_unit = 'month', 1, 12) AS months
-    FROM subscription_versions version
-    LEFT JOIN (SELECT entity, id, updated_at_utc, version_seq, sum(amount) AS addons FROM addon_lines GROUP BY ALL)
-        USING (entity, id, updated_at_utc, version_seq)
-), discounted AS (
-    SELECT gross.*, coupon.id AS coupon_id,
-        CASE WHEN discount_type = 'fixed_amount' THEN discount_amount
-            WHEN discount_type = 'percentage' AND apply_on = 'invoice_amount'
-                THEN total_plan_value * (discount_percentage / 100)
-            WHEN discount_type = 'percentage' AND apply_on = 'each_specified_item'
-                THEN plan_amount * (discount_percentage / 100) END AS offered,
-        if(offered IS NULL OR isnan(offered), 0, offered) AS total_discount_value
-    FROM gross
-    LEFT JOIN coupon_log coupon ON coupon.status = 'active' AND coupon.entity = gross.entity
-        AND coupon.subscription_id = gross.id AND coupon.updated_at_utc = gross.updated_at_utc
-        AND coupon.version_seq = gross.version_seq
-)
+-- uses: discount_offers
 SELECT entity, id, updated_at_utc, version_seq, updated_at, customer_id, status, plan_id, currency_code, started_at,
     current_term_start, current_term_end, deleted, coupon_id, total_addon_value, total_plan_value, total_discount_value,
     total_plan_value - total_discount_value AS total_subscription_value,
     coalesce(total_plan_value / months, 0) AS total_mrr,
     coalesce(total_subscription_value / months, 0) AS total_mrr_discount
-FROM discounted
+FROM discount_offers
 QUALIFY row_number() OVER (
     PARTITION BY entity, id, updated_at_utc, version_seq ORDER BY coupon_id, total_discount_value DESC) = 1

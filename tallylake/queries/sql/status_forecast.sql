@@ -1,6 +1,7 @@
 -- uses: report_months
 WITH RECURSIVE states AS (
-    SELECT month, entity, id, CASE WHEN deleted THEN 'deleted' WHEN status IS NULL THEN 'unknown' ELSE status END AS state
+    SELECT month, entity, id,
+        CASE WHEN deleted THEN 'deleted' WHEN status IS NULL THEN 'unknown' ELSE status END AS state
     FROM report_months JOIN subscription_log ON updated_at < month_end
     QUALIFY row_number() OVER (
         PARTITION BY month, entity, id ORDER BY updated_at_utc DESC, version_seq DESC, loaded_at DESC) = 1

@@ -113,7 +113,7 @@ def reconcile_source_mrr(priced: DataFrame) -> DataFrame:
 
 def load_lag_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log, site and month, how many versions came late or more than once, and the exact 99th percentile of lag."""
-    rows = union_all(derive(log.select(*VERSION_KEY, "loaded_at"), table_name=f"'{name}'") for name, log in logs.items())
+    rows = union_all(logs[name].selectExpr(*VERSION_KEY, "loaded_at", f"'{name}' AS table_name") for name in logs)
     versions = rows.groupBy(*VERSION_KEY, "table_name").agg(
         *named(downloads="count(*)", micros="timestampdiff(MICROSECOND, updated_at_utc, min(loaded_at))")
     )

@@ -10,6 +10,7 @@ from tallylake.operators.history import keep_group_minimum
 from tallylake.operators.skew import lookup
 from tallylake.operators.snapshot import CUSTOMER_MONTH, join_customer_asof
 from tallylake.schema import CUSTOMER_KEY
+from tallylake.sources.storage import stage
 
 
 def churning_customers(snapshot: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def new_business_detail(snapshot: DataFrame) -> DataFrame:
 def first_subscriptions_per_customer(subscriptions: DataFrame) -> DataFrame:
     """The current subscriptions through which each customer first arrived, with the number that started later."""
     columns = ["entity", "id", "customer_id", "plan_id", "status", "started_at"]
-    firsts = keep_group_minimum(subscriptions.select(*columns), CUSTOMER_KEY, "started_at", "later_subscriptions")
+    rows = stage(subscriptions.select(*columns))
+    firsts = keep_group_minimum(rows, CUSTOMER_KEY, "started_at", "later_subscriptions")
     return firsts.select(*columns, "later_subscriptions")
 
 

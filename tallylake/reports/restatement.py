@@ -1,4 +1,8 @@
-"""How rows that arrived after a month was closed have changed its figures."""
+"""How rows that arrived after a month was closed have changed its figures.
+
+Every close saw a different part of the logs. Instead of replaying each close, one plan works out for which months
+each state of knowledge about a version held. No step has more rows per key than the number of months allows.
+"""
 
 from __future__ import annotations
 
@@ -6,37 +10,58 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.periods import Months
 from tallylake.functions.revenue import IS_LIVE, arr, mrr, plan_value
-from tallylake.functions.sql import Sql, derive, named, total
-from tallylake.operators.history import download_order, last_downloads, latest_per_key
-from tallylake.operators.pricing import PRICE_INPUTS
+from tallylake.functions.sql import derive, named, quoted, total
+from tallylake.operators.history import download_order, latest_per_key
+from tallylake.operators.pricing import PRICE_INPUTS, keyed_by_version
 from tallylake.operators.rates import join_fx_rate
-from tallylake.operators.snapshot import filter_not_deleted, filter_term_overlap, month_end_versions
-from tallylake.operators.spans import each_month, fill_months, over_newer_rows, standing_spans
+from tallylake.operators.snapshot import filter_not_deleted, filter_term_overlap
+from tallylake.operators.spans import each_month, fill_months, over_newer_rows
 from tallylake.schema import ADDON_IDENTITY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
 
+_STATE = ("updated_at", "status", "deleted", "currency_code", "current_term_start", "current_term_end", *PRICE_INPUTS)
 
-def _versions_at_close(log: DataFrame, months: Months, seen_at: Sql) -> DataFrame:
-    """Each month's versions as chosen from the downloads that its close could see, for all months in one plan."""
-    downloads = standing_spans(log, VERSION_KEY, download_order(log), months, seen_at)
-    eligible = derive(downloads, first_period=f"greatest(first_period, {months.index_of('updated_at')})")
-    eligible = eligible.where("first_period <= last_period")
-    contenders = latest_per_key(eligible, [*ENTITY_KEY, "first_period", "last_period"], VERSION_ORDER)
-    # A newer version that stays eligible to the end beats this one from then on. Cutting the span there leaves about
-    # one row per month for the final choice.
-    lasting_from = f"if(last_period = {len(months) - 1}, first_period, NULL)"
-    beaten_in = f"min({lasting_from}) {over_newer_rows(ENTITY_KEY, VERSION_ORDER)}"
-    spans = derive(contenders, last_period=f"least(last_period, {beaten_in} - 1)").where("first_period <= last_period")
-    return filter_term_overlap(latest_per_key(each_month(spans, months), [*ENTITY_KEY, "month"], VERSION_ORDER))
+
+def _knowledge(log: DataFrame, addons: DataFrame, months: Months, close_after_hours: int) -> DataFrame:
+    """Each version's last download and ARR as known from the close ``known_from`` until the close ``revised_in``."""
+    seen_at = f"loaded_at - INTERVAL {close_after_hours} HOURS - INTERVAL 1 MICROSECOND"
+    known_from = f"least(greatest({months.index_of(seen_at)}, 0), {len(months)}) AS known_from"
+    downloads = log.selectExpr(*VERSION_KEY, known_from, f"struct({quoted([*download_order(log), *_STATE])}) AS state")
+    lines = addons.groupBy(*VERSION_ORDER, "subscription_id", "entity", *ADDON_IDENTITY)
+    lines = keyed_by_version(lines.agg(*named(loaded_at="min(loaded_at)")), "addon_id")
+    news = (
+        downloads.unionByName(lines.selectExpr(*VERSION_KEY, known_from, "amount"), allowMissingColumns=True)
+        .groupBy(*VERSION_KEY, "known_from")
+        .agg(*named(state="max(state)", amount=total("amount")))
+    )
+    so_far = f"OVER (PARTITION BY {quoted(VERSION_KEY)} ORDER BY known_from)"
+    known = derive(
+        news,
+        state=f"last(state, true) {so_far}",
+        amount=f"sum(amount) {so_far}",
+        revised_in=f"lead(known_from) {so_far}",
+    )
+    versions = known.where("state IS NOT NULL").select("*", "state.*")
+    return derive(versions, total_arr=arr(mrr(plan_value("plan_amount", "amount"))))
 
 
-def _addon_arrivals(addons: DataFrame, months: Months, seen_at: Sql) -> DataFrame:
-    """Per version, a list of at most one entry per close: the addon amount that this close was the first to see."""
-    version = [*VERSION_ORDER, "subscription_id", "entity"]
-    lines = addons.groupBy(*version, *ADDON_IDENTITY).agg(*named(loaded_at="min(loaded_at)"))
-    period = f"least(greatest({months.index_of(seen_at)}, 0), {len(months)})"
-    per_close = lines.groupBy(*version, *named(period=period)).agg(*named(amount=total("amount")))
-    arrivals = per_close.groupBy(*version).agg(*named(addons="collect_list(struct(period, amount))"))
-    return arrivals.withColumnRenamed("subscription_id", "id")
+def _both_snapshots(knowledge: DataFrame, months: Months) -> DataFrame:
+    """The month-end rows as each close saw them (``at_close``) and as they are seen today."""
+    own_month, last_month = months.index_of("updated_at"), len(months) - 1
+    views = derive(knowledge, at_close="explode(if(revised_in IS NULL, array(true, false), array(true)))")
+    eligible = derive(
+        views,
+        first_period=f"greatest({own_month}, if(at_close, known_from, 0))",
+        last_period=f"coalesce(revised_in - 1, {last_month})",
+    ).where("first_period <= last_period")
+
+    view = [*ENTITY_KEY, "at_close"]
+    contenders = latest_per_key(eligible, [*view, "first_period", "last_period"], VERSION_ORDER)
+    # A newer version that stays eligible to the end beats this one from then on. Cutting the span there leaves about
+    # one row per month for the final choice.
+    beaten_in = f"min(if(last_period = {last_month}, first_period, NULL)) {over_newer_rows(view, VERSION_ORDER)}"
+    spans = derive(contenders.repartition(*ENTITY_KEY), last_period=f"least(last_period, {beaten_in} - 1)")
+    candidates = each_month(spans.where("first_period <= last_period"), months)
+    return filter_not_deleted(filter_term_overlap(latest_per_key(candidates, [*view, "month"], VERSION_ORDER)))
 
 
 def late_data_restatement(
@@ -47,23 +72,14 @@ def late_data_restatement(
     A close sees the rows loaded up to ``close_after_hours`` into the next month. ARR is before discount, so coupons
     play no part.
     """
-    seen_at = f"(loaded_at - INTERVAL {close_after_hours} HOURS - INTERVAL 1 MICROSECOND)"
-    columns = ["month", *VERSION_KEY, "status", "deleted", "currency_code", *PRICE_INPUTS]
-    closed = derive(_versions_at_close(log, months, seen_at).select(*columns), at_close="true")
-    restated = derive(month_end_versions(last_downloads(log), months).select(*columns), at_close="false")
-    both = filter_not_deleted(closed.unionByName(restated))
-    both = both.join(_addon_arrivals(addons, months, seen_at), list(VERSION_KEY), "left")
-
-    visible = f"NOT at_close OR addon.period <= {months.index_of('month')}"
-    addon_value = f"coalesce(aggregate(addons, 0L, (sum, addon) -> sum + if({visible}, addon.amount, 0)), 0)"
-    valued = derive(join_fx_rate(both, rates), arr_eur=f"{arr(mrr(plan_value('plan_amount', addon_value)))} * rate")
-    subscriptions = valued.groupBy(*ENTITY_KEY, "month").agg(
+    rows = join_fx_rate(_both_snapshots(_knowledge(log, addons, months, close_after_hours), months), rates)
+    subscriptions = rows.groupBy(*ENTITY_KEY, "month").agg(
         *named(
             was_there="bool_or(at_close)",
             is_there="bool_or(NOT at_close)",
             differs=" OR ".join(f"min({column}) != max({column})" for column in VERSION_ORDER),
-            arr_at_close=total("arr_eur", f"at_close AND {IS_LIVE}"),
-            arr_restated=total("arr_eur", f"NOT at_close AND {IS_LIVE}"),
+            arr_at_close=total("total_arr * rate", f"at_close AND {IS_LIVE}"),
+            arr_restated=total("total_arr * rate", f"NOT at_close AND {IS_LIVE}"),
         )
     )
     totals = subscriptions.groupBy("month").agg(

@@ -8,11 +8,12 @@ from tallylake.functions.periods import Days, Months, month_of
 from tallylake.functions.revenue import IS_LIVE, arr, mrr
 from tallylake.functions.sql import derive, named, total
 from tallylake.operators.history import download_order, latest_per_key, state_before
-from tallylake.operators.pricing import addon_lines, keyed_by_version
+from tallylake.operators.pricing import PRICE_INPUTS, addon_lines, keyed_by_version
 from tallylake.operators.skew import lookup
 from tallylake.operators.snapshot import MONTH_END, filter_not_deleted
 from tallylake.operators.spans import standing_spans
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
+from tallylake.sources.storage import stage
 
 _BRIDGE_STEPS = ("opening", "added", "lost", "upsell", "downsell", "fx_effect", "currency_switch", "closing")
 _DAYS_PER_BLOCK = 32
@@ -132,15 +133,16 @@ def addon_revenue(live: DataFrame, addons: DataFrame) -> DataFrame:
     bought = addon_lines(addons).groupBy(*VERSION_KEY, "addon_id").agg(
         *named(quantity="sum(quantity)", amount="sum(amount)")
     )
-    per_addon = live.join(bought, list(VERSION_KEY)).groupBy("entity", "addon_id").agg(
+    rows = stage(live.select(*VERSION_KEY, *PRICE_INPUTS, "rate"))
+    per_addon = rows.join(bought, list(VERSION_KEY)).groupBy("entity", "addon_id").agg(
         *named(
             subscriptions="count(*)",
             quantity=total("quantity"),
             arr_eur=total(f"{arr(mrr('amount'))} * rate", "plan_amount IS NOT NULL"),
         )
     )
-    per_site = live.groupBy("entity").agg(*named(of_site="count(*)"))
-    return per_addon.join(per_site, "entity").selectExpr(
+    per_site = rows.groupBy("entity").agg(*named(of_site="count(*)"))
+    return lookup(per_addon, per_site, ["entity"]).selectExpr(
         "entity", "addon_id", "subscriptions", "quantity", "subscriptions / of_site AS attach_rate", "arr_eur"
     )
 

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     # Beyond 2000 partitions Spark averages block sizes, which would hide a skewed partition from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch or monthly close generates more classes than the default cache of 100 can keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep one row per subscription for good, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -38,6 +38,10 @@ class Ledger:
         """The number of the newest committed batch; 0 before the first."""
         return max(map(_number, self.committed()), default=0)
 
+    def jobs(self) -> set[str]:
+        """The kinds of job that have committed."""
+        return {batch.partition("-")[2] for batch in self.committed()}
+
     def next_batch(self, job: str) -> str:
         return f"{self.last() + 1}-{job}"
 
@@ -79,16 +83,18 @@ class BatchTable:
     def read(self, batches: Iterable[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all. The folders of other batches are not even listed."""
         folders = [f"{self.path}/batch={batch}" for batch in self.present(batches)]
-        if not folders:
+        # Text files hold a single column, so Spark cannot read the table unless it finds a partition folder.
+        if not folders or (self.file_format == "text" and not any(map(self._has_partitions, folders))):
             return no_rows(self.spark, self.columns)
-        # Where no batch has rows there are no partition folders either, and a text file can only stand in for strings.
-        stored = dict.fromkeys(self.columns, "string") if self.file_format == "text" else self.columns
-        reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path).format(self.file_format)
-        rows = cast_to(reader.load(folders), self.columns)
-        return restore_entity(rows) if "entity" in self.partition_by else rows
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path).format(self.file_format)
+        rows = reader.load(folders).select(*self.columns)
+        return _restore_entity(rows) if "entity" in self.partition_by else rows
+
+    def _has_partitions(self, folder: str) -> bool:
+        return any("=" in name for name in list_names(self.spark, folder))
 
 
-def restore_entity(rows: DataFrame) -> DataFrame:
+def _restore_entity(rows: DataFrame) -> DataFrame:
     """A partition folder cannot tell an empty name from null, and a site's name is never null."""
     return derive(rows, entity="coalesce(entity, '')")
 
@@ -102,11 +108,11 @@ class SeenKeys:
         self._key = list(key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows with a new key. Keys are matched on their own first, so wide rows move only if many are repeats."""
+        """Of rows with distinct keys, the new ones. Keys are matched first, so rows move only if many are repeats."""
         batches = self._table.present(self._ledger.committed())
         if not batches:
             return rows
-        repeats = KeyFilter(rows.select(*self._key))(self._table.read(batches))
+        repeats = KeyFilter(rows.select(*self._key)).exactly(self._table.read(batches))
         return rows.join(broadcast_if_small(repeats), self._key, "left_anti")
 
     def remember(self, rows: DataFrame, batch: Batch) -> DataFrame:
@@ -127,6 +133,11 @@ class RawLog:
         by_site = ["entity"] if "entity" in self.columns else []
         return BatchTable(self._generations.spark, f"{self.path}/generation-{number}", self.columns, by_site)
 
+    def widened(self, rows: DataFrame) -> DataFrame:
+        """Rows from a log that was kept elsewhere, with nulls in the columns that it lacks."""
+        missing = {name: f"cast(NULL AS {self.columns[name]})" for name in set(self.columns) - set(rows.columns)}
+        return derive(rows, **missing)
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         self._generation(self._generations.last()).write(rows, batch)
 
@@ -136,5 +147,5 @@ class RawLog:
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table's rows. Readers see the old generation until the new one is complete; its files stay."""
         number = self._generations.last() + 1
-        self._generation(number).write(rows, "rewrite")
+        self._generation(number).write(self.widened(rows), "rewrite")
         self._generations.commit(number)

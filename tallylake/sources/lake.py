@@ -29,6 +29,11 @@ from tallylake.sources.upserts import UpsertTable
 
 _LANDING_FOLDERS = fields("endpoint string, entity string, load_date date")
 _REJECTED_LINE = fields("line_id bigint, entity string, landed_at timestamp_ntz, verdict string, line string")
+_QUARANTINED = {
+    "api_pages": INPUT_TABLES["api_pages"],
+    "fx_payloads": INPUT_TABLES["fx_payloads"],
+    **dict.fromkeys(LAYOUTS, _REJECTED_LINE),
+}
 
 
 class Lake:
@@ -59,10 +64,7 @@ class Lake:
         )
         self.landed_rates = self.batch_table("landing/fx_rates", RATE_FIELDS, file_format="json")
         self.cursor_log = self.batch_table("state/cursors", CURSOR_FIELDS | fields("previous bigint, records bigint"))
-        self.quarantine = {
-            **{name: self.batch_table(f"quarantine/{name}", INPUT_TABLES[name]) for name in ("api_pages", "fx_payloads")},
-            **{name: self.batch_table(f"quarantine/{name}", _REJECTED_LINE) for name in LAYOUTS},
-        }
+        self.quarantine = {name: self.batch_table(f"quarantine/{name}", kept) for name, kept in _QUARANTINED.items()}
 
         raw_columns = {name: {**table.columns, **custom.get(name, {})} for name, table in RAW_TABLES.items()}
         self.raw = {name: self.raw_log(name, columns) for name, columns in raw_columns.items()}

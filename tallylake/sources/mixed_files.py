@@ -16,7 +16,7 @@ from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import cast_integer, normalize_boolean
+from tallylake.functions.json_values import cast_integer, epoch_to_local_time, normalize_boolean
 from tallylake.functions.sql import Sql, named, union_all
 from tallylake.sources.storage import no_rows
 
@@ -47,6 +47,8 @@ def _repaired(name: str, stored_type: str | None, wanted_type: str) -> Sql:
         return normalize_boolean(f"cast({column} AS string)")
     if stored_type == "string" and wanted_type in ("int", "bigint"):
         return cast_integer(column, wanted_type)
+    if wanted_type == "timestamp_ntz" and stored_type in ("int", "bigint", "double"):
+        return epoch_to_local_time(f"try_cast({column} AS bigint)")
     if wanted_type == "string" and stored_type.startswith(("array", "struct", "map")):
         return f"to_json({column})"
     return f"try_cast({column} AS {wanted_type})"
@@ -55,7 +57,10 @@ def _repaired(name: str, stored_type: str | None, wanted_type: str) -> Sql:
 def scan_raw_parquet(
     spark: SparkSession, path: str, columns: Mapping[str, str], partition_by: Sequence[str] = ("entity",)
 ) -> DataFrame:
-    """All files under ``path`` as one table of ``columns``. A missing column or an unreadable value is null."""
+    """All files under ``path`` as one table of ``columns``.
+
+    A missing column or an unreadable value is null. A number in a timestamp column is taken as a UTC epoch.
+    """
     groups = []
     for files in _files_by_schema(spark, path):
         schema = spark.read.parquet(files[0]).drop(*partition_by).schema
@@ -63,5 +68,6 @@ def scan_raw_parquet(
             schema = schema.add(name, "string")
         rows = spark.read.schema(schema).option("basePath", path).parquet(*files)
         stored = dict(rows.dtypes)
-        groups.append(rows.select(*named(**{name: _repaired(name, stored.get(name), columns[name]) for name in columns})))
+        repairs = {name: _repaired(name, stored.get(name), wanted) for name, wanted in columns.items()}
+        groups.append(rows.select(*named(**repairs)))
     return union_all(groups) if groups else no_rows(spark, columns)

@@ -38,29 +38,34 @@ class UpsertTable:
             return
         if version != current + 1:
             raise ValueError(f"version {version} cannot follow version {current}")
-        changes = cast_to(derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version)), self._files.columns)
+        marked = derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version))
+        changes = cast_to(marked, self._files.columns)
         if current > 0 and current % VERSIONS_PER_FULL_COPY == 0:
             changes = self._resolve(self._since_full_copy(current).unionByName(changes))
         self._files.write(changes, version)
         self._ledger.commit(version)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table at a version, by default the newest.
-
-        With ``matching``, only the rows that agree with one of its rows on all of its columns. They are picked out
-        while scanning, so the rest of the table is not shuffled.
-        """
+        """The table at a version, by default the newest; with ``matching``, only the rows that have those keys."""
+        if matching is not None and not set(matching.columns) <= set(self.key):
+            raise ValueError(f"rows can be matched by {self.key} only, but got {matching.columns}")
         version = self.version() if version is None else version
         stored = self._since_full_copy(version)
-        if matching is None:
-            is_full_copy = version % VERSIONS_PER_FULL_COPY == 1
-            return (stored.where("NOT _removed") if is_full_copy else self._resolve(stored)).select(*self.columns)
-        wanted = KeyFilter(matching)
-        if set(matching.columns) <= set(self.key):
-            return self._resolve(wanted(stored)).select(*self.columns)
-        # A row that matched once may have changed since, so its key has to be resolved in full first.
-        ever_matched = self.read(version, wanted(stored).select(*self.key).distinct())
-        return wanted(ever_matched).select(*self.columns)
+        if matching is not None and version > 0:
+            stored = KeyFilter(matching).exactly(stored)
+        is_full_copy = version % VERSIONS_PER_FULL_COPY == 1
+        return (stored.where("NOT _removed") if is_full_copy else self._resolve(stored)).select(*self.columns)
+
+    def read_at_least(self, version: int, values: DataFrame) -> DataFrame:
+        """The rows that have one of the given values in columns outside the key, and perhaps others.
+
+        Very many rows may share such a value, so the table is never shuffled by it. If the values are too many to
+        broadcast, this is the whole table.
+        """
+        wanted = KeyFilter(values)
+        if not wanted.is_broadcast:
+            return self.read(version)
+        return self.read(version, wanted.exactly(self._since_full_copy(version)).select(*self.key).distinct())
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that a version inserted or updated."""

@@ -89,7 +89,7 @@ def stream_live_arr(lake: Lake, log: DataFrame, lookups: History, every: str | N
     rates = stage(current_fx_rates(lookups["fx_rates"]))
 
     def update(changed: DataFrame, number: int) -> None:
-        of_changed = KeyFilter(changed.select(*VERSION_KEY).withColumnRenamed("id", "subscription_id"))
+        of_changed = KeyFilter(changed.select(*VERSION_KEY).withColumnRenamed("id", "subscription_id")).at_least
         priced = price_versions(changed, of_changed(lookups["addons"]), of_changed(lookups["coupons"]))
         valued = derive(convert_to_eur(priced, rates), subscriptions="1", unrated="if(rate IS NULL, 1, 0)")
         contributions.upsert(valued, number, remove_where=f"ever_deleted OR ({IS_LIVE}) IS NOT TRUE")
@@ -124,9 +124,8 @@ def stream_churn_watchlist(lake: Lake, log: DataFrame, every: str | None = None)
         before = subscriptions.read(number - 1, matching=changed.select(*ENTITY_KEY))
         customers = union_all(rows.select(*CUSTOMER_KEY) for rows in (before, changed)).dropna().distinct()
         with computed_once(customers) as (touched, _):
-            # Every touched customer gets a blank row, so that one who has no subscription left is withdrawn too.
-            rows = subscriptions.read(number, matching=touched).unionByName(touched, allowMissingColumns=True)
-            listings = rows.groupBy(*CUSTOMER_KEY).agg(*named(**_LISTING))
-            watchlist.upsert(listings, number, remove_where="cancelled + non_renewing = 0 OR continuing > 0")
+            listings = subscriptions.read_at_least(number, touched).groupBy(*CUSTOMER_KEY).agg(*named(**_LISTING))
+            stays_off = "(cancelled + non_renewing > 0 AND continuing = 0) IS NOT TRUE"
+            watchlist.upsert(touched.join(listings, list(CUSTOMER_KEY), "left"), number, remove_where=stays_off)
 
     return _follow_subscriptions(log, list(columns), lake.checkpoint("churn_watchlist"), update, every)

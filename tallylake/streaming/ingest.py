@@ -23,16 +23,18 @@ def stream_land_pages(lake: Lake, pages: DataFrame, every: str | None = None) ->
     No cursor applies. Records without an id or an update time cannot be told from their repeats and are left out.
     """
     landed = SeenKeys(lake.landing_ledger, "versions", _RECORD_VERSION)
+    key = list(_RECORD_VERSION)
 
     def land(arrived: DataFrame, _: int) -> None:
         batch = lake.landing_ledger.next_batch("stream")
         with computed_once(unwrap_api_pages(arrived)) as (entries, _):
-            fresh = landed.unseen(landable_records(entries).where("id != '' AND updated_at IS NOT NULL"))
+            records = landable_records(entries).where("id != '' AND updated_at IS NOT NULL")
+            with computed_once(records.select(*key).distinct()) as (versions, _):
+                fresh = landed.remember(landed.unseen(versions), batch)
             run_together(
                 lake.spark,
                 [
-                    lambda: lake.landing.write(latest_per_key(fresh, list(_RECORD_VERSION), ["fetched_at"]), batch),
-                    lambda: landed.remember(fresh.select(*_RECORD_VERSION).distinct(), batch),
+                    lambda: lake.landing.write(latest_per_key(records, key, ["fetched_at"]).join(fresh, key), batch),
                     lambda: lake.quarantine["api_pages"].write(entries.where("NOT usable"), batch),
                 ],
             )

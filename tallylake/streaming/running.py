@@ -1,4 +1,4 @@
-"""Starting a stream, and feeding one from stored history."""
+"""Starting a stream, and feeding one from a growing or a stored table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.sources.folder import read_table, table_path
+from tallylake.schema import ddl
+from tallylake.sources.folder import INPUT_TABLES, read_table, table_path
 from tallylake.sources.storage import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -30,6 +31,11 @@ def start(
     return writer.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1)).start()
 
 
+def follow_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table that is a directory, as a stream of the files that are in it and of those that are added."""
+    return spark.readStream.schema(ddl(INPUT_TABLES[name])).parquet(table_path(folder, name))
+
+
 def replay_rows(rows: DataFrame, batches: int = REPLAY_BATCHES, file_format: str = "parquet") -> DataFrame:
     """All of the rows as a file stream of about ``batches`` micro-batches, through a copy in the scratch folder."""
     folder = f"{scratch_folder(rows.sparkSession, 'replay')}/rows"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.sql import derive, named, total
-from tallylake.operators.pricing import PRICE_FIELDS, priced_history
+from tallylake.operators.history import latest_per_key
+from tallylake.operators.pricing import PRICE_FIELDS, price_versions
 from tallylake.operators.skew import KeyFilter
 from tallylake.plans.running import computed_once
 from tallylake.schema import VERSION_KEY, VERSION_ORDER, fields
@@ -52,12 +53,12 @@ def stream_priced_history(
         if number <= table.version():
             return
         arrivals.write(arrived, number)
-        known = arrivals.read([number])
-        if number > 1:
-            known = known.unionByName(KeyFilter(known.select(*_VERSION))(arrivals.read(range(1, number))))
-        logs = {log: known.where(f"log = '{log}'").select(*_VERSION, *inputs) for log, inputs in _PRICE_INPUTS.items()}
-        versions = logs["subscriptions"].withColumnRenamed("subscription_id", "id")
-        table.upsert(priced_history(versions, logs["addons"], logs["coupons"]), number)
+        with computed_once(arrivals.read([number]).select(*_VERSION).distinct()) as (mentioned, _):
+            known = KeyFilter(mentioned).at_least(arrivals.read(range(1, number + 1)))
+            logs = {log: known.where(f"log = '{log}'").select(*_VERSION, *own) for log, own in _PRICE_INPUTS.items()}
+            downloads = latest_per_key(logs["subscriptions"], list(_VERSION), ["loaded_at"])
+            versions = downloads.join(mentioned, list(_VERSION)).withColumnRenamed("subscription_id", "id")
+            table.upsert(price_versions(versions, logs["addons"], logs["coupons"]), number)
 
     def tagged(stream: DataFrame, log: str) -> DataFrame:
         return derive(stream.select(*_VERSION, *_PRICE_INPUTS[log]), log=f"'{log}'")

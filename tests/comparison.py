@@ -50,7 +50,8 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order, up to floating-point noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {name: pair for name, *pair in zip(actual.column_names, got, wanted) if not _same(*pair)}
         assert not differences, f"{differences} in {got}"

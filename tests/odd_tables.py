@@ -43,12 +43,13 @@ class OddTables:
     def all(self) -> dict[str, list[dict]]:
         subscriptions = self._log(500, _SUBSCRIPTIONS, self._subscription)
         customers = self._log(220, _CUSTOMERS, self._customer)
+        addresses = self._children(350, customers, "customer_id", self._address)
         return {
             "subscription_log": subscriptions,
             "addon_log": self._children(500, subscriptions, "subscription_id", self._addon),
             "coupon_log": self._children(700, subscriptions, "subscription_id", self._coupon),
             "customer_log": customers,
-            "address_log": self._once_per_download(self._children(350, customers, "customer_id", self._address), "customer_id"),
+            "address_log": self._once_per_download(addresses, "customer_id"),
             "subscription_lines": self._lines(260, self._subscription_record),
             "customer_lines": self._lines(160, self._customer_record),
             "api_pages": [self._page(number) for number in range(260)],
@@ -120,7 +121,9 @@ class OddTables:
         parent = json.dumps({"parent_id": self.pick([*_CUSTOMERS, "unknown"])})
         return {
             "company": self.pick(_TEXTS),
-            "vat_number": self.pick([None, None, "", " ", f"v{self.random.randrange(25)}", f" V{self.random.randrange(25)} "]),
+            "vat_number": self.pick(
+                [None, None, "", " ", f"v{self.random.randrange(25)}", f" V{self.random.randrange(25)} "]
+            ),
             "cf_holding_id": self.pick([None, "", f"v{self.random.randrange(12)}", f"V{self.random.randrange(12)}"]),
             "relationship": self.pick([parent] * 16 + [None, parent[:-1], f"[{parent}]", '{"parent_id": 7}', "{}"]),
             "created_at": time,
@@ -200,14 +203,18 @@ class OddTables:
         fee = {"id": "string", "on_event": "string", "quantity": "bigint", "last_charged_at": "timestamp_ntz"}
         elements = {
             "addons": lambda: self._object({"id": "string", "quantity": "bigint", "amount": "bigint"}),
-            "coupons": lambda: {"coupon_id": self.pick([*_COUPONS, None]), **self._object({"apply_till": "timestamp_ntz"})},
+            "coupons": lambda: {
+                "coupon_id": self.pick([*_COUPONS, None]),
+                **self._object({"apply_till": "timestamp_ntz"}),
+            },
             "contract_term": lambda: self._object({"billing_cycle": "string", "contract_end": "timestamp_ntz"}),
             "event_based_addons": lambda: self._object(fee),
             "charged_event_based_addons": lambda: self._object(fee),
             "shipping_address": lambda: self._object(ADDRESS_FIELDS),
         }
         nested = {name: self._nested(element) for name, element in elements.items() if self._chance(0.8)}
-        return {**self._object(SUBSCRIPTION_LAYOUT.stored | {"total_dues": "bigint"}), **nested, **self._head(_SUBSCRIPTIONS)}
+        scalars = self._object(SUBSCRIPTION_LAYOUT.stored | {"total_dues": "bigint"})
+        return {**scalars, **nested, **self._head(_SUBSCRIPTIONS)}
 
     def _customer_record(self) -> dict:
         elements = {
@@ -239,14 +246,21 @@ class OddTables:
         ]
 
     def _page(self, number: int) -> dict:
-        records = {"subscription": self._subscription_record, "customer": self._customer_record, "invoice": self._invoice_record}
+        records = {
+            "subscription": self._subscription_record,
+            "customer": self._customer_record,
+            "invoice": self._invoice_record,
+        }
         kind = self.pick(list(records))
         record = records[kind]()
-        strays = [{"customer": record}, {kind: [record]}, {kind: json.dumps(record)}, json.dumps({kind: record}), 7, None]
-        entries = [self.pick(strays) if self._chance(0.15) else {kind: records[kind]()} for _ in range(self.pick([0, 2, 3]))]
+        quoted_twice = [{kind: json.dumps(record)}, json.dumps({kind: record})]
+        strays = [{"customer": record}, {kind: [record]}, *quoted_twice, 7, None]
+        length = self.pick([0, 2, 3])
+        entries = [self.pick(strays) if self._chance(0.15) else {kind: records[kind]()} for _ in range(length)]
+        not_lists = [None, {kind: record}, json.dumps(entries)]
         offset = self.random.randrange(5)
         body = {
-            "list": entries + entries[:1] if self._chance(0.93) else self.pick([None, {kind: record}, json.dumps(entries)]),
+            "list": entries + entries[:1] if self._chance(0.93) else self.pick(not_lists),
             "next_offset": self.pick([str(offset + 1)] * 6 + [None, None, "", "1"]),
         }
         return {

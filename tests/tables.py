@@ -103,4 +103,5 @@ def page(number: int, records: Iterable[Mapping], endpoint: str = "subscriptions
 
 
 def payload(number: int, day: str, base: str = "EUR", **rates: float | None) -> dict:
-    return {"payload_id": number, "fetched_at": "2021-12-01", "body": json.dumps({"base": base, "date": day, "rates": rates})}
+    body = json.dumps({"base": base, "date": day, "rates": rates})
+    return {"payload_id": number, "fetched_at": "2021-12-01", "body": body}

@@ -138,7 +138,8 @@ def test_month_end_rates_may_be_old_but_current_rates_may_not(history):
         payload(5, "2021-07-02", USD=5.0),
     ]
     quotes = history(payloads=payloads)["fx_rates"]
-    assert values(month_end_fx_rates(quotes, JUNE), "currency_code", "rate") == [("EUR", 1), ("GBP", 1.25), ("USD", 0.5)]
+    at_close = month_end_fx_rates(quotes, JUNE)
+    assert values(at_close, "currency_code", "rate") == [("EUR", 1), ("GBP", 1.25), ("USD", 0.5)]
     assert values(current_fx_rates(quotes), "currency_code", "rate") == [("EUR", 1), ("USD", 0.2)]
 
 

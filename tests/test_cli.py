@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake.cli import main
 from tallylake.queries.catalog import all_queries, expected_sql
+from tallylake.sources.folder import INPUT_TABLES
+from tallylake.sources.lake import Lake
+from tallylake.streaming.current import latest_state_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.tables import SITES, arrow_table, at, frame, subscription, values, write_tables
 
 
 def test_a_lake_from_import_to_report(spark, data_root, tmp_path, capsys):
@@ -33,3 +38,29 @@ def test_list_describes_every_query(capsys):
 def test_a_month_is_refused_where_it_would_be_ignored(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not take a month"):
         main(["query", "plan_changes", "--data", str(tmp_path), "--month", "2021-06"], spark)
+
+
+def test_a_stream_takes_up_where_it_left_off(spark, tmp_path):
+    log = tmp_path / "data" / "subscription_log.parquet"
+    log.mkdir(parents=True)
+    for day in ("2021-01-02", "2021-01-01"):
+        pq.write_table(arrow_table(INPUT_TABLES["subscription_log"], [subscription("s", day)]), log / f"{day}.parquet")
+        main(["stream", "latest_state", "--lake", str(tmp_path / "lake"), "--data", str(log.parent)], spark)
+    stored = latest_state_table(Lake(spark, str(tmp_path / "lake")))
+    assert (stored.version(), values(stored.read(), "updated_at")) == (2, [at("2021-01-02")])
+
+
+def test_loosely_typed_raw_tables_can_be_taken_over_and_priced(spark, tmp_path):
+    batches = [
+        ("subscriptions", "id string, plan_amount double, billing_period string, due_since double", ("a", 1200.0, "1")),
+        ("subscriptions", "id string, plan_amount bigint, billing_period bigint", ("b", 4800, 2)),
+        ("addons", "subscription_id string, amount bigint", ("a", 600)),
+    ]
+    for name, declaration, row in batches:
+        rows = frame(spark, f"entity string, updated_at timestamp_ntz, {declaration}", [("us", "2021-06-01", *row)])
+        rows.write.mode("append").partitionBy("entity").parquet(str(tmp_path / "loose" / name))
+    data, root = write_tables(tmp_path, billing_sites=SITES), str(tmp_path / "lake")
+    main(["import", "--lake", root, "--data", data, "--loose-parquet", str(tmp_path / "loose")], spark)
+    assert values(all_queries()["priced_history"](spark, root), "id", "updated_at_utc", "total_mrr") == [
+        ("a", at("2021-06-01 04:00"), 150), ("b", at("2021-06-01 04:00"), 200),
+    ]

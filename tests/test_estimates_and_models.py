@@ -23,7 +23,8 @@ from tests.tables import payload, subscription, values, version, write_tables
 _LIVE = f"({expected_sql('live_rows')})"
 _STATE_BEFORE = """
     FROM subscription_log WHERE updated_at < '{}'
-    QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY updated_at_utc DESC, version_seq DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY entity, id ORDER BY updated_at_utc DESC, version_seq DESC, loaded_at DESC) = 1
 """
 
 
@@ -46,7 +47,8 @@ def test_paying_customers_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    ordered = f"SELECT month, entity, list(arr_eur ORDER BY arr_eur) FROM {_LIVE} WHERE arr_eur IS NOT NULL GROUP BY ALL"
+    ordered = f"""SELECT month, entity, list(arr_eur ORDER BY arr_eur)
+        FROM {_LIVE} WHERE arr_eur IS NOT NULL GROUP BY ALL"""
     groups = {(month, entity): sizes for month, entity, sizes in zip(*run_sql(folder, ordered).to_pydict().values())}
     estimates = analytics.approx_arr_quantiles(spark, folder).collect()
     assert len(estimates) == len(groups)
@@ -88,8 +90,10 @@ def test_churn_scores_are_calibrated_and_beat_counting_warning_signs(spark, fold
     truth = run_sql(
         folder,
         f"""SELECT entity, id, later.status IS NOT DISTINCT FROM 'cancelled' AS churned,
-            list_sum([now.status = 'non_renewing', now.due_since IS NOT NULL, now.auto_collection = 'off']::INT[]) AS signs
-        FROM ({_STATE_BEFORE.format("2021-07-01")}) now JOIN ({_STATE_BEFORE.format("2021-10-01")}) later USING (entity, id)
+            list_sum([now.status = 'non_renewing', now.due_since IS NOT NULL, now.auto_collection = 'off']::INT[])
+                AS signs
+        FROM ({_STATE_BEFORE.format("2021-07-01")}) now
+        JOIN ({_STATE_BEFORE.format("2021-10-01")}) later USING (entity, id)
         WHERE now.status IN ('active', 'non_renewing') AND NOT now.deleted""",
     )
     scores = predictions.churn_risk_scores(spark, folder).toArrow()
@@ -130,9 +134,9 @@ def test_planted_mistakes_rank_above_ordinary_changes(spark, tmp_path):
             amount = int(amount * draw.choice([1, 1.1, 0.9, 1.5]))
             log.append(subscription(f"ordinary {number}", f"2021-0{month}-10", plan_amount=amount))
     mistakes = {"cents as euros": {"plan_amount": 100000}, "currency only": {"currency_code": "JPY"}, "given away": {}}
-    for name, change in mistakes.items():
+    repriced = {"repriced": {"currency_code": "JPY", "plan_amount": 125000}}
+    for name, change in (mistakes | repriced).items():
         log += [subscription(name, "2021-05-10"), subscription(name, "2021-06-10", **change)]
-    log += [subscription("repriced", "2021-05-10"), subscription("repriced", "2021-06-10", currency_code="JPY", plan_amount=125000)]
     coupon = {"id": "FREE", "status": "active", "discount_type": "fixed_amount", "discount_amount": 1000}
     folder = write_tables(
         tmp_path,

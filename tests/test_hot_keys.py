@@ -92,7 +92,9 @@ def test_numbered_rows_keep_their_order_across_files(skewed, tmp_path):
 @pytest.mark.parametrize("percent", [1, 50, 99, 100])
 def test_the_exact_percentile_equals_sorting(spark, percent):
     draw = random.Random(percent)
-    groups = {size: [draw.choice([0, 4095, 4096, draw.randint(-9999, 99999)]) for _ in range(size)] for size in (1, 100, 777)}
+    groups = {
+        size: [draw.choice([0, 4095, 4096, draw.randint(-9999, 99999)]) for _ in range(size)] for size in (1, 100, 777)
+    }
     counts = [(size, value, count) for size, group in groups.items() for value, count in Counter(group).items()]
     found = exact_percentile(frame(spark, "size int, lag bigint, n bigint", counts), ["size"], "lag", "n", percent)
     assert dict(found.collect()) == {

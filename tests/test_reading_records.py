@@ -54,7 +54,8 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         '{"id": "s", "updated_at": 1612137600000}': "bad_updated_at",
     }
     scanned = _scan(spark, lines(*cases) + lines("{}", "{", entity="lost", first_id=len(cases))).orderBy("line_id")
-    assert [row.verdict for row in scanned.select("verdict").collect()] == [*cases.values(), "unknown_site", "malformed"]
+    verdicts = [row.verdict for row in scanned.select("verdict").collect()]
+    assert verdicts == [*cases.values(), "unknown_site", "malformed"]
     assert values(scanned.where("id IS NOT NULL"), "line_id") == [0]
 
 

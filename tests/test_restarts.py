@@ -23,6 +23,7 @@ from tallylake.sources.folder import INPUT_TABLES, LOG_TABLES, read_history, rea
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing_files import read_landing_files
 from tallylake.streaming import current, ingest, versions
+from tallylake.streaming.running import follow_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import OddTables
 from tests.tables import SITES, arrow_table, lines, page, payload, subscription, table, values, write_tables
@@ -191,19 +192,19 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("result", STREAMS)
-def test_a_stream_survives_stops_and_rows_that_come_again(spark, lake, odd_rows, odd_folder, tmp_path, until_done, result):
+def test_a_stream_survives_stops_and_repeats(spark, lake, odd_rows, odd_folder, tmp_path, until_done, result):
     job, inputs, read = STREAMS[result]
     lookups = [read_history(spark, odd_folder)] if job is current.stream_live_arr else []
 
     def run():
-        feeds = [spark.readStream.schema(read_table(spark, odd_folder, name).schema) for name in inputs]
-        job(lake, *(feed.parquet(str(tmp_path / name)) for feed, name in zip(feeds, inputs)), *lookups).awaitTermination()
+        job(lake, *(follow_table(spark, str(tmp_path), name) for name in inputs), *lookups).awaitTermination()
 
     for wave, held_back in enumerate((0, 1)):
         for name in inputs:
-            (tmp_path / name).mkdir(exist_ok=True)
+            feed = tmp_path / f"{name}.parquet"
+            feed.mkdir(exist_ok=True)
             rows = [row for index, row in enumerate(odd_rows[name]) if index % 3 != held_back]
-            pq.write_table(arrow_table(INPUT_TABLES[name], rows), tmp_path / name / f"{wave}.parquet")
+            pq.write_table(arrow_table(INPUT_TABLES[name], rows), feed / f"{wave}.parquet")
         assert until_done(run) >= 1
     assert until_done(run) == 0
     assert_same_rows(read(lake), run_sql(odd_folder, expected_sql(result)))

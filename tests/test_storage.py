@@ -96,10 +96,14 @@ def test_an_upsert_table_behaves_like_a_dict_across_full_copies(spark, lake, mon
 
     table.upsert(frame(spark, "key int, value int", [(1, 99)]), 7)
     assert [dict(table.read(version).collect()) for version in range(8)] == states
-    ones = table.read(6, matching=frame(spark, "value int", [(1,)]))
-    assert dict(ones.collect()) == {key: 1 for key, value in states[6].items() if value == 1 and key is not None}
+    for value in (1, 2):
+        wanted = frame(spark, "value int", [(value,)])
+        found = dict(table.read_at_least(6, wanted).collect()).items()
+        assert {(key, value) for key in range(7) if states[6].get(key) == value} <= found <= states[6].items()
+    with pytest.raises(ValueError, match="matched by"):
+        table.read(matching=wanted)
     with pytest.raises(ValueError, match="cannot follow"):
-        table.upsert(ones, 9)
+        table.upsert(table.read(), 9)
 
 
 def test_a_cluster_must_name_its_shared_folder():
