@@ -106,16 +106,14 @@ def flag_customers(rows: DataFrame, customers: DataFrame, months: Months) -> Dat
     which makes both passes need the same columns and share the shuffles that produce them.
     """
     slice_key = [*CUSTOMER_MONTH, SALT]
-    salted = with_salt(rows, rows.columns)
+    # Always true, but the optimizer would infer it for one pass only, and so make their plans differ.
+    salted = with_salt(rows.where("entity IS NOT NULL"), rows.columns)
     slices = salted.groupBy(*slice_key).agg(*named(**customer_signals()))
     whole_customer = f"OVER (PARTITION BY {quoted(CUSTOMER_MONTH)})"
     merges = {name: f"{merge}({name}) {whole_customer}" for name, (merge, _) in CUSTOMER_SIGNALS.items()}
     merged = join_customer_asof(derive(slices.repartition(*CUSTOMER_KEY), **merges), customers, months)
-
-    # Structs are equal even where their fields are null, so rows without a customer find their slice too.
-    as_struct = f"struct({quoted(slice_key)})"
-    facts = merged.select("company", "customer_deleted", *named(_slice=as_struct, **CUSTOMER_FLAGS))
-    return derive(salted, _slice=as_struct).join(facts, "_slice", "left").drop("_slice", SALT)
+    facts = merged.select(*slice_key, "company", "customer_deleted", *named(**CUSTOMER_FLAGS))
+    return salted.join(facts, slice_key, "left").fillna(False, list(CUSTOMER_FLAGS))
 
 
 def monthly_snapshot(priced: DataFrame, customers: DataFrame, rates: DataFrame, months: Months) -> DataFrame:

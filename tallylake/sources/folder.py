@@ -37,8 +37,8 @@ LOG_TABLES = {
 }
 LINE_TABLES = {"subscriptions": "subscription_lines", "customers": "customer_lines"}
 
-# The tables of JSON text, and how to deal them out. Neighbouring pages stay together, as they land in one folder.
-_JSON_TABLES = {"api_pages": "page_id >> 4", "subscription_lines": "line_id", "customer_lines": "line_id"}
+# The tables of JSON text, and how to deal them out. Neighbouring rows stay together, as they land in one folder.
+_JSON_TABLES = {"api_pages": "page_id >> 4", "subscription_lines": "line_id >> 7", "customer_lines": "line_id >> 7"}
 _MIN_JSON_BYTES_PER_TASK = 128 << 10
 _SPLIT_BYTES = 128 << 20
 

@@ -7,12 +7,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallylake.schema import ddl
 from tallylake.sources.folder import INPUT_TABLES, read_table, table_path
-from tallylake.sources.storage import scratch_folder
+from tallylake.sources.storage import files_and_bytes, scratch_folder
 
 REPLAY_BATCHES = 3
+_MIN_ROWS_PER_FILE = 4096
 
 
 def start(
@@ -38,21 +40,23 @@ def follow_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def replay_rows(rows: DataFrame, batches: int = REPLAY_BATCHES, file_format: str = "parquet") -> DataFrame:
     """All of the rows as a file stream of about ``batches`` micro-batches, through a copy in the scratch folder."""
-    folder = f"{scratch_folder(rows.sparkSession, 'replay')}/rows"
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).format(file_format).save(folder)
-    copy = rows.sparkSession.read.schema(rows.schema).load(folder, file_format)
-    return _file_stream(copy, folder, batches, file_format)
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'replay')}/rows"
+    per_batch = ceil(rows.count() / batches)
+    per_file = max(ceil(per_batch / spark.sparkContext.defaultParallelism), min(per_batch, _MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", per_file).format(file_format).save(folder)
+    return _file_stream(spark, folder, rows.schema, batches, file_format)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """An input table as a stream. It is read in place unless it has too few files to make that many batches."""
-    rows = read_table(spark, folder, name)
-    if len(rows.inputFiles()) < max(batches, 2):
-        return replay_rows(rows, batches)
-    return _file_stream(rows, table_path(folder, name), batches, "parquet")
+    rows, path = read_table(spark, folder, name), table_path(folder, name)
+    files, _ = files_and_bytes(spark, path)
+    return _file_stream(spark, path, rows.schema, batches, "parquet") if files > batches else replay_rows(rows, batches)
 
 
-def _file_stream(stored: DataFrame, folder: str, batches: int, file_format: str) -> DataFrame:
-    files_per_batch = max(1, ceil(len(stored.inputFiles()) / batches))
-    reader = stored.sparkSession.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+def _file_stream(spark: SparkSession, folder: str, schema: StructType, batches: int, file_format: str) -> DataFrame:
+    files, _ = files_and_bytes(spark, folder)
+    data_files = files - 1  # Less the marker that a writer leaves.
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, ceil(data_files / batches)))
     return reader.load(folder, file_format)

@@ -1,4 +1,7 @@
-"""Jobs that are stopped at their most awkward moment, after the writes and before the commit, and started again."""
+"""Jobs that are stopped at their most awkward moment, after the writes and before the commit, and started again.
+
+The pages and lines, the cut-off ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 
