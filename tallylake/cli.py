@@ -14,8 +14,8 @@ from tallylake.plans.daily import daily_refresh
 from tallylake.plans.maintenance import compact_raw_logs, purge_raw_logs
 from tallylake.plans.migration import import_folder, import_loose_parquet
 from tallylake.plans.monthly import close_months
-from tallylake.queries.catalog import all_queries
 from tallylake.queries.inputs import read_lookups
+from tallylake.queries.registry import all_queries
 from tallylake.session import build_session
 from tallylake.sources.folder import read_history, read_table
 from tallylake.sources.lake import Lake
@@ -54,7 +54,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     for name, data_type in args.field:
         table, _, column = name.partition(".")
         custom_fields.setdefault(table, {})[column] = data_type
-    return Lake(spark, args.lake, args.database, custom_fields)
+    return Lake(spark, args.lake, args.database, custom_fields, args.shipping_and_dues)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +68,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """The daily run: land, normalise, load rates, and rebuild the latest tables."""
     pages, payloads = read_table(spark, args.data, "api_pages"), read_table(spark, args.data, "fx_payloads")
-    daily_refresh(_lake(spark, args), pages, payloads, read_lookups(spark, args.data), dict(args.since))
+    lookups = read_lookups(spark, args.data)
+    daily_refresh(_lake(spark, args), pages, payloads, lookups, dict(args.since), args.look_back)
 
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         if on_lake:
             command.add_argument("--lake", required=True, help="the lake's root folder")
             command.add_argument("--database", default="billing", help="where tables are published for SQL")
+            command.add_argument("--shipping-and-dues", action="store_true", help="keep these as two more raw tables")
             settings(command, "--field", "TABLE.COLUMN=TYPE", "a custom field, as in subscriptions.cf_channel=string")
         return command
 
@@ -146,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--through", type=month, metavar="YYYY-MM", help="the last month of a range")
     imports.add_argument("--loose-parquet", metavar="FOLDER", help="raw tables as <table>/entity=<site>/*.parquet")
     settings(refresh, "--since", "ENDPOINT=START", "reload from an epoch, 'all' or 'yesterday' instead of the cursor")
+    refresh.add_argument("--look-back", type=int, default=0, metavar="SECONDS", help="start this long before cursors")
     settings(close, "--rate", "CODE=EUR", "a manual rate; any of these replace all stored rates")
     close.add_argument("--carry", action="append", default=[], metavar="COLUMN", help="a further subscription column")
     stream.add_argument("name", choices=_STREAMS)

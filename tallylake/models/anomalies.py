@@ -21,7 +21,7 @@ from tallylake.operators.skew import lookup
 from tallylake.operators.timelines import Timelines
 from tallylake.schema import ENTITY_KEY, VERSION_KEY, VERSION_ORDER
 from tallylake.sources.folder import History
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 MOVES = ("price", "addons", "discount")
 _BINS_PER_E_FOLD = 4

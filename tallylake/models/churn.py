@@ -18,7 +18,7 @@ from tallylake.operators.history import row_order, state_before
 from tallylake.operators.snapshot import MONTH_END, filter_not_deleted
 from tallylake.operators.spans import each_month, standing_spans
 from tallylake.schema import ENTITY_KEY
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 HORIZON_MONTHS = 3
 TRAINING_MONTHS = 12

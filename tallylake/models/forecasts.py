@@ -12,7 +12,7 @@ from tallylake.operators.history import row_order
 from tallylake.operators.skew import fits_broadcast
 from tallylake.operators.spans import standing_spans
 from tallylake.schema import ENTITY_KEY
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 
 def transition_rates(log: DataFrame, months: Months) -> DataFrame:

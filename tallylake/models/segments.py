@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import derive, named, total
-from tallylake.sources.storage import stage_counting
+from tallylake.storage import stage_counting
 
 FEATURES = ("arr_eur", "subscriptions", "tenure_days")
 _LARGEST_DOUBLE = "1.7E308D"

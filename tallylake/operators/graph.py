@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sql import derive, named, union_all
 from tallylake.operators.skew import fits_broadcast, lookup, salted_join
-from tallylake.sources.storage import stage_counting
+from tallylake.storage import stage_counting
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node hooks onto its least neighbour, the resulting trees shrink to their roots, and the same is done to the
     edges that are left between trees. The number of trees in a group at least halves with every two passes.
     """
-    labels = edges.selectExpr("a AS node", "b AS component").where("false")
     contractions = []
     while True:
         between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -95,8 +94,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(roots.selectExpr("node", "root AS component"))
         for end in ("a", "b"):
             edges = _relabel(edges, end, contractions[-1])
-    for index, contraction in enumerate(reversed(contractions)):
-        labels = _relabel(contraction, "component", labels) if index else contraction
+    labels = contractions.pop() if contractions else edges.toDF("node", "component")
+    for earlier in reversed(contractions):
+        labels = _relabel(earlier, "component", labels)
     return labels
 
 

@@ -21,6 +21,7 @@ from tallylake.schema import (
     BALANCE_FIELDS,
     CONTACT_FIELDS,
     COUPON_FIELDS,
+    DUES_FIELDS,
     FEE_FIELDS,
     TERM_FIELDS,
     VERSION_FIELDS,
@@ -108,7 +109,7 @@ def flatten_shipping_address(records: DataFrame) -> DataFrame:
 
 def flatten_dues(records: DataFrame) -> DataFrame:
     """The outstanding amount of each version that states one."""
-    return _flat(records, fields("total_dues bigint"), "subscription_id").where("total_dues IS NOT NULL")
+    return _flat(records, DUES_FIELDS, "subscription_id").where("total_dues IS NOT NULL")
 
 
 def flatten_billing_address(records: DataFrame) -> DataFrame:
@@ -145,21 +146,25 @@ def project_customers(records: DataFrame, layout: RecordLayout) -> DataFrame:
     return derive(customers, company="coalesce(company, _name)").drop("_name")
 
 
-def split_records(records: DataFrame, layout: RecordLayout, catalog: DataFrame | None) -> dict[str, DataFrame]:
-    """The rows for every raw table of the layout's endpoint, by table name. Subscriptions need the coupon catalog."""
-    if layout.endpoint == "customers":
-        return {
-            "billing_address": flatten_billing_address(records),
-            "contacts": explode_contacts(records),
-            "balances": explode_balances(records),
-            "customers": project_customers(records, layout),
-        }
+_PARENTS = {"subscriptions": project_subscriptions, "customers": project_customers}
+_CHILDREN = {
+    "addons": explode_addons,
+    "contract_term": flatten_contract_term,
+    "one_off_fees": union_one_off_fees,
+    "shipping_address": flatten_shipping_address,
+    "dues": flatten_dues,
+    "billing_address": flatten_billing_address,
+    "contacts": explode_contacts,
+    "balances": explode_balances,
+}
+
+
+def raw_rows(table: str, records: DataFrame, layout: RecordLayout, catalog: DataFrame | None = None) -> DataFrame:
+    """The rows that accepted records give to one raw table. Only ``coupons`` needs the catalog."""
+    if table in _PARENTS:
+        return _PARENTS[table](records, layout)
+    if table != "coupons":
+        return _CHILDREN[table](records)
     if catalog is None:
         raise ValueError("subscriptions cannot be normalised without the coupon catalog")
-    return {
-        "addons": explode_addons(records),
-        "contract_term": flatten_contract_term(records),
-        "one_off_fees": union_one_off_fees(records),
-        "coupons": join_coupon_catalog(records, catalog),
-        "subscriptions": project_subscriptions(records, layout),
-    }
+    return join_coupon_catalog(records, catalog)

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 
 from tallylake.functions.sql import derive, named, quoted
-from tallylake.sources.storage import shared_folder
+from tallylake.storage import shared_folder
 
 # monotonically_increasing_id() keeps the partition above, and the row's place within it below, this bit.
 _ROW_BITS = 33

@@ -28,13 +28,18 @@ def _of_lowest_coupon(value: str, order: Sql) -> Sql:
 # One coupon counts per version: the active one with the lowest id. If its downloads disagree, the terms that give
 # the greatest discount hold. Which those are depends on the price, so the extremes of each kind are kept.
 _COUPON_TERMS = {
-    "coupon_id": "min(coupon_id)",
     "discount_amount": _of_lowest_coupon("flat_amount", "~flat_amount"),
     "most_off_invoice": _of_lowest_coupon("invoice_percentage", "-invoice_percentage"),
     "least_off_invoice": _of_lowest_coupon("invoice_percentage", "invoice_percentage"),
     "most_off_plan": _of_lowest_coupon("plan_percentage", "-plan_percentage"),
     "least_off_plan": _of_lowest_coupon("plan_percentage", "plan_percentage"),
 }
+_PERCENTAGE_BASES = {
+    "most_off_invoice": "total_plan_value",
+    "least_off_invoice": "total_plan_value",
+    "most_off_plan": "plan_amount",
+    "least_off_plan": "plan_amount",
+}
 
 
 def keyed_by_version(children: DataFrame, own_id: str) -> DataFrame:
@@ -69,24 +74,24 @@ def filter_active_coupons(coupons: DataFrame) -> DataFrame:
 
 
 def coupon_per_version(coupons: DataFrame) -> DataFrame:
-    return filter_active_coupons(coupons).groupBy(*VERSION_KEY).agg(*named(**_COUPON_TERMS))
+    offers = filter_active_coupons(coupons)
+    return offers.groupBy(*VERSION_KEY).agg(*named(coupon_id="min(coupon_id)", **_COUPON_TERMS))
+
+
+def discount_value() -> Sql:
+    """The greatest discount that a version's coupon terms give; 0 without a coupon. It may exceed the price."""
+    percentages = ", ".join(percentage_of(base, percentage) for percentage, base in _PERCENTAGE_BASES.items())
+    return f"coalesce(greatest(double(discount_amount), {percentages}), 0D)"
 
 
 def apply_prices(versions: DataFrame) -> DataFrame:
     """Work out the price columns of versions that carry their addon totals and coupon terms."""
     priced = derive(versions, total_addon_value="coalesce(total_addon_value, 0)")
     priced = derive(priced, total_plan_value=plan_value("plan_amount", "total_addon_value"))
-    bases = {
-        "most_off_invoice": "total_plan_value",
-        "least_off_invoice": "total_plan_value",
-        "most_off_plan": "plan_amount",
-        "least_off_plan": "plan_amount",
-    }
-    discounts = ", ".join(percentage_of(base, percentage) for percentage, base in bases.items())
-    priced = derive(priced, total_discount_value=f"coalesce(greatest(double(discount_amount), {discounts}), 0D)")
+    priced = derive(priced, total_discount_value=discount_value())
     priced = derive(priced, total_subscription_value="total_plan_value - total_discount_value")
     priced = derive(priced, total_mrr=mrr("total_plan_value"), total_mrr_discount=mrr("total_subscription_value"))
-    return priced.drop(*bases)
+    return priced.drop(*_PERCENTAGE_BASES)
 
 
 def price_versions(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -107,8 +112,7 @@ def join_version_coupons(subscriptions: DataFrame, addons: DataFrame, coupons: D
     ``is_applied`` marks the one that does, so the other rows show what reported discounts leave out.
     """
     key = list(VERSION_KEY)
-    offers = filter_active_coupons(coupons).groupBy(*key, "coupon_id")
-    terms = offers.agg(*named(**{name: sql for name, sql in _COUPON_TERMS.items() if name != "coupon_id"}))
+    terms = filter_active_coupons(coupons).groupBy(*key, "coupon_id").agg(*named(**_COUPON_TERMS))
     applied = terms.groupBy(*key).agg(*named(applied_id="min(coupon_id)"))
     versions = last_downloads(subscriptions).join(applied, key).join(sum_addons_per_version(addons), key, "left")
     priced = apply_prices(salted_join(terms, versions, key, "inner", spread_by=["coupon_id"]))

@@ -57,14 +57,15 @@ def latest_fx_rates(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("date") == quotes.agg(F.max("date")).scalar())
 
 
-def _invertible(quotes: DataFrame) -> DataFrame:
+def invert_rate(quotes: DataFrame) -> DataFrame:
+    """The positive quotes of other currencies against EUR, turned into rates. EUR's own rate is always 1."""
     usable = f"base = '{REPORTING_CURRENCY}' AND currency_code != '{REPORTING_CURRENCY}' AND rate > 0"
     return derive(quotes.where(usable), rate="try_divide(1D, rate)")
 
 
 def month_end_fx_rates(quotes: DataFrame, months: Months) -> DataFrame:
     """Each currency's rate at each month's close: that of the first day after the month, else the last before it."""
-    spans = standing_spans(_invertible(quotes), ["currency_code"], ["date", "payload_id"], months, "date_sub(date, 1)")
+    spans = standing_spans(invert_rate(quotes), ["currency_code"], ["date", "payload_id"], months, "date_sub(date, 1)")
     foreign = each_month(spans, months).selectExpr("month", "currency_code", "date AS rate_date", "rate")
     own = named(currency_code=f"'{REPORTING_CURRENCY}'", rate_date="add_months(month, 1)", rate="1D")
     return foreign.unionByName(calendar(quotes.sparkSession, months).select("month", *own))
@@ -72,7 +73,7 @@ def month_end_fx_rates(quotes: DataFrame, months: Months) -> DataFrame:
 
 def current_fx_rates(quotes: DataFrame) -> DataFrame:
     """Each currency's rate on the newest quoted date, from the last payload of that date."""
-    foreign = latest_per_key(_invertible(latest_fx_rates(quotes)), ["currency_code"], ["payload_id"])
+    foreign = latest_per_key(invert_rate(latest_fx_rates(quotes)), ["currency_code"], ["payload_id"])
     own = manual_fx_rates(quotes.sparkSession, {REPORTING_CURRENCY: 1.0})
     return foreign.select("currency_code", "rate").unionByName(own)
 

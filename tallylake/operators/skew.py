@@ -51,6 +51,7 @@ def salted_join(
     """Join to a large table that is unique on ``key``, splitting each key's rows by a hash of ``spread_by``.
 
     A table row is repeated only for the salts that occur with its key, so ordinary keys cost nothing extra.
+    ``rows`` is read twice, so ``spread_by``, by default all columns, must come out the same both times.
     """
     salted = with_salt(rows, spread_by or rows.columns)
     matches = salted.select(*key, SALT).distinct().join(table, list(key))

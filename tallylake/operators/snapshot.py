@@ -42,7 +42,7 @@ def customer_signals() -> dict[str, Sql]:
 
 
 def rows_that_matter(log: DataFrame, months: Months) -> DataFrame:
-    """The log without most of the versions that stand at the end of none of the months, so that they are not priced.
+    """The part of the log that can appear in these months' snapshots, so that the rest need not be priced.
 
     Months end by wall time but versions are ordered in UTC, so one narrow scan finds the two instants that separate
     the log safely. Nothing after the second is known by the last month's end. Everything before the first is known

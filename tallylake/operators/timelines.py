@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import Sql, derive, named, quoted
 from tallylake.operators.skew import broadcast_if_small, shuffle_partitions
-from tallylake.sources.storage import stage, stage_counting
+from tallylake.storage import stage, stage_counting
 
 SAMPLES_PER_PARTITION = 16
 MIN_ROWS_PER_SAMPLE = 2000

@@ -16,7 +16,7 @@ from tallylake.plans.running import run_together
 from tallylake.schema import ENTITY_KEY, RAW_TABLES
 from tallylake.sources.folder import History
 from tallylake.sources.lake import Lake
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 
 def _version_logs(history: History) -> dict[str, DataFrame]:
@@ -28,7 +28,8 @@ def compact_raw_logs(lake: Lake, history: History) -> DataFrame:
     """Rewrite the logs without the repeats that overlapping downloads leave; return row counts per table and site."""
 
     def compact(name: str, log: DataFrame) -> DataFrame:
-        lake.raw[name].rewrite(distinct_rows(log))
+        # In time order within each file, so that later scans for a period can still skip most of it.
+        lake.raw[name].rewrite(distinct_rows(log).sortWithinPartitions("entity", "updated_at_utc"))
         before = log.selectExpr("entity", "true AS is_before")
         after = lake.raw[name].read().selectExpr("entity", "false AS is_before")
         return derive(before.unionByName(after), table_name=f"'{name}'")

@@ -20,7 +20,7 @@ from tallylake.queries.inputs import (
     priced_versions,
 )
 from tallylake.reports import accounts, customers, estimates, lifecycle, revenue
-from tallylake.sources.storage import scratch_folder, stage
+from tallylake.storage import scratch_folder, stage
 
 CONSTANT_RATES_MONTH = Months.single(2020, 12)
 

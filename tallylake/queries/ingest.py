@@ -20,7 +20,7 @@ from tallylake.queries.inputs import read_lookups
 from tallylake.schema import ADDRESS_FIELDS, LAYOUTS, RAW_TABLES, VERSION_FIELDS, VERSION_ORDER, fields
 from tallylake.sources.folder import LINE_TABLES, read_table
 from tallylake.sources.lake import Lake
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 RELOAD_FROM = MappingProxyType({"subscriptions": ALL, "customers": 1639526400, "invoices": YESTERDAY})
 
@@ -96,8 +96,12 @@ def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _child_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    lake = Lake.temporary(spark)
-    lake.raw[name].append(build(_scan(spark, data_dir, RAW_TABLES[name].parent).where(records.IS_ACCEPTED)), 1)
+    accepted = _scan(spark, data_dir, RAW_TABLES[name].parent).where(records.IS_ACCEPTED)
+    return _appended(Lake.temporary(spark), name, build(accepted))
+
+
+def _appended(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    lake.raw[name].append(rows, 1)
     return _stored(lake, name)
 
 
@@ -137,18 +141,12 @@ def explode_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _child_table(spark, data_dir, "balances", nested.explode_balances)
 
 
-def _append_extra_table(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    table = lake.raw_log(name, dict(rows.dtypes))
-    table.append(rows, 1)
-    return table.read()
-
-
 def flatten_shipping_and_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store shipping addresses and outstanding dues as two optional child tables, and show them side by side."""
-    lake = Lake.temporary(spark)
+    lake = Lake.temporary(spark, shipping_and_dues=True)
     builders = {"shipping_address": nested.flatten_shipping_address, "dues": nested.flatten_dues}
     with computed_once(_scan(spark, data_dir, "subscriptions").where(records.IS_ACCEPTED)) as (accepted, _):
-        writes = [partial(_append_extra_table, lake, name, build(accepted)) for name, build in builders.items()]
+        writes = [partial(_appended, lake, name, build(accepted)) for name, build in builders.items()]
         addresses, dues = run_together(spark, writes)
     key = ["line_id", "entity", "subscription_id", *VERSION_FIELDS]
     both = derive(addresses, has_shipping_address="true").join(dues, key, "full")
@@ -169,8 +167,10 @@ def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
             "updated_at": epoch_to_local_time("updated_at"),
             "invoice_date": epoch_to_local_time(cast_integer("invoice.date")),
         },
-    )
-    return _append_extra_table(Lake.temporary(spark), "invoice_line_items", items.drop("position"))
+    ).drop("position")
+    table = Lake.temporary(spark).raw_log("invoice_line_items", dict(items.dtypes))
+    table.append(items, 1)
+    return table.read()
 
 
 def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH versions AS (
     SELECT table_name, entity, id, updated_at_utc, version_seq, count(*) AS downloads,
-        floor((epoch_us(min(loaded_at)) - epoch_us(updated_at_utc)) / 1e6)::BIGINT AS lag
+        floor((epoch_us(min(loaded_at)) - epoch_us(updated_at_utc)) * 0.000001)::BIGINT AS lag
     FROM (
         SELECT 'subscription_log' AS table_name, entity, id, updated_at_utc, version_seq, loaded_at
         FROM subscription_log

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.sql import derive, named, union_all
+from tallylake.functions.sql import union_all
 from tallylake.operators.records import read_heads
 from tallylake.plans.landing import landed_lines
 from tallylake.queries.inputs import read_lookups
-from tallylake.schema import RAW_TABLES, VERSION_FIELDS
+from tallylake.schema import VERSION_FIELDS
 from tallylake.sources.folder import read_history, read_lines
 from tallylake.sources.lake import Lake
 from tallylake.streaming import current, ingest, versions
@@ -30,12 +30,13 @@ def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = replay_rows(read_lines(spark, data_dir), file_format="json")
     ingest.stream_landing_to_raw(lake, lines, read_lookups(spark, data_dir)).awaitTermination()
 
-    raw = {name: derive(lake.history[name], endpoint=f"'{table.parent or name}'") for name, table in RAW_TABLES.items()}
-    line = ["endpoint", "line_id"]
-    parents = union_all(raw[name].select(*line, "entity", "id", *VERSION_FIELDS) for name in lake.layouts)
-    children = union_all(rows.select(*line) for name, rows in raw.items() if name not in lake.layouts)
-    counts = children.groupBy(*line).agg(*named(child_rows="count(*)"))
-    return parents.join(counts, line, "left").fillna({"child_rows": 0})
+    def with_child_counts(endpoint: str) -> DataFrame:
+        children = union_all(lake.history[child].select("line_id") for child in lake.children[endpoint])
+        return lake.history[endpoint].join(children.groupBy("line_id").count(), "line_id", "left").selectExpr(
+            f"'{endpoint}' AS endpoint", "line_id", "entity", "id", *VERSION_FIELDS, "coalesce(count, 0) AS child_rows"
+        )
+
+    return union_all(map(with_child_counts, lake.layouts))
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

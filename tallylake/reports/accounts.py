@@ -9,7 +9,7 @@ from tallylake.functions.revenue import IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, total
 from tallylake.operators.graph import connected_components, trace_ancestry
 from tallylake.operators.skew import lookup, salted_join
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 
 def _account(id_column: Sql) -> Sql:

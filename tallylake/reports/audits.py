@@ -16,7 +16,7 @@ from tallylake.operators.pages import parse_pages
 from tallylake.operators.skew import lookup
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
 from tallylake.sources.folder import History
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 LATE_AFTER_SECONDS = 86400
 MRR_TOLERANCE = 1

@@ -10,7 +10,7 @@ from tallylake.operators.history import keep_group_minimum
 from tallylake.operators.skew import lookup
 from tallylake.operators.snapshot import CUSTOMER_MONTH, join_customer_asof
 from tallylake.schema import CUSTOMER_KEY
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 
 def churning_customers(snapshot: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def _knowledge(log: DataFrame, addons: DataFrame, months: Months, close_after_ho
     news = (
         downloads.unionByName(lines.selectExpr(*VERSION_KEY, known_from, "amount"), allowMissingColumns=True)
         .groupBy(*VERSION_KEY, "known_from")
-        .agg(*named(state="max(state)", amount=total("amount")))
+        .agg(*named(state="max(state)", amount=total("double(amount)")))
     )
     so_far = f"OVER (PARTITION BY {quoted(VERSION_KEY)} ORDER BY known_from)"
     known = derive(

@@ -13,7 +13,7 @@ from tallylake.operators.skew import lookup
 from tallylake.operators.snapshot import MONTH_END, filter_not_deleted
 from tallylake.operators.spans import standing_spans
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
-from tallylake.sources.storage import stage
+from tallylake.storage import stage
 
 _BRIDGE_STEPS = ("opening", "added", "lost", "upsell", "downsell", "fx_effect", "currency_switch", "closing")
 _DAYS_PER_BLOCK = 32
@@ -131,7 +131,7 @@ def discount_cost_by_coupon(live: DataFrame, coupons: DataFrame) -> DataFrame:
 def addon_revenue(live: DataFrame, addons: DataFrame) -> DataFrame:
     """Per site and addon, how many of one month's live subscriptions have it and the ARR it brings before discount."""
     bought = addon_lines(addons).groupBy(*VERSION_KEY, "addon_id").agg(
-        *named(quantity="sum(quantity)", amount="sum(amount)")
+        *named(quantity="sum(quantity)", amount="sum(double(amount))")
     )
     rows = stage(live.select(*VERSION_KEY, *PRICE_INPUTS, "rate"))
     per_addon = rows.join(bought, list(VERSION_KEY)).groupBy("entity", "addon_id").agg(
@@ -142,7 +142,7 @@ def addon_revenue(live: DataFrame, addons: DataFrame) -> DataFrame:
         )
     )
     per_site = rows.groupBy("entity").agg(*named(of_site="count(*)"))
-    return lookup(per_addon, per_site, ["entity"]).selectExpr(
+    return lookup(per_addon, per_site, ["entity"], spread_by=["addon_id"]).selectExpr(
         "entity", "addon_id", "subscriptions", "quantity", "subscriptions / of_site AS attach_rate", "arr_eur"
     )
 

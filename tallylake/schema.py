@@ -57,6 +57,7 @@ TERM_FIELDS = fields("""
     contract_start timestamp_ntz, contract_end timestamp_ntz, created_at timestamp_ntz
 """)
 FEE_FIELDS = fields("id string, on_event string, quantity bigint, unit_price bigint, last_charged_at timestamp_ntz")
+DUES_FIELDS = fields("total_dues bigint")
 COUPON_FIELDS = fields("""
     id string, apply_till timestamp_ntz, coupon_name string, invoice_name string, status string,
     discount_type string, discount_percentage double, discount_amount bigint, currency_code string,
@@ -123,7 +124,7 @@ class RawTable:
 
     ``id_column`` names the subscription or customer that a row belongs to. In a child table, downloads that agree
     on the version and on ``identity`` are the same line. Where ``superseded_per`` is set, a later download replaces
-    the earlier lines that share those columns.
+    the earlier lines that share those columns. An ``optional`` table is kept only by lakes that ask for it.
     """
 
     name: str
@@ -132,6 +133,7 @@ class RawTable:
     parent: str | None = None
     identity: tuple[str, ...] = ()
     superseded_per: tuple[str, ...] = ()
+    optional: bool = False
 
     @property
     def columns(self) -> Fields:
@@ -153,6 +155,8 @@ RAW_TABLES = {
         RawTable(
             "coupons", _POSITION | COUPON_FIELDS, identity=COUPON_IDENTITY, superseded_per=("id",), **_OF_SUBSCRIPTION
         ),
+        RawTable("shipping_address", ADDRESS_FIELDS, optional=True, **_OF_SUBSCRIPTION),
+        RawTable("dues", DUES_FIELDS, optional=True, **_OF_SUBSCRIPTION),
         RawTable("customers", CUSTOMER_LAYOUT.stored),
         RawTable("billing_address", ADDRESS_FIELDS, **_OF_CUSTOMER),
         RawTable("contacts", _POSITION | CONTACT_FIELDS, identity=tuple(CONTACT_FIELDS), **_OF_CUSTOMER),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.sql import cast_to, derive
 from tallylake.operators.skew import KeyFilter, broadcast_if_small
 from tallylake.schema import ddl
-from tallylake.sources.storage import create_marker, list_names, no_rows
+from tallylake.storage import create_marker, list_names, no_rows
 
 Batch = int | str
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallylake.sources.storage import qualified
+from tallylake.storage import qualified
 
 
 def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:

@@ -25,7 +25,7 @@ from tallylake.schema import (
     ddl,
     fields,
 )
-from tallylake.sources.storage import files_and_bytes
+from tallylake.storage import files_and_bytes
 
 # The input table that holds each raw log, and each endpoint's landed lines.
 LOG_TABLES = {

@@ -24,8 +24,8 @@ from tallylake.sources.batches import BatchTable, Ledger, RawLog
 from tallylake.sources.catalog import publish_table
 from tallylake.sources.folder import INPUT_TABLES, History, LazyHistory
 from tallylake.sources.months import MonthlyTable
-from tallylake.sources.storage import list_names, qualified, scratch_folder
 from tallylake.sources.upserts import UpsertTable
+from tallylake.storage import list_names, qualified, scratch_folder
 
 _LANDING_FOLDERS = fields("endpoint string, entity string, load_date date")
 _REJECTED_LINE = fields("line_id bigint, entity string, landed_at timestamp_ntz, verdict string, line string")
@@ -41,6 +41,7 @@ class Lake:
 
     ``database`` is where tables are published for SQL. ``custom_fields`` adds columns to the subscriptions or
     customers table, as in ``{"subscriptions": {"cf_channel": "string"}}``; rows loaded before read as null.
+    ``shipping_and_dues`` keeps shipping addresses and outstanding dues, which are otherwise dropped, as two tables.
     """
 
     def __init__(
@@ -49,6 +50,7 @@ class Lake:
         root: str,
         database: str = "billing",
         custom_fields: Mapping[str, Mapping[str, str]] | None = None,
+        shipping_and_dues: bool = False,
     ) -> None:
         custom = custom_fields or {}
         if set(custom) - set(LAYOUTS):
@@ -66,8 +68,11 @@ class Lake:
         self.cursor_log = self.batch_table("state/cursors", CURSOR_FIELDS | fields("previous bigint, records bigint"))
         self.quarantine = {name: self.batch_table(f"quarantine/{name}", kept) for name, kept in _QUARANTINED.items()}
 
-        raw_columns = {name: {**table.columns, **custom.get(name, {})} for name, table in RAW_TABLES.items()}
-        self.raw = {name: self.raw_log(name, columns) for name, columns in raw_columns.items()}
+        tables = [table for table in RAW_TABLES.values() if shipping_and_dues or not table.optional]
+        self.children = {parent: [table.name for table in tables if table.parent == parent] for parent in LAYOUTS}
+        self.raw = {
+            table.name: self.raw_log(table.name, {**table.columns, **custom.get(table.name, {})}) for table in tables
+        }
         self.raw["fx_rates"] = self.raw_log("fx_rates", RATE_FIELDS)
         self.history: History = LazyHistory({name: log.read for name, log in self.raw.items()})
 
@@ -76,9 +81,10 @@ class Lake:
         self.reports = MonthlyTable(spark, f"{self.root}/monthly/processed")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
+    def temporary(cls, spark: SparkSession, shipping_and_dues: bool = False) -> Lake:
         """An empty lake in the cluster's scratch space, with a database of its own, that lasts for this application."""
-        return cls(spark, scratch_folder(spark, "lake"), f"billing_{uuid4().hex[:12]}")
+        root, database = scratch_folder(spark, "lake"), f"billing_{uuid4().hex[:12]}"
+        return cls(spark, root, database, shipping_and_dues=shipping_and_dues)
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:

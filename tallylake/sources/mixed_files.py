@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import cast_integer, epoch_to_local_time, normalize_boolean
 from tallylake.functions.sql import Sql, named, union_all
-from tallylake.sources.storage import no_rows
+from tallylake.storage import no_rows
 
 
 def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
@@ -27,7 +27,8 @@ def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
     @F.pandas_udf("string")
     def footer_schema(uris: pd.Series) -> pd.Series:
         first = urlsplit(uris.iloc[0])
-        file_system, root = FileSystem.from_uri(f"{first.scheme}://{first.netloc}/")
+        scheme = "s3" if first.scheme == "s3a" else first.scheme
+        file_system, root = FileSystem.from_uri(f"{scheme}://{first.netloc}/")
         paths = (root.rstrip("/") + unquote(urlsplit(uri).path) for uri in uris)
         schemas = (read_schema(file, filesystem=file_system) for file in paths)
         return pd.Series([str(sorted((column.name, str(column.type)) for column in schema)) for schema in schemas])
@@ -42,7 +43,7 @@ def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
 def _repaired(name: str, stored_type: str | None, wanted_type: str) -> Sql:
     column = f"`{name}`"
     if stored_type is None:
-        return f"cast(NULL AS {wanted_type})"
+        return "false" if name == "deleted" else f"cast(NULL AS {wanted_type})"
     if wanted_type == "boolean":
         return normalize_boolean(f"cast({column} AS string)")
     if stored_type == "string" and wanted_type in ("int", "bigint"):
@@ -59,7 +60,8 @@ def scan_raw_parquet(
 ) -> DataFrame:
     """All files under ``path`` as one table of ``columns``.
 
-    A missing column or an unreadable value is null. A number in a timestamp column is taken as a UTC epoch.
+    A missing column or an unreadable value is null, except that files without ``deleted`` hold no deleted rows.
+    A number in a timestamp column is taken as a UTC epoch.
     """
     groups = []
     for files in _files_by_schema(spark, path):

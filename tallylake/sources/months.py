@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.functions.sql import derive, named
-from tallylake.sources.storage import list_names
+from tallylake.storage import list_names
 
 
 def _label(month: date) -> str:

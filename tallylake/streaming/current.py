@@ -17,8 +17,8 @@ from tallylake.plans.running import computed_once
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, SUBSCRIPTION_FIELDS, VERSION_FIELDS, VERSION_KEY, fields
 from tallylake.sources.folder import History
 from tallylake.sources.lake import Lake
-from tallylake.sources.storage import stage
 from tallylake.sources.upserts import UpsertTable
+from tallylake.storage import stage
 from tallylake.streaming.running import start
 
 _ID = fields("entity string, id string")

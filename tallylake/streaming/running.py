@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.schema import ddl
 from tallylake.sources.folder import INPUT_TABLES, read_table, table_path
-from tallylake.sources.storage import files_and_bytes, scratch_folder
+from tallylake.storage import files_and_bytes, scratch_folder
 
 REPLAY_BATCHES = 3
 _MIN_ROWS_PER_FILE = 4096

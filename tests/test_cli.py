@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake.cli import main
-from tallylake.queries.catalog import all_queries, expected_sql
+from tallylake.queries.registry import all_queries, expected_sql
 from tallylake.sources.folder import INPUT_TABLES
 from tallylake.sources.lake import Lake
 from tallylake.streaming.current import latest_state_table
@@ -14,7 +14,7 @@ from tests.tables import SITES, arrow_table, at, frame, subscription, values, wr
 
 def test_a_lake_from_import_to_report(spark, data_root, tmp_path, capsys):
     data, root, out = f"{data_root}/sf0.001", str(tmp_path / "lake"), str(tmp_path / "out")
-    lake = ["--lake", root, "--database", "cli", "--field", "subscriptions.cf_channel=string"]
+    lake = ["--lake", root, "--database", "cli", "--field", "subscriptions.cf_channel=string", "--shipping-and-dues"]
     main(["import", *lake, "--data", data], spark)
     main(["query", "daily_mrr", "--data", root, "--month", "2020-01", "--through", "2021-09", "--out", out], spark)
     assert_same_rows(spark.read.parquet(out), run_sql(data, expected_sql("daily_mrr")))
@@ -22,6 +22,7 @@ def test_a_lake_from_import_to_report(spark, data_root, tmp_path, capsys):
     main(["refresh", *lake, "--data", data], spark)
     expected = run_sql(data, f"SELECT entity, id FROM ({expected_sql('daily_refresh')}) WHERE kind = 'subscription'")
     assert_same_rows(spark.table("cli.latest_subscriptions").select("entity", "id"), expected)
+    assert not spark.table("cli.latest_shipping_address").isEmpty()
 
     main(["purge", *lake], spark)
     main(["close", *lake, "--month", "2021-12", "--rate", "EUR=1", "--carry", "cf_channel"], spark)
@@ -61,6 +62,6 @@ def test_loosely_typed_raw_tables_can_be_taken_over_and_priced(spark, tmp_path):
         rows.write.mode("append").partitionBy("entity").parquet(str(tmp_path / "loose" / name))
     data, root = write_tables(tmp_path, billing_sites=SITES), str(tmp_path / "lake")
     main(["import", "--lake", root, "--data", data, "--loose-parquet", str(tmp_path / "loose")], spark)
-    assert values(all_queries()["priced_history"](spark, root), "id", "updated_at_utc", "total_mrr") == [
-        ("a", at("2021-06-01 04:00"), 150), ("b", at("2021-06-01 04:00"), 200),
+    assert values(all_queries()["priced_history"](spark, root), "id", "updated_at_utc", "deleted", "total_mrr") == [
+        ("a", at("2021-06-01 04:00"), False, 150), ("b", at("2021-06-01 04:00"), False, 200),
     ]

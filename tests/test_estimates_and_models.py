@@ -13,7 +13,7 @@ import pytest
 from tallylake.models import churn
 from tallylake.operators.history import filter_known_before
 from tallylake.queries import analytics, predictions
-from tallylake.queries.catalog import expected_sql
+from tallylake.queries.registry import expected_sql
 from tallylake.reports.estimates import approx_busiest_customers
 from tallylake.sources.folder import read_table
 from tests.comparison import assert_same_rows, run_sql

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.periods import Months
 from tallylake.operators.history import current_state
-from tallylake.operators.nested import split_records
+from tallylake.operators.nested import raw_rows
 from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans.monthly import build_snapshots
-from tallylake.queries.catalog import all_queries
 from tallylake.queries.inputs import priced_versions, read_lookups
+from tallylake.queries.registry import all_queries
 from tallylake.schema import SUBSCRIPTION_LAYOUT
 from tallylake.sources.folder import read_history, read_table
 
@@ -54,7 +54,8 @@ def test_pricing_joins_add_no_shuffle_to_those_of_its_four_reductions(large, fol
 def test_normalising_parses_each_line_once_and_never_shuffles_it(large, folder):
     lookups = read_lookups(large, folder)
     scanned = scan_landing_jsonl(read_table(large, folder, "subscription_lines"), lookups.sites, SUBSCRIPTION_LAYOUT)
-    for name, rows in split_records(scanned.where(IS_ACCEPTED), SUBSCRIPTION_LAYOUT, lookups.coupon_catalog).items():
+    for name in ("subscriptions", "addons", "contract_term", "one_off_fees", "coupons"):
+        rows = raw_rows(name, scanned.where(IS_ACCEPTED), SUBSCRIPTION_LAYOUT, lookups.coupon_catalog)
         of_the_catalog = int(name == "coupons")
         assert (_plan(rows).count("from_json"), _plan(rows).count("Exchange hash")) == (1, of_the_catalog)
 

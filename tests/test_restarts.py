@@ -13,14 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake.functions.periods import Months
+from tallylake.functions.sql import derive
 from tallylake.operators.history import without_tombstones
 from tallylake.operators.records import read_heads
 from tallylake.plans import landing, maintenance, monthly
 from tallylake.plans.daily import daily_refresh
 from tallylake.plans.latest import latest_rows, merge_subscriptions, merged_subscriptions
-from tallylake.plans.normalize import Lookups, normalize_lines
-from tallylake.queries.catalog import expected_sql
+from tallylake.plans.normalize import Lookups, normalize_landed, normalize_lines
 from tallylake.queries.inputs import priced_versions, read_lookups
+from tallylake.queries.registry import expected_sql
 from tallylake.sources.batches import Ledger
 from tallylake.sources.folder import INPUT_TABLES, LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
@@ -128,6 +129,14 @@ def test_pages_without_changes_write_no_landing_file(spark, lake):
     assert landing.landed_lines(lake).isEmpty()
 
 
+def test_a_look_back_catches_a_late_change_and_leaves_the_cursor_where_it_was(spark, lake):
+    landing.land_changes(lake, table(spark, "api_pages", [page(1, [{"id": "first", "updated_at": NEW}])]))
+    late = [{"id": "late", "updated_at": NEW - 59}, {"id": "too late", "updated_at": NEW - 60}]
+    landing.land_changes(lake, table(spark, "api_pages", [page(2, late)]), look_back=60)
+    assert values(read_heads(landing.landed_lines(lake), []), "id") == ["first", "late"]
+    assert values(lake.cursors(), "last_updated") == [NEW]
+
+
 def test_lines_are_appended_once(spark, lake, until_done):
     rows = lines(*[{"id": "same", "updated_at": NEW}] * 3, "cut o")
     for offered in (rows[:2], rows, rows):
@@ -236,3 +245,18 @@ def test_each_landing_file_is_normalised_once(spark, lake, odd_folder, tmp_path,
     assert values(lake.history["subscriptions"], "entity", "id") == [("us", "s1"), ("us", "s2")]
     assert values(lake.history["addons"], "subscription_id") == ["s1", "s1", "s2"]
     assert values(lake.quarantine["subscriptions"].read(), "line") == ['{"id": "cut o']
+
+
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, lake, monkeypatch):
+    records = ({"id": f"s{number}", "updated_at": NEW, "addons": [{"id": f"s{number}"}]} for number in range(200))
+    landing.import_lines(lake, derive(table(spark, "subscription_lines", lines(*records)), endpoint="'subscriptions'"))
+    append = lake.raw["subscriptions"].append
+
+    def append_after_loss(rows, batch):
+        spark.catalog.clearCache()
+        append(rows, batch)
+
+    monkeypatch.setattr(lake.raw["subscriptions"], "append", append_after_loss)
+    normalize_landed(lake, _lookups(spark))
+    parents = values(lake.history["subscriptions"], "line_id", "id")
+    assert len(dict(parents)) == 200 and parents == values(lake.history["addons"], "line_id", "id")

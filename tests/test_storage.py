@@ -13,7 +13,7 @@ from tallylake.sources import upserts
 from tallylake.sources.catalog import publish_table
 from tallylake.sources.mixed_files import scan_raw_parquet
 from tallylake.sources.months import MonthlyTable
-from tallylake.sources.storage import shared_folder
+from tallylake.storage import shared_folder
 from tests.tables import frame, values
 
 APRIL, MAY, JUNE = (date(2021, month, 1) for month in (4, 5, 6))
