@@ -1,8 +1,8 @@
 """Ranking a month's price changes by how unusual they are, with a histogram-based outlier score.
 
-A change is described by how far its plan price, its addons and its discount moved. Earlier changes show how often
-each size of move occurs, separately for those that switch plan and those that do not. A change's score adds up the
-surprise, minus the logarithm of that frequency, of its three moves.
+A change is described by three moves: of its plan price, of its addons in relation to that price, and of the share that
+is discounted. Earlier changes show how often each size of move occurs, separately for those that switch plan and
+those that do not. A change's score adds up the surprise, minus the logarithm of that frequency, of its moves.
 """
 
 from __future__ import annotations
@@ -34,12 +34,13 @@ def _bin(move: Sql) -> Sql:
     return f"int(if({move} < 0, -1, 1) * ceil(least(abs(coalesce({move}, 0D)), {_LAST_BIN}) - 1E-9D))"
 
 
-def _log_move(amount: str) -> Sql:
-    """Amounts are compared in EUR where both have a rate, so a currency changed without its price stands out."""
-    both_rated = "now.rate IS NOT NULL AND before.rate IS NOT NULL"
-    now, before = (
-        f"log1p(greatest({side}.{amount} * if({both_rated}, {side}.rate, 1D), 0D))" for side in ("now", "before")
-    )
+def _comparable(side: str, amount: str) -> Sql:
+    """Amounts are compared in EUR where both sides have a rate, so a currency changed without its price stands out."""
+    return f"{side}.{amount} * if(now.rate IS NOT NULL AND before.rate IS NOT NULL, {side}.rate, 1D)"
+
+
+def _log_move(amount: str, on_top_of: Sql = "0D") -> Sql:
+    now, before = (f"log1p(greatest({on_top_of} + {_comparable(side, amount)}, 0D))" for side in ("now", "before"))
     return f"(({now} - {before}) * {_BINS_PER_E_FOLD})"
 
 
@@ -59,7 +60,7 @@ def price_changes(history: History, month: Months) -> DataFrame:
     moves = derive(
         steps.where("before IS NOT NULL"),
         price=_log_move("price"),
-        addons=_log_move("addons"),
+        addons=_log_move("addons", on_top_of=_comparable("now", "price")),
         discount=f"(now.discount - before.discount) * {_BINS_PER_FULL_DISCOUNT}",
     )
     changes = derive(

@@ -58,7 +58,7 @@ def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     lines, sites = read_table(spark, data_dir, LINE_TABLES[endpoint]), read_table(spark, data_dir, "billing_sites")
-    return records.scan_landing_jsonl(lines, sites, LAYOUTS[endpoint])
+    return records.scan_landing_jsonl(lines, sites, LAYOUTS[endpoint].without_parent_columns())
 
 
 def scan_landing_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

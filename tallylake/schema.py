@@ -99,6 +99,10 @@ class RecordLayout:
     def with_fields(self, custom: Mapping[str, str]) -> RecordLayout:
         return replace(self, stored={**self.stored, **custom})
 
+    def without_parent_columns(self) -> RecordLayout:
+        """For reading only verdicts or child tables. The parser skips the fields that a layout does not name."""
+        return replace(self, stored={})
+
 
 SUBSCRIPTION_LAYOUT = RecordLayout(
     "subscriptions",

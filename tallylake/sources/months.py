@@ -50,4 +50,4 @@ class MonthlyTable:
         if not folders:
             raise FileNotFoundError(f"{self.path} has no month from {_label(months.first)} to {_label(months.last)}")
         reader = self.spark.read.options(basePath=self.path, mergeSchema=len(folders) > 1)
-        return derive(reader.parquet(*folders), month="cast(month AS date)")
+        return reader.parquet(*folders).selectExpr("cast(month AS date) AS month", "* EXCEPT (month)")

@@ -133,7 +133,16 @@ def test_planted_mistakes_rank_above_ordinary_changes(spark, tmp_path):
         for month in range(1, 7):
             amount = int(amount * draw.choice([1, 1.1, 0.9, 1.5]))
             log.append(subscription(f"ordinary {number}", f"2021-0{month}-10", plan_amount=amount))
-    mistakes = {"cents as euros": {"plan_amount": 100000}, "currency only": {"currency_code": "JPY"}, "given away": {}}
+    addons = [version("2021-06-10", subscription_id="huge addon", amount=90000)] + [
+        version(row["updated_at"], subscription_id=row["id"], amount=draw.choice([3, 500, 900]))
+        for row in draw.sample(log, 300)
+    ]
+    mistakes = {
+        "cents as euros": {"plan_amount": 100000},
+        "currency only": {"currency_code": "JPY"},
+        "given away": {},
+        "huge addon": {},
+    }
     repriced = {"repriced": {"currency_code": "JPY", "plan_amount": 125000}}
     for name, change in (mistakes | repriced).items():
         log += [subscription(name, "2021-05-10"), subscription(name, "2021-06-10", **change)]
@@ -141,12 +150,13 @@ def test_planted_mistakes_rank_above_ordinary_changes(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         subscription_log=log,
+        addon_log=addons,
         coupon_log=[version("2021-06-10", subscription_id="given away", **coupon)],
         fx_payloads=[payload(1, "2021-07-01", JPY=125.0)],
     )
     ranked = predictions.revenue_anomaly_scores(spark, folder)
-    assert values(ranked.where("rank <= 3"), "id", "reason") == [
-        ("cents as euros", "price"), ("currency only", "price"), ("given away", "discount"),
+    assert values(ranked.where("rank <= 4"), "id", "reason") == [
+        ("cents as euros", "price"), ("currency only", "price"), ("given away", "discount"), ("huge addon", "addons"),
     ]
     assert "repriced" not in values(ranked, "id")
     assert sorted(values(ranked, "rank")) == list(range(1, ranked.count() + 1))
