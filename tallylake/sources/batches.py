@@ -45,7 +45,19 @@ class Ledger:
     def next_batch(self, job: str) -> str:
         return f"{self.last() + 1}-{job}"
 
+    def is_replay(self, number: int) -> bool:
+        """Whether a stream's batch is the last committed one again, rather than the next.
+
+        Any other number means that the stream's checkpoint does not belong to these tables.
+        """
+        last = self.last()
+        if number not in (last, last + 1):
+            raise ValueError(f"batch {number} cannot follow batch {last} in {self.path}")
+        return number == last
+
     def commit(self, batch: Batch) -> None:
+        if _number(str(batch)) <= self.last():
+            raise RuntimeError(f"another job has committed to {self.path} since batch {batch} began; run it again")
         create_marker(self.spark, f"{self.path}/{batch}")
 
 

@@ -31,13 +31,14 @@ class UpsertTable:
         """0 for a table that was never written."""
         return self._ledger.last()
 
+    def is_replay(self, version: int) -> bool:
+        return self._ledger.is_replay(version)
+
     def upsert(self, rows: DataFrame, version: int, remove_where: Sql = "false") -> None:
-        """Commit ``rows``, one per key, as the given version. Repeating a committed version does nothing."""
-        current = self.version()
-        if version <= current:
+        """Commit ``rows``, one per key, as the next version. Repeating the newest version does nothing."""
+        if self.is_replay(version):
             return
-        if version != current + 1:
-            raise ValueError(f"version {version} cannot follow version {current}")
+        current = version - 1
         marked = derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version))
         changes = cast_to(marked, self._files.columns)
         if current > 0 and current % VERSIONS_PER_FULL_COPY == 0:

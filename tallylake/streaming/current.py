@@ -81,8 +81,9 @@ def read_live_arr(lake: Lake) -> DataFrame:
 def stream_live_arr(lake: Lake, log: DataFrame, lookups: History, every: str | None = None) -> StreamingQuery:
     """Keep the count and ARR of live subscriptions per site and plan in ``live_arr_table``.
 
-    Each id's contribution is stored, so that a change takes the old one back and adds the new one. Addons and
-    coupons come from ``lookups``; so do the exchange rates, which are fixed when the stream starts.
+    Each id's contribution is stored, so that a change takes the old one back and adds the new one. Addons, coupons
+    and exchange rates come from ``lookups``. A subscription is valued when a row of it arrives, and not again when
+    the lookups change.
     """
     totals = live_arr_table(lake)
     contributions = lake.live_table("arr_contributions", _ID | totals.columns, ENTITY_KEY)

@@ -50,7 +50,7 @@ def stream_priced_history(
     arrivals = lake.batch_table("state/price_inputs", columns | fields("log string"), partition_by=["log"])
 
     def reprice(arrived: DataFrame, number: int) -> None:
-        if number <= table.version():
+        if table.is_replay(number):
             return
         arrivals.write(arrived, number)
         with computed_once(arrivals.read([number]).select(*_VERSION).distinct()) as (mentioned, _):
@@ -91,7 +91,7 @@ def stream_daily_changes(lake: Lake, log: DataFrame, every: str | None = None) -
         if(deleted, 'deletions', NULL), {version}) AS (counts_as, {version})"""
 
     def count(arrived: DataFrame, number: int) -> None:
-        if number <= ledger.last():
+        if ledger.is_replay(number):
             return
         dated = derive(arrived, day="cast(updated_at_utc AS date)")
         marked = dated.selectExpr("day", "entity", "id AS subscription_id", marks).where("counts_as IS NOT NULL")

@@ -22,12 +22,13 @@ from tallylake.plans.latest import latest_rows, merge_subscriptions, merged_subs
 from tallylake.plans.normalize import Lookups, normalize_landed, normalize_lines
 from tallylake.queries.inputs import priced_versions, read_lookups
 from tallylake.queries.registry import expected_sql
+from tallylake.sources import upserts
 from tallylake.sources.batches import Ledger
 from tallylake.sources.folder import INPUT_TABLES, LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing_files import read_landing_files
 from tallylake.streaming import current, ingest, versions
-from tallylake.streaming.running import follow_table
+from tallylake.streaming.running import follow_table, replay_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import OddTables
 from tests.tables import SITES, arrow_table, lines, page, payload, subscription, table, values, write_tables
@@ -260,3 +261,14 @@ def test_line_numbers_survive_the_loss_of_cached_blocks(spark, lake, monkeypatch
     normalize_landed(lake, _lookups(spark))
     parents = values(lake.history["subscriptions"], "line_id", "id")
     assert len(dict(parents)) == 200 and parents == values(lake.history["addons"], "line_id", "id")
+
+
+@pytest.mark.parametrize("result", ["stream_live_arr", "stream_churn_watchlist"])
+def test_earlier_contributions_are_taken_back_across_full_copies(spark, lake, odd_folder, monkeypatch, result):
+    monkeypatch.setattr(upserts, "VERSIONS_PER_FULL_COPY", 2)
+    job, _, read = STREAMS[result]
+    lookups = [read_history(spark, odd_folder)] if job is current.stream_live_arr else []
+    query = job(lake, replay_table(spark, odd_folder, "subscription_log", batches=4), *lookups)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    assert_same_rows(read(lake), run_sql(odd_folder, expected_sql(result)))

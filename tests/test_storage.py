@@ -102,8 +102,18 @@ def test_an_upsert_table_behaves_like_a_dict_across_full_copies(spark, lake, mon
         assert {(key, value) for key in range(7) if states[6].get(key) == value} <= found <= states[6].items()
     with pytest.raises(ValueError, match="matched by"):
         table.read(matching=wanted)
-    with pytest.raises(ValueError, match="cannot follow"):
-        table.upsert(table.read(), 9)
+    for out_of_step in (1, 9):
+        with pytest.raises(ValueError, match="cannot follow"):
+            table.upsert(table.read(), out_of_step)
+
+
+def test_of_two_jobs_that_overlap_only_the_first_commits(lake):
+    ledger = lake.landing_ledger
+    first, second = ledger.next_batch("pages"), ledger.next_batch("stream")
+    ledger.commit(first)
+    with pytest.raises(RuntimeError, match="another job"):
+        ledger.commit(second)
+    assert (ledger.committed(), ledger.next_batch("stream")) == ([first], "2-stream")
 
 
 def test_a_cluster_must_name_its_shared_folder():
