@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,10 +114,20 @@ def deleted_ids(log: DataFrame) -> DataFrame:
 def purge_deleted_entities(log: DataFrame, deleted: DataFrame, id_column: str = "id") -> DataFrame:
     """The log without any row whose ``id_column`` is among the ``deleted`` ids of its site."""
     ids = deleted.withColumnRenamed("id", id_column)
-    kept = lookup(log, ids, [id_column, "entity"], "left_anti", spread_by=row_order(log))
+    placed = log.withColumn("_place", _place_in_file(log))
+    kept = lookup(placed, ids, [id_column, "entity"], "left_anti", spread_by=[*row_order(log), "_place"])
     return kept.select(*log.columns)
 
 
+def _place_in_file(log: DataFrame) -> Column:
+    """The only stable difference between exact repeats of a row. Rows that are not read from Parquet have none."""
+    try:
+        log.select("_metadata.row_index")
+    except AnalysisException:
+        return F.lit(0)
+    return F.col("_metadata.row_index")
+
+
 def keep_group_minimum(rows: DataFrame, key: Sequence[str], column: str, others: str) -> DataFrame:
     """The rows that hold their group's least value of ``column``, ties included.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.periods import Months
 from tallylake.operators import skew, timelines
+from tallylake.operators.history import purge_deleted_entities
 from tallylake.operators.ordering import exact_percentile, number_rows
 from tallylake.operators.snapshot import flag_customers
 from tallylake.operators.timelines import Timelines
@@ -55,6 +56,17 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_and_otherwise_spreads_hot
     assert _largest_share(skew.lookup(skewed.coalesce(1), names, ["key"]), "name") < 0.13
 
 
+def test_a_purge_spreads_exact_repeats_and_keeps_all_of_them(skewed, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    log = skewed.selectExpr("coalesce(key, 'gone') AS id", "'eu' AS entity", "0 AS updated_at_utc", "0 AS version_seq")
+    log.write.parquet(str(tmp_path / "log"))
+    deleted = log.where("id = 'gone'").select("id", "entity").distinct()
+    for source in (log, skewed.sparkSession.read.parquet(str(tmp_path / "log"))):
+        kept = purge_deleted_entities(source, deleted)
+        assert_same_rows(kept, log.where("id != 'gone'"))
+    assert _largest_share(kept) < 0.13
+
+
 def test_timelines_equal_a_plain_window_and_split_hot_keys(skewed, monkeypatch):
     monkeypatch.setattr(timelines, "MIN_ROWS_PER_SAMPLE", 10)
     ordered = Timelines(skewed, ["key"], ["id"])
