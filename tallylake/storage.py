@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -53,6 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tallylake-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -69,9 +72,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage, and they outlive any executor."""
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def stage_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage rows for the length of a ``with`` block, and then give their space back."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _written(rows, folder)
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def stage_counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, dict[str, int]]:
