@@ -56,8 +56,14 @@ def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
     payload = cloudpickle.dumps(model)
     if len(payload) > MAX_MODEL_BYTES:
         raise ValueError(f"a model of {len(payload)} bytes is too large to broadcast; fit it with lower bounds")
-    handle = spark.sparkContext.broadcast(payload)
-    return lambda: pickle.loads(handle.value)
+    handle, unpacked = spark.sparkContext.broadcast(payload), []
+
+    def get() -> T:
+        if not unpacked:
+            unpacked.append(pickle.loads(handle.value))
+        return unpacked[0]
+
+    return get
 
 
 def in_fold(folds: int, fold: int, key: str = "doc_id") -> Column:
@@ -103,6 +109,23 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Sql
     return ranged.join(F.broadcast(starts), "_range").withColumns(summed).drop("_range")
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store rows in buckets by ``key``. Spark does that only for a named table, so one is borrowed for the write."""
+    name = f"bucketed_{uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """What ``write_bucketed`` stored, such that grouping or joining it by ``key`` does not shuffle it."""
+    name = f"bucketed_{uuid4().hex}"
+    layout = f"USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION :path", {"path": path})
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends. For a series of steps that stage their results."""

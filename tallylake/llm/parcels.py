@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from tallylake.llm.arrays import Ragged, binary_array, bytes_of, offsets_of, run_starts
 
 PARCEL = "shard long, kind long, sender long, widths binary, digits binary"
-_NAMES = ["shard", "kind", "sender", "widths", "digits"]
+PARCEL_SCHEMA = pa.schema(
+    {"shard": pa.int64(), "kind": pa.int64(), "sender": pa.int64(), "widths": pa.binary(), "digits": pa.binary()}
+)
 _WIDTH_STEPS = np.array([1 << 8 * width for width in range(8)], np.uint64)
 _KEPT_BYTES = np.array([int.from_bytes(b"\1" * width, "little") for width in range(9)], "<u8")
 
@@ -58,7 +60,7 @@ class Records(NamedTuple):
         sizes = np.add.reduceat(widths.ravel(), firsts * self.fields, dtype=np.int64)
         contents = Ragged(nibbles.ravel(), bounds * nibbles.shape[1]), Ragged(digits, offsets_of(sizes))
         labels = shards[firsts].astype(np.int64), np.full(len(firsts), self.kind), np.full(len(firsts), sender)
-        return pa.record_batch([*labels, *map(binary_array, contents)], _NAMES)
+        return pa.record_batch([*labels, *map(binary_array, contents)], schema=PARCEL_SCHEMA)
 
     def unpack(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
         """The records of this kind among the parcels, as one array per field."""

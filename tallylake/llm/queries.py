@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm import bpe, jaccard, language, mixing, quality, token_counts, vector_search
+from tallylake.llm import bpe, jaccard, katz, language, mixing, quality, token_counts, vector_search
 from tallylake.llm.frames import in_fold
 from tallylake.llm.pretokens import tokenizer_file
 from tallylake.sources.folder import table_path
@@ -37,6 +37,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = katz.fit_katz(docs.where(~held_out))
+    facts = {"held_out": held_out, "train_tokens": F.lit(model.train_tokens).cast("long")}
+    scores = model.score(docs).withColumns(facts)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's multilingual BPE ids, with checksums of the ids and of the text they decode to."""
     vocabulary = bpe.RankedVocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
