@@ -3,54 +3,91 @@
 The billing source writes ``1633046400.0`` for an epoch, ``"12"`` for a number and ``1.0`` for a flag. Scalars are
 therefore parsed as text and cast one by one, so that an unreadable value becomes null and spoils nothing else.
 Nested fields are parsed as variants, which keep a list apart from a string that only looks like one.
+
+Spark's parsers would write ``1.50`` back as ``1.5``. So a number that is not a plain integer is turned into a marked
+string before parsing, and the readers here take the mark off again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import Sql
+from tallylake.functions.sql import Sql, derive
 from tallylake.schema import ddl
 
 # The largest distance from 1970, in seconds, that still counts as an epoch. Millisecond values lie beyond it.
 MAX_EPOCH = 9223372036
 UTC = "'UTC'"
 
-_NUMBER = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,3})? *$"
+# Unicode reserves this character for use inside programs, so no source sends it.
+_MARK = "﷐#"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_OTHER_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_JSON_NUMBER})(?=\s*[,\]}}])'
+# A numeral's sign and first 19 significant digits, which is all that 64 bits can hold, and its exponent.
+_NUMERAL = r" *([+-]?(?=\.?\d)(?>0*\.0*\d{0,19}|\d+(?:\.\d{0,18})?))\d*([eE][+-]?\d{1,3})? *"
+# Input cannot close the wrapper that it is parsed in without knowing this key.
+_SEAL = uuid4().hex
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 
 def untyped_struct(fields: Mapping[str, str]) -> str:
     """The type in which an object's fields wait to be cast: text for scalars, variant for nested values."""
-    return f"struct<{ddl({name: 'variant' if kind == 'variant' else 'string' for name, kind in fields.items()})}>"
+    nested = ("variant", "array<string>")
+    return f"struct<{ddl({name: 'variant' if kind in nested else 'string' for name, kind in fields.items()})}>"
 
 
-def parse_json(text: Sql, data_type: str) -> Sql:
-    """Parse text that holds exactly one JSON value of the given type; anything else gives null.
+def with_parsed_json(rows: DataFrame, name: str, text: Sql, data_type: str) -> DataFrame:
+    """Add the value of text that holds exactly one JSON value of the given type; anything else gives null.
 
-    Spark stops reading after the first value, so the text is wrapped in a list to expose whatever follows it. The
-    result is a one-row generator, which keeps the optimizer from copying the parse into every filter above it.
+    Of a key that occurs twice in an object the last counts, which Spark allows only through a session setting. Spark
+    also stops reading after the first value, so the text is wrapped in a sealed list to expose whatever follows it.
+    The result is a one-row generator, which keeps the optimizer from copying the parse into every filter above it.
     """
-    wrapped = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({wrapped}, 'items array<{data_type}>, closed boolean, corrupt string', {_STRICT})"
-    only_item = "if(json.closed AND json.corrupt IS NULL AND size(json.items) = 1, json.items[0], NULL)"
-    return f"explode_outer(transform(array({parsed}), json -> {only_item}))"
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"""concat('{{"all":{{"items":[', {mark_numbers(text)}, '],"{_SEAL}":null}}}}')"""
+    parsed = f"from_json({wrapped}, 'all map<string, array<{data_type}>>, corrupt string', {_STRICT})"
+    is_intact = f"json.corrupt IS NULL AND map_keys(json.all) = array('items', '{_SEAL}')"
+    only_item = f"if({is_intact} AND size(json.all.items) = 1, json.all.items[0], NULL)"
+    return derive(rows, **{name: f"explode_outer(transform(array({parsed}), json -> {only_item}))"})
+
+
+def mark_numbers(json: Sql) -> Sql:
+    return f"""regexp_replace({json}, r'{_UP_TO_NEXT_OTHER_NUMBER}', '$1"{_MARK}$2"')"""
+
+
+def json_text(parsed: Sql) -> Sql:
+    """A value that was parsed as text, with its numbers as the source wrote them."""
+    restored = f"""regexp_replace({parsed}, '(?:^|"){_MARK}([^"]*)"?', '$1')"""
+    return f"if(contains({parsed}, '{_MARK}'), {restored}, {parsed})"
 
 
 def json_type(variant: Sql) -> Sql:
     """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; SQL null for an absent value."""
     return f"""decode(left(schema_of_variant({variant}), 3),
-        'STR', 'string', 'VOI', 'null', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', NULL, NULL, 'number')"""
+        'STR', if(startswith(cast({variant} AS string), '{_MARK}'), 'number', 'string'),
+        'VOI', 'null', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', NULL, NULL, 'number')"""
 
 
 def json_string(variant: Sql) -> Sql:
     """The value if it is a JSON string, else null."""
-    return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
+    return f"if({json_type(variant)} = 'string', cast({variant} AS string), NULL)"
 
 
 def cast_integer(text: Sql, data_type: str = "bigint") -> Sql:
     """A number or numeric string with its fraction cut off; null if it does not fit the type."""
-    return f"if({text} RLIKE '{_NUMBER}', try_cast(try_cast({text} AS decimal(38, 18)) AS {data_type}), NULL)"
+    numeral = rf"regexp_replace({text}, r'(?s)^(?:(?:{_MARK})?{_NUMERAL}|.*)\z', '$1$2')"
+    return f"try_cast(try_cast({numeral} AS decimal(38, 19)) AS {data_type})"
+
+
+def cast_double(text: Sql) -> Sql:
+    """A number or numeric string; null unless it is finite."""
+    number = f"try_cast(replace({text}, '{_MARK}') AS double)"
+    return rf"if({text} RLIKE r'^(?:{_MARK})?{_NUMERAL}\z' AND abs({number}) < double('inf'), {number}, NULL)"
 
 
 def normalize_boolean(text: Sql) -> Sql:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import json_string, json_type, parse_json
+from tallylake.functions.json_values import cast_double, json_string, json_type, with_parsed_json
 from tallylake.functions.periods import Months
 from tallylake.functions.revenue import REPORTING_CURRENCY, arr
 from tallylake.functions.sql import derive, named
@@ -31,7 +31,7 @@ EUR_COLUMNS = {
 
 def parse_fx_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``base``, ``date`` and map of ``rates``; it is ``usable`` if it has all three."""
-    parsed = derive(payloads, payload=parse_json("body", "struct<base variant, date string, rates variant>"))
+    parsed = with_parsed_json(payloads, "payload", "body", "struct<base variant, date string, rates variant>")
     is_day = "length(payload.date) = 10 AND payload.date RLIKE '[0-9]{4}-[0-9]{2}-[0-9]{2}'"
     read = derive(
         parsed,
@@ -48,7 +48,7 @@ def unpivot_fx_rates(payloads: DataFrame) -> DataFrame:
         "payload_id", "date", "base", "explode(if(usable, rates, NULL)) AS (currency_code, quote)"
     )
     return quotes.where(f"{json_type('quote')} = 'number'").selectExpr(
-        "payload_id", "currency_code", "date", "base", "cast(quote AS double) AS rate"
+        "payload_id", "currency_code", "date", "base", f"{cast_double('string(quote)')} AS rate"
     )
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.json_values import (
     UTC,
+    cast_double,
     cast_integer,
     epoch_to_local_time,
     is_time_zone,
+    json_text,
     normalize_boolean,
-    parse_json,
     untyped_struct,
     valid_epoch,
+    with_parsed_json,
 )
 from tallylake.functions.sql import Sql, derive
 from tallylake.operators.skew import lookup
@@ -25,12 +27,12 @@ HEAD_FIELDS = fields("id string, updated_at bigint, resource_version bigint, del
 IS_ACCEPTED = "verdict = 'accepted'"
 
 _READERS = {
-    "string": lambda text: text,
+    "string": json_text,
     "bigint": cast_integer,
     "int": lambda text: cast_integer(text, "int"),
-    "double": lambda text: f"try_cast({text} AS double)",
+    "double": cast_double,
     "boolean": normalize_boolean,
-    "array<string>": lambda text: f"from_json({text}, 'array<string>')",
+    "array<string>": lambda variant: f"transform(try_cast({variant} AS array<string>), item -> {json_text('item')})",
     "timestamp_ntz": cast_integer,
 }
 
@@ -56,7 +58,7 @@ def conform(
 
 def read_heads(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The id, update epoch, version number and tombstone flag of each line, for records of any endpoint."""
-    parsed = derive(lines, record=parse_json("line", untyped_struct(HEAD_FIELDS)))
+    parsed = with_parsed_json(lines, "record", "line", untyped_struct(HEAD_FIELDS))
     return derive(conform(parsed, "record", HEAD_FIELDS, keep), updated_at=valid_epoch("updated_at"))
 
 
@@ -68,7 +70,7 @@ def scan_landing_jsonl(lines: DataFrame, sites: DataFrame, layout: RecordLayout)
     """
     zones = sites.where(is_time_zone("timezone")).select("entity", "timezone")
     record_type = untyped_struct(HEAD_FIELDS | layout.stored | layout.split_off)
-    parsed = derive(lookup(lines, zones, ["entity"]), record=parse_json("line", record_type))
+    parsed = with_parsed_json(lookup(lines, zones, ["entity"]), "record", "line", record_type)
     parsed = derive(parsed, epoch=cast_integer("record.updated_at"))
     judged = derive(
         parsed,

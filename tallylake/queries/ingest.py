@@ -8,7 +8,7 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.json_values import cast_integer, epoch_to_local_time, parse_json
+from tallylake.functions.json_values import cast_integer, epoch_to_local_time, with_parsed_json
 from tallylake.functions.sql import derive, union_all
 from tallylake.operators import nested, records
 from tallylake.operators.pages import ALL, YESTERDAY, Since, unwrap_api_pages
@@ -157,7 +157,7 @@ def extract_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items of all saved invoices as a child table, with their invoice's id and its times in UTC."""
     invoices = unwrap_api_pages(read_table(spark, data_dir, "api_pages").where("endpoint = 'invoices'"))
     items = nested.extract_nested(
-        derive(invoices, invoice=parse_json("line", "struct<date string, line_items variant>")),
+        with_parsed_json(invoices, "invoice", "line", "struct<date string, line_items variant>"),
         nested="invoice.line_items",
         columns=fields("entity_type string, entity_id string, quantity bigint, amount bigint"),
         parent_keys={

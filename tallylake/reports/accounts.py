@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallylake.functions.json_values import json_string, parse_json
+from tallylake.functions.json_values import json_string, with_parsed_json
 from tallylake.functions.revenue import IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, total
 from tallylake.operators.graph import connected_components, trace_ancestry
@@ -18,7 +18,7 @@ def _account(id_column: Sql) -> Sql:
 
 def _parent_links(customers: DataFrame) -> DataFrame:
     """Each account with its parent, which counts only if it is a current customer of the same site."""
-    parsed = derive(customers, relation=parse_json("relationship", "struct<parent_id variant>"))
+    parsed = with_parsed_json(customers, "relation", "relationship", "struct<parent_id variant>")
     claims = stage(parsed.select(*named(node=_account("id"), claimed=_account(json_string("relation.parent_id")))))
     return lookup(claims, claims.selectExpr("node AS claimed", "node AS parent"), ["claimed"]).select("node", "parent")
 

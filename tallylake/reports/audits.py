@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallylake.functions.json_values import json_type, parse_json
+from tallylake.functions.json_values import json_type, with_parsed_json
 from tallylake.functions.periods import month_of
 from tallylake.functions.revenue import HAS_ODD_PERIOD, IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, total, union_all
@@ -66,7 +66,7 @@ def audit_page_chains(pages: DataFrame) -> DataFrame:
 
 def landing_schema_drift(lines: DataFrame) -> DataFrame:
     """Per endpoint, top-level field and JSON type, how many lines have it and when it was first and last seen."""
-    records = derive(lines, record=parse_json("line", "variant"))
+    records = with_parsed_json(lines, "record", "line", "variant")
     values = records.selectExpr("endpoint", "landed_at", "explode(try_cast(record AS map<string, variant>))")
     return values.groupBy("endpoint", *named(field="key", json_type=json_type("value"))).agg(
         *named(lines="count(*)", first_landed_at="min(landed_at)", last_landed_at="max(landed_at)")

@@ -17,8 +17,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A key that occurs twice in a nested object keeps its last value, instead of sending the record to quarantine.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

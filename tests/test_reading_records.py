@@ -7,6 +7,7 @@ import pytest
 from tallylake.functions.sql import derive
 from tallylake.operators import nested
 from tallylake.operators.pages import coupon_catalog_from_pages, filter_changed_since, unwrap_api_pages
+from tallylake.operators.rates import unpivot_fx_rates
 from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans.normalize import Lookups, normalize_lines
 from tallylake.schema import CATALOG_FIELDS, SUBSCRIPTION_LAYOUT
@@ -49,6 +50,11 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         good[:-1]: "malformed",
         good + good: "malformed",
         f"[{good}]": "malformed",
+        good + '],"x":[1': "malformed",
+        good + '],"items":[' + good: "malformed",
+        good + ']}} and more': "malformed",
+        '{"id": "s", "updated_at": 01.5}': "malformed",
+        '{"id": "s", "updated_at": 1, 2.5: 1}': "malformed",
         '{"id": "", "updated_at": "never"}': "missing_id",
         '{"ID": "s", "updated_at": 1}': "missing_id",
         '{"id": "s", "updated_at": 1612137600000}': "bad_updated_at",
@@ -59,6 +65,30 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
     assert values(scanned.where("id IS NOT NULL"), "line_id") == [0]
 
 
+def test_numbers_keep_their_digits_from_page_to_table(spark):
+    record = r"""{"id": 12345678.0, "updated_at": 1e3, "po_number": 1.50, "invoice_notes": "\" 1.50, \\", "coupon": -0,
+        "cf_account_id": {"a": [2.50, "2.50"]}, "plan_amount": 9007199254740993.0, "mrr": "0.9999999999999999999",
+        "setup_fee": 9.9999999999999999999999e-1, "shipping_address": {"zip": 12.0}}"""
+    bodies = [f'{{"list": [{stray}{{"subscription": {record}}}]}}' for stray in ("", "7, ")]
+    entries = unwrap_api_pages(table(spark, "api_pages", [page(1, [], body=body) for body in bodies]))
+    records = _scan(spark, lines(record, *filter(None, values(entries, "line"))))
+    read = ("id", "po_number", "invoice_notes", "coupon", "cf_account_id", "plan_amount", "mrr", "setup_fee")
+    assert values(nested.project_subscriptions(records, SUBSCRIPTION_LAYOUT), *read) == 3 * [
+        ("12345678.0", "1.50", '" 1.50, \\', "-0", '{"a":[2.50,"2.50"]}', 9007199254740993, 0, 0)
+    ]
+    assert values(nested.flatten_shipping_address(records), "zip") == 3 * ["12.0"]
+
+
+def test_the_last_of_a_repeated_key_counts_in_any_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    line = '{"id": "old", "id": "s", "updated_at": 1, "shipping_address": {"zip": "1", "zip": "2"}}'
+    assert values(nested.flatten_shipping_address(_scan(plain, lines(line))), "subscription_id", "zip") == [("s", "2")]
+    body = '{"base": "EUR", "date": "2021-01-01", "rates": {"USD": 1, "GBP": 0.5, "USD": 1.25}}'
+    quotes = unpivot_fx_rates(table(spark.newSession(), "fx_payloads", [{"payload_id": 1, "body": body}]))
+    assert values(quotes, "currency_code", "rate") == [("GBP", 0.5), ("USD", 1.25)]
+
+
 def test_one_instant_can_fall_in_different_months(spark):
     record = {"id": "s", "updated_at": 1614555000}
     scanned = _scan(spark, lines(record) + lines(record, entity="us"))
