@@ -49,10 +49,10 @@ def with_parsed_json(rows: DataFrame, name: str, text: Sql, data_type: str) -> D
     The result is a one-row generator, which keeps the optimizer from copying the parse into every filter above it.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""concat('{{"all":{{"items":[', {mark_numbers(text)}, '],"{_SEAL}":null}}}}')"""
-    parsed = f"from_json({wrapped}, 'all map<string, array<{data_type}>>, corrupt string', {_STRICT})"
-    is_intact = f"json.corrupt IS NULL AND map_keys(json.all) = array('items', '{_SEAL}')"
-    only_item = f"if({is_intact} AND size(json.all.items) = 1, json.all.items[0], NULL)"
+    wrapped = f"""concat('{{"lists":{{"items":[', {mark_numbers(text)}, '],"{_SEAL}":null}}}}')"""
+    parsed = f"from_json({wrapped}, 'lists map<string, array<{data_type}>>, corrupt string', {_STRICT})"
+    is_intact = f"json.corrupt IS NULL AND map_keys(json.lists) = array('items', '{_SEAL}')"
+    only_item = f"if({is_intact} AND size(json.lists.items) = 1, json.lists.items[0], NULL)"
     return derive(rows, **{name: f"explode_outer(transform(array({parsed}), json -> {only_item}))"})
 
 

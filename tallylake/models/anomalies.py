@@ -26,12 +26,17 @@ from tallylake.storage import stage
 MOVES = ("price", "addons", "discount")
 _BINS_PER_E_FOLD = 4
 _BINS_PER_FULL_DISCOUNT = 10
-_LAST_BIN = 60
 
 
 def _bin(move: Sql) -> Sql:
-    """0 only for no move at all. The outermost bins take everything beyond them, which bounds the model's size."""
-    return f"int(if({move} < 0, -1, 1) * ceil(least(abs(coalesce({move}, 0D)), {_LAST_BIN}) - 1E-9D))"
+    """0 only for no move at all."""
+    return f"(if({move} < 0, -1, 1) * ceil(abs(coalesce({move}, 0D)) - 1E-9D))"
+
+
+def _discount_move() -> Sql:
+    """Linear up to a full discount and logarithmic beyond, so that any move has a bin and the bins stay few."""
+    move = "(now.discount - before.discount)"
+    return f"if(abs({move}) <= 1, {move}, sign({move}) * (1 + ln(abs({move})))) * {_BINS_PER_FULL_DISCOUNT}"
 
 
 def _comparable(side: str, amount: str) -> Sql:
@@ -61,7 +66,7 @@ def price_changes(history: History, month: Months) -> DataFrame:
         steps.where("before IS NOT NULL"),
         price=_log_move("price"),
         addons=_log_move("addons", on_top_of=_comparable("now", "price")),
-        discount=f"(now.discount - before.discount) * {_BINS_PER_FULL_DISCOUNT}",
+        discount=_discount_move(),
     )
     changes = derive(
         moves,

@@ -11,17 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.periods import Months, shift_month
+from tallylake.functions.periods import Months, month_of, shift_month
 from tallylake.functions.revenue import IS_LIVE, MONTHS_PER_PERIOD
 from tallylake.functions.sql import Sql, derive, named
-from tallylake.operators.history import row_order, state_before
+from tallylake.operators.history import filter_known_before, row_order, state_before
 from tallylake.operators.snapshot import MONTH_END, filter_not_deleted
 from tallylake.operators.spans import each_month, standing_spans
 from tallylake.schema import ENTITY_KEY
 from tallylake.storage import stage
 
 HORIZON_MONTHS = 3
-TRAINING_MONTHS = 12
 
 _TERM_ENDS = f"(current_term_end >= add_months(as_of, {HORIZON_MONTHS})) IS NOT TRUE"
 # Yes-or-no facts about a subscription on the day ``as_of``. A term without an end counts as one that ends soon.
@@ -58,11 +57,13 @@ class ChurnModel:
 
 
 def training_examples(log: DataFrame, cutoff: date) -> DataFrame:
-    """Live subscriptions at earlier month ends, with their signals and whether they were cancelled a horizon later.
+    """Live subscriptions at every earlier month end, with their signals and whether they had ended a horizon later.
 
     Neither a signal nor an outcome draws on a change made at or after ``cutoff``, the first day of a month.
     """
-    months = Months(shift_month(cutoff, -TRAINING_MONTHS - HORIZON_MONTHS), shift_month(cutoff, -1))
+    last = shift_month(cutoff, -1)
+    first = _at_risk(filter_known_before(log, cutoff)).selectExpr(month_of("min(updated_at)")).first()[0]
+    months = Months(first or last, last)
     states = each_month(standing_spans(log, ENTITY_KEY, row_order(log), months), months)
     outcome = f"lead(if(status = 'cancelled', 1D, 0D), {HORIZON_MONTHS}) OVER (PARTITION BY id, entity ORDER BY month)"
     examples = _at_risk(derive(states, label=outcome, as_of=MONTH_END)).where("label IS NOT NULL")

@@ -17,6 +17,8 @@ from tallylake.storage import stage, stage_counting
 
 SAMPLES_PER_PARTITION = 16
 MIN_ROWS_PER_SAMPLE = 2000
+# Keeps the cut points small enough to broadcast, so that rows are never shuffled by the heavy key itself.
+MAX_SAMPLES = 100_000
 # A key is split once it would fill about half of an average partition.
 MIN_CUTS = SAMPLES_PER_PARTITION // 2
 
@@ -34,7 +36,7 @@ class Timelines:
         self._key, self._order = quoted(key), quoted(order)
         self._cuts: DataFrame | None = None
         size = profile.count()
-        samples = min(SAMPLES_PER_PARTITION * shuffle_partitions(profile), size // MIN_ROWS_PER_SAMPLE)
+        samples = min(SAMPLES_PER_PARTITION * shuffle_partitions(profile), size // MIN_ROWS_PER_SAMPLE, MAX_SAMPLES)
         self._search_steps = (2 * samples).bit_length()
         if samples >= MIN_CUTS:
             sample = profile.select(*key, *order).sample(samples / size, seed=1)

@@ -15,7 +15,8 @@ from tallylake.operators.ordering import number_rows
 from tallylake.operators.pricing import priced_history
 from tallylake.operators.skew import salted_join
 from tallylake.operators.timelines import Timelines
-from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_ORDER
+from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
+from tallylake.storage import stage
 
 # A new period of validity starts whenever one of these changes.
 TRACKED_COLUMNS = ("customer_id", "status", "plan_id", "plan_amount", "currency_code", "deleted")
@@ -53,8 +54,8 @@ def plan_changes(log: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataF
 
 def subscription_validity(log: DataFrame) -> DataFrame:
     """A history table with one row per run of versions that agree on the tracked columns, for as-of lookups."""
-    timelines = Timelines(log, ENTITY_KEY, VERSION_ORDER)
-    states = last_downloads(log).select(*ENTITY_KEY, *VERSION_ORDER, *named(state=f"struct({quoted(TRACKED_COLUMNS)})"))
+    states = stage(last_downloads(log).select(*VERSION_KEY, *named(state=f"struct({quoted(TRACKED_COLUMNS)})")))
+    timelines = Timelines(states, ENTITY_KEY, VERSION_ORDER)
     steps = derive(timelines.with_previous(states, "before", "state"), opens="before IS DISTINCT FROM state")
     numbered = timelines.with_earlier_count(steps.drop("before"), "earlier_periods", "opens")
     # A version that opens a period is also filed under the one before it, which it ends.
@@ -80,31 +81,29 @@ def customer_at_version(log: DataFrame, customers: DataFrame) -> DataFrame:
     Both logs are laid on one timeline per customer, and each version takes the last customer row before it. That
     costs one sort, where a range join would pair every version with every row of its customer.
     """
-
-    def on_one_timeline(versions: DataFrame, customer_versions: DataFrame) -> DataFrame:
-        customer = """struct(company, vat_number, deleted AS customer_deleted,
-            updated_at_utc AS customer_updated_at_utc) AS customer"""
-        shared = ["entity", "id", *VERSION_ORDER]
-        return versions.selectExpr(*shared, "customer_id", "true AS is_subscription").unionByName(
-            customer_versions.selectExpr(*shared, "id AS customer_id", "false AS is_subscription", customer),
-            allowMissingColumns=True,
-        )
-
-    order = ["updated_at_utc", "is_subscription", "version_seq", "id"]
-    timelines = Timelines(on_one_timeline(log, customers), CUSTOMER_KEY, order)
-    events = on_one_timeline(last_downloads(log), last_downloads(customers))
+    customer = "struct(company, vat_number, deleted AS customer_deleted, updated_at_utc AS customer_updated_at_utc)"
+    versions = last_downloads(log).selectExpr(*VERSION_KEY, "customer_id", "true AS is_subscription")
+    states = last_downloads(customers).select(
+        *VERSION_KEY, *named(customer_id="id", is_subscription="false", customer=customer)
+    )
+    events = stage(versions.unionByName(states, allowMissingColumns=True))
+    timelines = Timelines(events, CUSTOMER_KEY, ["updated_at_utc", "is_subscription", "version_seq", "id"])
     matched = timelines.with_previous(events, "standing", "customer").where("is_subscription")
     return matched.select("entity", "id", *VERSION_ORDER, "customer_id", "standing.*")
 
 
-def sort_versions(log: DataFrame, customers: DataFrame, before: date) -> DataFrame:
-    """The versions known before a day, numbered in one total order: by company, newest change first."""
+def versions_with_company(log: DataFrame, customers: DataFrame, before: date) -> DataFrame:
+    """The versions known before a day, each with its customer's name as it stood then."""
     columns = ["entity", "id", "updated_at", *VERSION_ORDER, "status"]
     versions = filter_known_before(last_downloads(log), before).select(*columns, "customer_id")
     companies = state_before(customers, before).selectExpr("id AS customer_id", "entity", "company")
-    rows = salted_join(versions, companies, CUSTOMER_KEY, spread_by=["id"]).select("company", *columns)
+    return salted_join(versions, companies, CUSTOMER_KEY, spread_by=VERSION_KEY).select("company", *columns)
+
+
+def sort_versions(log: DataFrame, customers: DataFrame, before: date) -> DataFrame:
+    """The versions known before a day, numbered in one total order: by company, newest change first."""
     order = [F.asc_nulls_last("company"), F.desc("updated_at"), F.asc("entity"), F.asc("id")]
-    return number_rows(rows, [*order, *map(F.desc, VERSION_ORDER)])
+    return number_rows(versions_with_company(log, customers, before), [*order, *map(F.desc, VERSION_ORDER)])
 
 
 def subscription_survival(subscriptions: DataFrame, as_of: date) -> DataFrame:

@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import cast_integer, epoch_to_local_time, normalize_boolean
-from tallylake.functions.sql import Sql, named, union_all
-from tallylake.storage import no_rows
+from tallylake.functions.sql import Sql, derive, named, union_all
+from tallylake.operators.skew import lookup
+from tallylake.storage import no_rows, stage
 
 
-def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
-    """Footers are read on the executors. Only file names come back, which any scan has to list anyway."""
+def paths_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
+    """For each schema, the folders that hold nothing else and the single files of mixed folders.
+
+    Footers are read and compared on the executors, so the file names of a uniform folder never leave them.
+    """
 
     @F.pandas_udf("string")
     def footer_schema(uris: pd.Series) -> pd.Series:
@@ -34,9 +38,17 @@ def _files_by_schema(spark: SparkSession, path: str) -> list[list[str]]:
         return pd.Series([str(sorted((column.name, str(column.type)) for column in schema)) for schema in schemas])
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    schema = F.md5(footer_schema("_metadata.file_path")).alias("schema")
+    files = stage(files.select("path", schema, *named(folder="regexp_replace(path, '/[^/]*$', '')")))
+    # Spark reads a folder together with what lies below it, so a file also counts against every folder above its own.
+    above = "transform(split(folder, '/'), (name, depth) -> substring_index(folder, '/', depth + 1))"
+    contents = derive(files, within=f"explode({above})").groupBy("within")
+    folders = contents.agg(*named(is_uniform="min(schema) = max(schema) AND every(within = folder)"))
+    judged = lookup(files, folders.withColumnRenamed("within", "folder"), ["folder"])
+    parts = judged.selectExpr("schema", "if(is_uniform, folder, path) AS path").distinct()
     groups = defaultdict(list)
-    for file in files.select("path", F.md5(footer_schema("_metadata.file_path")).alias("schema")).collect():
-        groups[file.schema].append(file.path)
+    for part in parts.collect():
+        groups[part.schema].append(part.path)
     return list(groups.values())
 
 
@@ -64,11 +76,11 @@ def scan_raw_parquet(
     A number in a timestamp column is taken as a UTC epoch.
     """
     groups = []
-    for files in _files_by_schema(spark, path):
-        schema = spark.read.parquet(files[0]).drop(*partition_by).schema
+    for paths in paths_by_schema(spark, path):
+        schema = spark.read.parquet(paths[0]).drop(*partition_by).schema
         for name in partition_by:
             schema = schema.add(name, "string")
-        rows = spark.read.schema(schema).option("basePath", path).parquet(*files)
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*paths)
         stored = dict(rows.dtypes)
         repairs = {name: _repaired(name, stored.get(name), wanted) for name, wanted in columns.items()}
         groups.append(rows.select(*named(**repairs)))

@@ -18,7 +18,7 @@ from tallylake.reports.estimates import approx_busiest_customers
 from tallylake.sources.folder import read_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import OddTables
-from tests.tables import payload, subscription, values, version, write_tables
+from tests.tables import payload, subscription, table, values, version, write_tables
 
 _LIVE = f"({expected_sql('live_rows')})"
 _STATE_BEFORE = """
@@ -112,6 +112,11 @@ def test_the_churn_model_learns_nothing_from_after_the_cutoff(spark, data_root):
     assert_same_rows(churn.training_examples(log, cutoff), churn.training_examples(past, cutoff))
 
 
+def test_the_churn_model_learns_from_the_very_first_month(spark):
+    log = [subscription("s", "2020-01-15"), subscription("s", "2020-02-15", status="cancelled")]
+    assert values(churn.training_examples(table(spark, "subscription_log", log), date(2021, 7, 1)), "label") == [1]
+
+
 def test_segments_explain_at_least_half_of_the_variance(spark, folder):
     profiles = f"""SELECT entity, customer_id, count(*) AS subscriptions, coalesce(sum(arr_eur), 0) AS arr_eur,
         greatest(DATE '2021-07-01' - min(started_at)::DATE, 0)::INT AS tenure_days

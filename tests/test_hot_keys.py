@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from tallylake.operators.history import purge_deleted_entities
 from tallylake.operators.ordering import exact_percentile, number_rows
 from tallylake.operators.snapshot import flag_customers
 from tallylake.operators.timelines import Timelines
+from tallylake.reports.lifecycle import versions_with_company
 from tests.comparison import assert_same_rows
 from tests.tables import frame, table
 
@@ -92,6 +94,14 @@ def test_a_reseller_is_flagged_as_a_whole_but_never_gathered(skewed):
     assert _largest_share(flagged, "customer_churn") < 0.13
 
 
+def test_the_versions_of_one_busy_subscription_meet_their_company_in_many_tasks(skewed):
+    times = (f"TIMESTAMP_NTZ '2021-06-05' AS {name}" for name in ("updated_at", "updated_at_utc", "loaded_at"))
+    log = skewed.selectExpr("id AS version_seq", "key AS id", "key AS customer_id", "'eu' entity", "'' status", *times)
+    named = versions_with_company(log, log.withColumnRenamed("customer_id", "company"), date(2021, 7, 1))
+    assert named.where("company = 'hot'").count() == ROWS // 3
+    assert _largest_share(named, "company") < 0.13
+
+
 def test_numbered_rows_keep_their_order_across_files(skewed, tmp_path):
     number_rows(skewed, [F.asc_nulls_last("key"), F.desc("id")]).write.parquet(str(tmp_path / "out"))
     files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("out/part-*"))]
