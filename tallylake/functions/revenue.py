@@ -22,8 +22,8 @@ HAS_ODD_PERIOD = "(billing_period >= 1 AND billing_period_unit IN ('month', 'yea
 
 
 def plan_value(plan_amount: Sql, addon_value: Sql) -> Sql:
-    """The price of one billing period before discount. 0, addons included, without a plan amount or beyond 64 bits."""
-    return f"coalesce(try_add({plan_amount}, {addon_value}), 0)"
+    """The price of one billing period before discount. 0, addons included, without a plan amount."""
+    return f"coalesce({plan_amount} + {addon_value}, 0)"
 
 
 def percentage_of(value: Sql, percentage: Sql) -> Sql:

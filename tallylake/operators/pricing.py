@@ -7,12 +7,14 @@ on the partitioning that the reductions leave behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.functions.revenue import mrr, percentage_of, plan_value
 from tallylake.functions.sql import Sql, derive, named
 from tallylake.operators.history import last_downloads
-from tallylake.operators.skew import salted_join
+from tallylake.operators.skew import bloom_filtered, salted_join
 from tallylake.schema import ADDON_IDENTITY, LOAD_FIELDS, VERSION_KEY, fields
+from tallylake.storage import stage_measuring
 
 PRICE_INPUTS = ("plan_amount", "billing_period", "billing_period_unit")
 PRICE_FIELDS = fields("""
@@ -28,18 +30,30 @@ def _of_lowest_coupon(value: str, order: Sql) -> Sql:
 # One coupon counts per version: the active one with the lowest id. If its downloads disagree, the terms that give
 # the greatest discount hold. Which those are depends on the price, so the extremes of each kind are kept.
 _COUPON_TERMS = {
-    "discount_amount": _of_lowest_coupon("flat_amount", "~flat_amount"),
+    "most_off_flat": _of_lowest_coupon("flat_amount", "~flat_amount"),
     "most_off_invoice": _of_lowest_coupon("invoice_percentage", "-invoice_percentage"),
     "least_off_invoice": _of_lowest_coupon("invoice_percentage", "invoice_percentage"),
     "most_off_plan": _of_lowest_coupon("plan_percentage", "-plan_percentage"),
     "least_off_plan": _of_lowest_coupon("plan_percentage", "plan_percentage"),
 }
 _PERCENTAGE_BASES = {
-    "most_off_invoice": "total_plan_value",
-    "least_off_invoice": "total_plan_value",
+    "most_off_invoice": "double(total_plan_value)",
+    "least_off_invoice": "double(total_plan_value)",
     "most_off_plan": "plan_amount",
     "least_off_plan": "plan_amount",
 }
+# What a priced version says about its coupon, as last downloaded, and the column of the coupon log that has it.
+COUPON_DESCRIPTION = {
+    "discount_apply_on": "apply_on",
+    **{
+        name: name
+        for name in (
+            "coupon_name", "invoice_name", "discount_type", "discount_percentage", "discount_amount", "duration_type",
+            "apply_till", "apply_discount_on", "plan_constraint", "addon_constraint", "plan_ids", "addon_ids",
+            "coupon_updated_at", "valid_till", "archived_at",
+        )
+    },
+}
 
 
 def keyed_by_version(children: DataFrame, own_id: str) -> DataFrame:
@@ -53,8 +67,13 @@ def addon_lines(addons: DataFrame) -> DataFrame:
     return keyed_by_version(addons, "addon_id").select(*VERSION_KEY, *identity).distinct()
 
 
+def _wide(amount: Sql) -> Sql:
+    """An amount in a type in which sums cannot overflow."""
+    return f"cast({amount} AS decimal(20, 0))"
+
+
 def sum_addons_per_version(addons: DataFrame) -> DataFrame:
-    return addon_lines(addons).groupBy(*VERSION_KEY).agg(*named(total_addon_value="try_sum(amount)"))
+    return addon_lines(addons).groupBy(*VERSION_KEY).agg(*named(total_addon_value=f"sum({_wide('amount')})"))
 
 
 def filter_active_coupons(coupons: DataFrame) -> DataFrame:
@@ -70,28 +89,40 @@ def filter_active_coupons(coupons: DataFrame) -> DataFrame:
     )
     flat_amount = """CASE WHEN discount_type = 'fixed_amount' THEN coalesce(discount_amount, 0)
         WHEN invoice_percentage IS NULL AND plan_percentage IS NULL THEN 0 END AS flat_amount"""
-    return offers.selectExpr(*VERSION_KEY, "coupon_id", "invoice_percentage", "plan_percentage", flat_amount)
+    return offers.selectExpr("*", flat_amount)
 
 
 def coupon_per_version(coupons: DataFrame) -> DataFrame:
     offers = filter_active_coupons(coupons)
-    return offers.groupBy(*VERSION_KEY).agg(*named(coupon_id="min(coupon_id)", **_COUPON_TERMS))
+    described = "".join(f", {own} AS {name}" for name, own in COUPON_DESCRIPTION.items() if own in coupons.columns)
+    age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at" if "loaded_at" in coupons.columns else "0"
+    lowest = f"min(struct(coupon_id, {age} AS _age{described}))"
+    reduced = offers.groupBy(*VERSION_KEY).agg(*named(lowest=lowest, **_COUPON_TERMS))
+    return reduced.select(*VERSION_KEY, "lowest.*", *_COUPON_TERMS).drop("_age")
 
 
 def discount_value() -> Sql:
     """The greatest discount that a version's coupon terms give; 0 without a coupon. It may exceed the price."""
     percentages = ", ".join(percentage_of(base, percentage) for percentage, base in _PERCENTAGE_BASES.items())
-    return f"coalesce(greatest(double(discount_amount), {percentages}), 0D)"
+    return f"coalesce(greatest(double(most_off_flat), {percentages}), 0D)"
 
 
 def apply_prices(versions: DataFrame) -> DataFrame:
-    """Work out the price columns of versions that carry their addon totals and coupon terms."""
+    """Work out the price columns of versions that carry their addon totals and coupon terms.
+
+    An addon or plan total beyond 64 bits is shown as null, but counts in full towards the discount and the revenue.
+    """
     priced = derive(versions, total_addon_value="coalesce(total_addon_value, 0)")
     priced = derive(priced, total_plan_value=plan_value("plan_amount", "total_addon_value"))
     priced = derive(priced, total_discount_value=discount_value())
-    priced = derive(priced, total_subscription_value="total_plan_value - total_discount_value")
-    priced = derive(priced, total_mrr=mrr("total_plan_value"), total_mrr_discount=mrr("total_subscription_value"))
-    return priced.drop(*_PERCENTAGE_BASES)
+    priced = derive(priced, total_subscription_value="double(total_plan_value) - total_discount_value")
+    priced = derive(
+        priced,
+        **{name: f"try_cast({name} AS bigint)" for name in ("total_addon_value", "total_plan_value")},
+        total_mrr=mrr("double(total_plan_value)"),
+        total_mrr_discount=mrr("total_subscription_value"),
+    )
+    return priced.drop(*_COUPON_TERMS)
 
 
 def price_versions(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -101,6 +132,20 @@ def price_versions(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -
     return apply_prices(with_addons.join(coupon_per_version(coupons), key, "left"))
 
 
+def price_selection(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``price_versions`` for a small part of the history, shuffling only about the child rows that belong to it.
+
+    The versions are staged. Their time range, and a Bloom filter of their keys, then thin out the scans of both logs.
+    """
+    versions, found = stage_measuring(
+        versions, count="count(*)", oldest="string(min(updated_at_utc))", newest="string(max(updated_at_utc))"
+    )
+    keys = versions.select(*VERSION_KEY).withColumnRenamed("id", "subscription_id")
+    oldest, newest = (F.lit(found[end]).cast("timestamp_ntz") for end in ("oldest", "newest"))
+    recent = (log.where(F.col("updated_at_utc").between(oldest, newest)) for log in (addons, coupons))
+    return price_versions(versions, *(bloom_filtered(log, keys, found["count"]) for log in recent))
+
+
 def priced_history(subscriptions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
     """Every subscription version once, deleted ones included, with its own columns and its prices."""
     return price_versions(last_downloads(subscriptions).drop(*LOAD_FIELDS), addons, coupons)

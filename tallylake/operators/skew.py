@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from tallylake.functions.sql import Sql, derive, quoted, total
+from tallylake.functions.sql import Sql, derive, named, quoted, total
 
 MAX_BROADCAST_BYTES = 32 << 20
 MIN_SALTS = 64
 SALT = "_salt"
+# A Bloom filter takes 16 bits per key, in at most this many 64-bit words.
+MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+_KEYS_THAT_FILL_A_WORD = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -67,6 +71,22 @@ def lookup(
     return salted_join(rows, table, key, how, spread_by)
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that match one of ``count`` keys and a few others, found during the scan, without a shuffle.
+
+    Each key sets four bits in one word of a Bloom filter, whose size is bounded. Keys so many that they would fill
+    it leave the rows as they are.
+    """
+    words = min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    if count > words * _KEYS_THAT_FILL_A_WORD:
+        return rows
+    hashed = f"xxhash64({quoted(keys.columns)})"
+    word = f"({hashed} >>> 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {6 * bit}) & 63))" for bit in range(4))
+    filled = F.broadcast(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")))
+    return rows.join(filled, F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "left_semi")
+
+
 class KeyFilter:
     """Picks the rows that match a batch of distinct keys out of a much larger stored table, while it is being scanned.
 
@@ -76,7 +96,8 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame) -> None:
         first, data_type = keys.dtypes[0]
-        size, low, high = keys.selectExpr(_total_bytes(keys), f"string(min({first}))", f"string(max({first}))").first()
+        extremes = f"string(min({first}))", f"string(max({first}))"
+        size, self._count, low, high = keys.selectExpr(_total_bytes(keys), "count(*)", *extremes).first()
         self.is_broadcast = size <= MAX_BROADCAST_BYTES
         self._keys = F.broadcast(keys) if self.is_broadcast else keys
         self._in_range = F.lit(True)
@@ -89,4 +110,6 @@ class KeyFilter:
 
     def at_least(self, rows: DataFrame) -> DataFrame:
         """The matching rows and perhaps others, found without a shuffle. For a raw log that is reduced next."""
-        return self.exactly(rows) if self.is_broadcast else rows.where(self._in_range)
+        if self.is_broadcast:
+            return self.exactly(rows)
+        return bloom_filtered(rows.where(self._in_range), self._keys, self._count)

@@ -23,7 +23,6 @@ CUSTOMER_MONTH = (*CUSTOMER_KEY, "month")
 MONTH_END = "add_months(month, 1)"
 IS_SUBSCRIPTION_NEW = "(started_at >= month) IS TRUE"
 IS_REPORTED = "NOT deleted"
-_SHARE_WORTH_A_SHUFFLE = 0.25
 
 # What the flags need to know about a customer's rows in a month. Each can be merged from parts of those rows.
 CUSTOMER_SIGNALS = {
@@ -42,7 +41,7 @@ def customer_signals() -> dict[str, Sql]:
 
 
 def rows_that_matter(log: DataFrame, months: Months) -> DataFrame:
-    """The part of the log that can appear in these months' snapshots, so that the rest need not be priced.
+    """The versions that can appear in these months' snapshots, as last downloaded, so that no others are priced.
 
     Months end by wall time but versions are ordered in UTC, so one narrow scan finds the two instants that separate
     the log safely. Nothing after the second is known by the last month's end. Everything before the first is known
@@ -50,19 +49,17 @@ def rows_that_matter(log: DataFrame, months: Months) -> DataFrame:
     """
     is_early = f"updated_at < {midnight(shift_month(months.first, 1))}"
     is_known = f"updated_at < {midnight(months.end)}"
-    settled_before, known_until, early_share = log.selectExpr(
+    settled_before, known_until = log.selectExpr(
         f"string(min(updated_at_utc) FILTER (WHERE NOT {is_early}))",
         f"string(max(updated_at_utc) FILTER (WHERE {is_known}))",
-        f"try_divide(count_if({is_early}), count_if({is_known}))",
     ).first()
     if known_until is None:
         return log.where("false")
     known = log.where(f"updated_at_utc <= TIMESTAMP_NTZ '{known_until}'")
-    if early_share < _SHARE_WORTH_A_SHUFFLE:
-        return known
     is_settled = "true" if settled_before is None else f"updated_at_utc < TIMESTAMP_NTZ '{settled_before}'"
-    opening_state = latest_per_key(known.where(is_settled), ENTITY_KEY, row_order(log))
-    return opening_state.unionByName(known.where(f"NOT {is_settled}"))
+    unless_settled = {f"_{column}": f"if({is_settled}, NULL, {column})" for column in VERSION_ORDER}
+    newest = latest_per_key(derive(known, **unless_settled), [*ENTITY_KEY, *unless_settled], row_order(log))
+    return newest.drop(*unless_settled)
 
 
 def filter_term_overlap(rows: DataFrame) -> DataFrame:
@@ -75,9 +72,15 @@ def filter_not_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(IS_REPORTED)
 
 
+def month_end_spans(versions: DataFrame, months: Months) -> DataFrame:
+    """The versions that stand at some month's end, less those whose term misses all the months."""
+    touches = f"current_term_start <= {midnight(months.end)} AND current_term_end >= {midnight(months.first)}"
+    return standing_spans(versions, ENTITY_KEY, VERSION_ORDER, months).where(f"status = 'future' OR ({touches})")
+
+
 def month_end_versions(versions: DataFrame, months: Months) -> DataFrame:
     """Per month and subscription, the newest version known at month end, if its term passes. Tombstones stay."""
-    return filter_term_overlap(each_month(standing_spans(versions, ENTITY_KEY, VERSION_ORDER, months), months))
+    return filter_term_overlap(each_month(month_end_spans(versions, months), months))
 
 
 def live_versions(versions: DataFrame, months: Months) -> DataFrame:
@@ -113,10 +116,10 @@ def flag_customers(rows: DataFrame, customers: DataFrame, months: Months) -> Dat
     merges = {name: f"{merge}({name}) {whole_customer}" for name, (merge, _) in CUSTOMER_SIGNALS.items()}
     merged = join_customer_asof(derive(slices.repartition(*CUSTOMER_KEY), **merges), customers, months)
     facts = merged.select(*slice_key, "company", "customer_deleted", *named(**CUSTOMER_FLAGS))
-    return salted.join(facts, slice_key, "left").fillna(False, list(CUSTOMER_FLAGS))
+    return salted.join(facts, slice_key, "left").fillna(False, list(CUSTOMER_FLAGS)).drop(SALT)
 
 
 def monthly_snapshot(priced: DataFrame, customers: DataFrame, rates: DataFrame, months: Months) -> DataFrame:
-    """One row per month and subscription, valued in EUR cents and flagged for churn and new business."""
-    flagged = flag_customers(month_end_versions(priced, months), customers, months)
+    """Priced month-end versions as snapshot rows: valued in EUR cents and flagged for churn and new business."""
+    flagged = flag_customers(priced, customers, months)
     return convert_to_eur(derive(filter_not_deleted(flagged), subscription_new=IS_SUBSCRIPTION_NEW), rates)

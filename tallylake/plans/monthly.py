@@ -10,25 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallylake.functions.periods import Months
-from tallylake.operators.history import download_order
 from tallylake.operators.kpis import snapshot_kpis
 from tallylake.operators.movement import monthly_movement
-from tallylake.operators.pricing import PRICE_INPUTS, priced_history
+from tallylake.operators.pricing import price_selection
 from tallylake.operators.rates import manual_fx_rates, month_end_fx_rates
-from tallylake.operators.snapshot import monthly_snapshot, rows_that_matter
-from tallylake.operators.spans import fill_months
+from tallylake.operators.snapshot import filter_term_overlap, month_end_spans, monthly_snapshot, rows_that_matter
+from tallylake.operators.spans import each_month, fill_months
 from tallylake.plans.running import run_together
-from tallylake.schema import VERSION_FIELDS
 from tallylake.sources.folder import History
 from tallylake.sources.lake import Lake
+from tallylake.storage import stage
 
 REPORT_TABLE = "monthly_processed"
 
-# The subscription columns that a stored snapshot holds unless more are asked for.
-SNAPSHOT_SOURCE_COLUMNS = (
-    "entity", "id", *VERSION_FIELDS, "customer_id", "status", "plan_id", "currency_code", "started_at",
-    "current_term_start", "current_term_end", "deleted", *PRICE_INPUTS,
-)
+# A snapshot holds every column of the subscription log but these, unless they are asked for. Notes can be very long.
+LEFT_OUT_COLUMNS = ("invoice_notes", "line_id")
 
 
 def build_snapshots(
@@ -36,17 +32,23 @@ def build_snapshots(
 ) -> DataFrame:
     """The snapshot rows of the given months, in minor units.
 
-    ``manual_rates``, in EUR per unit, take the place of all stored rates. ``extra_columns`` are further columns of
-    the subscription log to carry along, such as ``plan_unit_price`` or a custom field.
+    ``manual_rates``, in EUR per unit, take the place of all stored rates. ``extra_columns`` names any of
+    ``LEFT_OUT_COLUMNS`` that are wanted all the same.
     """
     log = history["subscriptions"]
-    log = log.select(*dict.fromkeys([*SNAPSHOT_SOURCE_COLUMNS, *extra_columns, *download_order(log)]))
-    if manual_rates is None:
-        rates = month_end_fx_rates(history["fx_rates"], months)
-    else:
-        rates = manual_fx_rates(log.sparkSession, manual_rates)
-    priced = priced_history(rows_that_matter(log, months), history["addons"], history["coupons"])
-    return monthly_snapshot(priced, history["customers"], rates, months)
+    log = log.select(*dict.fromkeys([*log.drop(*LEFT_OUT_COLUMNS).columns, *extra_columns]))
+
+    def priced_spans() -> DataFrame:
+        spans = month_end_spans(rows_that_matter(log, months), months)
+        return price_selection(spans, history["addons"], history["coupons"])
+
+    def closing_rates() -> DataFrame:
+        if manual_rates is None:
+            return stage(month_end_fx_rates(history["fx_rates"], months))
+        return manual_fx_rates(log.sparkSession, manual_rates)
+
+    priced, rates = run_together(log.sparkSession, [priced_spans, closing_rates])
+    return monthly_snapshot(filter_term_overlap(each_month(priced, months)), history["customers"], rates, months)
 
 
 def store_snapshots(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.operators.history import current_state
-from tallylake.operators.pricing import price_versions, priced_history
+from tallylake.operators.pricing import price_selection, price_versions, priced_history
 from tallylake.operators.rates import convert_to_eur, current_fx_rates, month_end_fx_rates
 from tallylake.operators.snapshot import live_versions, rows_that_matter
+from tallylake.plans.monthly import LEFT_OUT_COLUMNS
 from tallylake.plans.normalize import Lookups
 from tallylake.sources.folder import History, read_history, read_table
 from tallylake.sources.lake import Lake
@@ -30,8 +31,12 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 
 def priced_versions(history: History, months: Months | None = None) -> DataFrame:
     """The priced history, or just as much of it as the snapshots of the given months need."""
-    log = history["subscriptions"] if months is None else rows_that_matter(history["subscriptions"], months)
-    return priced_history(log, history["addons"], history["coupons"])
+    log, children = history["subscriptions"], (history["addons"], history["coupons"])
+    if months is None:
+        return priced_history(log, *children)
+    # Over a range of months most versions matter, and picking out their child rows would gain little.
+    price = price_selection if len(months) == 1 else price_versions
+    return price(rows_that_matter(log, months).drop(*LEFT_OUT_COLUMNS), *children)
 
 
 def live_rows(history: History, months: Months) -> DataFrame:
@@ -41,7 +46,8 @@ def live_rows(history: History, months: Months) -> DataFrame:
 
 
 def current_prices(history: History) -> DataFrame:
-    return price_versions(current_state(history["subscriptions"]), history["addons"], history["coupons"])
+    versions = current_state(history["subscriptions"]).drop(*LEFT_OUT_COLUMNS)
+    return price_selection(versions, history["addons"], history["coupons"])
 
 
 def current_prices_eur(history: History) -> DataFrame:

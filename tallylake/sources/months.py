@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.functions.periods import Months
 from tallylake.functions.sql import derive, named
+from tallylake.operators.skew import shuffle_partitions
 from tallylake.storage import list_names
 
 
@@ -30,6 +33,10 @@ class MonthlyTable:
         rows, so a month without any is then overwritten with an empty file.
         """
         in_range = rows.where(f"month BETWEEN DATE '{months.first}' AND DATE '{months.last}'")
+        if len(months) > 2:
+            # Otherwise every task would write a file into every month. Each month still has several tasks.
+            part = F.pmod(F.xxhash64(*rows.columns), F.lit(ceil(2 * shuffle_partitions(rows) / len(months))))
+            in_range = in_range.repartition("month", part)
         written = Observation()
         labelled = derive(in_range, month="left(cast(month AS string), 7)")
         writer = labelled.observe(written, *named(months="collect_set(month)")).write.mode("overwrite")

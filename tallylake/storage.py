@@ -91,11 +91,16 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def stage_measuring(rows: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict]:
+    """Stage rows and work out the given aggregates of them in the same job."""
+    measures = Observation()
+    staged = stage(rows.observe(measures, *named(**aggregates)))
+    return staged, measures.get
+
+
 def stage_counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, dict[str, int]]:
-    """Stage rows and count, in the same job, how many meet each condition."""
-    counts = Observation()
-    staged = stage(rows.observe(counts, *named(**{name: f"count_if({sql})" for name, sql in conditions.items()})))
-    return staged, counts.get
+    """Stage rows and count how many meet each condition."""
+    return stage_measuring(rows, **{name: f"count_if({sql})" for name, sql in conditions.items()})
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

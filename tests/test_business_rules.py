@@ -12,7 +12,7 @@ from tallylake.operators.movement import monthly_movement
 from tallylake.operators.pricing import priced_history
 from tallylake.operators.rates import current_fx_rates, month_end_fx_rates, unpivot_fx_rates
 from tallylake.plans.latest import latest_rows
-from tallylake.plans.monthly import build_snapshots
+from tallylake.plans.monthly import REPORT_TABLE, build_snapshots, close_months
 from tallylake.sources.folder import LOG_TABLES
 from tests.tables import payload, subscription, table, values, version
 
@@ -68,6 +68,24 @@ def test_odd_periods_and_amounts(history):
     }
 
 
+def test_a_price_beyond_64_bits_has_no_total_but_keeps_its_revenue(history):
+    addons = [version(DAY, subscription_id="s", id=name, amount=2**62) for name in "abc"]
+    priced = _priced(history(subscription("s", DAY, plan_amount=2**62), addons=addons))
+    assert values(priced, "total_addon_value", "total_plan_value", "total_mrr") == [(None, None, 2.0**64)]
+
+
+def test_the_published_report_describes_the_plan_and_the_coupon(history, lake):
+    coupons = [_coupon("s", "A", amount=250, coupon_name=name, loaded_at=name) for name in ("2021-06-11", "2021-06-12")]
+    logs = history(subscription("s", DAY, plan_quantity=2, plan_unit_price=500, mrr=1000), coupons=coupons)
+    close_months(lake, logs, JUNE)
+    report = lake.published(REPORT_TABLE)
+    assert values(report, "plan_quantity", "plan_unit_price", "mrr", "cancelled_at") == [(2, 5, 10, None)]
+    assert values(report, "coupon_name", "discount_type", "discount_amount", "discount_apply_on") == [
+        ("2021-06-12", "fixed_amount", 2.5, "invoice_amount")
+    ]
+    assert not [name for name in report.columns if name.startswith(("_", "most_off", "least_off"))]
+
+
 def test_latest_tables_follow_the_newest_version_and_never_forget_a_deletion(history):
     logs = history(
         subscription("s", DAY, version_seq=2, plan_id="pro"),

@@ -68,6 +68,22 @@ def test_a_snapshot_prices_once_and_skips_rows_after_its_month_in_the_scan(large
     assert "invoice_notes" not in plan
 
 
+def _shuffled_rows(node) -> int:
+    """The rows that the lowest exchanges above the addon and coupon scans have written."""
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    below = sum(map(_shuffled_rows, children))
+    if not below and node.nodeName() == "Exchange" and re.search("addon_log|coupon_log", node.toString()):
+        return node.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_a_snapshot_shuffles_child_rows_in_proportion_to_its_own_rows(large, data_root):
+    history = read_history(large, f"{data_root}/sf0.01")
+    snapshot = build_snapshots(history, Months.single(2021, 6))
+    rows, children = len(snapshot.collect()), history["addons"].count() + history["coupons"].count()
+    assert 0 < _shuffled_rows(snapshot._jdf.queryExecution().executedPlan()) < 1.2 * rows < children / 5
+
+
 @pytest.mark.parametrize(
     "name",
     ["arr_bridge", "cohort_retention", "top_customers", "late_data_restatement", "plan_changes", "customer_at_version"],

@@ -11,7 +11,7 @@ from tallylake.functions.periods import Months
 from tallylake.schema import fields
 from tallylake.sources import upserts
 from tallylake.sources.catalog import publish_table
-from tallylake.sources.mixed_files import scan_raw_parquet
+from tallylake.sources.mixed_files import paths_by_schema, scan_raw_parquet
 from tallylake.sources.months import MonthlyTable
 from tallylake.storage import shared_folder
 from tests.tables import frame, values
@@ -35,6 +35,15 @@ def test_replacing_a_month_leaves_the_files_of_others_alone(spark, tmp_path):
     assert {Path(file).parent.name for file in april_files} == {"month=2021-04"}
 
 
+def test_a_backfill_writes_a_few_files_per_month_however_many_tasks_it_has(spark, tmp_path):
+    session, year = spark.newSession(), Months(date(2020, 1, 1), date(2020, 12, 1))
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(0, 2400, numPartitions=16).selectExpr("id", f"{year.start_of('int(id % 12)')} AS month")
+    months = MonthlyTable(session, str(tmp_path))
+    months.replace(rows, year)
+    assert months.read(year).count() == 2400 and 12 < len(months.read(year).inputFiles()) <= 24
+
+
 def test_a_failed_rerun_keeps_the_stored_month(spark, tmp_path):
     months, rows = MonthlyTable(spark, str(tmp_path)), frame(spark, "month date, run int", [(MAY, 1)])
     months.replace(rows, QUARTER)
@@ -74,6 +83,17 @@ def test_files_that_disagree_on_columns_and_types_read_as_one_table(spark, tmp_p
     ]
 
 
+def test_only_the_files_of_a_mixed_folder_are_listed_singly(spark, tmp_path):
+    spark.range(0, 6, numPartitions=3).write.parquet(str(tmp_path / "entity=uniform"))
+    for kind in ("bigint", "double"):
+        frame(spark, f"id {kind}", [(1,)]).coalesce(1).write.mode("append").parquet(str(tmp_path / "entity=mixed"))
+    listed = [Path(path) for group in paths_by_schema(spark, str(tmp_path)) for path in group]
+    assert sorted(path.parent.name if path.suffix else path.name for path in listed) == [
+        "entity=mixed", "entity=mixed", "entity=uniform",
+    ]
+    assert scan_raw_parquet(spark, str(tmp_path), fields("entity string, id bigint")).count() == 8
+
+
 def test_a_log_stays_readable_while_its_rewrite_is_incomplete(spark, lake):
     log = lake.raw_log("notes", fields("entity string, id string"))
     log.append(frame(spark, "entity string, id string", [("eu", "a"), ("", "b")]), 1)
