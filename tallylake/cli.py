@@ -28,6 +28,7 @@ _SHOWN_ROWS = 50
 _STREAMS = {
     "land_pages": (ingest.stream_land_pages, ["api_pages"], None),
     "landing_to_raw": (ingest.stream_landing_to_raw, [], read_lookups),
+    "landed_batches": (ingest.stream_landed_batches, [], read_lookups),
     "latest_state": (current.stream_latest_state, ["subscription_log"], None),
     "live_arr": (current.stream_live_arr, ["subscription_log"], read_history),
     "churn_watchlist": (current.stream_churn_watchlist, ["subscription_log"], None),
@@ -94,7 +95,7 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of the lake current from files as they arrive."""
     job, followed, lookups = _STREAMS[args.name]
-    if bool(followed) == bool(args.landing):
+    if (job is ingest.stream_landing_to_raw) != bool(args.landing):
         raise SystemExit("--landing is needed by landing_to_raw, and by no other stream")
     inputs = [follow_table(spark, args.data, table) for table in followed]
     if args.landing:
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     settings(refresh, "--since", "ENDPOINT=START", "reload from an epoch, 'all' or 'yesterday' instead of the cursor")
     refresh.add_argument("--look-back", type=int, default=0, metavar="SECONDS", help="start this long before cursors")
     settings(close, "--rate", "CODE=EUR", "a manual rate; any of these replace all stored rates")
-    close.add_argument("--carry", action="append", default=[], metavar="COLUMN", help="a further subscription column")
+    close.add_argument("--carry", action="append", default=[], metavar="COLUMN", help="keep invoice_notes, say, too")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", metavar="FOLDER", help="JSON Lines files as <endpoint>/entity=<site>/*")
     stream.add_argument("--every", help="keep running at this interval, as in '1 hour'; else stop when up to date")

@@ -49,9 +49,16 @@ def overwrite_latest(
     lake: Lake, history: History, name: str, ready: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Replace one latest table whole, and return it as stored."""
-    rows = latest_rows(history, name, ready)
-    rows.write.mode("overwrite").parquet(lake.latest_path(name))
-    return lake.spark.read.schema(rows.schema).parquet(lake.latest_path(name))
+    return store_latest(lake, name, latest_rows(history, name, ready))
+
+
+def store_latest(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """Write a new generation of a latest table beside the published one, which a failure therefore cannot harm."""
+    generations = lake.latest_generations(name)
+    number = generations.last() + 1
+    rows.write.mode("overwrite").parquet(lake.latest_path(name, number))
+    generations.commit(number)
+    return lake.spark.read.schema(rows.schema).parquet(lake.latest_path(name, number))
 
 
 def rebuild_latest_tables(lake: Lake, history: History) -> None:

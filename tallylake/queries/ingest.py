@@ -20,6 +20,7 @@ from tallylake.queries.inputs import read_lookups
 from tallylake.schema import ADDRESS_FIELDS, LAYOUTS, RAW_TABLES, VERSION_FIELDS, VERSION_ORDER, fields
 from tallylake.sources.folder import LINE_TABLES, read_table
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing_files import landed_lines
 from tallylake.storage import stage
 
 RELOAD_FROM = MappingProxyType({"subscriptions": ALL, "customers": 1639526400, "invoices": YESTERDAY})
@@ -33,7 +34,7 @@ def _landed_from_cursors(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def _landed_records(lake: Lake) -> DataFrame:
-    return records.read_heads(landing.landed_lines(lake), keep=["entity", "endpoint", "load_date"])
+    return records.read_heads(landed_lines(lake), keep=["entity", "endpoint", "load_date"])
 
 
 def land_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.sql import union_all
 from tallylake.operators.records import read_heads
-from tallylake.plans.landing import landed_lines
 from tallylake.queries.inputs import read_lookups
 from tallylake.schema import VERSION_FIELDS
 from tallylake.sources.folder import read_history, read_lines
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing_files import landed_lines
 from tallylake.streaming import current, ingest, versions
 from tallylake.streaming.running import replay_rows, replay_table
 

@@ -7,7 +7,7 @@ One job at a time may write under a given ledger.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ from tallylake.storage import create_marker, list_names, no_rows
 
 Batch = int | str
 
+BATCHES_PER_MERGE = 16
+
 
 class Ledger:
     """The batches that have been committed, in order.
@@ -45,6 +47,10 @@ class Ledger:
     def next_batch(self, job: str) -> str:
         return f"{self.last() + 1}-{job}"
 
+    def label(self, batch: Batch) -> str:
+        """The name under which to write a batch to a raw table, where it shows only once it is committed here."""
+        return f"{self.path.rpartition('/')[2]}@{_number(str(batch))}"
+
     def is_replay(self, number: int) -> bool:
         """Whether a stream's batch is the last committed one again, rather than the next.
 
@@ -92,9 +98,15 @@ class BatchTable:
         found = {name.removeprefix("batch=") for name in list_names(self.spark, self.path) if name.startswith("batch=")}
         return sorted(found) if batches is None else [str(batch) for batch in batches if str(batch) in found]
 
-    def read(self, batches: Iterable[Batch] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all. The folders of other batches are not even listed."""
+    def read(self, batches: Iterable[Batch] | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all; with ``parts``, of those values of the first partition column.
+
+        The folders of other batches and parts are not even listed.
+        """
         folders = [f"{self.path}/batch={batch}" for batch in self.present(batches)]
+        if parts is not None:
+            wanted = {f"{self.partition_by[0]}={part}" for part in parts}
+            folders = [f"{path}/{name}" for path in folders for name in list_names(self.spark, path) if name in wanted]
         # Text files hold a single column, so Spark cannot read the table unless it finds a partition folder.
         if not folders or (self.file_format == "text" and not any(map(self._has_partitions, folders))):
             return no_rows(self.spark, self.columns)
@@ -111,12 +123,46 @@ def _restore_entity(rows: DataFrame) -> DataFrame:
     return derive(rows, entity="coalesce(entity, '')")
 
 
+class MergingLog(BatchTable):
+    """A table that a stream appends to for years and keeps consulting, so its small batches are merged as it goes.
+
+    Every 16th batch is also stored together with the 15 before it, every 256th with the 255 before it, and so on. A
+    reader then opens a number of folders that is logarithmic in the number of batches.
+    """
+
+    def append(self, rows: DataFrame, earlier: Sequence[Batch], batch: Batch) -> None:
+        """Write the batch that follows all the ``earlier`` ones."""
+        self.write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, batch)
+        span = _merged_span(len(earlier) + 1)
+        if span > 1:
+            merged = self.read([*self._covering(earlier[1 - span :]), batch])
+            self.write(merged.orderBy(*self.partition_by, *self.columns), f"merged-{batch}")
+
+    def read_all(self, batches: Sequence[Batch], parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``batches``, which must be all batches so far, in order."""
+        return self.read(self._covering(batches), parts)
+
+    def _covering(self, batches: Sequence[Batch]) -> list[Batch]:
+        """The fewest folders, plain or merged, that together hold these batches."""
+        present, folders, left = set(self.present()), [], len(batches)
+        while left:
+            merged = f"merged-{batches[left - 1]}"
+            folders.append(merged if merged in present else batches[left - 1])
+            left -= _merged_span(left) if merged in present else 1
+        return folders
+
+
+def _merged_span(position: int) -> int:
+    """How many batches are stored together at this position: the greatest power of 16 that divides it."""
+    return 1 if position % BATCHES_PER_MERGE else BATCHES_PER_MERGE * _merged_span(position // BATCHES_PER_MERGE)
+
+
 class SeenKeys:
     """The keys that a job has handled in its committed batches, so that input offered again is not taken twice."""
 
     def __init__(self, ledger: Ledger, name: str, key: Mapping[str, str]) -> None:
         self._ledger = ledger
-        self._table = BatchTable(ledger.spark, f"{ledger.path}/{name}", key)
+        self._table = MergingLog(ledger.spark, f"{ledger.path}/{name}", key)
         self._key = list(key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -124,20 +170,26 @@ class SeenKeys:
         batches = self._table.present(self._ledger.committed())
         if not batches:
             return rows
-        repeats = KeyFilter(rows.select(*self._key)).exactly(self._table.read(batches))
+        repeats = KeyFilter(rows.select(*self._key)).exactly(self._table.read_all(batches))
         return rows.join(broadcast_if_small(repeats), self._key, "left_anti")
 
     def remember(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Store the rows' keys under a batch that is yet to be committed, and return them as stored."""
-        self._table.write(rows, batch)
+        self._table.append(rows, self._table.present(self._ledger.committed()), batch)
         return self._table.read([batch])
 
 
 class RawLog:
-    """A raw table. Loads append batches to it; maintenance writes a new generation beside the current one."""
+    """A raw table. Loads append batches to it; maintenance writes a new generation beside the current one.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
+    A batch that is named by ``Ledger.label`` is hidden, from maintenance too, until that ledger has committed it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], ledger_of: Callable[[str], Ledger]
+    ) -> None:
         self._generations = Ledger(spark, f"{path}/_generations")
+        self._ledger_of = ledger_of
         self.path = path
         self.columns = columns
 
@@ -154,7 +206,10 @@ class RawLog:
         self._generation(self._generations.last()).write(rows, batch)
 
     def read(self) -> DataFrame:
-        return self._generation(self._generations.last()).read()
+        table = self._generation(self._generations.last())
+        labels = {batch: batch.rpartition("@")[::2] for batch in table.present()}
+        last = {job: self._ledger_of(job).last() for job in {job for job, _ in labels.values()} if job}
+        return table.read(batch for batch, (job, number) in labels.items() if not job or int(number) <= last[job])
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table's rows. Readers see the old generation until the new one is complete; its files stay."""

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallylake.storage import qualified
 
+_GENERATION = re.compile(r"/generation-\d+$")
+
 
 def publish_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
     """Register a Parquet folder as an external table, or bring its entry up to date.
 
-    New columns and partitions are added in place: no file is rewritten and the name never stops resolving.
+    New columns and partitions are added in place: no file is rewritten and the name never stops resolving. A name
+    that stands for another ``generation-N`` folder of the same table is pointed at this one.
     """
     if spark.catalog.tableExists(name):
         location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
-        if qualified(spark, location) != qualified(spark, path):
+        old, new = qualified(spark, location), qualified(spark, path)
+        if _GENERATION.sub("", old) != _GENERATION.sub("", new):
             raise ValueError(f"the table {name} already stands for {location}, not for {path}")
+        if old != new:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": new})
         known = set(spark.table(name).columns)
         on_disk = spark.read.option("mergeSchema", True).parquet(path).schema
         added = StructType([column for column in on_disk if column.name not in known])

@@ -5,7 +5,7 @@
     landing/records/batch=N/endpoint=/entity=/load_date=/   whole records as JSON Lines
     landing/fx_rates/batch=N/                               quotes as JSON Lines
     raw/<table>/generation-G/batch=B/entity=/               typed, append-only version logs
-    latest/<table>/                                         current state
+    latest/<table>/generation-G/                            current state
     monthly/{snapshot,kpis,processed}/month=yyyy-MM/        month-end rows, their totals and their movement
     live/<table>/                                           tables kept current by merges and streams
     quarantine/<input>/batch=B/                             input that could not be used
@@ -33,6 +33,7 @@ _QUARANTINED = {
     "api_pages": INPUT_TABLES["api_pages"],
     "fx_payloads": INPUT_TABLES["fx_payloads"],
     **dict.fromkeys(LAYOUTS, _REJECTED_LINE),
+    "stray_lines": fields("endpoint string, entity string, landed_at timestamp_ntz, line string"),
 }
 
 
@@ -88,7 +89,7 @@ class Lake:
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        return "raw" in list_names(spark, root)
+        return not {"raw", "state"}.isdisjoint(list_names(spark, root))
 
     def ledger(self, job: str) -> Ledger:
         return Ledger(self.spark, f"{self.root}/state/ledgers/{job}")
@@ -96,8 +97,12 @@ class Lake:
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/state/checkpoints/{stream}"
 
-    def latest_path(self, table: str) -> str:
-        return f"{self.root}/latest/{table}"
+    def latest_generations(self, table: str) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/latest/{table}/_generations")
+
+    def latest_path(self, table: str, generation: int | None = None) -> str:
+        """The folder of one build of a latest table, by default the last complete one."""
+        return f"{self.root}/latest/{table}/generation-{generation or self.latest_generations(table).last()}"
 
     def batch_table(
         self, folder: str, columns: Mapping[str, str], partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -105,10 +110,12 @@ class Lake:
         return BatchTable(self.spark, f"{self.root}/{folder}", columns, partition_by, file_format)
 
     def raw_log(self, table: str, columns: Mapping[str, str]) -> RawLog:
-        return RawLog(self.spark, f"{self.root}/raw/{table}", columns)
+        return RawLog(self.spark, f"{self.root}/raw/{table}", columns, self.ledger)
 
-    def live_table(self, table: str, columns: Mapping[str, str], key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.root}/live/{table}", columns, key)
+    def live_table(
+        self, table: str, columns: Mapping[str, str], key: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.root}/live/{table}", columns, key, bucket_by)
 
     def cursors(self) -> DataFrame:
         """The download cursors as the last committed landing left them."""

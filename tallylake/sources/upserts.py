@@ -6,26 +6,38 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.sql import Sql, cast_to, derive
+from tallylake.functions.sql import Sql, cast_to, derive, quoted
 from tallylake.operators.history import latest_per_key
 from tallylake.operators.skew import KeyFilter
 from tallylake.sources.batches import BatchTable, Ledger
 
 # A full copy is written at versions 1, 1 + this, and so on, which limits how many changes a reader has to apply.
 VERSIONS_PER_FULL_COPY = 16
+BUCKETS = 32
 
 
 class UpsertTable:
     """Each version stores the rows that it changed, and readers take the newest row of each key.
 
-    A version is visible only once committed, so a stopped writer leaves the previous one intact.
+    A version is visible only once committed, so a stopped writer leaves the previous one intact. With ``bucket_by``,
+    some of the key's columns, rows lie in one folder per hash bucket, and a lookup opens only those that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+    ) -> None:
         self.columns = columns
         self.key = list(key)
+        self._bucket_by = set(bucket_by)
+        self._bucket = f"pmod(xxhash64({quoted(bucket_by)}), {BUCKETS})" if bucket_by else "0"
         self._ledger = Ledger(spark, f"{path}/_versions")
-        self._files = BatchTable(spark, path, {**columns, "_removed": "boolean", "_version": "int"})
+        stored = {**columns, "_removed": "boolean", "_version": "int", "bucket": "int"}
+        self._files = BatchTable(spark, path, stored, ["bucket"] if bucket_by else [])
 
     def version(self) -> int:
         """0 for a table that was never written."""
@@ -39,11 +51,11 @@ class UpsertTable:
         if self.is_replay(version):
             return
         current = version - 1
-        marked = derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version))
+        marked = derive(rows, _removed=f"({remove_where}) IS TRUE", _version=str(version), bucket=self._bucket)
         changes = cast_to(marked, self._files.columns)
         if current > 0 and current % VERSIONS_PER_FULL_COPY == 0:
             changes = self._resolve(self._since_full_copy(current).unionByName(changes))
-        self._files.write(changes, version)
+        self._files.write(changes.hint("rebalance", "bucket") if self._bucket_by else changes, version)
         self._ledger.commit(version)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -51,29 +63,31 @@ class UpsertTable:
         if matching is not None and not set(matching.columns) <= set(self.key):
             raise ValueError(f"rows can be matched by {self.key} only, but got {matching.columns}")
         version = self.version() if version is None else version
-        stored = self._since_full_copy(version)
+        stored = self._since_full_copy(version, matching)
         if matching is not None and version > 0:
             stored = KeyFilter(matching).exactly(stored)
         is_full_copy = version % VERSIONS_PER_FULL_COPY == 1
         return (stored.where("NOT _removed") if is_full_copy else self._resolve(stored)).select(*self.columns)
 
     def read_at_least(self, version: int, values: DataFrame) -> DataFrame:
-        """The rows that have one of the given values in columns outside the key, and perhaps others.
+        """The rows that have one of the given values, in columns that need not make up a key, and perhaps others.
 
-        Very many rows may share such a value, so the table is never shuffled by it. If the values are too many to
-        broadcast, this is the whole table.
+        Very many rows may share such a value, so the table is never shuffled by it.
         """
-        wanted = KeyFilter(values)
-        if not wanted.is_broadcast:
-            return self.read(version)
-        return self.read(version, wanted.exactly(self._since_full_copy(version)).select(*self.key).distinct())
+        found = KeyFilter(values).at_least(self._since_full_copy(version, values))
+        if set(values.columns) <= set(self.key):
+            return self._resolve(found).select(*self.columns)
+        return self.read(version, found.select(*self.key).distinct())
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that a version inserted or updated."""
         return self._files.read([version]).where(f"_version = {version} AND NOT _removed").select(*self.columns)
 
-    def _since_full_copy(self, version: int) -> DataFrame:
-        return self._files.read(range(version - (version - 1) % VERSIONS_PER_FULL_COPY, version + 1))
+    def _since_full_copy(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
+        buckets = None
+        if version and wanted is not None and self._bucket_by and self._bucket_by <= set(wanted.columns):
+            buckets = [row[0] for row in wanted.selectExpr(self._bucket).distinct().collect()]
+        return self._files.read(range(version - (version - 1) % VERSIONS_PER_FULL_COPY, version + 1), buckets)
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.key, ["_version"]).where("NOT _removed")

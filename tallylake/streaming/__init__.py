@@ -2,5 +2,5 @@
 
 None of them has a watermark, because an old tombstone or a repeat can come at any time. State that grows with the
 number of subscriptions lives in Spark's state store. State that grows with the whole history lives in Parquet
-instead, where a micro-batch reads only the time range that it touches.
+instead, where a micro-batch reads only the days or key buckets that it touches.
 """

@@ -29,6 +29,9 @@ _ARR_MEASURES = {
     "arr_eur": "decimal(38, 12)",
     "arr_discount_eur": "decimal(38, 12)",
 }
+# A value too large for those, or not finite, is counted under a key of its own instead, and added when read.
+_EXTREMES = {"arr_eur": "extreme_arr_eur", "arr_discount_eur": "extreme_arr_discount_eur"}
+_EXTREME_FROM = "1E15D"
 _LISTING = {
     "cancelled": "count_if(status = 'cancelled')",
     "non_renewing": "count_if(status = 'non_renewing')",
@@ -70,12 +73,15 @@ def stream_latest_state(lake: Lake, log: DataFrame, every: str | None = None) ->
 
 
 def live_arr_table(lake: Lake) -> UpsertTable:
-    return lake.live_table("arr", fields("entity string, plan_id string") | _ARR_MEASURES, ["plan_id", "entity"])
+    key = fields("plan_id string, entity string") | dict.fromkeys(_EXTREMES.values(), "double")
+    return lake.live_table("arr", key | _ARR_MEASURES, list(key))
 
 
 def read_live_arr(lake: Lake) -> DataFrame:
     """The running totals, in EUR cents."""
-    return derive(live_arr_table(lake).read(), arr_eur="double(arr_eur)", arr_discount_eur="double(arr_discount_eur)")
+    sums = {name: f"sum({name})" for name in _ARR_MEASURES}
+    sums |= {name: f"double(sum({name})) + {total(f'{own} * subscriptions')}" for name, own in _EXTREMES.items()}
+    return live_arr_table(lake).read().groupBy("entity", "plan_id").agg(*named(**sums))
 
 
 def stream_live_arr(lake: Lake, log: DataFrame, lookups: History, every: str | None = None) -> StreamingQuery:
@@ -86,13 +92,16 @@ def stream_live_arr(lake: Lake, log: DataFrame, lookups: History, every: str | N
     the lookups change.
     """
     totals = live_arr_table(lake)
-    contributions = lake.live_table("arr_contributions", _ID | totals.columns, ENTITY_KEY)
+    contributions = lake.live_table("arr_contributions", _ID | totals.columns, ENTITY_KEY, bucket_by=["id"])
     rates = stage(current_fx_rates(lookups["fx_rates"]))
 
     def update(changed: DataFrame, number: int) -> None:
         of_changed = KeyFilter(changed.select(*VERSION_KEY).withColumnRenamed("id", "subscription_id")).at_least
         priced = price_versions(changed, of_changed(lookups["addons"]), of_changed(lookups["coupons"]))
         valued = derive(convert_to_eur(priced, rates), subscriptions="1", unrated="if(rate IS NULL, 1, 0)")
+        for name, extreme in _EXTREMES.items():
+            is_usual = f"abs({name}) < {_EXTREME_FROM}"
+            valued = derive(valued, **{name: f"if({is_usual}, {name}, NULL)", extreme: f"if({is_usual}, NULL, {name})"})
         contributions.upsert(valued, number, remove_where=f"ever_deleted OR ({IS_LIVE}) IS NOT TRUE")
 
         before = contributions.read(number - 1, matching=changed.select(*ENTITY_KEY))
@@ -114,18 +123,24 @@ def churn_watchlist_table(lake: Lake) -> UpsertTable:
 def stream_churn_watchlist(lake: Lake, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the customers who have an ending subscription and no continuing one in ``churn_watchlist_table``.
 
-    A batch re-examines the customers that its subscriptions belong to now, and those they belonged to before.
+    A batch re-examines the customers that its subscriptions belong to now, and those they belonged to before. For
+    that, each subscription's owner is stored in buckets by id, and its state in buckets by customer.
     """
     watchlist = churn_watchlist_table(lake)
-    columns = _ID | fields("customer_id string, status string, updated_at_utc timestamp_ntz")
-    subscriptions = lake.live_table("watched_subscriptions", columns, ENTITY_KEY)
+    ownership = _ID | fields("customer_id string")
+    columns = ownership | fields("status string, updated_at_utc timestamp_ntz")
+    owners = lake.live_table("subscription_owners", ownership, ENTITY_KEY, bucket_by=["id"])
+    holdings = lake.live_table("customer_holdings", columns, [*ENTITY_KEY, "customer_id"], bucket_by=["customer_id"])
 
     def update(changed: DataFrame, number: int) -> None:
-        subscriptions.upsert(changed, number, remove_where="ever_deleted")
-        before = subscriptions.read(number - 1, matching=changed.select(*ENTITY_KEY))
-        customers = union_all(rows.select(*CUSTOMER_KEY) for rows in (before, changed)).dropna().distinct()
-        with computed_once(customers) as (touched, _):
-            listings = subscriptions.read_at_least(number, touched).groupBy(*CUSTOMER_KEY).agg(*named(**_LISTING))
+        before = owners.read(number - 1, matching=changed.select(*ENTITY_KEY))
+        now = derive(changed, is_gone="ever_deleted")
+        both = now.unionByName(derive(before, is_gone="true"), allowMissingColumns=True).dropna(subset="customer_id")
+        with computed_once(latest_per_key(both, holdings.key, ["NOT is_gone"])) as (moves, _):
+            owners.upsert(changed, number, remove_where="ever_deleted")
+            holdings.upsert(moves, number, remove_where="is_gone")
+            touched = moves.select(*CUSTOMER_KEY).distinct()
+            listings = holdings.read_at_least(number, touched).groupBy(*CUSTOMER_KEY).agg(*named(**_LISTING))
             stays_off = "(cancelled + non_renewing > 0 AND continuing = 0) IS NOT TRUE"
             watchlist.upsert(touched.join(listings, list(CUSTOMER_KEY), "left"), number, remove_where=stays_off)
 

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.operators.history import latest_per_key
 from tallylake.operators.pages import landable_records, unwrap_api_pages
-from tallylake.plans.normalize import Lookups, append_all_endpoints
+from tallylake.plans.normalize import Lookups, append_all_endpoints, normalize_landed
 from tallylake.plans.running import computed_once, run_together
 from tallylake.schema import fields
 from tallylake.sources.batches import SeenKeys
 from tallylake.sources.lake import Lake
+from tallylake.sources.landing_files import write_landing
 from tallylake.streaming.running import start
 
 _RECORD_VERSION = fields("updated_at bigint, version_seq bigint, id string, endpoint string, entity string")
@@ -31,10 +32,11 @@ def stream_land_pages(lake: Lake, pages: DataFrame, every: str | None = None) ->
             records = landable_records(entries).where("id != '' AND updated_at IS NOT NULL")
             with computed_once(records.select(*key).distinct()) as (versions, _):
                 fresh = landed.remember(landed.unseen(versions), batch)
+            newest = latest_per_key(records, key, ["fetched_at"]).join(fresh, key)
             run_together(
                 lake.spark,
                 [
-                    lambda: lake.landing.write(latest_per_key(records, key, ["fetched_at"]).join(fresh, key), batch),
+                    lambda: write_landing(lake, newest, "fetched_at", batch),
                     lambda: lake.quarantine["api_pages"].write(entries.where("NOT usable"), batch),
                 ],
             )
@@ -44,13 +46,26 @@ def stream_land_pages(lake: Lake, pages: DataFrame, every: str | None = None) ->
 
 
 def stream_landing_to_raw(lake: Lake, lines: DataFrame, lookups: Lookups, every: str | None = None) -> StreamingQuery:
-    """Normalise a stream of landed lines into the nine raw tables, each line exactly once.
+    """Normalise a stream of landed lines into the raw tables, each line exactly once.
 
     Rows have an ``endpoint``, ``entity``, ``landed_at`` and ``line``, as from ``read_landing_files``, and may bring
     their own ``line_id``.
     """
+    ledger = lake.ledger("landing_to_raw")
 
     def normalize(arrived: DataFrame, number: int) -> None:
-        append_all_endpoints(lake, arrived, lookups, f"stream-{number}")
+        if not ledger.is_replay(number):
+            append_all_endpoints(lake, arrived, lookups, ledger.label(number))
+            ledger.commit(number)
 
     return start(lines, lake.checkpoint("landing_to_raw"), normalize, every)
+
+
+def stream_landed_batches(lake: Lake, lookups: Lookups, every: str | None = None) -> StreamingQuery:
+    """Normalise the lake's own landing zone, each line exactly once, as batches are committed to it.
+
+    The stream follows the commit markers, since a batch's files may be replaced until it has one. It shares its
+    ledger with the daily run, so the two can take turns.
+    """
+    commits = lake.spark.readStream.text(f"{lake.landing_ledger.path}/[0-9]*")
+    return start(commits, lake.checkpoint("landed_batches"), lambda *_: normalize_landed(lake, lookups), every)

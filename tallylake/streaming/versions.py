@@ -11,7 +11,7 @@ from tallylake.operators.pricing import PRICE_FIELDS, price_versions
 from tallylake.operators.skew import KeyFilter
 from tallylake.plans.running import computed_once
 from tallylake.schema import VERSION_KEY, VERSION_ORDER, fields
-from tallylake.sources.batches import SeenKeys
+from tallylake.sources.batches import MergingLog, SeenKeys
 from tallylake.sources.lake import Lake
 from tallylake.sources.upserts import UpsertTable
 from tallylake.streaming.running import start
@@ -29,6 +29,7 @@ _PRICE_INPUTS = {
         discount_amount bigint
     """),
 }
+_DAY = "unix_date(cast(updated_at_utc AS date))"
 _COUNTS = ("versions", "subscriptions", "deletions")
 
 
@@ -37,28 +38,36 @@ def priced_history_table(lake: Lake) -> UpsertTable:
     return lake.live_table("priced_history", columns | PRICE_FIELDS, VERSION_KEY)
 
 
+def _priced(mentioned: DataFrame, known: DataFrame) -> DataFrame:
+    logs = {log: known.where(f"log = '{log}'").select(*_VERSION, *own) for log, own in _PRICE_INPUTS.items()}
+    downloads = latest_per_key(logs["subscriptions"], list(_VERSION), ["loaded_at"])
+    versions = downloads.join(mentioned, list(_VERSION)).withColumnRenamed("subscription_id", "id")
+    return price_versions(versions, logs["addons"], logs["coupons"])
+
+
 def stream_priced_history(
     lake: Lake, subscriptions: DataFrame, addons: DataFrame, coupons: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``priced_history_table`` current while versions, addons and coupons arrive on three separate streams.
 
-    Arrivals are kept, and every version that a batch mentions is priced again from all that is known about it. A
-    child row therefore counts whether it comes before its version or long after.
+    Arrivals are kept by the day of their version, and every version that a batch mentions is priced again from all
+    that is known about it. A child row therefore counts whether it comes before its version or long after, and a
+    batch reads only the days that it mentions.
     """
     table = priced_history_table(lake)
     columns = _VERSION | {name: kind for inputs in _PRICE_INPUTS.values() for name, kind in inputs.items()}
-    arrivals = lake.batch_table("state/price_inputs", columns | fields("log string"), partition_by=["log"])
+    columns |= fields("log string, day int")
+    arrivals = MergingLog(lake.spark, f"{lake.root}/state/price_inputs", columns, partition_by=["day"])
 
     def reprice(arrived: DataFrame, number: int) -> None:
         if table.is_replay(number):
             return
-        arrivals.write(arrived, number)
-        with computed_once(arrivals.read([number]).select(*_VERSION).distinct()) as (mentioned, _):
-            known = KeyFilter(mentioned).at_least(arrivals.read(range(1, number + 1)))
-            logs = {log: known.where(f"log = '{log}'").select(*_VERSION, *own) for log, own in _PRICE_INPUTS.items()}
-            downloads = latest_per_key(logs["subscriptions"], list(_VERSION), ["loaded_at"])
-            versions = downloads.join(mentioned, list(_VERSION)).withColumnRenamed("subscription_id", "id")
-            table.upsert(price_versions(versions, logs["addons"], logs["coupons"]), number)
+        arrivals.append(derive(arrived, day=_DAY), range(1, number), number)
+        with computed_once(arrived.select(*_VERSION).distinct()) as (mentioned, _):
+            days = [row[0] for row in mentioned.selectExpr(_DAY).distinct().collect()]
+            stored = arrivals.read_all(range(1, number + 1), days)
+            with computed_once(KeyFilter(mentioned).at_least(stored)) as (known, _):
+                table.upsert(_priced(mentioned, known), number)
 
     def tagged(stream: DataFrame, log: str) -> DataFrame:
         return derive(stream.select(*_VERSION, *_PRICE_INPUTS[log]), log=f"'{log}'")

@@ -18,7 +18,13 @@ from tallylake.operators.history import without_tombstones
 from tallylake.operators.records import read_heads
 from tallylake.plans import landing, maintenance, monthly
 from tallylake.plans.daily import daily_refresh
-from tallylake.plans.latest import latest_rows, merge_subscriptions, merged_subscriptions
+from tallylake.plans.latest import (
+    latest_rows,
+    merge_subscriptions,
+    merged_subscriptions,
+    rebuild_latest_tables,
+    store_latest,
+)
 from tallylake.plans.normalize import Lookups, normalize_landed, normalize_lines
 from tallylake.queries.inputs import priced_versions, read_lookups
 from tallylake.queries.registry import expected_sql
@@ -26,7 +32,7 @@ from tallylake.sources import upserts
 from tallylake.sources.batches import Ledger
 from tallylake.sources.folder import INPUT_TABLES, LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
-from tallylake.sources.landing_files import read_landing_files
+from tallylake.sources.landing_files import landed_lines, read_landing_files
 from tallylake.streaming import current, ingest, versions
 from tallylake.streaming.running import follow_table, replay_table
 from tests.comparison import assert_same_rows, run_sql
@@ -103,13 +109,12 @@ def test_the_daily_run_neither_loses_nor_doubles_rows(spark, lake, until_done):
     until_done(refresh)
     rows = {name: lake.history[name].count() for name in ("subscriptions", "addons", "contacts", "fx_rates")}
     assert rows == {"subscriptions": 2, "addons": 1, "contacts": 1, "fx_rates": 1}
-    assert {name: kept.read().count() for name, kept in lake.quarantine.items()} == {
-        "api_pages": 1, "fx_payloads": 1, "subscriptions": 1, "customers": 0,
-    }
+    quarantined = dict.fromkeys(lake.quarantine, 0) | {"api_pages": 1, "fx_payloads": 1, "subscriptions": 1}
+    assert {name: kept.read().count() for name, kept in lake.quarantine.items()} == quarantined
     assert values(lake.cursors(), "endpoint", "last_updated") == [
         ("customers", NEW), ("invoices", NEW), ("subscriptions", NEW + 9),
     ]
-    assert landing.landed_lines(lake).where("""contains(line, '"cf_unknown":{"kept":[1]}')""").count() == 1
+    assert landed_lines(lake).where("""contains(line, '"cf_unknown":{"kept":[1]}')""").count() == 1
     assert (lake.published("latest_subscriptions").count(), lake.published("latest_addons").count()) == (1, 0)
 
 
@@ -119,22 +124,22 @@ def test_an_unfinished_landing_is_invisible_even_after_another_job_commits(spark
         landing.land_changes(lake, pages)
     cursor = {"entity": "us", "endpoint": "customers", "last_updated": 3}
     until_done(lambda: landing.set_cursors(lake, table(spark, "download_cursors", [cursor])))
-    assert (landing.landed_lines(lake).count(), values(lake.cursors(), "last_updated")) == (0, [3])
+    assert (landed_lines(lake).count(), values(lake.cursors(), "last_updated")) == (0, [3])
     until_done(lambda: landing.land_changes(lake, pages))
-    assert (landing.landed_lines(lake).count(), set(values(lake.cursors(), "last_updated"))) == (1, {3, NEW})
+    assert (landed_lines(lake).count(), set(values(lake.cursors(), "last_updated"))) == (1, {3, NEW})
 
 
 def test_pages_without_changes_write_no_landing_file(spark, lake):
     landing.land_changes(lake, table(spark, "api_pages", [page(1, []), page(2, [{"id": "old", "updated_at": 5}])]))
     assert not _files(lake, "landing")
-    assert landing.landed_lines(lake).isEmpty()
+    assert landed_lines(lake).isEmpty()
 
 
 def test_a_look_back_catches_a_late_change_and_leaves_the_cursor_where_it_was(spark, lake):
     landing.land_changes(lake, table(spark, "api_pages", [page(1, [{"id": "first", "updated_at": NEW}])]))
     late = [{"id": "late", "updated_at": NEW - 59}, {"id": "too late", "updated_at": NEW - 60}]
     landing.land_changes(lake, table(spark, "api_pages", [page(2, late)]), look_back=60)
-    assert values(read_heads(landing.landed_lines(lake), []), "id") == ["first", "late"]
+    assert values(read_heads(landed_lines(lake), []), "id") == ["first", "late"]
     assert values(lake.cursors(), "last_updated") == [NEW]
 
 
@@ -147,6 +152,38 @@ def test_lines_are_appended_once(spark, lake, until_done):
     assert values(lake.quarantine["customers"].read(), "line", "verdict") == [("cut o", "malformed")]
 
 
+def test_compaction_between_a_stop_and_the_restart_doubles_nothing(spark, lake, until_done):
+    offered = table(spark, "customer_lines", lines({"id": "c", "updated_at": NEW}))
+    with pytest.raises(RuntimeError, match=STOP):
+        normalize_lines(lake, "customers", offered, _lookups(spark))
+    assert lake.history["customers"].isEmpty()
+    until_done(lambda: maintenance.compact_raw_logs(lake, {"customers": lake.history["customers"]}))
+    normalize_lines(lake, "customers", offered, _lookups(spark))
+    assert values(lake.history["customers"], "id") == ["c"]
+
+
+def test_a_failed_rebuild_leaves_the_published_table_as_it_was(spark, lake):
+    old, new = (table(spark, "subscription_log", [subscription(name, "2021-01-01")]) for name in ("old", "new"))
+    rebuild_latest_tables(lake, {"subscriptions": old})
+    with pytest.raises(Exception, match=STOP):
+        store_latest(lake, "subscriptions", new.repartition(2).where(f"raise_error(concat('{STOP}', rand())) IS NULL"))
+    spark.catalog.refreshTable(f"{lake.database}.latest_subscriptions")
+    assert values(lake.published("latest_subscriptions"), "id") == ["old"]
+    rebuild_latest_tables(lake, {"subscriptions": new})
+    assert values(lake.published("latest_subscriptions"), "id") == ["new"]
+
+
+def test_of_two_downloads_on_one_day_the_later_counts(spark, lake):
+    for number, (time, mrr, status) in enumerate([("06:00", 100, "active"), ("18:00", 200, "archived")]):
+        record = {"id": "s", "updated_at": NEW, "mrr": mrr, "coupons": [{"coupon_id": "A"}]}
+        pages = table(spark, "api_pages", [page(number, [record], fetched_at=f"2021-02-10 {time}")])
+        catalog = table(spark, "coupon_catalog", [{"entity": "eu", "id": "A", "status": status}])
+        landing.land_changes(lake, pages, look_back=60)
+        normalize_landed(lake, Lookups(table(spark, "billing_sites", SITES), catalog))
+    assert values(latest_rows(lake.history, "subscriptions"), "mrr") == [200]
+    assert values(latest_rows(lake.history, "coupons"), "status") == ["archived"]
+
+
 def test_a_close_that_stopped_before_its_report_can_be_run_again(spark, lake, tmp_path):
     history = read_history(spark, write_tables(tmp_path, subscription_log=[subscription("s", "2021-01-01")]))
     june = Months.single(2021, 6)
@@ -180,7 +217,7 @@ def test_compaction_changes_no_result_and_a_second_one_removes_nothing(spark, la
 
 
 def _landed_versions(lake: Lake):
-    heads = read_heads(landing.landed_lines(lake), ["entity", "endpoint"])
+    heads = read_heads(landed_lines(lake), ["entity", "endpoint"])
     return heads.selectExpr("entity", "endpoint", "id", "updated_at", "coalesce(resource_version, 0) AS version_seq")
 
 
@@ -238,6 +275,7 @@ def test_each_landing_file_is_normalised_once(spark, lake, odd_folder, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Exception, match=STOP):
         patch.setattr(lake.raw["subscriptions"], "append", stop)
         run()
+    (tmp_path / "misplaced.json").write_text('{"id": "s3", "updated_at": 0}\n')
     (folder / "second.json").write_text('{"id": "s2", "updated_at": 0, "addons": [{}]}\n')
     run()
     written = _files(lake, "raw")
@@ -246,6 +284,30 @@ def test_each_landing_file_is_normalised_once(spark, lake, odd_folder, tmp_path,
     assert values(lake.history["subscriptions"], "entity", "id") == [("us", "s1"), ("us", "s2")]
     assert values(lake.history["addons"], "subscription_id") == ["s1", "s1", "s2"]
     assert values(lake.quarantine["subscriptions"].read(), "line") == ['{"id": "cut o']
+    assert values(lake.quarantine["stray_lines"].read().where("endpoint LIKE '%/misplaced.json'"), "line") == [
+        '{"id": "s3", "updated_at": 0}'
+    ]
+
+
+def test_the_lakes_own_landing_zone_is_streamed_by_committed_batch(spark, lake, until_done):
+    def land(number, endpoint):
+        records = [{"id": f"from page {number}", "updated_at": NEW + number}, {"updated_at": NEW + number}]
+        landing.land_changes(lake, table(spark, "api_pages", [page(number, records, endpoint)]))
+
+    def run():
+        ingest.stream_landed_batches(lake, _lookups(spark)).awaitTermination()
+
+    until_done(lambda: land(1, "subscriptions"))
+    with pytest.raises(RuntimeError, match=STOP):
+        land(2, "customers")
+    until_done(run)
+    assert values(read_landing_files(spark, lake.landing.path), "endpoint") == ["subscriptions"] * 2
+    assert lake.history["customers"].isEmpty()
+    land(2, "customers")
+    until_done(run)
+    for number, endpoint in enumerate(("subscriptions", "customers"), 1):
+        assert values(lake.history[endpoint], "id") == [f"from page {number}"]
+        assert values(lake.quarantine[endpoint].read(), "line") == [f'{{"updated_at":{NEW + number}}}']
 
 
 def test_line_numbers_survive_the_loss_of_cached_blocks(spark, lake, monkeypatch):
