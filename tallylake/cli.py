@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Months
 from tallylake.plans.daily import daily_refresh
+from tallylake.plans.invoices import load_invoices, rebuild_latest_invoices
 from tallylake.plans.maintenance import compact_raw_logs, purge_raw_logs
 from tallylake.plans.migration import import_folder, import_loose_parquet
 from tallylake.plans.monthly import close_months
 from tallylake.queries.inputs import read_lookups
 from tallylake.queries.registry import all_queries
 from tallylake.session import build_session
-from tallylake.sources.folder import read_history, read_table
+from tallylake.sources.folder import read_history, read_optional_table, read_table
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing_files import read_landing_files
 from tallylake.streaming import current, ingest, versions
@@ -69,8 +70,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """The daily run: land, normalise, load rates, and rebuild the latest tables."""
     pages, payloads = read_table(spark, args.data, "api_pages"), read_table(spark, args.data, "fx_payloads")
-    lookups = read_lookups(spark, args.data)
-    daily_refresh(_lake(spark, args), pages, payloads, lookups, dict(args.since), args.look_back)
+    lake, lookups = _lake(spark, args), read_lookups(spark, args.data)
+    coupon_pages = read_optional_table(spark, args.data, "coupon_pages")
+    daily_refresh(lake, pages, payloads, lookups, dict(args.since), args.look_back, coupon_pages)
+    if args.invoices:
+        load_invoices(lake, pages)
+        rebuild_latest_invoices(lake)
 
 
 def _close(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     imports.add_argument("--loose-parquet", metavar="FOLDER", help="raw tables as <table>/entity=<site>/*.parquet")
     settings(refresh, "--since", "ENDPOINT=START", "reload from an epoch, 'all' or 'yesterday' instead of the cursor")
     refresh.add_argument("--look-back", type=int, default=0, metavar="SECONDS", help="start this long before cursors")
+    refresh.add_argument("--invoices", action="store_true", help="also keep raw and latest tables of invoices")
     settings(close, "--rate", "CODE=EUR", "a manual rate; any of these replace all stored rates")
     close.add_argument("--carry", action="append", default=[], metavar="COLUMN", help="keep invoice_notes, say, too")
     stream.add_argument("name", choices=_STREAMS)

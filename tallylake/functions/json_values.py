@@ -10,7 +10,7 @@ string before parsing, and the readers here take the mark off again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ MAX_EPOCH = 9223372036
 UTC = "'UTC'"
 
 # Unicode reserves this character for use inside programs, so no source sends it.
-_MARK = "﷐#"
+_MARK = "\ufdd0#"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -49,17 +49,30 @@ def with_parsed_json(rows: DataFrame, name: str, text: Sql, data_type: str) -> D
     The result is a one-row generator, which keeps the optimizer from copying the parse into every filter above it.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""concat('{{"lists":{{"items":[', {mark_numbers(text)}, '],"{_SEAL}":null}}}}')"""
+    wrapped = f"""concat('{{"lists":{{"items":[', {_mark_numbers(text)}, '],"{_SEAL}":null}}}}')"""
     parsed = f"from_json({wrapped}, 'lists map<string, array<{data_type}>>, corrupt string', {_STRICT})"
     is_intact = f"json.corrupt IS NULL AND map_keys(json.lists) = array('items', '{_SEAL}')"
     only_item = f"if({is_intact} AND size(json.lists.items) = 1, json.lists.items[0], NULL)"
     return derive(rows, **{name: f"explode_outer(transform(array({parsed}), json -> {only_item}))"})
 
 
-def mark_numbers(json: Sql) -> Sql:
+def _mark_numbers(json: Sql) -> Sql:
     return f"""regexp_replace({json}, r'{_UP_TO_NEXT_OTHER_NUMBER}', '$1"{_MARK}$2"')"""
 
 
+def json_members(text: Sql, besides: Iterable[str]) -> Sql:
+    """The ``field``, ``json_type`` and ``value`` of each non-null member of a valid JSON object, but for some names.
+
+    Listing the names is cheap, so only objects that have other members are parsed again.
+    """
+    known = f"array({', '.join(map(repr, besides))})"
+    members = f"map_entries(try_cast(try_parse_json({_mark_numbers(text)}) AS map<string, variant>))"
+    others = f"filter({members}, member -> NOT (array_contains({known}, member.key) OR is_variant_null(member.value)))"
+    kind, value = json_type("member.value"), json_text("string(member.value)")
+    described = f"transform({others}, member -> struct(member.key AS field, {kind} AS json_type, {value} AS value))"
+    return f"if(size(array_except(json_object_keys({text}), {known})) > 0, {described}, NULL)"
+
+
 def json_text(parsed: Sql) -> Sql:
     """A value that was parsed as text, with its numbers as the source wrote them."""
     restored = f"""regexp_replace({parsed}, '(?:^|"){_MARK}([^"]*)"?', '$1')"""
@@ -92,8 +105,8 @@ def cast_double(text: Sql) -> Sql:
 
 def normalize_boolean(text: Sql) -> Sql:
     return (
-        f"CASE WHEN lower({text}) IN ('false', '0', '0.0') THEN false"
-        f" WHEN lower({text}) IN ('true', '1', '1.0') THEN true END"
+        f"CASE WHEN lower({text}) IN ('false', '0', '0.0', '{_MARK}0.0') THEN false"
+        f" WHEN lower({text}) IN ('true', '1', '1.0', '{_MARK}1.0') THEN true END"
     )
 
 

@@ -7,12 +7,15 @@ these steps shuffles.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import UTC, cast_integer, epoch_to_local_time, untyped_struct
-from tallylake.functions.sql import Sql, derive
+from tallylake.functions.sql import Sql, derive, named
+from tallylake.operators.coupons import with_edition
 from tallylake.operators.records import conform
 from tallylake.operators.skew import lookup
 from tallylake.schema import (
@@ -91,13 +94,20 @@ def union_one_off_fees(records: DataFrame) -> DataFrame:
 
 
 def join_coupon_catalog(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each applied coupon with its terms from the site's catalog. Unknown coupons stay, with null terms."""
+    """Each applied coupon with its terms from the site's catalog. Unknown coupons stay, with null terms.
+
+    If ``catalog`` holds editions, a coupon takes the terms of the time when its record was loaded, and rows without
+    a ``run_id`` serve the sites that have no edition.
+    """
     applied_fields = fields("coupon_id string, apply_till timestamp_ntz")
     applied = _child(records, "coupons", applied_fields, "subscription_id", "list", timezone="timezone")
     terms = derive(catalog.distinct(), plan_ids="to_json(plan_ids)", addon_ids="to_json(addon_ids)")
-    coupons = lookup(
-        applied.withColumnRenamed("coupon_id", "id"), terms.withColumnsRenamed(_CATALOG_NAMES), ["id", "entity"]
-    )
+    key = ["id", "entity"]
+    if "run_id" in catalog.columns:
+        applied = with_edition(applied, catalog.where("run_id IS NOT NULL"))
+        applied, terms = (derive(rows, run_id="coalesce(string(run_id), '')") for rows in (applied, terms))
+        key.append("run_id")
+    coupons = lookup(applied.withColumnRenamed("coupon_id", "id"), terms.withColumnsRenamed(_CATALOG_NAMES), key)
     epochs = ("coupon_created_at", "coupon_updated_at", "valid_till", "archived_at")
     coupons = derive(coupons, **{name: epoch_to_local_time(name, "timezone") for name in epochs})
     return coupons.select(*_version_keys("subscription_id"), "position", *COUPON_FIELDS)
@@ -124,6 +134,11 @@ def explode_balances(records: DataFrame) -> DataFrame:
     return _child(records, "balances", BALANCE_FIELDS, "customer_id", "list")
 
 
+def explode_custom_fields(records: DataFrame, id_column: str) -> DataFrame:
+    """One row per field that the layout does not declare. Values stay text, so a field may change its type."""
+    return records.select(*named(**_version_keys(id_column)), F.inline("undeclared"))
+
+
 def _flat(records: DataFrame, columns: Mapping[str, str], id_column: str, carry: Sequence[Sql] = ()) -> DataFrame:
     keys = [f"{source} AS {name}" for name, source in _version_keys(id_column).items()]
     return conform(records, "record", columns, [*keys, *carry], "timezone")
@@ -156,6 +171,8 @@ _CHILDREN = {
     "billing_address": flatten_billing_address,
     "contacts": explode_contacts,
     "balances": explode_balances,
+    "subscription_custom_fields": partial(explode_custom_fields, id_column="subscription_id"),
+    "customer_custom_fields": partial(explode_custom_fields, id_column="customer_id"),
 }
 
 

@@ -12,6 +12,7 @@ from tallylake.functions.json_values import (
     cast_integer,
     epoch_to_local_time,
     is_time_zone,
+    json_members,
     json_text,
     normalize_boolean,
     untyped_struct,
@@ -66,11 +67,12 @@ def scan_landing_jsonl(lines: DataFrame, sites: DataFrame, layout: RecordLayout)
     """Parse each ``line`` once, against the declared layout, and give it a ``verdict``.
 
     Adds the untyped ``record``, the site's ``timezone`` and, for accepted lines only, the version's ``id``,
-    ``updated_at`` (site time), ``updated_at_utc`` and ``version_seq``. Only rejected lines keep their text.
+    ``updated_at`` (site time), ``updated_at_utc``, ``version_seq`` and the ``undeclared`` fields. Only rejected
+    lines keep their text.
     """
     zones = sites.where(is_time_zone("timezone")).select("entity", "timezone")
-    record_type = untyped_struct(HEAD_FIELDS | layout.stored | layout.split_off)
-    parsed = with_parsed_json(lookup(lines, zones, ["entity"]), "record", "line", record_type)
+    declared = HEAD_FIELDS | layout.stored | layout.split_off
+    parsed = with_parsed_json(lookup(lines, zones, ["entity"]), "record", "line", untyped_struct(declared))
     parsed = derive(parsed, epoch=cast_integer("record.updated_at"))
     judged = derive(
         parsed,
@@ -82,10 +84,11 @@ def scan_landing_jsonl(lines: DataFrame, sites: DataFrame, layout: RecordLayout)
             ELSE 'accepted' END""",
     )
     version = {
-        "id": "record.id",
+        "id": json_text("record.id"),
         "updated_at": epoch_to_local_time("epoch", "timezone"),
         "updated_at_utc": epoch_to_local_time("epoch"),
         "version_seq": f"coalesce({cast_integer('record.resource_version')}, 0)",
+        "undeclared": json_members("line", besides=[*declared, *layout.ignored]),
     }
     if_accepted = {name: f"if({IS_ACCEPTED}, {sql}, NULL)" for name, sql in version.items()}
     return derive(judged, **if_accepted, line=f"if({IS_ACCEPTED}, NULL, line)").drop("epoch")

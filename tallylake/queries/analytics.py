@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.periods import Days, Months
 from tallylake.operators.history import current_state, last_downloads
-from tallylake.operators.rates import month_end_fx_rates
+from tallylake.operators.rates import current_fx_rates, month_end_fx_rates
 from tallylake.operators.snapshot import live_versions
+from tallylake.plans.invoices import load_invoices, rebuild_latest_invoices
 from tallylake.plans.monthly import build_snapshots
 from tallylake.queries.inputs import (
     REPORT_MONTH,
@@ -19,10 +20,13 @@ from tallylake.queries.inputs import (
     open_history,
     priced_versions,
 )
-from tallylake.reports import accounts, customers, estimates, lifecycle, revenue
+from tallylake.reports import accounts, balances, customers, estimates, lifecycle, revenue
+from tallylake.sources.folder import read_table
+from tallylake.sources.lake import Lake
 from tallylake.storage import scratch_folder, stage
 
 CONSTANT_RATES_MONTH = Months.single(2020, 12)
+AGING_DAY = date(2022, 1, 1)
 
 
 def arr_bridge(spark: SparkSession, data_dir: str, months: Months = REPORT_RANGE) -> DataFrame:
@@ -67,6 +71,20 @@ def renewal_schedule(spark: SparkSession, data_dir: str, month: Months = REPORT_
     return revenue.renewal_schedule(live_rows(open_history(spark, data_dir), month))
 
 
+def deferred_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each billing term's net value spread over its days: revenue booked, earned and still deferred per month."""
+    history = open_history(spark, data_dir)
+    return balances.deferred_revenue(history["subscriptions"], history["addons"], history["coupons"])
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = AGING_DAY) -> DataFrame:
+    """Load the downloaded invoices, and report what each customer still owes, by age and in EUR cents."""
+    lake = Lake.temporary(spark)
+    load_invoices(lake, read_table(spark, data_dir, "api_pages"))
+    rates = current_fx_rates(open_history(spark, data_dir)["fx_rates"])
+    return balances.receivables_aging(rebuild_latest_invoices(lake), rates, as_of)
+
+
 def churning_customers(spark: SparkSession, data_dir: str, month: Months = REPORT_MONTH) -> DataFrame:
     """The customers behind a month's churn figure."""
     return customers.churning_customers(build_snapshots(open_history(spark, data_dir), month))

@@ -6,17 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.functions.json_values import normalize_boolean
 from tallylake.functions.sql import derive, named, union_all
 from tallylake.operators import history as logs
-from tallylake.operators.nested import project_subscriptions
+from tallylake.operators.nested import project_subscriptions, raw_rows
 from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans import maintenance
 from tallylake.plans.latest import merge_subscriptions, merged_subscriptions, overwrite_latest, rebuild_latest_tables
-from tallylake.plans.normalize import normalize_lines
-from tallylake.plans.running import run_together
-from tallylake.queries.inputs import current_prices_eur, open_history, read_lookups
-from tallylake.schema import ENTITY_KEY, RAW_TABLES, SUBSCRIPTION_LAYOUT, VERSION_ORDER
-from tallylake.sources.folder import LINE_TABLES, LOG_TABLES, read_history, read_table
+from tallylake.plans.running import computed_once, run_together
+from tallylake.queries.inputs import current_prices_eur, open_history, scan_lines
+from tallylake.schema import ENTITY_KEY, LAYOUTS, RAW_TABLES, SUBSCRIPTION_LAYOUT, VERSION_KEY, VERSION_ORDER
+from tallylake.sources.folder import LOG_TABLES, read_history, read_table
 from tallylake.sources.lake import Lake
 
 
@@ -50,29 +50,35 @@ def latest_billing_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_of_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """For the child tables that the folder has no log of: normalise its landed lines, and take their current state."""
+    """For the child tables that the folder has no log of, and whose rows therefore come from its landed lines.
+
+    Which version is current is decided by the parent's log and the lines together.
+    """
     lake, endpoint = Lake.temporary(spark), RAW_TABLES[name].parent
-    normalize_lines(lake, endpoint, read_table(spark, data_dir, LINE_TABLES[endpoint]), read_lookups(spark, data_dir))
-    return overwrite_latest(lake, lake.history, name)
+    logged = read_history(spark, data_dir)[endpoint].select(*VERSION_KEY, "deleted")
+    with computed_once(scan_lines(spark, data_dir, endpoint).where(IS_ACCEPTED)) as (records, _):
+        landed = records.select(*VERSION_KEY, *named(deleted=normalize_boolean("record.deleted")))
+        history = {endpoint: logged.unionByName(landed), name: raw_rows(name, records, LAYOUTS[endpoint])}
+        return overwrite_latest(lake, history, name)
 
 
 def latest_contract_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract term of each landed subscription's current version."""
+    """The contract term of each subscription's current version, if that is among the landed lines."""
     return _latest_of_lines(spark, data_dir, "contract_term")
 
 
 def latest_one_off_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending and charged fees of each landed subscription's current version."""
+    """The pending and charged fees of each subscription's current version, if that is among the landed lines."""
     return _latest_of_lines(spark, data_dir, "one_off_fees")
 
 
 def latest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contacts of each landed customer's current version."""
+    """The contacts of each customer's current version, if that is among the landed lines."""
     return _latest_of_lines(spark, data_dir, "contacts")
 
 
 def latest_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currency balances of each landed customer's current version."""
+    """The currency balances of each customer's current version, if that is among the landed lines."""
     return _latest_of_lines(spark, data_dir, "balances")
 
 

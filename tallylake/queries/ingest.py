@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.json_values import cast_integer, epoch_to_local_time, with_parsed_json
 from tallylake.functions.sql import derive, union_all
 from tallylake.operators import nested, records
+from tallylake.operators.coupons import current_catalog
 from tallylake.operators.pages import ALL, YESTERDAY, Since, unwrap_api_pages
 from tallylake.plans import daily, landing, rates
+from tallylake.plans.coupons import load_coupon_pages
 from tallylake.plans.migration import import_folder
 from tallylake.plans.normalize import Lookups, normalize_lines
 from tallylake.plans.running import computed_once, run_together
-from tallylake.queries.inputs import read_lookups
-from tallylake.schema import ADDRESS_FIELDS, LAYOUTS, RAW_TABLES, VERSION_FIELDS, VERSION_ORDER, fields
-from tallylake.sources.folder import LINE_TABLES, read_table
+from tallylake.queries.inputs import read_lookups, scan_lines
+from tallylake.schema import ADDRESS_FIELDS, CUSTOM_FIELD_TABLES, RAW_TABLES, VERSION_FIELDS, VERSION_ORDER, fields
+from tallylake.sources.folder import LINE_TABLES, read_optional_table, read_table
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing_files import landed_lines
 from tallylake.storage import stage
@@ -57,18 +59,13 @@ def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursors.select("entity", "endpoint", "previous", "last_updated", "records")
 
 
-def _scan(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    lines, sites = read_table(spark, data_dir, LINE_TABLES[endpoint]), read_table(spark, data_dir, "billing_sites")
-    return records.scan_landing_jsonl(lines, sites, LAYOUTS[endpoint].without_parent_columns())
-
-
 def scan_landing_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed line a verdict, and put the rejected ones in quarantine."""
     lake = Lake.temporary(spark)
     columns = ["line_id", "entity", "verdict", "id", *VERSION_FIELDS]
 
     def judge(endpoint: str) -> DataFrame:
-        judged = stage(_scan(spark, data_dir, endpoint).select(*columns, "landed_at", "line"))
+        judged = stage(scan_lines(spark, data_dir, endpoint).select(*columns, "landed_at", "line"))
         lake.quarantine[endpoint].write(judged.where(f"NOT {records.IS_ACCEPTED}"), 1)
         return judged.selectExpr(f"'{endpoint}' AS endpoint", *columns)
 
@@ -81,7 +78,7 @@ def _stored(lake: Lake, name: str) -> DataFrame:
 
 
 def normalize_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn landed subscription lines into the subscriptions table and its four child tables; return the former."""
+    """Turn landed subscription lines into the subscriptions table and its child tables; return the former."""
     lake = Lake.temporary(spark)
     lines = read_table(spark, data_dir, "subscription_lines")
     normalize_lines(lake, "subscriptions", lines, read_lookups(spark, data_dir))
@@ -89,15 +86,35 @@ def normalize_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn landed customer lines into the customers table and its three child tables; return the former."""
+    """Turn landed customer lines into the customers table and its child tables; return the former."""
     lake = Lake.temporary(spark)
     lines = read_table(spark, data_dir, "customer_lines")
     normalize_lines(lake, "customers", lines, Lookups(read_table(spark, data_dir, "billing_sites")))
     return _stored(lake, "customers")
 
 
+def extract_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise all landed lines, and list the fields that nobody has declared as the raw layer keeps them."""
+    lake, lookups = Lake.temporary(spark), read_lookups(spark, data_dir)
+
+    def normalize(endpoint: str) -> DataFrame:
+        normalize_lines(lake, endpoint, read_table(spark, data_dir, LINE_TABLES[endpoint]), lookups)
+        table = RAW_TABLES[CUSTOM_FIELD_TABLES[endpoint]]
+        keys = f"'{endpoint}' AS endpoint", "line_id", "entity", f"{table.id_column} AS id", *VERSION_ORDER
+        return lake.history[table.name].selectExpr(*keys, *table.own_fields)
+
+    return union_all(run_together(spark, [partial(normalize, endpoint) for endpoint in LINE_TABLES]))
+
+
+def coupon_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's coupon catalog as its last complete download saw it."""
+    lake = Lake.temporary(spark)
+    load_coupon_pages(lake, read_table(spark, data_dir, "coupon_pages"))
+    return current_catalog(lake.coupon_editions.read())
+
+
 def _child_table(spark: SparkSession, data_dir: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    accepted = _scan(spark, data_dir, RAW_TABLES[name].parent).where(records.IS_ACCEPTED)
+    accepted = scan_lines(spark, data_dir, RAW_TABLES[name].parent).where(records.IS_ACCEPTED)
     return _appended(Lake.temporary(spark), name, build(accepted))
 
 
@@ -146,7 +163,7 @@ def flatten_shipping_and_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store shipping addresses and outstanding dues as two optional child tables, and show them side by side."""
     lake = Lake.temporary(spark, shipping_and_dues=True)
     builders = {"shipping_address": nested.flatten_shipping_address, "dues": nested.flatten_dues}
-    with computed_once(_scan(spark, data_dir, "subscriptions").where(records.IS_ACCEPTED)) as (accepted, _):
+    with computed_once(scan_lines(spark, data_dir, "subscriptions").where(records.IS_ACCEPTED)) as (accepted, _):
         writes = [partial(_appended, lake, name, build(accepted)) for name, build in builders.items()]
         addresses, dues = run_together(spark, writes)
     key = ["line_id", "entity", "subscription_id", *VERSION_FIELDS]
@@ -186,7 +203,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     import_folder(lake, data_dir)
     pages, payloads = read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "fx_payloads")
-    daily.daily_refresh(lake, pages, payloads, read_lookups(spark, data_dir))
+    coupon_pages = read_optional_table(spark, data_dir, "coupon_pages")
+    daily.daily_refresh(lake, pages, payloads, read_lookups(spark, data_dir), coupon_pages=coupon_pages)
     return union_all(
         lake.published(f"latest_{kind}s").selectExpr(f"'{kind}' AS kind", "entity", "id", *VERSION_ORDER)
         for kind in ("subscription", "customer")

@@ -10,10 +10,12 @@ from tallylake.functions.periods import Months
 from tallylake.operators.history import current_state
 from tallylake.operators.pricing import price_selection, price_versions, priced_history
 from tallylake.operators.rates import convert_to_eur, current_fx_rates, month_end_fx_rates
+from tallylake.operators.records import scan_landing_jsonl
 from tallylake.operators.snapshot import live_versions, rows_that_matter
 from tallylake.plans.monthly import LEFT_OUT_COLUMNS
 from tallylake.plans.normalize import Lookups
-from tallylake.sources.folder import History, read_history, read_table
+from tallylake.schema import LAYOUTS
+from tallylake.sources.folder import LINE_TABLES, History, read_history, read_table
 from tallylake.sources.lake import Lake
 
 REPORT_MONTH = Months.single(2021, 6)
@@ -29,6 +31,12 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups(read_table(spark, data_dir, "billing_sites"), read_table(spark, data_dir, "coupon_catalog"))
 
 
+def scan_lines(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    """An endpoint's landed lines with their verdicts, parsed only as far as their keys and child tables need."""
+    lines, sites = read_table(spark, data_dir, LINE_TABLES[endpoint]), read_table(spark, data_dir, "billing_sites")
+    return scan_landing_jsonl(lines, sites, LAYOUTS[endpoint].without_parent_columns())
+
+
 def priced_versions(history: History, months: Months | None = None) -> DataFrame:
     """The priced history, or just as much of it as the snapshots of the given months need."""
     log, children = history["subscriptions"], (history["addons"], history["coupons"])

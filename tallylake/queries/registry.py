@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tallylake.queries import analytics, current, ingest, monthly, predictions,
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 _USES = "-- uses:"
+_AGAIN = re.compile("^-- again: (.*)$", re.MULTILINE)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -27,17 +29,21 @@ def expected_sql(name: str, folder: Path = SQL_FOLDER) -> str:
     """One DuckDB statement over the input tables, from the file ``<name>.sql``.
 
     The files are written for clarity rather than speed, and share no code with the Spark plans that are tested
-    against them. A line ``-- uses: a, b`` lets a file read those files of the library as tables.
+    against them. A line ``-- uses: a, b`` lets a file read those files of the library as tables. Inside a
+    ``WITH`` list, ``-- again: a, b`` defines them once more, over whatever tables that list has redefined.
     """
     definitions: dict[str, str] = {}
 
+    def repeated(names: re.Match) -> str:
+        return "".join(f", {used} AS (\n{(SQL_FOLDER / f'{used}.sql').read_text()})" for used in names[1].split(", "))
+
     def define(table: str, source: Path) -> None:
         text = (source / f"{table}.sql").read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):
                 for used in line.removeprefix(_USES).split(","):
                     define(used.strip(), SQL_FOLDER)
-        definitions.setdefault(table, f"{table} AS (\n{text})")
+        definitions.setdefault(table, f"{table} AS (\n{_AGAIN.sub(repeated, text)})")
 
     define(name, folder)
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM {name}"

@@ -11,6 +11,7 @@ WITH nodes AS (
     FROM nodes
 ), members AS (
     SELECT source, doc_id, parent AS node_id, map_from_entries(list((key, {
+        'type': type,
         'text': text,
         'whole': whole,
         'epoch': epoch,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.sql import union_all
 from tallylake.operators.records import read_heads
 from tallylake.queries.inputs import read_lookups
-from tallylake.schema import VERSION_FIELDS
+from tallylake.schema import CUSTOM_FIELD_TABLES, VERSION_FIELDS
 from tallylake.sources.folder import read_history, read_lines
 from tallylake.sources.lake import Lake
 from tallylake.sources.landing_files import landed_lines
@@ -25,13 +25,14 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise landing files as they arrive, and list each parent row with the number of its child rows."""
+    """Normalise landing files as they arrive, and list each parent row with the number of its nested rows."""
     lake = Lake.temporary(spark)
     lines = replay_rows(read_lines(spark, data_dir), file_format="json")
     ingest.stream_landing_to_raw(lake, lines, read_lookups(spark, data_dir)).awaitTermination()
 
     def with_child_counts(endpoint: str) -> DataFrame:
-        children = union_all(lake.history[child].select("line_id") for child in lake.children[endpoint])
+        nested = [child for child in lake.children[endpoint] if child != CUSTOM_FIELD_TABLES[endpoint]]
+        children = union_all(lake.history[child].select("line_id") for child in nested)
         return lake.history[endpoint].join(children.groupBy("line_id").count(), "line_id", "left").selectExpr(
             f"'{endpoint}' AS endpoint", "line_id", "entity", "id", *VERSION_FIELDS, "coalesce(count, 0) AS child_rows"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.json_values import json_string, with_parsed_json
 from tallylake.functions.revenue import IS_LIVE
-from tallylake.functions.sql import Sql, derive, named, total
+from tallylake.functions.sql import Sql, named, total
 from tallylake.operators.graph import connected_components, trace_ancestry
 from tallylake.operators.skew import lookup, salted_join
 from tallylake.storage import stage

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame
 from tallylake.functions.json_values import json_type, with_parsed_json
 from tallylake.functions.periods import month_of
 from tallylake.functions.revenue import HAS_ODD_PERIOD, IS_LIVE
-from tallylake.functions.sql import Sql, derive, named, total, union_all
-from tallylake.operators.graph import trace_ancestry
+from tallylake.functions.sql import derive, named, total, union_all
 from tallylake.operators.ordering import exact_percentile
-from tallylake.operators.pages import parse_pages
-from tallylake.operators.skew import lookup
+from tallylake.operators.pages import DOWNLOAD_KEY, IS_COMPLETE, follow_offsets
 from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_KEY, VERSION_ORDER
 from tallylake.sources.folder import History
 from tallylake.storage import stage
@@ -21,7 +19,6 @@ from tallylake.storage import stage
 LATE_AFTER_SECONDS = 86400
 MRR_TOLERANCE = 1
 
-_RUN = ("entity", "endpoint", "run_id")
 _UNPRICEABLE = {
     "missing_amount": "plan_amount IS NULL",
     "odd_period": HAS_ODD_PERIOD,
@@ -30,36 +27,14 @@ _UNPRICEABLE = {
 
 
 def audit_page_chains(pages: DataFrame) -> DataFrame:
-    """Per paged download, how far its offsets lead from the first page and whether they reach a last page.
-
-    Of several usable answers to one offset the newest counts. The walk is made by pointer doubling, so a download
-    may be of any length and may loop.
-    """
-    usable = "entries IS NOT NULL"
-    per_offset = parse_pages(pages).groupBy(*_RUN, "request_offset").agg(
-        *named(
-            pages="count(*)",
-            unusable=f"count_if(NOT {usable})",
-            answer=f"max_by(struct(size(entries) AS entries, next_offset), page_id) FILTER (WHERE {usable})",
-        )
-    )
-
-    def address(offset: Sql) -> Sql:
-        return f"struct(run_id, {offset} AS offset, endpoint, entity)"
-
-    offsets = derive(stage(per_offset), node=address("request_offset"))
-    answered = offsets.where("answer IS NOT NULL")
-    pointers = answered.select("node", *named(wanted=address("answer.next_offset")))
-    links = lookup(pointers, answered.selectExpr("node AS wanted", "node AS parent"), ["wanted"])
-    longest_run = answered.groupBy(*_RUN).count().selectExpr("coalesce(max(count), 0)").first()[0]
-    reached = trace_ancestry(links, longest_run).reachable_from(answered.where("request_offset = ''").select("node"))
-    return offsets.join(derive(reached, reached="true"), "node", "left").groupBy(*_RUN).agg(
+    """Per paged download, how far its offsets lead from the first page and whether they reach a last page."""
+    return follow_offsets(pages).groupBy(*DOWNLOAD_KEY).agg(
         *named(
             pages="sum(pages)",
             unusable="sum(unusable)",
-            pages_reached="count(reached)",
+            pages_reached="count_if(reached)",
             entries_reached=total("answer.entries", "reached"),
-            complete="count_if(reached AND answer.next_offset IS NULL) > 0",
+            complete=IS_COMPLETE,
         )
     )
 

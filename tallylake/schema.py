@@ -80,6 +80,12 @@ CATALOG_FIELDS = fields("""
     apply_discount_on string, plan_constraint string, addon_constraint string, plan_ids array<string>,
     addon_ids array<string>, created_at bigint, updated_at bigint, valid_till bigint, archived_at bigint
 """)
+EDITION_FIELDS = fields("entity string, id string, run_id bigint, catalog_at timestamp_ntz") | CATALOG_FIELDS
+CUSTOM_FIELD = fields("field string, json_type string, value string")
+INVOICE_FIELDS = fields("""
+    subscription_id string, customer_id string, status string, date timestamp_ntz, currency_code string, total bigint,
+    amount_due bigint, deleted boolean
+""")
 RATE_FIELDS = fields("payload_id bigint, currency_code string, date date, base string, rate double")
 CURSOR_FIELDS = fields("entity string, endpoint string, last_updated bigint")
 
@@ -89,19 +95,21 @@ class RecordLayout:
     """What is read from one endpoint's JSON records, besides their id, update time and version number.
 
     ``stored`` fields become columns of the parent table. ``split_off`` fields feed child tables or derived
-    columns; those of type ``variant`` are nested lists and objects.
+    columns; those of type ``variant`` are nested lists and objects. ``ignored`` fields are known but not kept.
+    Any other field is kept, untyped, in a child table of custom fields.
     """
 
     endpoint: str
     stored: Fields
     split_off: Fields
+    ignored: tuple[str, ...] = ()
 
     def with_fields(self, custom: Mapping[str, str]) -> RecordLayout:
         return replace(self, stored={**self.stored, **custom})
 
     def without_parent_columns(self) -> RecordLayout:
         """For reading only verdicts or child tables. The parser skips the fields that a layout does not name."""
-        return replace(self, stored={})
+        return replace(self, stored={}, ignored=(*self.ignored, *self.stored))
 
 
 SUBSCRIPTION_LAYOUT = RecordLayout(
@@ -112,6 +120,7 @@ SUBSCRIPTION_LAYOUT = RecordLayout(
         addons variant, contract_term variant, event_based_addons variant, charged_event_based_addons variant,
         coupons variant, shipping_address variant, total_dues bigint
     """),
+    ignored=("override_relationship",),
 )
 CUSTOMER_LAYOUT = RecordLayout(
     "customers",
@@ -159,11 +168,14 @@ RAW_TABLES = {
         RawTable(
             "coupons", _POSITION | COUPON_FIELDS, identity=COUPON_IDENTITY, superseded_per=("id",), **_OF_SUBSCRIPTION
         ),
+        RawTable("subscription_custom_fields", CUSTOM_FIELD, identity=("field",), **_OF_SUBSCRIPTION),
         RawTable("shipping_address", ADDRESS_FIELDS, optional=True, **_OF_SUBSCRIPTION),
         RawTable("dues", DUES_FIELDS, optional=True, **_OF_SUBSCRIPTION),
         RawTable("customers", CUSTOMER_LAYOUT.stored),
         RawTable("billing_address", ADDRESS_FIELDS, **_OF_CUSTOMER),
         RawTable("contacts", _POSITION | CONTACT_FIELDS, identity=tuple(CONTACT_FIELDS), **_OF_CUSTOMER),
         RawTable("balances", _POSITION | BALANCE_FIELDS, identity=tuple(BALANCE_FIELDS), **_OF_CUSTOMER),
+        RawTable("customer_custom_fields", CUSTOM_FIELD, identity=("field",), **_OF_CUSTOMER),
     )
 }
+CUSTOM_FIELD_TABLES = {table.parent: name for name, table in RAW_TABLES.items() if table.own_fields is CUSTOM_FIELD}

@@ -25,7 +25,7 @@ from tallylake.schema import (
     ddl,
     fields,
 )
-from tallylake.storage import files_and_bytes
+from tallylake.storage import files_and_bytes, list_names
 
 # The input table that holds each raw log, and each endpoint's landed lines.
 LOG_TABLES = {
@@ -38,12 +38,19 @@ LOG_TABLES = {
 LINE_TABLES = {"subscriptions": "subscription_lines", "customers": "customer_lines"}
 
 # The tables of JSON text, and how to deal them out. Neighbouring rows stay together, as they land in one folder.
-_JSON_TABLES = {"api_pages": "page_id >> 4", "subscription_lines": "line_id >> 7", "customer_lines": "line_id >> 7"}
+_JSON_TABLES = {
+    **dict.fromkeys(("api_pages", "coupon_pages"), "page_id >> 4"),
+    **dict.fromkeys(LINE_TABLES.values(), "line_id >> 7"),
+}
 _MIN_JSON_BYTES_PER_TASK = 128 << 10
 _SPLIT_BYTES = 128 << 20
 
 _PARENT_LOG = fields("entity string, id string") | VERSION_FIELDS | fields("loaded_at timestamp_ntz")
 _LINES = fields("line_id bigint, entity string, file_name string, landed_at timestamp_ntz, line string")
+_PAGES = fields("""
+    page_id bigint, run_id bigint, entity string, endpoint string, fetched_at timestamp_ntz, request_offset string,
+    body string
+""")
 
 
 def _child_log(parent_id: str) -> Fields:
@@ -60,10 +67,8 @@ INPUT_TABLES = {
     "address_log": _child_log("customer_id") | ADDRESS_FIELDS,
     "subscription_lines": _LINES,
     "customer_lines": _LINES,
-    "api_pages": fields("""
-        page_id bigint, run_id bigint, entity string, endpoint string, fetched_at timestamp_ntz,
-        request_offset string, body string
-    """),
+    "api_pages": _PAGES,
+    "coupon_pages": _PAGES,
     "fx_payloads": fields("payload_id bigint, fetched_at timestamp_ntz, body string"),
     "coupon_catalog": CATALOG_FIELDS,
     "billing_sites": fields("entity string, timezone string"),
@@ -111,6 +116,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    return read_table(spark, folder, name) if f"{name}.parquet" in list_names(spark, folder) else None
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines of all endpoints, told apart by ``endpoint``."""
     return union_all(

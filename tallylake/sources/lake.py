@@ -19,7 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.schema import CURSOR_FIELDS, LAYOUTS, RATE_FIELDS, RAW_TABLES, fields
+from tallylake.schema import CURSOR_FIELDS, EDITION_FIELDS, INVOICE_FIELDS, LAYOUTS, RATE_FIELDS, RAW_TABLES, fields
 from tallylake.sources.batches import BatchTable, Ledger, RawLog
 from tallylake.sources.catalog import publish_table
 from tallylake.sources.folder import INPUT_TABLES, History, LazyHistory
@@ -29,9 +29,13 @@ from tallylake.storage import list_names, qualified, scratch_folder
 
 _LANDING_FOLDERS = fields("endpoint string, entity string, load_date date")
 _REJECTED_LINE = fields("line_id bigint, entity string, landed_at timestamp_ntz, verdict string, line string")
+_INVOICE_VERSION = fields("""
+    entity string, id string, updated_at_utc timestamp_ntz, version_seq bigint, loaded_at timestamp_ntz,
+    page_id bigint, position int
+""")
 _QUARANTINED = {
-    "api_pages": INPUT_TABLES["api_pages"],
-    "fx_payloads": INPUT_TABLES["fx_payloads"],
+    **{name: INPUT_TABLES[name] for name in ("api_pages", "coupon_pages", "fx_payloads")},
+    "invoices": fields("page_id bigint, position int, entity string, verdict string, line string"),
     **dict.fromkeys(LAYOUTS, _REJECTED_LINE),
     "stray_lines": fields("endpoint string, entity string, landed_at timestamp_ntz, line string"),
 }
@@ -76,6 +80,8 @@ class Lake:
         }
         self.raw["fx_rates"] = self.raw_log("fx_rates", RATE_FIELDS)
         self.history: History = LazyHistory({name: log.read for name, log in self.raw.items()})
+        self.invoices = self.raw_log("invoices", _INVOICE_VERSION | INVOICE_FIELDS)
+        self.coupon_editions = self.raw_log("coupon_editions", EDITION_FIELDS)
 
         self.snapshots = MonthlyTable(spark, f"{self.root}/monthly/snapshot")
         self.kpis = MonthlyTable(spark, f"{self.root}/monthly/kpis")

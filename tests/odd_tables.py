@@ -62,6 +62,7 @@ class OddTables:
                 {"entity": "us", "endpoint": "invoices", "last_updated": -5},
                 {"entity": "idle", "endpoint": "refunds", "last_updated": 3},
             ],
+            "coupon_pages": [self._coupon_page(number) for number in range(120)],
         }
 
     def _chance(self, share: float) -> bool:
@@ -228,7 +229,8 @@ class OddTables:
 
     def _invoice_record(self) -> dict:
         items = self._nested(lambda: self._object({"entity_id": "string", "quantity": "bigint", "amount": "bigint"}))
-        return {**self._object({"date": "timestamp_ntz"}), "line_items": items, **self._head(["i1", "i2", "i3"])}
+        own = self._object({"date": "timestamp_ntz", "amount_due": "bigint", "customer_id": "string"})
+        return {**own, "currency_code": self.pick(_CURRENCIES), "line_items": items, **self._head(_SUBSCRIPTIONS)}
 
     def _text(self, value: object) -> str | None:
         return self.pick(_BROKEN_JSON) if self._chance(0.12) else json.dumps(value, ensure_ascii=self._chance(0.5))
@@ -273,6 +275,21 @@ class OddTables:
             "body": self._text(body),
         }
 
+    def _coupon_page(self, number: int) -> dict:
+        def coupon() -> dict:
+            return {
+                **self._object({"name": "string", "discount_amount": "bigint", "valid_till": "timestamp_ntz"}),
+                "discount_percentage": self.pick([10, 12.5, "7.5", "NaN", "half", True, None]),
+                "plan_ids": self.pick([["pro", None, 7, "pro"], [], "pro", '["pro"]', None]),
+                **self._head(_COUPONS),
+            }
+
+        entries = [self.pick([{"coupon": coupon()}] * 6 + [{"plan": coupon()}, 7]) for _ in range(self.pick([0, 4, 4]))]
+        offset = self.random.randrange(3)
+        body = {"list": entries, "next_offset": self.pick([str(offset + 1)] * 3 + [None, None, "1"])}
+        own = {"endpoint": self.pick(["coupons"] * 20 + ["plans"]), "run_id": self.random.randrange(4)}
+        return self._page(number) | own | {"request_offset": str(offset or ""), "body": self._text(body)}
+
     def _payload(self, number: int) -> dict:
         day = self._time().date().isoformat()
         quotes = [0.8, 1.25, 1.1234567, 2, 0, -1.5, "1.3", None, True]

@@ -6,7 +6,8 @@ import pytest
 
 from tallylake.functions.sql import derive
 from tallylake.operators import nested
-from tallylake.operators.pages import coupon_catalog_from_pages, filter_changed_since, unwrap_api_pages
+from tallylake.operators.coupons import catalog_editions, current_catalog
+from tallylake.operators.pages import filter_changed_since, unwrap_api_pages
 from tallylake.operators.rates import unpivot_fx_rates
 from tallylake.operators.records import IS_ACCEPTED, scan_landing_jsonl
 from tallylake.plans.normalize import Lookups, normalize_lines
@@ -125,16 +126,26 @@ def test_a_custom_field_added_later_is_null_in_earlier_rows(spark, lake):
     extended = Lake(spark, lake.root, custom_fields={"customers": {"cf_seats": "bigint"}})
     normalize_lines(extended, "customers", table(spark, "customer_lines", [old, new]), lookups)
     assert values(extended.history["customers"], "id", "cf_seats") == [("new", 5), ("old", None)]
+    assert values(extended.history["customer_custom_fields"], "customer_id", "value") == [("old", "5.0")]
 
 
-def test_the_coupon_catalog_takes_each_coupon_from_its_last_download(spark):
+def test_undeclared_fields_are_kept_as_they_were_written(spark):
+    line = '{"id": "s", "updated_at": 1, "a": 1, "a": 1.50, "A": "", "b.c": [1.0], "d": 1, "d": null, "mrr": 5}'
+    kept = nested.explode_custom_fields(_scan(spark, lines(line)), "subscription_id")
+    assert values(kept, "field", "json_type", "value") == [
+        ("A", "string", ""), ("a", "number", "1.50"), ("b.c", "array", "[1.0]"),
+    ]
+
+
+def test_the_coupon_catalog_takes_each_coupon_from_the_last_complete_download(spark):
     coupon = {"id": "SPRING", "discount_percentage": 12.5, "plan_ids": ["pro"], "valid_till": 1612137600.0}
     pages = [
         page(1, [coupon | {"status": "active"}], "coupons"),
         page(2, [coupon | {"status": "archived"}], "coupons", fetched_at="2021-02-11"),
         page(3, [{"id": "not a coupon"}]),
+        page(4, [], "coupons", fetched_at="2021-02-12", body='{"list": [], "next_offset": "never fetched"}'),
     ]
-    catalog = coupon_catalog_from_pages(table(spark, "api_pages", pages))
+    catalog = current_catalog(catalog_editions(table(spark, "api_pages", pages))).drop("run_id", "catalog_at")
     assert dict(catalog.dtypes) == CATALOG_FIELDS
     assert values(catalog, "id", "status", "discount_percentage", "plan_ids", "valid_till") == [
         ("SPRING", "archived", 12.5, ["pro"], 1612137600)
