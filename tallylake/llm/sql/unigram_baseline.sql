@@ -9,7 +9,8 @@ WITH RECURSIVE crc(doc_id, step, state) AS (
     SELECT doc_id, xor(state, 4294967295) % 7 = 2 AS held_out,
         unnest(regexp_extract_all(folded, '[^\x20\x09-\x0D]+') || ['end of text']) AS token
     FROM (
-        SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+        SELECT doc_id,
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
         FROM documents
     ) JOIN crc USING (doc_id)
     WHERE step = 8 * length(doc_id::VARCHAR)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
+COMMON_WORDS = ["the", "of", "a"]
 ODD_TEXTS = [
     None,
     "",
@@ -51,7 +52,7 @@ def words_of(text: str | None) -> list[bytes]:
 def prose(draw: random.Random, length: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ren", "tu", "sha")) -> str:
     """Sentences of invented words, with a few very common ones among them."""
     words = [
-        draw.choice(["the", "of", "a"]) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+        draw.choice(COMMON_WORDS) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(1, 4)))
         for _ in range(length)
     ]
     return " ".join(word + "." * (draw.random() < 0.1) for word in words)

@@ -26,7 +26,8 @@ def _spoiled(draw, text):
 
 def test_quality_is_a_weighted_vote_of_the_nearest_examples(spark):
     draw = random.Random(0)
-    texts = [text if n % 3 else _spoiled(draw, text) for n in range(300) for text in [prose(draw, draw.randint(20, 200))]]
+    clean = [prose(draw, draw.randint(20, 200)) for _ in range(300)]
+    texts = [text if n % 3 else _spoiled(draw, text) for n, text in enumerate(clean)]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[1]), (300, prose(draw, 100_000)), *enumerate(ODD_TEXTS, 301)]
     labels = [*((n, int(n % 3 > 0)) for n in range(200)), (1, 1), (200, None), (201, 7), (None, 0), (999, 0)]
     docs = with_columns_named(rows_of(spark, DOCUMENT, rows), "score", "label", "quality", "terms")
@@ -46,9 +47,9 @@ def test_quality_is_a_weighted_vote_of_the_nearest_examples(spark):
 
 def test_tied_examples_all_vote_and_no_examples_reject_nothing(spark):
     docs = documents(spark, ["the same text"] * 4 + [None])
-    model = fit_quality(docs, rows_of(spark, LABEL, enumerate([1, 0, 1, 1, 0])))
-    assert [row.score for row in score_quality(docs, model, neighbours=1).collect()] == [0.75] * 4 + [0]
-    assert [row.score for row in score_quality(docs, fit_quality(docs, rows_of(spark, LABEL, []))).collect()] == [1] * 4 + [0]
+    for labels, expected in (([1, 0, 1, 1, 0], 0.75), ([], 1)):
+        model = fit_quality(docs, rows_of(spark, LABEL, enumerate(labels)))
+        assert [row.score for row in score_quality(docs, model, neighbours=1).collect()] == [expected] * 4 + [0]
 
 
 def _textbook_ppm(training, text, order):

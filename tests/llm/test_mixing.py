@@ -11,8 +11,8 @@ from tests.llm.corpus import DOCUMENT, rows_of, with_columns_named
 
 RECIPE = Recipe(block_words=8, shard_blocks=50)
 # Words and weight by source. The two small sources stop at three epochs, and the two large ones share the rest.
-SOURCES = {"large": (12000, 1), "": (4003, 3), None: (101, 5), "tiny": (3, 1), "unweighted": (50, None), "blank": (0, 9)}
-TARGETS = {"large": 3961.25, "": 11883.75, None: 303, "tiny": 9, "unweighted": 0, "blank": 0}
+SOURCES = {"large": (12000, 1), "": (4003, 3), None: (101, 5), "tiny": (3, 1), "unnamed": (50, None), "blank": (0, 9)}
+TARGETS = {"large": 3961.25, "": 11883.75, None: 303, "tiny": 9, "unnamed": 0, "blank": 0}
 
 
 @pytest.fixture(scope="module")

@@ -95,9 +95,10 @@ def test_empty_tables_give_empty_results_with_the_same_columns(spark, folder, re
 
 def test_each_stage_copes_with_odd_rows_and_its_decisions_take_effect(spark, tmp_path):
     draw = random.Random(0)
-    good = [(n, prose(draw, 30_000 if n == 9 else 200), "en" if n % 4 else None, n % 2 * "web" or None) for n in range(30)]
+    texts = [prose(draw, length) for length in [200] * 29 + [30_000]]
+    good = [(n, text, "en" if n % 4 else None, "web" if n % 2 else None) for n, text in enumerate(texts)]
     spam = [(n, prose(draw, 50).upper().replace(" ", "!! "), "en", "web") for n in range(30, 40)]
-    odd = [good[0], (40, f"{good[1][1]} again", "en", "web"), (41, None), (42, ""), (43, "1 2 3"), (None, "the ka of lo")]
+    odd = [good[0], (40, f"{texts[1]} again"), (41, None), (42, ""), (43, "1 2 3"), (None, "the ka of lo")]
     labels = rows_of(spark, "doc_id long, quality int", [(n, int(n < 30)) for n in range(5, 38)])
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     docs = stage(with_columns_named(rows_of(spark, DOCUMENT, good + spam + odd), "score", "size", "lang_pred", "docs"))
