@@ -48,6 +48,7 @@ def pre_tokenize(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> PreTokens:
     if is_usual:
         is_letter = (data | 0x20) - np.uint8(0x61) < 26
         is_cut[:-2] = (data[:-1] == 0x20) & (data[1:] > 0x20) & (data[1:] < 0x7F)
+        is_cut[offsets - 1] = False  # What follows a text's last byte belongs to the next text.
         is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -95,6 +95,7 @@ def test_a_tokenizer_of_another_kind_is_refused():
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.text("ast'  \n\xa0é1.`{")))
+@example(["ends in spaces  ", "next"])
 def test_cutting_texts_first_changes_no_pre_token(texts):
     distinct, spelled = pre_tokenize(pa.array(texts, pa.string()))
     found = pa.ListArray.from_arrays(spelled.offsets, distinct.take(spelled.values).cast(pa.string()))
