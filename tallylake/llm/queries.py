@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def expected_sql(name: str) -> str:
+    """The DuckDB statement in ``sql/<name>.sql``, which states a result by brute force."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """For every twentieth vector, the k others with the highest inner product, on components in steps of 1/64."""
     in_steps = "transform(embedding, x -> if(abs(double(x)) < double('inf'), floor(64 * double(x)), NULL))"

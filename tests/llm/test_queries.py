@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
-from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -66,7 +65,7 @@ def sql(folder, results):
     ],
 )
 def test_query_returns_what_its_sql_states(results, sql, query, stated_in):
-    expected = sql((Path(queries.__file__).parent / "sql" / f"{stated_in}.sql").read_text()).to_arrow_table()
+    expected = sql(queries.expected_sql(stated_in)).to_arrow_table()
     assert_same_rows(results[query].select(expected.column_names), expected)
 
 
