@@ -118,7 +118,7 @@ def discount_cost_by_coupon(live: DataFrame, coupons: DataFrame) -> DataFrame:
     """What each coupon costs in ARR per month and site, and on how many subscriptions it is past its end date."""
     key = [*VERSION_KEY, "coupon_id"]
     ends = keyed_by_version(coupons, "coupon_id").groupBy(*key).agg(*named(apply_till="min(apply_till)"))
-    return live.join(ends, key).groupBy("month", "entity", "coupon_id").agg(
+    return live.drop("apply_till").join(ends, key).groupBy("month", "entity", "coupon_id").agg(
         *named(
             subscriptions="count(*)",
             lapsed=f"count_if(apply_till < {MONTH_END})",

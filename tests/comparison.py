@@ -10,18 +10,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallylake.sources.folder import INPUT_TABLES
-
 # These hold JSON text, whose spacing and key order carry no meaning.
 _JSON_COLUMNS = {"relationship", "parent_account_access", "child_account_access", "plan_ids", "addon_ids"}
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -233,7 +233,7 @@ def test_receivables_aging(report):
 def test_a_close_from_downloads_takes_the_coupon_terms_of_each_loads_time(report):
     def record(name):
         plan = {"status": "future", "plan_amount": 1000, "billing_period": 1, "billing_period_unit": "month"}
-        return {"id": name, "updated_at": _epoch(DAY), "deleted": False, "coupons": [{"coupon_id": "A"}], **plan}
+        return {"id": name, "updated_at": _epoch(DAY) + 1, "deleted": False, "coupons": [{"coupon_id": "A"}], **plan}
 
     def edition(number, time, *amounts, **columns):
         terms = {"id": "A", "status": "active", "discount_type": "fixed_amount"}
@@ -258,7 +258,7 @@ def test_a_close_from_downloads_takes_the_coupon_terms_of_each_loads_time(report
             edition(4, "2021-06-11 12:00", 400),
             edition(5, "2021-06-12", body=broken),
         ],
-        coupon_catalog=[_coupon(None, "A", 900, entity=site) for site in ("eu", "us")],
+        coupon_catalog=[_coupon(None, "A", 900, entity=site, updated_at=None) for site in ("eu", "us")],
     ) == [
         (MAY, "logged", at("2021-05-01"), 0, None),
         (JUNE, "after all", at(loads["after all"]), 4, None),

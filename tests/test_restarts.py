@@ -102,7 +102,7 @@ def test_the_daily_run_neither_loses_nor_doubles_rows(spark, lake, until_done):
 
     assert until_done(refresh) >= 2
     written = _files(lake, "landing", "raw", "quarantine", "state")
-    refresh()
+    until_done(refresh)
     assert _files(lake, "landing", "raw", "quarantine", "state") == written
 
     pages.append(page(5, [record, {"id": "s1", "updated_at": NEW + 9}]))
