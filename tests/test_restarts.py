@@ -17,7 +17,9 @@ from tallylake.functions.sql import derive
 from tallylake.operators.history import without_tombstones
 from tallylake.operators.records import read_heads
 from tallylake.plans import landing, maintenance, monthly
+from tallylake.plans.coupons import load_coupon_pages
 from tallylake.plans.daily import daily_refresh
+from tallylake.plans.invoices import load_invoices
 from tallylake.plans.latest import (
     latest_rows,
     merge_subscriptions,
@@ -162,6 +164,22 @@ def test_compaction_between_a_stop_and_the_restart_doubles_nothing(spark, lake,
     assert values(lake.history["customers"], "id") == ["c"]
 
 
+def test_a_coupon_download_counts_once_its_last_page_has_come(spark, lake, until_done):
+    first = page(1, [], "coupons", body='{"list": [{"coupon": {"id": "A"}}], "next_offset": "2"}')
+    last = page(2, [{"id": "B"}], "coupons", run_id=1, request_offset="2")
+    for pages, coupons in (([first], []), ([first, last], ["A", "B"]), ([first, last], ["A", "B"])):
+        until_done(lambda: load_coupon_pages(lake, table(spark, "coupon_pages", pages)))
+        assert values(lake.coupon_editions.read(), "id") == coupons
+    assert values(lake.quarantine["coupon_pages"].read(), "page_id") == [1]
+
+
+def test_invoices_are_appended_once(spark, lake, until_done):
+    pages = table(spark, "api_pages", [page(1, [{"id": "i", "updated_at": 0, "date": 0}, {"id": "j"}], "invoices")])
+    assert [until_done(lambda: load_invoices(lake, pages)) for _ in range(2)] == [1, 0]
+    assert values(lake.invoices.read(), "id") == ["i"]
+    assert values(lake.quarantine["invoices"].read(), "position", "verdict") == [(1, "bad_updated_at")]
+
+
 def test_a_failed_rebuild_leaves_the_published_table_as_it_was(spark, lake):
     old, new = (table(spark, "subscription_log", [subscription(name, "2021-01-01")]) for name in ("old", "new"))
     rebuild_latest_tables(lake, {"subscriptions": old})
