@@ -12,6 +12,7 @@ import xxhash
 
 BLOCK_BYTES = 1 << 20
 _ROW_BYTES = 256
+_MIN_SLOTS = 1 << 12
 
 _SPACE = 0x20
 _LOWER_CASE = bytes(range(256)).lower()
@@ -19,7 +20,7 @@ _LOWER_CASE = bytes(range(256)).lower()
 SPLIT_AT_SPACES = bytes(_SPACE if 0x09 <= byte <= 0x0D else byte for byte in _LOWER_CASE)
 SPLIT_AT_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in _LOWER_CASE)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
 
 
@@ -47,7 +48,9 @@ class Ragged(NamedTuple):
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -58,10 +61,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def block_slices(values: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
-    """Runs of whole texts or lists, each at most ``block_bytes`` plus the size of its last value."""
+    """Even runs of whole texts or lists, each at most ``block_bytes`` plus the size of its last value."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     starts = offsets_of(measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)[:-1]
-    cuts = np.flatnonzero(run_starts(starts // block_bytes)).tolist()
+    total = starts.max(initial=0) + 1
+    cuts = np.flatnonzero(run_starts(starts * -(-total // block_bytes) // total)).tolist()
     return [slice(*ends) for ends in pairwise([*cuts, len(values)])]
 
 
@@ -80,6 +84,11 @@ def binary_array(data: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def eight_bytes_from(padded: bytes | np.ndarray, byte_order: str = "<u8") -> np.ndarray:
+    """The 64-bit number that starts at each byte but the last seven. The numbers overlap, and nothing is copied."""
+    return np.ndarray(len(padded) - 7, byte_order, padded, strides=1)
+
+
 def interleave(choice: np.ndarray, if_true: pa.Array, if_false: pa.Array) -> pa.Array:
     """Put back in order the results for the two parts into which ``choice`` split an array."""
     places = np.where(choice, np.cumsum(choice), len(if_true) + np.cumsum(~choice)) - 1
@@ -97,6 +106,46 @@ def combine(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+class HashIndex:
+    """Finds 64-bit hashes among ``keys``, all at once. ``examples`` has for each key one place that holds its value.
+
+    Every key is written to a slot of a table, and those that lose theirs to another go to a further, smaller one.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys, self._tables = keys, []
+        self.examples = places = np.arange(len(keys))
+        while len(places):
+            table = np.full(max(1 << (2 * len(places)).bit_length(), _MIN_SLOTS), -1, np.int32)
+            slots = _slots(keys, table, len(self._tables))
+            table[slots] = places
+            winners = table.take(slots)
+            losers = np.flatnonzero(self.keys.take(winners) != keys)
+            settled, places, keys = places, places.take(losers), keys.take(losers)
+            self.examples[settled if self._tables else slice(None)] = winners
+            self._tables.append(table)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def __reduce__(self) -> tuple:
+        """Only the keys are broadcast. The tables are several times larger, and quickly rebuilt."""
+        return HashIndex, (self.keys,)
+
+    def find(self, wanted: np.ndarray, attempt: int = 0) -> np.ndarray:
+        """A place of each wanted hash among the keys, or -1."""
+        if attempt == len(self._tables) or not len(wanted):
+            return np.full(len(wanted), -1)
+        places = self._tables[attempt].take(_slots(wanted, self._tables[attempt], attempt)).astype(np.intp)
+        displaced = np.flatnonzero((self.keys.take(places) != wanted) & (places >= 0))
+        places[displaced] = self.find(wanted.take(displaced), attempt + 1)
+        return places
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray, attempt: int) -> np.ndarray:
+    return (combine(hashes, attempt) if attempt else hashes).view(np.int64) & len(table) - 1
+
+
 class Words(NamedTuple):
     """A 64-bit hash of each lower-cased word, by text, and where the word lies in the texts' bytes."""
 
@@ -119,12 +168,12 @@ def find_words(texts: pa.Array, splitting: bytes = SPLIT_AT_SPACES) -> Words:
 
 def _hash_spans(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash all words at once, eight bytes per step. The few long ones are hashed singly."""
-    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    hashes = combine(lengths.view(np.uint64), eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    eight_bytes = eight_bytes_from(padded)
+    hashes = combine(lengths.view(np.uint64), eight_bytes[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD, 8):
         left = lengths[longer] - done
-        hashes[longer] = combine(hashes[longer], eight_bytes[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
+        hashes[longer] = combine(hashes[longer], eight_bytes[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)])
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(padded[starts[word] : starts[word] + lengths[word]])

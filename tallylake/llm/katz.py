@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +24,26 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named, total, union_all
 from tallylake.llm import ngram_shards as shards
-from tallylake.llm.arrays import block_slices
+from tallylake.llm.arrays import BLOCK_BYTES, HashIndex, block_slices
 from tallylake.llm.frames import read_bucketed, share, shuffles_released, write_bucketed
 from tallylake.llm.ngram_shards import ANSWERS, SUMS, WORD_QUESTIONS, Grams, Layout, Level, Scorer
 from tallylake.llm.parcels import PARCEL, PARCEL_SCHEMA
 from tallylake.operators.skew import shuffle_partitions
-from tallylake.storage import qualified, scratch_folder, stage, stage_briefly
+from tallylake.storage import qualified, scratch_folder, stage, stage_briefly, stage_measuring
 
 # A shard holds the n-grams of about this much text, and a context is heavy from about a quarter as many tokens.
 SHARD_TEXT_BYTES = 3 << 20
 HEAVY_COUNT = 1 << 17
 # Only an n-gram that makes up one in this many of a sample counts as frequent, which bounds their number.
 MAX_FREQUENT = 1 << 22
-_SAMPLE_BYTES = 96 << 20
-_MIN_SAMPLE_SHARE = 1 / 128
-_SAMPLE_HITS_PER_HEAVY = 32
+_SHORT_CODES = 1 << 20
+_VOCABULARY_SAMPLE_BYTES = 96 << 20
+# How often a barely heavy n-gram is expected in the sampled texts, and among the places sampled from those.
+_TEXT_HITS, _PLACE_HITS = 1024, 32
 _MAX_BUCKETS = 100_000
+_SHARDS_PER_BUCKET = 16
 _COUNTS, _WEIGHTS = "counts", "weights"
+_ANSWERED = ("known", "base", "score")
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ class KatzModel:
     def read(cls, spark: SparkSession, path: str) -> KatzModel:
         """The model that ``fit_katz`` stored at ``path``."""
         rows = spark.read.parquet(f"{path}/summary").toArrow().to_pandas().set_index("length")
-        heavy = {length: pd.Index(keys.view(np.uint64)) for length, keys in rows["heavy"].items()}
+        heavy = {length: HashIndex(keys.view(np.uint64)) for length, keys in rows["heavy"].items()}
         levels = {length: Level(*row) for length, row in rows[list(Level._fields)].iterrows()}
         words = rows.loc[1]
-        layout = Layout(int(words["shards"]), pd.Index(words["vocabulary"].view(np.uint64)), heavy)
+        layout = Layout(int(words["shards"]), HashIndex(words["vocabulary"].view(np.uint64)), heavy)
         sizes = int(words["tokens"]), int(words["distinct"])
         return cls(spark, qualified(spark, path), int(words["buckets"]), layout, levels, *sizes)
 
@@ -90,40 +92,54 @@ class KatzModel:
         counts = "bigint(tokens) AS n_tokens", "bigint(known) AS n_known"
         return sums.selectExpr("owner AS doc_id", *counts, f"base - tokens * log10({outcomes}) AS base_score", "score")
 
-    def _answer_frequent(self, texts: DataFrame) -> dict[int, pd.DataFrame]:
+    def _answer_frequent(self, texts: DataFrame) -> dict[int, tuple[HashIndex, dict[str, np.ndarray]]]:
         """Look up the texts' commonest n-grams once, so that their occurrences need not all go to the same shards."""
-        frequent = _frequent_grams(texts, _text_bytes(texts), len(self.levels))
-        asked = {length: Grams.of([*map(self.layout.encode, words)]) for length, (words, _) in frequent.items()}
+        sampled = _frequent_grams(texts, len(self.levels), _TEXT_HITS / HEAVY_COUNT, with_light_words=False)
+        frequent = {length: words for length, (words, _) in sampled.items()}
+        frequent[1] = [np.union1d(frequent[1], self.layout.vocabulary.keys)]
+        asked = {length: Grams.of([*map(self.layout.encode, words)]) for length, words in frequent.items()}
         numbers = {length: np.arange(len(grams.keys)) + (length << 32) for length, grams in asked.items()}
         plain = Scorer(self.layout, self.levels, {})
         questions = [parcel for length in asked for parcel in plain.ask(numbers[length], asked[length], 0)]
         questions += plain.ask(numbers[1], asked[1], 0, about_words=True)
         parcels = self.spark.createDataFrame(pa.Table.from_batches(questions).combine_chunks(), PARCEL)
-        answers = self._evaluate(parcels, share(self.spark, plain)).drop("tokens").toArrow().to_pandas()
-        answers = answers.set_index("owner")
-        return {length: answers.loc[numbers[length]].set_axis(grams.keys) for length, grams in asked.items()}
-
-    def _evaluate(self, questions: DataFrame, scorer: Callable[[], Scorer]) -> DataFrame:
-        """Pass questions down the tables, longest n-grams first, and add up the answers for each owner."""
+        visited = np.unique(self.layout.homes(asked[len(asked)])).tolist()
+        answers = self._evaluate(parcels, share(self.spark, plain), visited).toArrow().sort_by("owner")
+        columns = {name: answers[name].to_numpy() for name in answers.column_names}
+        of_length = {length: columns["owner"] >> 32 == length for length in asked}
+        return {
+            length: (HashIndex(grams.keys), {name: columns[name][of_length[length]] for name in _ANSWERED})
+            for length, grams in asked.items()
+        }
+
+    def _evaluate(self, questions: DataFrame, scorer: Callable[[], Scorer], visited: list | None = None) -> DataFrame:
+        """Pass questions down the tables, longest n-grams first, and add up the answers for each owner.
+
+        ``visited`` names the shards of the first table that the questions go to, where that is known beforehand.
+        """
         with ExitStack() as scratch:
             steps = []
             for length in sorted(self.levels, reverse=True):
-                work = partial(_answer, scorer, length)
-                answered = _beside_table(questions, self._shards(length), self.buckets, work)
+                stored = self._shards(length)
+                if visited is not None and not steps:
+                    stored = stored.where(F.col("shard").isin(visited))
+                answered = _beside_table(questions, stored, self.buckets, partial(_answer, scorer, length))
                 steps.append(scratch.enter_context(stage_briefly(answered)))
                 questions = steps[-1].where(F.col("kind") >= WORD_QUESTIONS.kind)
-            return stage(_add_up(union_all(steps), "tokens", "known", "base", "score"))
+            return stage(_add_up(union_all(steps), "tokens", *_ANSWERED))
 
     def _shards(self, length: int) -> DataFrame:
-        """Each shard's parcel of counts and parcel of weights, still in their buckets."""
+        """Each shard's parcels of counts and its parcel of weights, still in their buckets."""
         counts, weights = (
-            _table(self.spark, self.path, part, length, self.buckets)
-            .where(F.col("kind") == records.kind)
-            .selectExpr("shard", f"struct(kind, sender, widths, digits) AS {part}")
-            for part, records in ((_COUNTS, shards.counts_of(length)), (_WEIGHTS, shards.WEIGHTS))
+            _table(self.spark, self.path, part, length, self.buckets).selectExpr(
+                "shard", f"struct(kind, sender, widths, digits) AS {part}"
+            )
+            for part in (_COUNTS, _WEIGHTS)
         )
-        both = counts.join(weights.hint("merge"), "shard")
-        return both.selectExpr("shard", f"inline(array({_COUNTS}, {_WEIGHTS}))")
+        weights = weights.where(f"weights.kind = {shards.WEIGHTS.kind}").withColumnRenamed("shard", "weighed")
+        once_per_shard = F.expr(f"shard = weighed AND counts.kind = {shards.FOLLOWERS.kind}")
+        both = counts.join(weights.hint("merge"), once_per_shard, "left")
+        return both.selectExpr("shard", "inline(if(weights IS NULL, array(counts), array(counts, weights)))")
 
 
 def fit_katz(docs: DataFrame, order: int = 3, path: str | None = None) -> KatzModel:
@@ -137,7 +153,7 @@ def fit_katz(docs: DataFrame, order: int = 3, path: str | None = None) -> KatzMo
     with shuffles_released(spark):
         layout = _plan_layout(texts, order)
         shared = share(spark, layout)
-        buckets = min(layout.shards, max(shuffle_partitions(docs), layout.shards // 32), _MAX_BUCKETS)
+        buckets = min(layout.shards, max(_tasks(docs), layout.shards // _SHARDS_PER_BUCKET), _MAX_BUCKETS)
         levels: dict[int, Level] = {}
         summaries: dict[int, dict] = {}
 
@@ -160,9 +176,12 @@ def fit_katz(docs: DataFrame, order: int = 3, path: str | None = None) -> KatzMo
             sums = _collect_sums(weights, len(layout.heavy[length]), "kept", "covered")
             levels[length] = levels[length]._replace(backoffs=shards.backoffs(**sums))
 
-        counts = store_counts(_merged(_tally_texts(texts, shared), order, shared, buckets), order)
+        def merge(tallies: DataFrame, length: int) -> DataFrame:
+            return _per_shard(tallies.repartition(buckets, "shard"), shards.merge, length, shared)
+
+        counts = store_counts(merge(_tally_texts(texts, shared), order), order)
         for length in range(order, 1, -1):
-            with stage_briefly(_merged(_tally_table(counts, length, shared), length - 1, shared, buckets)) as merged:
+            with stage_briefly(merge(_per_shard(counts, shards.tally_suffixes, length, shared), length - 1)) as merged:
                 is_answer = F.col("kind") == ANSWERS.kind
                 shorter = store_counts(merged.where(~is_answer).repartition(buckets, "shard"), length - 1)
                 store_weights(counts, merged.where(is_answer), length)
@@ -177,10 +196,10 @@ def _write_summary(
 ) -> None:
     """One row per n-gram length. That of the unigrams also has what concerns the whole model."""
     rows = [
-        {"length": length, "heavy": layout.heavy[length].to_numpy().view(np.int64), **levels[length]._asdict()}
+        {"length": length, "heavy": layout.heavy[length].keys.view(np.int64), **levels[length]._asdict()}
         for length in sorted(levels)
     ]
-    vocabulary = layout.vocabulary.to_numpy().view(np.int64)
+    vocabulary = layout.vocabulary.keys.view(np.int64)
     rows[0] |= {"shards": layout.shards, "buckets": buckets, "vocabulary": vocabulary, **sizes}
     spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(f"{path}/summary")
 
@@ -189,41 +208,46 @@ def _table(spark: SparkSession, path: str, part: str, length: int, buckets: int)
     return read_bucketed(spark, f"{path}/{part}/length={length}", PARCEL, "shard", buckets)
 
 
-def _text_bytes(texts: DataFrame) -> int:
-    return texts.selectExpr(total("coalesce(octet_length(text), 0) + 1")).first()[0]
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in block_slices(batch["text"]))
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy. More would only add start-up costs, since shards bound the memory."""
+    return min(shuffle_partitions(rows), 3 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _plan_layout(texts: DataFrame, order: int) -> Layout:
-    size = _text_bytes(texts)
+    size = texts.selectExpr(total("coalesce(octet_length(text), 0) + 1")).first()[0]
     needed = size / SHARD_TEXT_BYTES
-    count = max(1, math.ceil(needed), min(shuffle_partitions(texts), math.ceil(16 * needed)))
-    frequent = _frequent_grams(texts, size, order)
-    coding = Layout(count, pd.Index(frequent[1][0][0]), {})
-    heavy = {1: pd.Index(Grams.of([np.zeros(1, np.uint64)]).contexts)}
+    count = max(1, math.ceil(needed), min(_tasks(texts), math.ceil(4 * needed)))
+    share_of_texts = max(_VOCABULARY_SAMPLE_BYTES / max(size, 1), _TEXT_HITS / HEAVY_COUNT)
+    frequent = _frequent_grams(texts, order, share_of_texts, with_light_words=True)
+    (commonest,), _ = frequent[1]
+    coding = Layout(count, HashIndex(commonest[:_SHORT_CODES]), {})
+    heavy = {1: HashIndex(Grams.of([np.zeros(1, np.uint64)]).contexts)}
     for length in range(1, order):
         words, estimates = frequent[length]
-        heavy[length + 1] = pd.Index(Grams.of([*map(coding.encode, words[:, estimates >= HEAVY_COUNT])]).keys)
+        heavy[length + 1] = HashIndex(Grams.of([*map(coding.encode, words[:, estimates >= HEAVY_COUNT])]).keys)
     return Layout(count, coding.vocabulary, heavy)
 
 
-def _frequent_grams(texts: DataFrame, size: int, order: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By length, the word hashes and estimated counts of frequent words and heavy n-grams, commonest first.
+def _frequent_grams(
+    texts: DataFrame, order: int, share_of_texts: float, with_light_words: bool
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the word hashes and estimated counts of the heavy n-grams, or all frequent words, commonest first.
 
     They come from a sample, because they decide only how the work is divided.
     """
-    share_of_texts = min(1.0, max(_SAMPLE_BYTES / max(size, 1), _MIN_SAMPLE_SHARE))
-    share_of_grams = min(1.0, _SAMPLE_HITS_PER_HEAVY / HEAVY_COUNT / share_of_texts)
+    share_of_texts = min(1.0, share_of_texts)
+    share_of_places = min(1.0, _PLACE_HITS / HEAVY_COUNT / share_of_texts)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = np.random.default_rng(0)
         for block in _blocks(batches):
             stream, _ = shards.token_stream(block["text"], order)
             for length in range(1, order + 1):
-                rate = share_of_grams if length > 1 else 1.0
+                rate = 1.0 if length == 1 and with_light_words else share_of_places
                 starts = np.flatnonzero(draws.random(len(stream) - length + 1) < rate)
                 grams, places = Grams.of([stream[starts + step] for step in range(length)]).distinct()
                 columns = [*grams.words, *[np.zeros_like(grams.keys)] * (order - length)]
@@ -233,10 +257,11 @@ def _frequent_grams(texts: DataFrame, size: int, order: int) -> dict[int, tuple[
     words = [f"word_{place}" for place in range(order)]
     names = ["estimate", "length", *words]
     schema = ", ".join(["estimate double", *(f"{name} long" for name in names[1:])])
-    sampled = texts.select("text").sample(share_of_texts, seed=0).mapInArrow(sample, schema)
-    # A token and its space take at least two bytes, and about six in prose.
-    least = f"greatest({size / 6 / MAX_FREQUENT}D, if(length > 1, {HEAVY_COUNT}, 0))"
-    found = sampled.groupBy(*names[1:]).agg(*named(estimate="sum(estimate)")).where(f"estimate >= {least}").toArrow()
+    sampled = texts.select("text").sample(fraction=share_of_texts, seed=0).mapInArrow(sample, schema)
+    estimates = sampled.groupBy(*names[1:]).agg(*named(estimate="sum(estimate)"))
+    estimates, sizes = stage_measuring(estimates, tokens=total("if(length = 1, estimate, 0)"))
+    least = f"greatest({sizes['tokens'] / MAX_FREQUENT}D, if(length = 1 AND {with_light_words}, 0, {HEAVY_COUNT}))"
+    found = estimates.where(f"estimate >= {least}").toArrow()
     found = found.sort_by([("estimate", "descending"), *((name, "ascending") for name in words)])
     by_length = {length: found.filter(pc.field("length") == length) for length in range(1, order + 1)}
     return {
@@ -252,19 +277,13 @@ def _tally_texts(texts: DataFrame, shared: Callable[[], Layout]) -> DataFrame:
     return texts.mapInArrow(tally, PARCEL)
 
 
-def _tally_table(counts: DataFrame, length: int, shared: Callable[[], Layout]) -> DataFrame:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        return (shards.tally_suffixes(shard, length, shared()) for shard in stored)
-
-    return counts.where(F.col("kind") == shards.counts_of(length).kind).mapInArrow(tally, PARCEL)
-
-
-def _merged(tallies: DataFrame, length: int, shared: Callable[[], Layout], buckets: int) -> DataFrame:
-    def merge(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(shards.merge(key[0].as_py(), parcels, length, shared()))
+def _per_shard(
+    parcels: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], length: int, shared: Callable[[], Layout]
+) -> DataFrame:
+    def apply(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(work(key[0].as_py(), rows, length, shared()))
 
-    return tallies.repartition(buckets, "shard").groupBy("shard").applyInArrow(merge, PARCEL)
+    return parcels.groupBy("shard").applyInArrow(apply, PARCEL)
 
 
 def _weigh(shared: Callable[[], tuple], length: int, *shard_and_parcels: object) -> Iterator[pa.RecordBatch]:
@@ -291,13 +310,14 @@ def _add_up(parcels: DataFrame, *names: str) -> DataFrame:
     """Per ``owner``, the total of each of the named kinds of partial sum."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[part] for batch in batches for part in block_slices(batch["digits"])):
+        for block in (batch[part] for batch in batches for part in block_slices(batch["digits"], 8 * BLOCK_BYTES)):
             for number, name in enumerate(names):
                 owners, values = SUMS[name].unpack(block)
-                columns = [owners.view(np.int64), np.full(len(owners), number, np.int8), values.view(float)]
+                owners, values = shards.totals_by(owners.view(np.int64), values.view(float))
+                columns = [owners, np.full(len(owners), number, np.int8), values]
                 yield pa.record_batch(columns, ["owner", "name", "value"])
 
-    wanted = parcels.where(F.col("kind").isin([SUMS[name].kind for name in names]))
+    wanted = parcels.where(F.col("kind").isin([SUMS[name].kind for name in names])).coalesce(_tasks(parcels))
     rows = wanted.mapInArrow(unpack, "owner long, name byte, value double")
     return rows.groupBy("owner").agg(*named(**{name: total("value", f"name = {n}") for n, name in enumerate(names)}))
 

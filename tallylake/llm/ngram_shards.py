@@ -12,10 +12,9 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from tallylake.llm.arrays import Ragged, combine, find_words, offsets_of
+from tallylake.llm.arrays import HashIndex, Ragged, find_words, offsets_of, run_starts
 from tallylake.llm.parcels import Records, shard_of
 
 # Counts above this are taken to be reliable and are not discounted.
@@ -29,10 +28,16 @@ SUMS = {
 }
 ANSWERS = Records(20, 2)  # count of an n-gram, denominator of its context
 WEIGHTS = Records(21, 1)  # log10 backoff weight of a context
+FOLLOWERS = Records(22, 2)  # last word of an n-gram, its count less one
 WORD_QUESTIONS = Records(200, 2, ascending=True)  # document, word
 
 
-def counts_of(length: int) -> Records:
+def contexts_of(length: int) -> Records:
+    """The words of a context, and the number of its ``FOLLOWERS`` less one."""
+    return Records(50 + length, length)
+
+
+def tallies_of(length: int) -> Records:
     """The words of an n-gram, and its count less one."""
     return Records(100 + length, length + 1)
 
@@ -51,18 +56,29 @@ class Grams(NamedTuple):
 
     @classmethod
     def of(cls, words: Sequence[np.ndarray]) -> Grams:
-        contexts = reduce(combine, words[:-1], np.ones(len(words[0]), np.uint64))
-        return cls(words, contexts, combine(contexts, words[-1]))
+        contexts = _hashes(words[:-1], len(words[0]))
+        return cls(words, contexts, _extended(contexts, words[-1]))
 
     def take(self, places: np.ndarray) -> Grams:
-        return Grams([column[places] for column in self.words], self.contexts[places], self.keys[places])
+        return Grams([column.take(places) for column in self.words], self.contexts.take(places), self.keys.take(places))
 
     def distinct(self) -> tuple[Grams, np.ndarray]:
-        """Each n-gram once, in order of first appearance, and where each of the given ones is among them."""
-        places, keys = pd.factorize(self.keys)
-        examples = np.empty(len(keys), np.intp)
-        examples[places] = np.arange(len(places))
-        return self.take(examples), places
+        """Each n-gram once, and where each of the given ones is among them."""
+        examples = HashIndex(self.keys).examples
+        is_example = examples == np.arange(len(examples))
+        return self.take(np.flatnonzero(is_example)), (np.cumsum(is_example) - 1).take(examples)
+
+
+def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hash of each sequence with one more word. One multiplication is enough, as words are ranks or hashes."""
+    mixed = hashes + words
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 29
+    return mixed
+
+
+def _hashes(words: Sequence[np.ndarray], rows: int) -> np.ndarray:
+    return reduce(_extended, words, np.ones(rows, np.uint64))
 
 
 @dataclass(frozen=True)
@@ -74,15 +90,15 @@ class Layout:
     """
 
     shards: int
-    vocabulary: pd.Index
-    heavy: Mapping[int, pd.Index]
+    vocabulary: HashIndex
+    heavy: Mapping[int, HashIndex]
 
     def encode(self, hashes: np.ndarray) -> np.ndarray:
-        places = self.vocabulary.get_indexer(hashes)
+        places = self.vocabulary.find(hashes)
         return np.where(places < 0, hashes, places.view(np.uint64))
 
     def homes(self, grams: Grams) -> np.ndarray:
-        is_heavy = self.heavy[len(grams.words)].get_indexer(grams.contexts) >= 0
+        is_heavy = self.heavy[len(grams.words)].find(grams.contexts) >= 0
         return shard_of(np.where(is_heavy, grams.keys, grams.contexts), self.shards)
 
     def grams(self, texts: pa.Array) -> tuple[Grams, np.ndarray]:
@@ -138,25 +154,39 @@ def backoffs(kept: np.ndarray, covered: np.ndarray) -> np.ndarray:
 
 def sums(name: str, owners: np.ndarray, values: np.ndarray | None, shard: int) -> pa.RecordBatch:
     """A parcel with the total of ``values``, or else the number of entries, per owner."""
-    places, distinct = pd.factorize(owners, sort=True, size_hint=1 << 12)
-    totals = np.bincount(places, values, len(distinct)).astype(float)
+    distinct, totals = totals_by(owners, values)
     return SUMS[name].pack(shard, [distinct, totals.view(np.uint64)])
 
 
+def totals_by(owners: np.ndarray, values: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct owners in order, with their totals. Runs of one owner, which are common, are added up first."""
+    firsts = np.flatnonzero(run_starts(owners))
+    runs = np.add.reduceat(np.ones(len(owners)) if values is None else values, firsts, dtype=float)
+    distinct, places = np.unique(owners.take(firsts), return_index=True, return_inverse=True)[::2]
+    return distinct, np.bincount(places, runs, len(distinct)).astype(float)
+
+
 class Shard:
-    """The distinct n-grams of one length that live in one shard, with their counts."""
+    """The distinct n-grams of one length that live in one shard, grouped by context."""
 
-    def __init__(self, grams: Grams, counts: np.ndarray, layout: Layout) -> None:
-        self.grams, self.counts = grams, counts
-        self.context_of, self.contexts = pd.factorize(grams.contexts)
-        self.heavy_places = layout.heavy[len(grams.words)].get_indexer(self.contexts)
-        self.totals = self.per_context(counts)
-        self.discounted = self.per_context(counts <= MAX_DISCOUNTED)
+    def __init__(self, contexts: Sequence[np.ndarray], followers: Sequence[np.ndarray], layout: Layout) -> None:
+        *self.context_words, further_words = contexts
+        self.words, self.counts = followers[0], followers[1].astype(np.int64) + 1
+        self.contexts = _hashes(self.context_words, len(further_words))
+        self.context_of = np.repeat(np.arange(len(self.contexts)), further_words.astype(np.int64) + 1)
+        self.heavy_places = layout.heavy[len(contexts)].find(self.contexts)
+        self.totals = self.per_context(self.counts)
+        self.discounted = self.per_context(self.counts <= MAX_DISCOUNTED)
 
     @classmethod
-    def read(cls, parcels: pa.Table | pa.RecordBatch, length: int, layout: Layout) -> Shard:
-        *words, further = counts_of(length).unpack(parcels)
-        return cls(Grams.of(words), further.view(np.int64) + 1, layout)
+    def read(cls, parcels: pa.Table, length: int, layout: Layout) -> Shard:
+        return cls(contexts_of(length).unpack(parcels), FOLLOWERS.unpack(parcels), layout)
+
+    def keys(self) -> np.ndarray:
+        return _extended(self.contexts.take(self.context_of), self.words)
+
+    def suffixes(self) -> Grams:
+        return Grams.of([*(column.take(self.context_of) for column in self.context_words[1:]), self.words])
 
     def per_context(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.context_of, values, len(self.contexts))
@@ -178,26 +208,36 @@ def tally(grams: Grams, counts: np.ndarray | None, layout: Layout, sender: int =
     """Send each distinct n-gram to its home, once, with its count so far."""
     distinct, places = grams.distinct()
     further = np.bincount(places, counts, len(distinct.keys)) - 1
-    return counts_of(len(grams.words)).pack(layout.homes(distinct), [*distinct.words, further], sender)
+    return tallies_of(len(grams.words)).pack(layout.homes(distinct), [*distinct.words, further], sender)
 
 
-def tally_suffixes(stored: pa.RecordBatch, length: int, layout: Layout) -> pa.RecordBatch:
+def tally_suffixes(shard: int, stored: pa.Table, length: int, layout: Layout) -> Iterator[pa.RecordBatch]:
     """Count the next shorter n-grams from one stored shard. The tally doubles as a question about each of them."""
-    _, *suffixes, further = counts_of(length).unpack(stored)
-    return tally(Grams.of(suffixes), further + 1.0, layout, stored["shard"][0].as_py())
+    own = Shard.read(stored, length, layout)
+    yield tally(own.suffixes(), own.counts, layout, shard)
 
 
 def merge(shard: int, tallies: pa.Table, length: int, layout: Layout) -> Iterator[pa.RecordBatch]:
     """Add up the tallies of one shard, and answer the shards of longer n-grams that sent them."""
-    *words, further = counts_of(length).unpack(tallies)
+    *words, further = tallies_of(length).unpack(tallies)
     grams, places = Grams.of(words).distinct()
-    merged = Shard(grams, np.bincount(places, further + 1.0).astype(np.int64), layout)
-    yield counts_of(length).pack(shard, [*grams.words, merged.counts - 1])
+    order = np.argsort(HashIndex(grams.contexts).examples, kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    grams, places = grams.take(order), ranks.take(places)
+
+    firsts = np.flatnonzero(run_starts(grams.contexts))
+    contexts = [*(column.take(firsts) for column in grams.words[:-1]), np.diff(firsts, append=len(order)) - 1]
+    followers = [grams.words[-1], np.bincount(places, further + 1.0) - 1]
+    yield contexts_of(length).pack(shard, contexts)
+    yield FOLLOWERS.pack(shard, followers)
+
+    merged = Shard(contexts, followers, layout)
     yield sums("types", np.minimum(merged.counts, MAX_DISCOUNTED + 2), None, shard)
     yield from merged.heavy_sums(shard, total=merged.totals, discounted=merged.discounted)
     if length < len(layout.heavy):
         divisors = denominators(merged.totals, merged.discounted)[merged.context_of]
-        yield ANSWERS.pack(counts_of(length).senders(tallies), [merged.counts[places], divisors[places]], shard)
+        yield ANSWERS.pack(tallies_of(length).senders(tallies), [merged.counts[places], divisors[places]], shard)
 
 
 def weigh(
@@ -207,10 +247,10 @@ def weigh(
     own = Shard.read(stored, length, layout)
     kept, covered = own.per_context(own.probabilities(levels[length])), np.zeros(len(own.contexts))
     if length > 1:
-        suffixes, places = Grams.of(own.grams.words[1:]).distinct()
+        suffixes, places = own.suffixes().distinct()
         counts, divisors = answered = np.empty((2, len(suffixes.keys)), np.int64)
         answered[:, np.argsort(layout.homes(suffixes), kind="stable")] = ANSWERS.unpack(answers.sort_by("sender"))
-        heavy_places, shorter = layout.heavy[length - 1].get_indexer(suffixes.contexts), levels[length - 1]
+        heavy_places, shorter = layout.heavy[length - 1].find(suffixes.contexts), levels[length - 1]
         probabilities = shorter.discounted(counts) / _with_heavy(divisors, heavy_places, shorter.denominators)
         covered = own.per_context(probabilities[places])
     yield WEIGHTS.pack(shard, [backoffs(kept, covered).view(np.uint64)])
@@ -223,7 +263,7 @@ class Scorer:
 
     layout: Layout
     levels: Mapping[int, Level]
-    hot: Mapping[int, pd.DataFrame]
+    hot: Mapping[int, tuple[HashIndex, Mapping[str, np.ndarray]]]
 
     def ask_about_texts(self, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         grams, tokens = self.layout.grams(texts)
@@ -234,37 +274,39 @@ class Scorer:
 
     def ask(self, owners: np.ndarray, grams: Grams, shard: int, about_words: bool = False) -> Iterator[pa.RecordBatch]:
         """Ask for each n-gram's score, or for what the unigram baseline needs to know about each word."""
-        length = len(grams.words)
+        length, waiting = len(grams.words), np.arange(len(owners))
         if length in self.hot:
-            places = self.hot[length].index.get_indexer(grams.keys)
+            keys, answers = self.hot[length]
+            places = keys.find(grams.keys)
             ready, waiting = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
             for name in ("known", "base") if about_words else ("score",):
-                yield sums(name, owners[ready], self.hot[length][name].to_numpy()[places[ready]], shard)
-            owners, grams = owners[waiting], grams.take(waiting)
+                yield sums(name, owners.take(ready), answers[name].take(places.take(ready)), shard)
         records = WORD_QUESTIONS if about_words else questions_of(length)
-        yield records.pack(self.layout.homes(grams), [owners, *grams.words])
+        homes = self.layout.homes(grams)
+        waiting = waiting.take(np.argsort(homes.take(waiting), kind="stable"))
+        yield records.pack(homes.take(waiting), [column.take(waiting) for column in (owners, *grams.words)])
 
     def answer(self, shard: int, asked: pa.Table, stored: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         """One step of the recursion: a seen n-gram has its probability, and any other backs off to its suffix."""
         if not len(asked):
             return
         own, level = Shard.read(stored, length, self.layout), self.levels[length]
-        seen_keys, handled = pd.Index(own.grams.keys), [questions_of(length).kind]
+        seen_keys, handled = HashIndex(own.keys()), [questions_of(length).kind]
         owners, *words = questions_of(length).unpack(asked)
         grams = Grams.of(words)
-        places = seen_keys.get_indexer(grams.keys)
+        places = seen_keys.find(grams.keys)
         scores = np.append(np.log10(own.probabilities(level)), 0)[places]
 
         unseen = np.flatnonzero(places < 0)
         contexts = grams.contexts[unseen]
-        weights = np.append(WEIGHTS.unpack(stored)[0].view(float), 0)[pd.Index(own.contexts).get_indexer(contexts)]
-        scores[unseen] = _with_heavy(weights, self.layout.heavy[length].get_indexer(contexts), level.backoffs)
+        weights = np.append(WEIGHTS.unpack(stored)[0].view(float), 0)[HashIndex(own.contexts).find(contexts)]
+        scores[unseen] = _with_heavy(weights, self.layout.heavy[length].find(contexts), level.backoffs)
         yield sums("score", owners, scores, shard)
         if length > 1:
             yield from self.ask(owners[unseen], Grams.of([column[unseen] for column in words[1:]]), shard)
         else:
             owners, *words = WORD_QUESTIONS.unpack(asked)
-            counts = np.append(own.counts, 0)[seen_keys.get_indexer(Grams.of(words).keys)]
+            counts = np.append(own.counts, 0)[seen_keys.find(Grams.of(words).keys)]
             yield sums("known", owners, counts > 0, shard)
             yield sums("base", owners, np.log10(counts + 1), shard)
             handled.append(WORD_QUESTIONS.kind)

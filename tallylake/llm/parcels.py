@@ -13,14 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallylake.llm.arrays import Ragged, binary_array, bytes_of, offsets_of, run_starts
+from tallylake.llm.arrays import LOW_BYTES, Ragged, binary_array, bytes_of, eight_bytes_from, offsets_of, run_starts
 
 PARCEL = "shard long, kind long, sender long, widths binary, digits binary"
 PARCEL_SCHEMA = pa.schema(
     {"shard": pa.int64(), "kind": pa.int64(), "sender": pa.int64(), "widths": pa.binary(), "digits": pa.binary()}
 )
-_WIDTH_STEPS = np.array([1 << 8 * width for width in range(8)], np.uint64)
-_KEPT_BYTES = np.array([int.from_bytes(b"\1" * width, "little") for width in range(9)], "<u8")
+# The bytes that a number needs, by the exponent that it has as a 32-bit float.
+_WIDTH_OF_EXPONENT = np.clip((np.arange(256) - 119) // 8, 0, 8).astype(np.uint8)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -52,13 +52,15 @@ class Records(NamedTuple):
             numbers[1:, 0] = np.diff(numbers[:, 0])
             numbers[firsts, 0] = bases
 
-        widths = sum((numbers >= step).view(np.uint8) for step in _WIDTH_STEPS)
-        digits = np.compress(_KEPT_BYTES.take(widths.ravel()).view(bool), numbers.ravel().view(np.uint8))
-        nibbles = widths[:, ::2].copy()
-        nibbles[:, : self.fields // 2] |= widths[:, 1::2] << 4
+        widths = _WIDTH_OF_EXPONENT.take(numbers.astype(np.float32).view(np.int32) >> 23)
+        starts = offsets_of(widths.ravel())
+        digits = np.empty(starts[-1] + 8, np.uint8)
+        # Each number is written whole, and its leading zeros are then overwritten by the next.
+        eight_bytes_from(digits)[starts[:-1]] = numbers.ravel()
+        pairs = np.pad(widths, [(0, 0), (0, self.fields % 2)]).view("<u2")
+        nibbles = (pairs | pairs >> 4).astype(np.uint8)
         bounds = np.append(firsts, len(shards))
-        sizes = np.add.reduceat(widths.ravel(), firsts * self.fields, dtype=np.int64)
-        contents = Ragged(nibbles.ravel(), bounds * nibbles.shape[1]), Ragged(digits, offsets_of(sizes))
+        contents = Ragged(nibbles.ravel(), bounds * nibbles.shape[1]), Ragged(digits, starts[bounds * self.fields])
         labels = shards[firsts].astype(np.int64), np.full(len(firsts), self.kind), np.full(len(firsts), sender)
         return pa.record_batch([*labels, *map(binary_array, contents)], schema=PARCEL_SCHEMA)
 
@@ -66,10 +68,13 @@ class Records(NamedTuple):
         """The records of this kind among the parcels, as one array per field."""
         parcels = self.among(parcels)
         nibbles, digits = (bytes_of(parcels[name].combine_chunks()).values for name in ("widths", "digits"))
-        widths = np.stack([nibbles & 15, nibbles >> 4], axis=1).reshape(-1, self.fields + self.fields % 2)
-        numbers = np.zeros(len(widths) * self.fields, "<u8")
-        numbers.view(np.uint8)[_KEPT_BYTES.take(widths[:, : self.fields].ravel()).view(bool)] = digits
-        columns = np.ascontiguousarray(numbers.reshape(-1, self.fields).T)
+        pairs = nibbles.reshape(-1, (self.fields + 1) // 2)
+        widths = [pairs[:, field // 2] >> field % 2 * 4 & 15 for field in range(self.fields)]
+        starts, numbers = offsets_of(sum(widths))[:-1], eight_bytes_from(np.pad(digits, (0, 8)))
+        columns = np.empty((self.fields, len(pairs)), np.uint64)
+        for column, width in zip(columns, widths):
+            np.bitwise_and(numbers[starts], LOW_BYTES.take(width), out=column)
+            starts += width
         if self.ascending:
             sizes = self._sizes(parcels)
             firsts, running = offsets_of(sizes)[:-1], np.cumsum(columns[0])

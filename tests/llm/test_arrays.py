@@ -5,13 +5,13 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallylake.llm.arrays import block_slices, find_words
+from tallylake.llm.arrays import HashIndex, block_slices, find_words
 from tallylake.llm.parcels import Records
 from tests.llm.corpus import words_of
 
 in_memory = settings(database=None, deadline=None)
 TEXTS = st.lists(st.none() | st.text("aAb \n\x00é", max_size=60) | st.text("ab", min_size=30, max_size=40))
-NUMBERS = st.sampled_from([0, 1, 255, 256, 2**32, 2**63, 2**64 - 1])
+NUMBERS = st.sampled_from([0, 1, 255, 256, 2**32 - 1, 2**32, 2**56 - 1, 2**63, 2**64 - 1])
 
 
 @in_memory
@@ -31,6 +31,15 @@ def test_blocks_hold_every_row_once(texts):
     assert all(1 <= part.stop - part.start <= 3 for part in blocks)
 
 
+@in_memory
+@given(*[st.lists(st.integers(0, 40).map(lambda number: number << 50))] * 2)
+def test_a_hash_index_finds_exactly_its_keys_although_they_share_a_slot(keys, wanted):
+    index = HashIndex(np.array(keys, np.uint64))
+    assert index.keys[index.examples].tolist() == keys and len(set(index.examples)) == len(set(keys))
+    found = [keys[place] if place >= 0 else None for place in index.find(np.array(wanted, np.uint64))]
+    assert found == [key if key in keys else None for key in wanted]
+
+
 @in_memory
 @given(st.lists(st.tuples(st.integers(-2, 2), NUMBERS, NUMBERS, NUMBERS)), st.integers(1, 3), st.booleans())
 def test_parcels_give_back_each_shards_records_in_order(rows, fields, ascending):

@@ -71,7 +71,7 @@ def training():
 @pytest.mark.parametrize(("order", "heavy_count"), [(1, 10**6), (3, 10**6), (3, 20), (4, 3)])
 def test_scores_follow_the_definition_however_contexts_are_split(spark, training, monkeypatch, order, heavy_count):
     monkeypatch.setattr(katz, "HEAVY_COUNT", heavy_count)
-    monkeypatch.setattr(katz, "SHARD_TEXT_BYTES", 150_000)
+    monkeypatch.setattr(katz, "SHARD_TEXT_BYTES", 40_000)
     draw = random.Random(2)
     texts = [*training[::5], *ODD_TEXTS, prose(draw, 3000), "always the other", *["never seen before"] * 40]
     model = katz.fit_katz(documents(spark, training), order)
