@@ -36,10 +36,10 @@ def build_snapshots(
     ``LEFT_OUT_COLUMNS`` that are wanted all the same.
     """
     log = history["subscriptions"]
-    log = log.select(*dict.fromkeys([*log.drop(*LEFT_OUT_COLUMNS).columns, *extra_columns]))
+    kept = dict.fromkeys([*log.drop(*LEFT_OUT_COLUMNS).columns, *extra_columns])
 
     def priced_spans() -> DataFrame:
-        spans = month_end_spans(rows_that_matter(log, months), months)
+        spans = month_end_spans(rows_that_matter(log, months).select(*kept), months)
         return price_selection(spans, history["addons"], history["coupons"])
 
     def closing_rates() -> DataFrame:

@@ -131,12 +131,14 @@ class MergingLog(BatchTable):
     """
 
     def append(self, rows: DataFrame, earlier: Sequence[Batch], batch: Batch) -> None:
-        """Write the batch that follows all the ``earlier`` ones."""
-        self.write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, batch)
+        """Write the batch that follows all the ``earlier`` ones. Files are in the order of the first column."""
+        order = [*self.partition_by, next(iter(self.columns))]
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        self.write(gathered.sortWithinPartitions(*order), batch)
         span = _merged_span(len(earlier) + 1)
         if span > 1:
             merged = self.read([*self._covering(earlier[1 - span :]), batch])
-            self.write(merged.orderBy(*self.partition_by, *self.columns), f"merged-{batch}")
+            self.write(merged.orderBy(*order), f"merged-{batch}")
 
     def read_all(self, batches: Sequence[Batch], parts: Collection[int] | None = None) -> DataFrame:
         """The rows of ``batches``, which must be all batches so far, in order."""

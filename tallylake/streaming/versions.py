@@ -30,6 +30,7 @@ _PRICE_INPUTS = {
     """),
 }
 _DAY = "unix_date(cast(updated_at_utc AS date))"
+_DAYS_PER_FOLDER = 32
 _COUNTS = ("versions", "subscriptions", "deletions")
 
 
@@ -50,23 +51,26 @@ def stream_priced_history(
 ) -> StreamingQuery:
     """Keep ``priced_history_table`` current while versions, addons and coupons arrive on three separate streams.
 
-    Arrivals are kept by the day of their version, and every version that a batch mentions is priced again from all
-    that is known about it. A child row therefore counts whether it comes before its version or long after, and a
-    batch reads only the days that it mentions.
+    Arrivals are kept, and every version that a batch mentions is priced again from all that is known about it. A
+    child row therefore counts whether it comes before its version or long after.
+
+    They lie in a folder per period and in order of their version's day. A batch opens only the folders of the days
+    that it mentions, and skips the other days inside their files. A folder per day would flood a backfill with files.
     """
     table = priced_history_table(lake)
     columns = _VERSION | {name: kind for inputs in _PRICE_INPUTS.values() for name, kind in inputs.items()}
-    columns |= fields("log string, day int")
-    arrivals = MergingLog(lake.spark, f"{lake.root}/state/price_inputs", columns, partition_by=["day"])
+    columns |= fields("log string, day int, period int")
+    arrivals = MergingLog(lake.spark, f"{lake.root}/state/price_inputs", columns, partition_by=["period"])
 
     def reprice(arrived: DataFrame, number: int) -> None:
         if table.is_replay(number):
             return
-        arrivals.append(derive(arrived, day=_DAY), range(1, number), number)
+        dated = derive(arrived, day=_DAY, period=f"floor({_DAY} / {_DAYS_PER_FOLDER})")
+        arrivals.append(dated, range(1, number), number)
         with computed_once(arrived.select(*_VERSION).distinct()) as (mentioned, _):
             days = [row[0] for row in mentioned.selectExpr(_DAY).distinct().collect()]
-            stored = arrivals.read_all(range(1, number + 1), days)
-            with computed_once(KeyFilter(mentioned).at_least(stored)) as (known, _):
+            stored = arrivals.read_all(range(1, number + 1), {day // _DAYS_PER_FOLDER for day in days})
+            with computed_once(KeyFilter(mentioned).at_least(stored.where(stored.day.isin(days)))) as (known, _):
                 table.upsert(_priced(mentioned, known), number)
 
     def tagged(stream: DataFrame, log: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _arrive(spark, folder: Path, wave: int, **rows) -> list:
     return [follow_table(spark, str(folder), name) for name in LOGS]
 
 
-def test_one_very_late_row_costs_its_own_day_only(spark, lake, tmp_path, monkeypatch, either_size):
+def test_one_very_late_row_costs_its_own_period_only(spark, lake, tmp_path, monkeypatch, either_size):
     opened, read_all = [], MergingLog.read_all
     monkeypatch.setattr(MergingLog, "read_all", lambda *given: opened.append(read_all(*given)) or opened[-1])
     year = [subscription("s", f"2020-{month:02}-05") for month in range(1, 13)]
@@ -41,8 +41,8 @@ def test_one_very_late_row_costs_its_own_day_only(spark, lake, tmp_path, monkeyp
     waves = {"subscription_log": year}, {"subscription_log": [subscription("s", "2021-01-05")], "addon_log": [late]}
     for wave, rows in enumerate(waves):
         versions.stream_priced_history(lake, *_arrive(spark, tmp_path, wave, **rows)).awaitTermination()
-    days = {f"day={(date(year, 1, 5) - date(1970, 1, 1)).days}" for year in (2020, 2021)}
-    assert {Path(file).parent.name for file in opened[-1].inputFiles()} == days
+    periods = {f"period={(date(year, 1, 5) - date(1970, 1, 1)).days // 32}" for year in (2020, 2021)}
+    assert {Path(file).parent.name for file in opened[-1].inputFiles()} == periods
     assert values(versions.priced_history_table(lake).read(), "total_mrr") == [1000] * 12 + [1500]
 
 
