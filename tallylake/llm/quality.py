@@ -64,7 +64,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8192, di
     """Learn from at most ``max_examples`` documents, picked by a hash of their id, whose ``labels.quality`` is 0 or 1.
 
     Labels without a document, and texts without words, are not used. Several labels for one id are averaged, and
-    several documents with one id count once. The driver holds 4 KB per example.
+    several documents with one id count once. The fit holds 4 KB per example in memory.
     """
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     chosen = bounded_sample(marks.join(docs.select("doc_id").distinct(), "doc_id"), max_examples)
