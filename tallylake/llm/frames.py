@@ -20,9 +20,18 @@ from tallylake.operators.skew import lookup
 from tallylake.storage import stage
 
 MAX_MODEL_BYTES = 128 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+# Parquet otherwise looks at a page's size only after 100 rows, which here could be hundreds of megabytes.
+_FOR_LARGE_ROWS = {"compression": "zstd", "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches, unless the session has chosen their size. Each is copied several times outside the heap."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     source: Column,
@@ -112,7 +121,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Sql
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Store rows in buckets by ``key``. Spark does that only for a named table, so one is borrowed for the write."""
     name = f"bucketed_{uuid4().hex}"
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **_FOR_LARGE_ROWS)
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.sql import named, total, union_all
 from tallylake.llm import ngram_shards as shards
 from tallylake.llm.arrays import BLOCK_BYTES, HashIndex, block_slices
-from tallylake.llm.frames import read_bucketed, share, shuffles_released, write_bucketed
+from tallylake.llm.frames import read_bucketed, share, shuffles_released, use_small_batches, write_bucketed
 from tallylake.llm.ngram_shards import ANSWERS, SUMS, WORD_QUESTIONS, Grams, Layout, Level, Scorer
 from tallylake.llm.parcels import PARCEL, PARCEL_SCHEMA
 from tallylake.operators.skew import shuffle_partitions
@@ -69,7 +69,7 @@ class KatzModel:
         sizes = int(words["tokens"]), int(words["distinct"])
         return cls(spark, qualified(spark, path), int(words["buckets"]), layout, levels, *sizes)
 
-    def score(self, docs: DataFrame, waves: int = 2) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Per ``doc_id``: ``n_tokens``, the ``n_known`` among them and the log10 probability of its whole ``text``.
 
         ``score`` is that of the model, and ``base_score`` that of add-one unigrams, for comparison. A null or empty
@@ -79,6 +79,7 @@ class KatzModel:
         Documents are scored in ``waves``, one after the other, which divides the scratch space that is needed.
         """
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+        use_small_batches(self.spark)
         with shuffles_released(self.spark):
             scorer = share(self.spark, Scorer(self.layout, self.levels, self._answer_frequent(texts)))
 
@@ -150,6 +151,7 @@ def fit_katz(docs: DataFrame, order: int = 3, path: str | None = None) -> KatzMo
     """
     spark, texts = docs.sparkSession, docs.select("text")
     path = qualified(spark, path or scratch_folder(spark, "katz"))
+    use_small_batches(spark)
     with shuffles_released(spark):
         layout = _plan_layout(texts, order)
         shared = share(spark, layout)
@@ -310,7 +312,7 @@ def _add_up(parcels: DataFrame, *names: str) -> DataFrame:
     """Per ``owner``, the total of each of the named kinds of partial sum."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[part] for batch in batches for part in block_slices(batch["digits"], 8 * BLOCK_BYTES)):
+        for block in (batch[part] for batch in batches for part in block_slices(batch["digits"], 4 * BLOCK_BYTES)):
             for number, name in enumerate(names):
                 owners, values = SUMS[name].unpack(block)
                 owners, values = shards.totals_by(owners.view(np.int64), values.view(float))
