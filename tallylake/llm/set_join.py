@@ -22,12 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.sql import derive, named, total
+from tallylake.functions.sql import Sql, derive, named, total
 from tallylake.llm.arrays import Ragged, binary_array, block_slices, offsets_of, run_starts
 from tallylake.llm.frames import shuffles_released
 from tallylake.llm.parcels import PARCEL, Records, shard_of
 from tallylake.operators.graph import connected_components
-from tallylake.operators.skew import salted_join, shuffle_partitions
+from tallylake.operators.skew import lookup, salted_join, shuffle_partitions
 from tallylake.storage import stage, stage_counting
 
 # Gives the hashed elements of each text, in any order and with any repeats.
@@ -35,6 +35,7 @@ ElementFinder = Callable[[pa.Array], Ragged]
 
 _BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_SHARD = 6 << 20
+_ENTRIES_PER_LANE = 4096
 _SUFFIX_FILTER_DEPTH = 2
 # A token is an element's serial number, with its frequency on a fine logarithmic scale in the bits above.
 _SERIAL_BITS = 49
@@ -113,14 +114,25 @@ class SetJoin:
             *(f"{name} AS other_{name}" for name in ("size", "left", "component", "length_partition")),
         )
         list_key = ["token", "other_component", "other_length_partition"]
-        probes = salted_join(postings, index.select(list_key).distinct(), ["token"], "inner", ["node"])
+        extremes = named(other_size="min(other_size)", other_left="max(other_left)")
+        lists = stage(index.groupBy(*list_key).agg(*extremes, *named(lanes=f"ceil(count(*) / {_ENTRIES_PER_LANE})")))
+
+        # A set first meets whole lists, and opens only those whose most promising entry would pass the filters.
+        probes = salted_join(postings, lists, ["token"], "inner", ["node"]).where(self._may_link())
         probes = probes.where("component != other_component AND length_partition - other_length_partition IN (0, 1)")
-        return self._filtered(salted_join(index, probes, list_key, "inner", ["other"]).where("other_size <= size"))
+        probes = probes.select(*list_key, "node", "size", "left", *named(lane="explode(sequence(0, lanes - 1))"))
+        long_lists = lists.where("lanes > 1").select(*list_key, "lanes")
+        index = lookup(index, long_lists, list_key, spread_by=["other"])
+        index = derive(index, lane="pmod(xxhash64(other), coalesce(lanes, 1))")
+        return self._filtered(probes.join(index, [*list_key, "lane"]).where("other_size <= size"))
+
+    def _may_link(self) -> Sql:
+        """The positional filter: from the token on, both sides must have enough elements left."""
+        return f"least(left, other_left) * {100 + self.percent} >= {self.percent} * (size + other_size)"
 
     def _filtered(self, meetings: DataFrame) -> DataFrame:
         by_length = f"100 * least(size, other_size) >= {self.percent} * greatest(size, other_size)"
-        by_position = f"least(left, other_left) * {100 + self.percent} >= {self.percent} * (size + other_size)"
-        candidates = meetings.where(f"node != other AND {by_length} AND {by_position}")
+        candidates = meetings.where(f"node != other AND {by_length} AND {self._may_link()}")
         return candidates.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
 
     def _verify(self, pairs: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def test_links_and_components_equal_brute_force(spark, texts, monkeypatch):
     assert sorted(map(tuple, joined.components().collect())) == sorted([*expected, expected[1]])
 
 
-def test_links_that_avoid_every_pivot_are_found(spark):
+def test_links_that_avoid_every_pivot_are_found_in_lists_of_several_lanes(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "_ENTRIES_PER_LANE", 2)
     draw = random.Random(2)
     texts = [" ".join(draw.sample("abcdefghijkl", draw.randint(2, 7))) for _ in range(90)]
     found = shingle_join(documents(spark, texts), words=1, percent=70).components()
