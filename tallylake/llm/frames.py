@@ -44,6 +44,7 @@ def annotate(
     ``compute`` runs once per task. It gets ``source`` in blocks of whole values, and yields for each block one array
     per new column. Only ``source`` leaves the JVM.
     """
+    use_small_batches(rows.sparkSession)
     layout = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(layout))
 
@@ -53,6 +54,7 @@ def annotate(
         for columns in compute(blocks):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # Declared non-deterministic only so that a later filter on a new column does not evaluate it a second time.
     holder = f"_{uuid4().hex}"
