@@ -17,6 +17,17 @@ from tallylake.llm.arrays import Ragged, binary_array, bytes_of, interleave
 
 # The pattern with which the public byte-level BPE vocabularies were made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and numbers assigned after Unicode 16. The regex package knows them, but to the vocabularies' libraries they
+# are unassigned, and so are split like punctuation.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS) + "]"
+_AS_OF_UNICODE_16 = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", SPLIT_PATTERN)
 _LISTS = pa.list_(pa.binary())
 
 # For two neighbouring tokens, the rank of their merge and the token it gives.
@@ -56,7 +67,8 @@ def pre_tokenize(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> PreTokens:
 
     is_word = pc.match_substring_regex(stretches.dictionary, "^ ?[A-Za-z]+$").to_numpy(False) & is_usual
     words, others = stretches.dictionary.filter(is_word), stretches.dictionary.filter(~is_word)
-    find_all = regex.compile(pattern).findall
+    has_newer = is_usual and pc.any(pc.match_substring_regex(others.view(pa.string()), _NEWER)).as_py()
+    find_all = regex.compile(_AS_OF_UNICODE_16 if has_newer else pattern).findall
     found = pa.array([find_all(other.decode(errors="replace")) for other in others.to_numpy(False)], _LISTS)
     matches = interleave(is_word, pa.ListArray.from_arrays(np.arange(len(words) + 1), words), found)
     coded = matches.values.dictionary_encode()

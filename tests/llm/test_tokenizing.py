@@ -21,6 +21,12 @@ from tallylake.llm.token_counts import CountingVocabulary, count_tokens
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, rows_of, with_columns_named
 
 
+def _letters_and_numbers_unknown_to_python():
+    """Recent additions to Unicode, on which the engines that run a split pattern may disagree."""
+    unassigned = "".join(chr(point) for point in range(0x110000) if unicodedata.category(chr(point)) == "Cn")
+    return regex.findall(r"[\p{L}\p{N}]", unassigned)
+
+
 @pytest.fixture(scope="module")
 def texts():
     draw = random.Random(0)
@@ -33,6 +39,7 @@ def texts():
         *(" " * 1000 + "x", "=-" * 300, "ab" * 100),
         "".join(f"a{letter}1{letter} {letter}{letter} .{letter}" for letter in characters[:700] + characters[700::13]),
         "".join(f"a {space} {space}b{space}'s" for space in characters if space.isspace()),
+        "".join(f"{letter}'s {letter}a{letter}1" for letter in _letters_and_numbers_unknown_to_python()),
         prose(draw, 200_000),
     ]
 
