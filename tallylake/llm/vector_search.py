@@ -4,11 +4,15 @@ The index is a table of pages. A page holds a few thousand vectors and, for each
 the quantile cell it falls into. A search scans the cells for bounds on every score, and then reads exact vectors,
 best bound first, until no unread one can enter the top k. With the negated inner product as the distance, the best
 upper bound on the score is the least lower bound on the distance.
+
+Pages are searched in growing waves, and each query takes its kth result so far into the next wave. The larger the
+index, the more of its pages are therefore dismissed on their cells alone.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallylake.functions.sql import derive
-from tallylake.storage import stage
+from tallylake.llm.frames import shuffles_released
+from tallylake.storage import no_rows, stage
 
 _QUERIES_PER_SCAN = 128
-_VECTORS_PER_READ = 32
+_FIRST_READ = 32
+_WAVE_GROWTH = 8
+# A tile is one page with one block of queries, a few megabytes. This bounds the shuffle files that exist at a time.
+_TILES_PER_CORE = 256
 # Bounds are widened by this share of the largest possible score, which covers their rounding errors.
 _MARGIN = 1e-12
 _LONG = np.iinfo(np.int64)
@@ -57,25 +65,42 @@ def build_index(vectors: DataFrame, bits: int = 5, page_rows: int = 8192) -> Dat
 def search(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, block_rows: int = 4096) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Every block of queries meets every page in a task of bounded size, and only k rows per query leave it. Ties go to
-    the smaller ``vec_id``. With ``skip_own``, a query does not find its own id. Rows with a null id, a null vector or
-    a null or non-finite component take no part; a repeated row counts once; shorter vectors are padded with zeros.
-    Whole-number vectors give exact long scores, held at the limits of that type, and others give doubles. An empty
-    index or query table gives no rows, and other columns are ignored.
+    Every block of queries meets every page in a task of bounded size. At most k rows per query leave it, and only
+    those that beat the query's kth result of the earlier waves.
+
+    Ties go to the smaller ``vec_id``. With ``skip_own``, a query does not find its own id. Rows with a null id, a null
+    vector or a null or non-finite component take no part; a repeated row counts once; shorter vectors are padded with
+    zeros. Whole-number vectors give exact long scores, held at the limits of that type, and others give doubles. An
+    empty index or query table gives no rows, and other columns are ignored.
     """
     rows, blocks = _usable(queries, block_rows)
     whole = dict(index.dtypes)["exact"] == dict(rows.dtypes)["embedding"] == "array<bigint>"
-    last_page = index.agg(F.max("page")).first()[0] or 0
-    pages = derive(index, group=f"explode(sequence(0, {blocks - 1}))")
-    asked = derive(rows, page=f"explode(sequence(0, {last_page}))")
+    spark, pages = index.sparkSession, (index.agg(F.max("page")).first()[0] or 0) + 1
+    columns = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "long" if whole else "double"}
 
     def search_tile(page: pa.Table, block: pa.Table) -> pa.Table:
         return _search_page(page, block, k, skip_own, np.int64 if whole else np.float64)
 
-    tiles = pages.groupBy("page", "group").cogroup(asked.groupBy("page", "group"))
-    found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {'long' if whole else 'double'}")
-    ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    with shuffles_released(spark):
+        rows, best = stage(rows), no_rows(spark, columns)
+        for first, last in _waves(pages, math.ceil(_TILES_PER_CORE * spark.sparkContext.defaultParallelism / blocks)):
+            kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS kth", "vec_id AS kth_id")
+            asked = derive(rows.join(kth, "vec_id", "left"), page=f"explode(sequence({first}, {last}))")
+            wave = derive(index.where(F.col("page").between(first, last)), group=f"explode(sequence(0, {blocks - 1}))")
+            tiles, earlier = wave.groupBy("page", "group").cogroup(asked.groupBy("page", "group")), best.drop("rank")
+            found = tiles.applyInArrow(search_tile, earlier.schema).union(earlier)
+            ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+            best = stage(ranked.where(F.col("rank") <= k).select(*columns))
+    return best
+
+
+def _waves(pages: int, most: int) -> Iterator[tuple[int, int]]:
+    """The first and last page of each wave. It has several times as many as went before it, but at most ``most``."""
+    first = 0
+    while first < pages:
+        last = min(first * _WAVE_GROWTH, first + most - 1, pages - 1)
+        yield first, last
+        first = last + 1
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
@@ -86,48 +111,64 @@ def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:
 
 
 def _search_page(page: pa.Table, block: pa.Table, k: int, skip_own: bool, score_type: type) -> pa.Table:
+    """Each query's best k vectors of a page, as far as they reach its ``kth`` score and ``kth_id``, if it has those."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score_type))]
     if len(page) and len(block):
-        ids, marks, exact = (pc.list_flatten(page[name]).to_numpy() for name in ("ids", "marks", "exact"))
+        ids, exact = (pc.list_flatten(page[name]).to_numpy() for name in ("ids", "exact"))
         exact = exact.reshape(len(ids), -1).astype(score_type)
         width = exact.shape[1]
-        cells = np.frombuffer(page["cells"][0].as_buffer(), np.uint8).reshape(exact.shape).astype(np.intp)
-        low, high = (marks.reshape(width, -1)[np.arange(width), edge] for edge in (cells, cells + 1))
-        centre, radius = (low + high) / 2, (high - low) / 2 + _MARGIN * np.maximum(abs(low), abs(high))
-        query_ids = block["vec_id"].to_numpy()
         queries = _matrix(block["embedding"], width)[:, :width].astype(score_type)
-        for start in range(0, len(queries), _QUERIES_PER_SCAN):
-            scanned = queries[start : start + _QUERIES_PER_SCAN].astype(float)
-            middles, reaches = scanned @ centre.T, abs(scanned) @ radius.T
-            for query_id, query, middle, reach in zip(query_ids[start:], queries[start:], middles, reaches):
-                allowed = ids != query_id if skip_own else np.ones(len(ids), bool)
-                best, scores = _read_until_certain(query, exact, ids, allowed, middle - reach, middle + reach, k)
-                found.append((np.full(len(best), query_id), ids[best], scores))
+        limits = (_LONG.min, _LONG.max) if score_type is np.int64 else (-np.inf, np.inf)
+        query_ids, kth_ids = block["vec_id"].to_numpy(), block["kth_id"].fill_null(_LONG.max).to_numpy()
+        kth = block["kth"].fill_null(limits[0]).to_numpy()
+        for row, places, lower, upper in _scan_cells(page, queries, kth, limits):
+            allowed = ids[places] != query_ids[row] if skip_own else slice(None)
+            unread = _best_bound_first(places[allowed], lower[allowed], upper[allowed], k)
+            best, scores = _read_until_certain(queries[row], exact, ids, *unread, k)
+            enters = ~((scores < kth[row]) | (scores == kth[row]) & (best > kth_ids[row]))
+            found.append((np.full(np.count_nonzero(enters), query_ids[row]), best[enters], scores[enters]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _scan_cells(
+    page: pa.Table, queries: np.ndarray, kth: np.ndarray, limits: tuple[float, float]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The row of each query whose ``kth`` score some vectors may reach, their places, and bounds on their scores."""
+    width = queries.shape[1]
+    marks = pc.list_flatten(page["marks"]).to_numpy().reshape(width, -1)
+    cells = np.frombuffer(page["cells"][0].as_buffer(), np.uint8).reshape(-1, width).astype(np.intp)
+    low, high = (marks[np.arange(width), edge] for edge in (cells, cells + 1))
+    centre, radius = (low + high) / 2, (high - low) / 2 + _MARGIN * np.maximum(abs(low), abs(high))
+    for start in range(0, len(queries), _QUERIES_PER_SCAN):
+        part = slice(start, start + _QUERIES_PER_SCAN)
+        scanned = queries[part].astype(float)
+        middles, reaches = scanned @ centre.T, abs(scanned) @ radius.T
+        upper = np.maximum(middles + reaches, limits[0])
+        falls_short = upper < kth[part, None].astype(float)
+        for row in np.flatnonzero(~falls_short.all(axis=1)):
+            places = np.flatnonzero(~falls_short[row])
+            lower = np.minimum(middles[row, places] - reaches[row, places], limits[1])
+            yield start + row, places, lower, upper[row, places]
+
+
+def _best_bound_first(places: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The places and upper bounds, in the order of reading, of the vectors that k others do not certainly beat."""
+    beaten_below = np.partition(lower, -k)[-k] if len(places) > k else -np.inf
+    hopeful = np.flatnonzero(~(upper < beaten_below))
+    order = hopeful[np.argsort(-upper[hopeful])]
+    return places[order], upper[order]
+
+
 def _read_until_certain(
-    query: np.ndarray,
-    exact: np.ndarray,
-    ids: np.ndarray,
-    allowed: np.ndarray,
-    lower: np.ndarray,
-    upper: np.ndarray,
-    k: int,
+    query: np.ndarray, exact: np.ndarray, ids: np.ndarray, places: np.ndarray, upper: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places and scores of a page's best k vectors, given bounds on all its scores."""
-    if exact.dtype == np.int64:
-        lower, upper = np.minimum(lower, _LONG.max), np.maximum(upper, _LONG.min)
-    if np.count_nonzero(allowed) > k:
-        allowed = allowed & (upper >= np.partition(lower[allowed], -k)[-k])
-    unread = np.flatnonzero(allowed)
-    unread = unread[np.argsort(-upper[unread])]
-    best, scores = unread[:0], np.empty(0, exact.dtype)
-    while len(unread) and (len(best) < k or upper[unread[0]] >= scores[-1]):
-        reading, unread = unread[:_VECTORS_PER_READ], unread[_VECTORS_PER_READ:]
-        best, scores = np.append(best, reading), np.append(scores, _inner_products(exact[reading], query))
-        kept = np.lexsort((~ids[best], scores))[::-1][:k]
-        best, scores = best[kept], scores[kept]
+    """The ids and scores of the best k vectors. Reads double in length, so a large group of copies takes few."""
+    best, scores, done = ids[:0], np.empty(0, exact.dtype), 0
+    while done < len(places) and (len(best) < k or upper[done] >= scores[-1]):
+        reading = places[done : max(2 * done, _FIRST_READ)]
+        best, scores = np.append(best, ids[reading]), np.append(scores, _inner_products(exact[reading], query))
+        kept = np.lexsort((~best, scores))[::-1][:k]
+        best, scores, done = best[kept], scores[kept], done + len(reading)
     return best, scores
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallylake.llm import vector_search
@@ -42,11 +43,43 @@ def test_extreme_scores_stay_exact_or_at_the_limit_and_few_candidates_are_all_re
     assert search(index, table.limit(0), 3).isEmpty() and search(build_index(table.limit(0)), table, 3).isEmpty()
 
 
-def test_the_bounds_leave_most_vectors_unread(spark, monkeypatch):
+@pytest.fixture(scope="module")
+def tile(spark):
+    """A page of 3000 random vectors, and ten of them as queries."""
     vectors = np.random.default_rng(0).normal(size=(3000, 16)).tolist()
     table = rows_of(spark, "vec_id long, embedding array<double>", enumerate(vectors))
-    page, queries, reads = build_index(table).toArrow(), table.limit(10).toArrow(), []
-    exact = vector_search._inner_products
-    monkeypatch.setattr(vector_search, "_inner_products", lambda rows, query: reads.extend(rows) or exact(rows, query))
-    assert len(vector_search._search_page(page, queries, 10, True, np.float64)) == 100
-    assert len(reads) < 0.05 * 10 * len(vectors)
+    return build_index(table).toArrow(), table.limit(10).toArrow()
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """The exact vectors that are read during a test."""
+    vectors, exact = [], vector_search._inner_products
+    monkeypatch.setattr(vector_search, "_inner_products", lambda rows, q: vectors.extend(rows) or exact(rows, q))
+    return vectors
+
+
+def _search_tile(page, queries, kth=None, kth_id=None):
+    earlier = {"kth": pa.scalar(kth, pa.float64()), "kth_id": pa.scalar(kth_id, pa.int64())}
+    for name, value in earlier.items():
+        queries = queries.append_column(name, pa.repeat(value, len(queries)))
+    return vector_search._search_page(page, queries, 10, True, np.float64)
+
+
+def test_the_bounds_leave_most_vectors_unread(tile, reads):
+    assert len(_search_tile(*tile)) == 100
+    assert len(reads) < 0.05 * 10 * 3000
+
+
+def test_a_page_reports_only_what_beats_the_earlier_results_and_is_not_read_if_nothing_can(tile, reads):
+    assert len(_search_tile(*tile, kth=60.0, kth_id=0)) == 0 and not reads
+    everything = _search_tile(*tile).to_pylist()
+    kth = everything[4]
+    better = [row for row in everything if row["score"] > kth["score"]]
+    assert _search_tile(*tile, kth["score"], kth["vec_id"] - 1).to_pylist() == better
+    assert kth in _search_tile(*tile, kth["score"], kth["vec_id"] + 1).to_pylist()
+
+
+def test_waves_grow_up_to_their_limit_and_cover_every_page_once():
+    assert list(vector_search._waves(200, 100)) == [(0, 0), (1, 8), (9, 72), (73, 172), (173, 199)]
+    assert list(vector_search._waves(3, 1)) == [(0, 0), (1, 1), (2, 2)]
