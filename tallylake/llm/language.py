@@ -128,6 +128,9 @@ def identify_language(
 ) -> DataFrame:
     """Add the ``language`` of each whole text, and as ``score`` its probability among the learned languages.
 
+    A text that no tree codes in less than its own eight bits per byte, such as one in a script that was never seen,
+    is in none of them: it gets the nearest language and a score of 0.
+
     A null text, one without a letter, or a model that learned nothing gives ``und`` and 0. A tie goes to the first
     language by name. Every row gives one row, repeats included. Other columns are kept, and those named like the two
     new ones are replaced. Nothing is shuffled.
@@ -142,7 +145,9 @@ def identify_language(
         for texts in blocks:
             bits = fitted.code_lengths(texts)
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
-            probability = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            shortest = bits.min(axis=1)
+            is_familiar = shortest < 8.0 * pc.binary_length(texts).fill_null(0).to_numpy()
+            probability = is_familiar / np.exp2(shortest[:, None] - bits).sum(axis=1)
             yield names.take(np.where(has_letter, bits.argmin(axis=1), len(fitted.trees))), probability * has_letter
 
     return annotate(docs, F.col(text), compute, f"`{language}` string, `{score}` double", _BLOCK_BYTES)

@@ -105,6 +105,14 @@ def test_new_texts_are_identified_from_all_of_their_bytes(spark, languages):
     assert all(row.score == 0 if row.expected == "und" else 0.9 < row.score <= 1 for row in rows)
 
 
+def test_a_text_in_no_learned_language_scores_zero_but_a_short_quotation_does_no_harm(spark, languages):
+    foreign = ["Это пример текста на другом языке.", "これは別の言語で書かれた文章です。"]
+    quoting = f"{prose(random.Random(4), 200, SYLLABLES['south'])} {foreign[0]}"
+    *unknown, known = identify_language(documents(spark, [*foreign, quoting]), languages).orderBy("doc_id").collect()
+    assert all(row.lang_pred in SYLLABLES and row.score == 0 for row in unknown)
+    assert known.lang_pred == "south" and known.score > 0.9
+
+
 def test_a_tie_goes_to_the_first_name_the_sample_is_bounded_and_no_training_determines_nothing(spark):
     docs = rows_of(spark, DOCUMENT, [(n, "same", "b" if n < 9 else "a") for n in range(12)])
     for training, expected in ((docs, ("a", 0.5)), (docs.limit(0), ("und", 0))):

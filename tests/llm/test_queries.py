@@ -92,6 +92,13 @@ def test_empty_tables_give_empty_results_with_the_same_columns(spark, folder, re
         assert_same_rows(rows, results[query][:0])
 
 
+def test_the_language_stage_drops_a_text_in_a_language_that_the_corpus_does_not_name(spark, tmp_path):
+    draw = random.Random(0)
+    rows = [*((n, prose(draw, 50), "en") for n in range(10)), (10, "Это пример текста на другом языке.")]
+    kept = corpus_pipeline.keep_identified_language(spark, rows_of(spark, DOCUMENT, rows), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+
+
 def test_each_stage_copes_with_odd_rows_and_its_decisions_take_effect(spark, tmp_path):
     draw = random.Random(0)
     texts = [prose(draw, length) for length in [200] * 29 + [30_000]]
