@@ -45,9 +45,9 @@ def filter_known_before(log: DataFrame, day: date) -> DataFrame:
     return log.where(f"updated_at < {midnight(day)}")
 
 
-def last_downloads(log: DataFrame) -> DataFrame:
-    """Each version once, as it was last downloaded."""
-    return latest_per_key(log, VERSION_KEY, download_order(log))
+def last_downloads(log: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Each version once, as it was last downloaded. Of downloads that tie, the greatest in ``tie_break`` counts."""
+    return latest_per_key(log, VERSION_KEY, [*download_order(log), *tie_break])
 
 
 def state_before(log: DataFrame, day: date) -> DataFrame:

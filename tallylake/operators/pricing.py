@@ -6,11 +6,13 @@ on the partitioning that the reductions leave behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.revenue import mrr, percentage_of, plan_value
-from tallylake.functions.sql import Sql, derive, named
+from tallylake.functions.sql import Sql, derive, named, quoted
 from tallylake.operators.history import last_downloads
 from tallylake.operators.skew import bloom_filtered, salted_join
 from tallylake.schema import ADDON_IDENTITY, LOAD_FIELDS, VERSION_KEY, fields
@@ -132,18 +134,44 @@ def price_versions(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -
     return apply_prices(with_addons.join(coupon_per_version(coupons), key, "left"))
 
 
-def price_selection(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
-    """``price_versions`` for a small part of the history, shuffling only about the child rows that belong to it.
+class Selection:
+    """Distinct versions that were picked out of the history, and the rows that the logs hold for them.
 
-    The versions are staged. Their time range, and a Bloom filter of their keys, then thin out the scans of both logs.
+    The versions are staged. Their time range, and a Bloom filter of their keys, then thin out the scans of the logs.
     """
-    versions, found = stage_measuring(
-        versions, count="count(*)", oldest="string(min(updated_at_utc))", newest="string(max(updated_at_utc))"
-    )
-    keys = versions.select(*VERSION_KEY).withColumnRenamed("id", "subscription_id")
-    oldest, newest = (F.lit(found[end]).cast("timestamp_ntz") for end in ("oldest", "newest"))
-    recent = (log.where(F.col("updated_at_utc").between(oldest, newest)) for log in (addons, coupons))
-    return price_versions(versions, *(bloom_filtered(log, keys, found["count"]) for log in recent))
+
+    def __init__(self, versions: DataFrame) -> None:
+        self.versions, self._found = stage_measuring(
+            versions,
+            count="count(*)",
+            with_whole_key=f"count({quoted(VERSION_KEY)})",
+            oldest="string(min(updated_at_utc))",
+            newest="string(max(updated_at_utc))",
+        )
+
+    def _at_least(self, log: DataFrame, id_column: str) -> DataFrame:
+        keys = self.versions.select(*VERSION_KEY).withColumnRenamed("id", id_column)
+        oldest, newest = (F.lit(self._found[end]).cast("timestamp_ntz") for end in ("oldest", "newest"))
+        return bloom_filtered(log.where(F.col("updated_at_utc").between(oldest, newest)), keys, self._found["count"])
+
+    def whole_rows(self, log: DataFrame, carry: Sequence[str], tie_break: Sequence[str] = ()) -> DataFrame:
+        """Each version's last download in the subscription log, with the selection's own columns ``carry``."""
+        chosen = self.versions.selectExpr(*(f"{column} AS _{column}" for column in VERSION_KEY), *carry)
+        # Only a plain equality can share its shuffle with the reduction before it and the pricing after it.
+        equals = "=" if self._found["with_whole_key"] == self._found["count"] else "<=>"
+        is_chosen = " AND ".join(f"{column} {equals} _{column}" for column in VERSION_KEY)
+        downloads = last_downloads(self._at_least(log, "id"), tie_break)
+        return downloads.join(chosen, F.expr(is_chosen)).select(*log.columns, *carry)
+
+    def price(self, rows: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
+        """Price one row per selected version, shuffling only about the child rows that belong to them."""
+        return price_versions(rows, *(self._at_least(log, "subscription_id") for log in (addons, coupons)))
+
+
+def price_selection(versions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``price_versions`` for a small part of the history, shuffling only about the child rows that belong to it."""
+    selection = Selection(versions)
+    return selection.price(selection.versions, addons, coupons)
 
 
 def priced_history(subscriptions: DataFrame, addons: DataFrame, coupons: DataFrame) -> DataFrame:

@@ -7,22 +7,26 @@ last, so they still cause or prevent churn.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.periods import Months, midnight, month_of, shift_month
 from tallylake.functions.revenue import IS_CONTINUING, IS_ENDING, IS_LIVE
 from tallylake.functions.sql import Sql, derive, named, quoted
-from tallylake.operators.history import latest_per_key, row_order
+from tallylake.operators.history import download_order, last_downloads, latest_per_key, row_order
 from tallylake.operators.rates import convert_to_eur
-from tallylake.operators.skew import SALT, with_salt
-from tallylake.operators.spans import each_month, standing_spans
-from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, VERSION_ORDER
+from tallylake.operators.skew import SALT
+from tallylake.operators.spans import each_month, join_within_months, standing_spans, with_month_salt
+from tallylake.schema import CUSTOMER_KEY, ENTITY_KEY, LOAD_FIELDS, VERSION_KEY, VERSION_ORDER
 
 CUSTOMER_MONTH = (*CUSTOMER_KEY, "month")
 MONTH_END = "add_months(month, 1)"
 IS_SUBSCRIPTION_NEW = "(started_at >= month) IS TRUE"
 IS_REPORTED = "NOT deleted"
+# Besides its key, all that decides in which months a version appears and how its customer is flagged.
+OUTLINE_COLUMNS = ("updated_at", "customer_id", "status", "started_at", "current_term_start", "current_term_end")
 
 # What the flags need to know about a customer's rows in a month. Each can be merged from parts of those rows.
 CUSTOMER_SIGNALS = {
@@ -40,22 +44,31 @@ def customer_signals() -> dict[str, Sql]:
     return {name: f"{merge}({value})" for name, (merge, value) in CUSTOMER_SIGNALS.items()}
 
 
-def rows_that_matter(log: DataFrame, months: Months) -> DataFrame:
+def rows_that_matter(log: DataFrame, months: Months, keep_repeats: bool = False) -> DataFrame:
     """The versions that can appear in these months' snapshots, as last downloaded, so that no others are priced.
 
     Months end by wall time but versions are ordered in UTC, so one narrow scan finds the two instants that separate
     the log safely. Nothing after the second is known by the last month's end. Everything before the first is known
     by the first month's end, and of that only each id's newest row can stand.
+
+    ``keep_repeats`` saves the shuffle for a caller that next takes each id's last row of each month. Only versions so
+    near the turn of a month that their downloads might disagree on it are then reduced here.
     """
     is_early = f"updated_at < {midnight(shift_month(months.first, 1))}"
     is_known = f"updated_at < {midnight(months.end)}"
-    settled_before, known_until = log.selectExpr(
+    hours_apart = "abs(timestampdiff(HOUR, updated_at_utc, updated_at)) + 1"
+    settled_before, known_until, offset = log.selectExpr(
         f"string(min(updated_at_utc) FILTER (WHERE NOT {is_early}))",
         f"string(max(updated_at_utc) FILTER (WHERE {is_known}))",
+        f"if(every(updated_at IS NOT NULL), max({hours_apart}), NULL)",
     ).first()
     if known_until is None:
         return log.where("false")
     known = log.where(f"updated_at_utc <= TIMESTAMP_NTZ '{known_until}'")
+    if keep_repeats and offset is not None:
+        earliest, latest = (month_of(f"timestampadd(HOUR, {hours}, updated_at_utc)") for hours in (-offset, offset))
+        near_a_turn = last_downloads(known.where(f"{earliest} != {latest}"), OUTLINE_COLUMNS)
+        return known.where(f"{earliest} = {latest}").unionByName(near_a_turn)
     is_settled = "true" if settled_before is None else f"updated_at_utc < TIMESTAMP_NTZ '{settled_before}'"
     unless_settled = {f"_{column}": f"if({is_settled}, NULL, {column})" for column in VERSION_ORDER}
     newest = latest_per_key(derive(known, **unless_settled), [*ENTITY_KEY, *unless_settled], row_order(log))
@@ -72,10 +85,17 @@ def filter_not_deleted(rows: DataFrame) -> DataFrame:
     return rows.where(IS_REPORTED)
 
 
-def month_end_spans(versions: DataFrame, months: Months) -> DataFrame:
+def month_end_spans(versions: DataFrame, months: Months, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """The versions that stand at some month's end, less those whose term misses all the months."""
     touches = f"current_term_start <= {midnight(months.end)} AND current_term_end >= {midnight(months.first)}"
-    return standing_spans(versions, ENTITY_KEY, VERSION_ORDER, months).where(f"status = 'future' OR ({touches})")
+    return standing_spans(versions, ENTITY_KEY, order, months).where(f"status = 'future' OR ({touches})")
+
+
+def outline_spans(log: DataFrame, months: Months) -> DataFrame:
+    """The ``month_end_spans`` of a raw log, found and returned in just the few columns that decide them."""
+    outlines = log.select(*VERSION_KEY, *download_order(log), *OUTLINE_COLUMNS)
+    rows = rows_that_matter(outlines, months, keep_repeats=True)
+    return month_end_spans(rows, months, [*row_order(log), *OUTLINE_COLUMNS]).drop("updated_at", *LOAD_FIELDS)
 
 
 def month_end_versions(versions: DataFrame, months: Months) -> DataFrame:
@@ -101,25 +121,31 @@ def join_customer_asof(rows: DataFrame, customers: DataFrame, months: Months) ->
     return rows.join(spans, F.expr(stands), "left").select(*rows.columns, "company", "customer_deleted")
 
 
-def flag_customers(rows: DataFrame, customers: DataFrame, months: Months) -> DataFrame:
+def flag_customers(
+    rows: DataFrame, customers: DataFrame, months: Months, outlines: DataFrame | None = None
+) -> DataFrame:
     """Put each customer's flags and company on all of its rows in a month.
 
     A reseller may own much of a site, so its rows are never gathered. They are summarised in salted slices, the
-    slices of one customer are merged, and the result returns to the rows slice by slice. The salt hashes whole rows,
-    which makes both passes need the same columns and share the shuffles that produce them.
+    slices of one customer are merged, and the result returns to the rows slice by slice. ``outlines`` are the same
+    rows in a form that is cheaper to summarise.
     """
+
+    def salted(rows: DataFrame) -> DataFrame:
+        return with_month_salt(rows.where("entity IS NOT NULL"), ENTITY_KEY, months)
+
     slice_key = [*CUSTOMER_MONTH, SALT]
-    # Always true, but the optimizer would infer it for one pass only, and so make their plans differ.
-    salted = with_salt(rows.where("entity IS NOT NULL"), rows.columns)
-    slices = salted.groupBy(*slice_key).agg(*named(**customer_signals()))
+    slices = salted(rows if outlines is None else outlines).groupBy(*slice_key).agg(*named(**customer_signals()))
     whole_customer = f"OVER (PARTITION BY {quoted(CUSTOMER_MONTH)})"
     merges = {name: f"{merge}({name}) {whole_customer}" for name, (merge, _) in CUSTOMER_SIGNALS.items()}
     merged = join_customer_asof(derive(slices.repartition(*CUSTOMER_KEY), **merges), customers, months)
     facts = merged.select(*slice_key, "company", "customer_deleted", *named(**CUSTOMER_FLAGS))
-    return salted.join(facts, slice_key, "left").fillna(False, list(CUSTOMER_FLAGS)).drop(SALT)
+    return join_within_months(salted(rows), facts, CUSTOMER_MONTH, months).fillna(False, list(CUSTOMER_FLAGS))
 
 
-def monthly_snapshot(priced: DataFrame, customers: DataFrame, rates: DataFrame, months: Months) -> DataFrame:
+def monthly_snapshot(
+    priced: DataFrame, customers: DataFrame, rates: DataFrame, months: Months, outlines: DataFrame | None = None
+) -> DataFrame:
     """Priced month-end versions as snapshot rows: valued in EUR cents and flagged for churn and new business."""
-    flagged = flag_customers(priced, customers, months)
+    flagged = flag_customers(priced, customers, months, outlines)
     return convert_to_eur(derive(filter_not_deleted(flagged), subscription_new=IS_SUBSCRIPTION_NEW), rates)

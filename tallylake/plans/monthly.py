@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from tallylake.functions.periods import Months
 from tallylake.operators.kpis import snapshot_kpis
 from tallylake.operators.movement import monthly_movement
-from tallylake.operators.pricing import price_selection
+from tallylake.operators.pricing import Selection
 from tallylake.operators.rates import manual_fx_rates, month_end_fx_rates
-from tallylake.operators.snapshot import filter_term_overlap, month_end_spans, monthly_snapshot, rows_that_matter
+from tallylake.operators.snapshot import OUTLINE_COLUMNS, filter_term_overlap, monthly_snapshot, outline_spans
 from tallylake.operators.spans import each_month, fill_months
 from tallylake.plans.running import run_together
 from tallylake.sources.folder import History
@@ -34,21 +34,27 @@ def build_snapshots(
 
     ``manual_rates``, in EUR per unit, take the place of all stored rates. ``extra_columns`` names any of
     ``LEFT_OUT_COLUMNS`` that are wanted all the same.
+
+    Versions are chosen, and customers flagged, on a few columns. Whole rows move only twice: to their prices, and to
+    their month.
     """
     log = history["subscriptions"]
     kept = dict.fromkeys([*log.drop(*LEFT_OUT_COLUMNS).columns, *extra_columns])
 
-    def priced_spans() -> DataFrame:
-        spans = month_end_spans(rows_that_matter(log, months).select(*kept), months)
-        return price_selection(spans, history["addons"], history["coupons"])
+    def standing_versions() -> Selection:
+        return Selection(outline_spans(log, months))
 
     def closing_rates() -> DataFrame:
         if manual_rates is None:
             return stage(month_end_fx_rates(history["fx_rates"], months))
         return manual_fx_rates(log.sparkSession, manual_rates)
 
-    priced, rates = run_together(log.sparkSession, [priced_spans, closing_rates])
-    return monthly_snapshot(filter_term_overlap(each_month(priced, months)), history["customers"], rates, months)
+    standing, rates = run_together(log.sparkSession, [standing_versions, closing_rates])
+    periods = ["first_period", "last_period"]
+    spans = standing.whole_rows(log, periods, OUTLINE_COLUMNS).select(*kept, *periods)
+    priced = standing.price(spans, history["addons"], history["coupons"])
+    rows, outlines = (filter_term_overlap(each_month(versions, months)) for versions in (priced, standing.versions))
+    return monthly_snapshot(rows, history["customers"], rates, months, outlines)
 
 
 def store_snapshots(
@@ -59,7 +65,7 @@ def store_snapshots(
     extra_columns: Sequence[str] = (),
 ) -> None:
     """Replace the stored snapshots of the given months, and leave other months alone."""
-    lake.snapshots.replace(build_snapshots(history, months, manual_rates, extra_columns), months)
+    lake.snapshots.replace(build_snapshots(history, months, manual_rates, extra_columns), months, gathered=True)
 
 
 def stored_kpis(lake: Lake, months: Months) -> DataFrame:

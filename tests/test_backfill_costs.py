@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallylake.functions.periods import Months
 from tallylake.operators.skew import gathering_join
-from tallylake.plans.monthly import store_reports, store_snapshots
+from tallylake.plans.monthly import build_snapshots, store_reports, store_snapshots
 from tallylake.sources.folder import read_history
 from tallylake.sources.lake import Lake
 from tests.comparison import assert_same_rows
@@ -63,3 +63,28 @@ def test_reports_shuffle_whole_rows_once_and_still_fill_few_files(large, history
     changes = values(reports.groupBy("month", "arr_diff").count(), "month", "arr_diff", "count")
     assert changes == [(month, change, 200) for month, change in zip(SPRING, [None, 0, 24, 0])]
     assert len(reports.inputFiles()) <= 16
+
+
+def test_snapshots_shuffle_whole_rows_twice_and_still_fill_few_files(large, history):
+    lake = Lake.temporary(large)
+    assert _shuffles_of_whole_rows(lambda: store_snapshots(lake, history, SPRING)) == 2
+    snapshots = lake.snapshots.read(SPRING)
+    assert snapshots.count() == 800 and len(snapshots.inputFiles()) <= 16
+
+
+def test_the_row_that_is_stored_is_the_one_that_was_judged(spark, tmp_path):
+    again = {"updated_at": "2021-06-01 01:00", "loaded_at": "2021-07-01"}
+    log = [
+        subscription("moved", "2021-05-31 23:00", plan_id="first download"),
+        subscription("moved", "2021-05-31 23:00", plan_id="last download", **again),
+        subscription("tied", "2021-06-15", status="active"),
+        subscription("tied", "2021-06-15", status="cancelled"),
+        subscription("unnumbered", "2021-06-15", version_seq=None),
+    ]
+    rows = build_snapshots(read_history(spark, write_tables(tmp_path, subscription_log=log)), SPRING)
+    rows = rows.selectExpr("*", "customer_churn = (status = 'cancelled') AS agrees")
+    assert values(rows, "id", "month", "plan_id", "agrees") == [
+        ("moved", SPRING.last, "last download", True),
+        ("tied", SPRING.last, "basic", True),
+        ("unnumbered", SPRING.last, "basic", True),
+    ]
